@@ -19,6 +19,11 @@ def price_label(price: Column) -> Column:
     return F.concat(F.lit("$"), price.cast("decimal(10,2)").cast("string"))
 
 
+def log_price(price: Column | str) -> Column:
+    """A price on the scale on which shoppers respond to it. Prices below zero count as zero."""
+    return F.log1p(F.greatest(price, F.lit(0)))
+
+
 def is_plain_number(text: Column) -> Column:
     """Whether text is a plain decimal number. A cast would also accept ``1e3`` and tabs."""
     return text.rlike(_PLAIN_NUMBER)

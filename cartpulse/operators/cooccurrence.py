@@ -69,7 +69,8 @@ class CoOccurrence:
             within_reach = F.col("shared") >= self._min_shared - self._held_per_item
             candidates = materialize(counts.where(within_reach))
             recovered = self._recovered(candidates).select(*_PAIR, F.lit(1).alias("shared"))
-            counts = candidates.union(recovered).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+            total = F.sum("shared").alias("shared")
+            counts = candidates.union(recovered).groupBy(*_PAIR).agg(total)
         return counts.where(F.col("shared") >= self._min_shared)
 
     def occurrences(self, pairs: DataFrame) -> DataFrame:

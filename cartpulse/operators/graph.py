@@ -81,9 +81,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for seed in count():
         ends = edges.select(F.explode(F.array("source", "target")).alias("node"), "*")
-        lower_end = F.least(
-            *(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in edges.columns)
-        )
+        hashed = (F.struct(F.xxhash64(e, F.lit(seed)), F.col(e).alias("id")) for e in edges.columns)
+        lower_end = F.least(*hashed)
         merge = materialize(ends.groupBy("node").agg(F.min(lower_end)["id"].alias("label")))
         merges.append(merge)
         for end in ("source", "target"):

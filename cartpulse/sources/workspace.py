@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,11 +10,12 @@ from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cartpulse.sources.files import SharedPath
 
+logger = logging.getLogger(__name__)
+
 _SCOPED_TABLES: ContextVar[list[SharedPath] | None] = ContextVar("scoped_tables", default=None)
 
 
@@ -41,7 +43,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the given folder, or else a new one inside the shared folder."""
-    return str(output_dir) if output_dir else new_folder(spark, "output")
+    folder = str(output_dir) if output_dir else new_folder(spark, "output")
+    logger.info("writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -63,16 +67,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`materialize`, and the named aggregates of the rows, taken in the same pass."""
-    observation = Observation()
+    """:func:`materialize`, and the named aggregates of the stored rows."""
+    stored = materialize(rows)
     named = (measure.alias(name) for name, measure in measures.items())
-    return materialize(rows.observe(observation, *named)), observation.get
+    return stored, stored.agg(*named).first().asDict()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """:func:`materialize`, and the number of rows."""
-    stored, measured = materialize_measured(rows, rows_written=F.count("*"))
-    return stored, measured["rows_written"]
+    stored = materialize(rows)
+    return stored, stored.count()
 
 
 @contextmanager
