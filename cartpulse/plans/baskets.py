@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartpulse.functions.times import utc_day
 from cartpulse.operators.cooccurrence import CoOccurrence, frequent_sets
 from cartpulse.operators.events import cart_additions
-from cartpulse.operators.joins import SkewedKey
+from cartpulse.operators.joins import SkewedKey, lookup
 from cartpulse.operators.ranking import top_per_group
 from cartpulse.operators.timelines import consecutive_products
 from cartpulse.plans.shoppers import VISIT_GAP_SECONDS
@@ -123,9 +123,7 @@ def transitions(log: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFra
     )
     leaving = counts.groupBy("from_product").agg(F.sum("transition_count").alias("leaving"))
     probability = (F.col("transition_count") / F.col("leaving")).alias("probability")
-    return (
-        SkewedKey(counts, "from_product").lookup(counts, leaving).select(*counts.columns, probability)
-    )
+    return lookup(counts, leaving, "from_product").select(*counts.columns, probability)
 
 
 @job

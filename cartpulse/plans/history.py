@@ -1,4 +1,4 @@
-"""Shoppers' own histories: what they touched, what they left in the cart and what they were shown."""
+"""Shoppers' own histories: what they touched, left in the cart and were shown."""
 
 from __future__ import annotations
 
@@ -16,7 +16,8 @@ from cartpulse.operators.events import (
 )
 from cartpulse.operators.joins import SkewedKey
 from cartpulse.operators.popularity import SECTION_SIZE
-from cartpulse.operators.recency import last_seen, latest_products_before
+from cartpulse.operators.ranking import top_rows
+from cartpulse.operators.recency import last_seen, latest_first, latest_products_before
 from cartpulse.registry import job
 from cartpulse.sources.shop import ShopData
 
@@ -36,6 +37,11 @@ def last_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_seen(identified(ShopData(spark, data_dir).tracking_log))
 
 
+def latest_of_shopper(log: DataFrame, email: str | None, k: int = SECTION_SIZE) -> DataFrame:
+    """One shopper's ``k`` latest distinct product ids, with ``last_seen`` and ``rank``."""
+    return top_rows(last_seen(of_shopper(log, email), by=()), latest_first(), k)
+
+
 def cart_events(log: DataFrame) -> DataFrame:
     """The additions and purchases that have a shopper, a product and a time."""
     return identified(with_actions(log, [ADD_TO_CART, PURCHASE]), "product_id", "event_time")

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from cartpulse.operators.codec import decode_messages, encode_messages
 from cartpulse.operators.events import EVENT_COLUMNS, log_rows
-from cartpulse.operators.joins import shuffle_partitions
+from cartpulse.operators.expansion import numbered_copies
 from cartpulse.registry import job
 from cartpulse.sources.shop import ShopData
 from cartpulse.sources.topics import FolderTopic, Topic
 from cartpulse.sources.workspace import materialize, output_folder
 
-_COPIES_PER_CHUNK = 10_000
-
 
 @job
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +33,12 @@ def publish_requests(requests: DataFrame, topic: Topic) -> None:
 
 
 @job
-def publish_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Encode the web server's tracking calls as JSON messages and publish one per call."""
-    topic = FolderTopic(f"{output_folder(spark, output_dir)}/topic")
+def publish_events(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
+    """Encode the web server's tracking calls as JSON messages and publish one per call.
+
+    Returns the texts that the topic then holds. The default topic is a new folder.
+    """
+    topic = topic or FolderTopic(output_folder(spark, None))
     publish_requests(ShopData(spark, data_dir).track_requests, topic)
     return topic.read(spark).select(F.col("value").cast("string"))
 
@@ -64,31 +65,20 @@ def missing_messages(requests: DataFrame, messages: DataFrame) -> DataFrame:
 def resend_missing(requests: DataFrame, messages: DataFrame, topic: Topic) -> DataFrame:
     """Publish one message per missing event, and return what was missing."""
     missing = materialize(missing_messages(requests, messages))
-    topic.publish(encode_messages(_repeat(missing, "missing_count")))
+    topic.publish(encode_messages(numbered_copies(missing, "missing_count", "copy")))
     return missing
 
 
-def _repeat(rows: DataFrame, times: str) -> DataFrame:
-    """Repeat each row. A row with very many copies is split into chunks for several tasks."""
-    is_large = F.col(times) > _COPIES_PER_CHUNK
-    starts = F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(_COPIES_PER_CHUNK)))
-    chunks = (
-        rows.where(is_large)
-        .withColumn("start", starts)
-        .repartition(shuffle_partitions(rows), *rows.columns, "start")
-        .withColumn(times, F.least(F.col(times) - F.col("start"), F.lit(_COPIES_PER_CHUNK)))
-        .drop("start")
-    )
-    pieces = rows.where(~is_large).union(chunks)
-    return pieces.withColumn(times, F.explode(F.sequence(F.lit(1), times)))
-
-
 @job
 def resend_lost_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, topic: Topic | None = None
 ) -> DataFrame:
-    """Find the tracking calls that never reached the topic, and publish them."""
+    """Find the tracking calls that never arrived as messages, and publish them.
+
+    A call has arrived if it is in the message archive or on ``topic``, which is taken to continue
+    the archive. A second run therefore sends nothing. The default topic is a new folder.
+    """
     shop = ShopData(spark, data_dir)
-    resent = FolderTopic(f"{output_folder(spark, output_dir)}/resent")
-    messages = shop.tracking_messages.union(resent.read(spark))
-    return resend_missing(shop.track_requests, messages, resent)
+    topic = topic or FolderTopic(output_folder(spark, None))
+    messages = shop.tracking_messages.union(topic.read(spark))
+    return resend_missing(shop.track_requests, messages, topic)

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartpulse.functions.text import price_label
 from cartpulse.operators.catalog import CARD_COLUMNS, cards, labelled_cards
-from cartpulse.operators.events import account_emails, identified, of_shopper
+from cartpulse.operators.events import account_emails, identified
 from cartpulse.operators.joins import SkewedKey
 from cartpulse.operators.popularity import SECTION_SIZE, count_by_product, trending_section
-from cartpulse.operators.ranking import top_per_group, top_rows
-from cartpulse.operators.recency import last_seen, latest_first, latest_products
-from cartpulse.functions.text import price_label
-from cartpulse.plans.history import SHOWROOM_EMAIL, open_additions
+from cartpulse.operators.ranking import top_per_group
+from cartpulse.operators.recency import latest_first, latest_products
+from cartpulse.plans.history import SHOWROOM_EMAIL, latest_of_shopper, open_additions
 from cartpulse.registry import job
 from cartpulse.sources.folders import FolderTable
 from cartpulse.sources.shop import ShopData
@@ -44,8 +44,7 @@ def recent_section(
 
     Ranks are given before the catalog is joined, so a delisted product leaves a gap.
     """
-    latest = top_rows(last_seen(of_shopper(log, email), by=()), latest_first(), k)
-    with_cards = latest.join(cards(products), "product_id")
+    with_cards = latest_of_shopper(log, email, k).join(cards(products), "product_id")
     return with_cards.select("rank", *CARD_COLUMNS, "last_seen").orderBy("rank").limit(k)
 
 
@@ -79,7 +78,7 @@ def reminders(
 ) -> DataFrame:
     """Each account's ``k`` latest catalog products that were added and not bought.
 
-    ``open_count`` and ``open_value`` cover all of the account's open products, not only those shown.
+    ``open_count`` and ``open_value`` cover all of the account's open products, shown or not.
     """
     by_product = SkewedKey(log, "product_id")
     priced = by_product.lookup(open_additions(log), products.select("product_id", "price"))

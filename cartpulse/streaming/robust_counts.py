@@ -78,8 +78,8 @@ class HeavyProducts:
             ids=F.count("*"),
         )
         if measured["ids"] > self._counters:
-            first_left_out = merged.orderBy(count.desc()).limit(self._counters + 1).agg(F.min(count))
-            merged = merged.withColumn("event_count", count - first_left_out.scalar())
+            largest = merged.orderBy(count.desc()).limit(self._counters + 1)
+            merged = merged.withColumn("event_count", count - largest.agg(F.min(count)).scalar())
         total = saved.properties.get("total", 0) + (measured["events"] or 0)
         self.table.replace(merged.where(count > 0), batch, {"total": total})
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartpulse.operators.codec import decode_messages
+from cartpulse.session import session_settings
 from cartpulse.sources.files import SharedPath
 from cartpulse.sources.shop import ShopData
 from cartpulse.sources.targets import Batch
@@ -82,7 +82,8 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = output.rows.writeStream.outputMode(output.mode).trigger(**trigger)
-        with _session_settings(self.spark, output.settings):
+        # A query keeps the settings that it was started with.
+        with session_settings(self.spark, output.settings):
             query = writer.foreachBatch(write_batch).start(checkpointLocation=str(checkpoint))
         # The id belongs to the checkpoint, so a new checkpoint's batches aren't taken for replays.
         query_id.set_result(query.id)
@@ -96,19 +97,6 @@ class StreamRun:
                 return
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a moment. A query keeps those that it was started with."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @dataclass(frozen=True)
 class StreamSource:
     """Where a streaming job reads: a live ``topic``, or else the data folder's message archive."""

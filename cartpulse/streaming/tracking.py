@@ -119,8 +119,8 @@ def run_tracking_job(
 ) -> DataFrame:
     """Decode cart messages and feed the event log, the running product counts and the console.
 
-    With a ``database``, the log and the counts go to the shop's tables there. Running the job again
-    with the same ``output_dir`` resumes it.
+    With a ``database``, the log and the counts go to the shop's tables there, where the primary key
+    leaves no room for the count of null ids. Running again with the same ``output_dir`` resumes.
     """
     shop, output = ShopData(spark, data_dir), output_folder(spark, output_dir)
     targets = TrackingTargets.in_folder(spark, output)
