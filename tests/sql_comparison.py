@@ -37,6 +37,5 @@ def assert_matches_sql(result: DataFrame, data_dir: str, query: str) -> None:
         if pa.types.is_floating(field.type):
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9)
         elif not ours.equals(theirs):
-            pairs = zip(actual.to_pylist(), expected.to_pylist())
-            found, wanted = next(pair for pair in pairs if pair[0][field.name] != pair[1][field.name])
-            raise AssertionError(f"{found} != {wanted}")
+            for found, wanted in zip(actual.to_pylist(), expected.to_pylist()):
+                assert found[field.name] == wanted[field.name], f"{found} != {wanted}"
