@@ -14,14 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartpulse.functions.times import MINUTE, time_slice, utc_day
-from cartpulse.operators.events import (
-    PURCHASE,
-    account_emails,
-    having,
-    identified,
-    with_email_key,
-)
+from cartpulse.operators.catalog import with_name
+from cartpulse.operators.events import PURCHASE, account_emails, having, identified, with_email_key
 from cartpulse.operators.joins import SkewedKey, lookup
+from cartpulse.operators.popularity import SECTION_SIZE, count_by_product, most_first
+from cartpulse.operators.ranking import top_rows
 from cartpulse.plans.shoppers import burst_peaks
 from cartpulse.registry import job
 from cartpulse.sources.shop import ShopData
@@ -187,3 +184,26 @@ def detect_trend_manipulation(
     return shoppers.unionByName(products, allowMissingColumns=True).select(
         "subject", "email", "product_id", *verdict
     )
+
+
+def guarded_section(
+    log: DataFrame, products: DataFrame, scan: ManipulationScan, k: int = SECTION_SIZE
+) -> DataFrame:
+    """The trending section when the scan's ``suspect_events`` are left out of every count."""
+    suspect = scan.products().select("product_id", "suspect_events")
+    counts = count_by_product(log).join(suspect, "product_id", "left").fillna({"suspect_events": 0})
+    trusted = counts.withColumn("trusted_count", F.col("event_count") - F.col("suspect_events"))
+    contenders = with_name(trusted.where(F.col("trusted_count") > 0), products)
+    return top_rows(contenders, most_first("trusted_count"), k).select(
+        "rank", "product_id", "name", "trusted_count", "suspect_events", "event_count"
+    )
+
+
+@job
+def guarded_trending_products(
+    spark: SparkSession, data_dir: str, k: int = SECTION_SIZE, threshold: float = 5.0
+) -> DataFrame:
+    """The trending section without the events that look scripted or coordinated."""
+    shop = ShopData(spark, data_dir)
+    scan = ManipulationScan(shop.tracking_log, shop.shop_users, shop.login_attempts, threshold)
+    return guarded_section(shop.tracking_log, shop.products, scan, k)

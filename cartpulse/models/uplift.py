@@ -48,7 +48,7 @@ def contender_days(log: DataFrame, products: DataFrame, depth: int) -> DataFrame
         .where(F.col("shop_purchases") > 0)
         .withColumn("as_of", F.date_sub("event_day", 1))
     )
-    ranks = materialize(all_time_leaders(counts, "event_day", days, depth))
+    ranks = materialize(all_time_leaders(counts, "event_day", depth, days))
     days_with_section = days.join(ranks, "as_of", "left_semi")
     calendar = days_with_section.agg(F.collect_list(F.struct(*days.columns))).scalar()
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartpulse.functions.text import email_key, is_plain_number
+from cartpulse.schemas import MAX_LENGTH
 
 
 @dataclass(frozen=True)
@@ -15,8 +16,8 @@ class ColumnRule:
     """The limits of one column, and how a valid value is stored."""
 
     name: str
-    required: bool = False
     max_length: int | None = None
+    required: bool = False
     decimal_type: str | None = None
     is_email: bool = False
     is_secret: bool = False
@@ -57,20 +58,20 @@ class TableRules:
         return f"{self.key.name}:duplicate_key"
 
 
-# The column limits of the shop's database tables.
-EMAIL_LENGTH = 100
 PRODUCT_RULES = TableRules(
     key=ColumnRule("product_id"),
     values=(
-        ColumnRule("name", required=True, max_length=30),
-        ColumnRule("description", max_length=5000),
+        ColumnRule("name", MAX_LENGTH["name"], required=True),
+        ColumnRule("description", MAX_LENGTH["description"]),
         ColumnRule("price", required=True, decimal_type="decimal(10,2)"),
-        ColumnRule("image_url", max_length=255),
+        ColumnRule("image_url", MAX_LENGTH["image_url"]),
     ),
 )
 USER_RULES = TableRules(
-    key=ColumnRule("email", max_length=EMAIL_LENGTH, is_email=True),
-    values=(ColumnRule("password_hash", required=True, max_length=255, is_secret=True),),
+    key=ColumnRule("email", MAX_LENGTH["email"], is_email=True),
+    values=(
+        ColumnRule("password_hash", MAX_LENGTH["password_hash"], required=True, is_secret=True),
+    ),
 )
 
 

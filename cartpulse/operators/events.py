@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartpulse.functions.text import email_key
-from cartpulse.operators.joins import lookup
+from cartpulse.operators.joins import lookup, narrowed_to
 
 # The actions that the shop's pages send.
 ADD_TO_CART = "add_to_cart"
@@ -70,8 +70,9 @@ def account_emails(users: DataFrame) -> DataFrame:
     return identified(users).select("email").distinct()
 
 
-def with_orphan_flag(events: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add ``is_orphan``: the event has an email, but it is not among :func:`account_emails`."""
+def with_orphan_flag(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Add ``is_orphan`` to a micro-batch: the event has an email, but that has no account."""
+    accounts = narrowed_to(identified(users).select("email"), events, "email").distinct()
     matched = lookup(events, accounts.withColumn("_known", F.lit(True)), "email", "left")
     is_orphan = F.col("email").isNotNull() & F.col("_known").isNull()
     return matched.select(*events.columns, is_orphan.alias("is_orphan"))

@@ -7,12 +7,13 @@ Joins on a node go through a skew-aware lookup, since one node can have most of
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from itertools import count, cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartpulse.operators.joins import SkewedKey, lookup
+from cartpulse.operators.joins import SkewedKey, fits_broadcast, lookup
 from cartpulse.sources.workspace import materialize, materialize_counted, materialize_measured
 
 _STEPS_PER_PASS = 5
@@ -97,11 +98,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if remaining == 0:
             break
 
-    labels = merges.pop()
-    for merge in reversed(merges):
-        resolved = lookup(merge, labels.toDF("label", "final"), "label", "left")
-        labels = materialize(resolved.select("node", F.coalesce("final", "label").alias("label")))
-    return labels
+    # Large merge tables are resolved from the last one back, so that each is shuffled only once.
+    later: list[DataFrame] = []
+    for merge in reversed(merges[1:]):
+        later = [merge, *later] if fits_broadcast(merge) else [_relabelled(merge, later)]
+    return _relabelled(merges[0], later)
+
+
+def _relabelled(labels: DataFrame, merges: Sequence[DataFrame]) -> DataFrame:
+    """Follow each node's label through further merges, as far as it takes part in them."""
+    key = SkewedKey(labels, "label")
+    for merge in merges:
+        moved = key.lookup(labels, merge.toDF("label", "merged_into"), "left")
+        labels = moved.select("node", F.coalesce("merged_into", "label").alias("label"))
+    return materialize(labels)
 
 
 def bipartite_core(links: DataFrame, left: str, right: str, k: int) -> dict[str, DataFrame]:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartpulse.sources.workspace import materialize
+
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 
@@ -51,14 +54,9 @@ class SkewedKey:
         return {value: count / half_partition for value, count in largest[1:] if count >= threshold}
 
     @property
-    def has_hot_values(self) -> bool:
-        """Whether any value is hot."""
-        return bool(self._loads)
-
-    @property
-    def is_hot(self) -> Column:
-        """Whether a row's key is hot. Without hot values, Spark prunes branches that need one."""
-        return F.xxhash64(*self.columns).isin(list(self._loads)) if self._loads else F.lit(False)
+    def is_hot(self) -> Column | None:
+        """The condition that a row's key is hot, or None if no value is."""
+        return F.xxhash64(*self.columns).isin(list(self._loads)) if self._loads else None
 
     def lookup(self, facts: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` to a ``dimension`` that has only a few rows per key.
@@ -70,9 +68,9 @@ class SkewedKey:
             raise ValueError(f"a lookup cannot be a {how} join")
         if fits_broadcast(dimension):
             return facts.join(F.broadcast(dimension), self.columns, how)
-        if not self.has_hot_values:
+        if (is_hot := self.is_hot) is None:
             return facts.join(dimension, self.columns, how)
-        salts = F.when(self.is_hot, 2 * math.ceil(max(self._loads.values()))).otherwise(1)
+        salts = F.when(is_hot, 2 * math.ceil(max(self._loads.values()))).otherwise(1)
         # The partition id spreads identical rows and, unlike a random salt, is the same on retry.
         salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
         copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -80,8 +78,25 @@ class SkewedKey:
         return salted.join(copies, [*self.columns, "_salt"], how).drop("_salt")
 
 
+def hot_in_any(*keys: SkewedKey) -> Column | None:
+    """:attr:`SkewedKey.is_hot` for a key that several tables share."""
+    conditions = [is_hot for key in keys if (is_hot := key.is_hot) is not None]
+    return reduce(or_, conditions) if conditions else None
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """:meth:`SkewedKey.lookup` for facts that are cheap enough to be sampled themselves."""
     return SkewedKey(facts, key).lookup(facts, dimension, how)
+
+
+def narrowed_to(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """The part of a large dimension that a small set of facts refers to; a small one as it is.
+
+    This lets a micro-batch scan a large table, rather than shuffle all of it for every batch.
+    """
+    if fits_broadcast(dimension):
+        return dimension
+    keys = materialize(facts.select(key).distinct())
+    return materialize(dimension.join(keys, key, "left_semi"))

@@ -9,6 +9,7 @@ from cartpulse.functions.times import utc_day, utc_week
 from cartpulse.operators.catalog import CARD_COLUMNS, cards, in_catalog
 from cartpulse.operators.events import having
 from cartpulse.operators.ranking import top_per_group, top_rows, with_rank
+from cartpulse.sources.workspace import materialize
 
 # The number of products in each section of the home page.
 SECTION_SIZE = 3
@@ -55,17 +56,24 @@ def trending_section(counts: DataFrame, products: DataFrame, k: int = SECTION_SI
     return counts_with_cards(top, products).select("rank", *CARD_COLUMNS, "event_count")
 
 
-def all_time_leaders(counts: DataFrame, period: str, dates: DataFrame, k: int) -> DataFrame:
+def all_time_leaders(
+    counts: DataFrame, period: str, k: int, dates: DataFrame | None = None
+) -> DataFrame:
     """For each ``as_of`` date in ``dates``, the ``k`` products with the highest ``total_count``.
 
-    A total covers the product's counts whose ``period`` is not after the date. Totals only grow,
-    so a leader was also among the first ``k`` of the products counted in its own latest period.
-    That leaves ``k`` contenders per period, and only they are carried forward to later dates. The
-    work after that step depends on the length of the calendar alone.
+    A total covers the product's counts whose ``period`` is not after the date. By default the dates
+    are the periods that have counts.
+
+    Totals only grow, so a leader was also among the first ``k`` of the products counted in its own
+    latest period. That leaves ``k`` contenders per period, and only they are carried forward to
+    later dates. The work after that step depends on the length of the calendar alone.
     """
     total = F.sum("event_count").over(Window.partitionBy("product_id").orderBy(period))
     order = most_first("total_count")
     contenders = top_per_group(counts.withColumn("total_count", total), [period], order, k)
+    contenders = materialize(contenders)
+    if dates is None:
+        dates = contenders.withColumnRenamed(period, "as_of")
 
     superseded = F.lead(period).over(Window.partitionBy("product_id").orderBy(period))
     spans = contenders.withColumns(

@@ -73,10 +73,10 @@ def with_rank_in_group(rows: DataFrame, group: SkewedKey, order: Order) -> DataF
     Ordinary groups take a window. Hot groups are sorted across many tasks instead.
     """
     rank = F.row_number().over(Window.partitionBy(*group.columns).orderBy(*order))
-    ordinary = rows.where(~group.is_hot).withColumn("rank", rank)
-    if not group.has_hot_values:
-        return ordinary
-    hot = with_position(rows.where(group.is_hot), [*group.columns, *order])
+    if (is_hot := group.is_hot) is None:
+        return rows.withColumn("rank", rank)
+    ordinary = rows.where(~is_hot).withColumn("rank", rank)
+    hot = with_position(rows.where(is_hot), [*group.columns, *order])
     starts = hot.groupBy(*group.columns).agg(F.min("position").alias("_start"))
     hot = group.lookup(hot, starts).withColumn(
         "rank", (F.col("position") - F.col("_start") + 1).cast("int")

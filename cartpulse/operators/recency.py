@@ -35,7 +35,7 @@ def as_events(latest: DataFrame) -> DataFrame:
 
 
 def latest_products_before(
-    events: DataFrame, moments: DataFrame, is_hot: Column, k: int = SECTION_SIZE
+    events: DataFrame, moments: DataFrame, is_hot: Column | None, k: int = SECTION_SIZE
 ) -> DataFrame:
     """For each distinct ``email`` and ``moment``, the ``k`` latest products strictly before it.
 
@@ -44,6 +44,8 @@ def latest_products_before(
     finds the list that an hour starts with, and then all hours are swept side by side.
     """
     events = events.select("email", "product_id", "event_time")
+    if is_hot is None:
+        return _sweep(events, moments, ["email"], k)
     ordinary = _sweep(events.where(~is_hot), moments.where(~is_hot), ["email"], k)
 
     hot_events = latest_products(events.where(is_hot), k, ["email", "event_time"]).select(
@@ -69,19 +71,19 @@ def _sweep(events: DataFrame, moments: DataFrame, by: Sequence[str], k: int) ->
     rows = rows.withColumns(
         {"is_event": F.col("entry").isNotNull(), "product_id": F.col("entry.product_id")}
     )
-    timeline = Window.partitionBy(*by).orderBy(
-        "moment", "is_event", F.desc_nulls_first("product_id")
+    earlier = (
+        Window.partitionBy(*by)
+        .orderBy("moment", "is_event", F.desc_nulls_first("product_id"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    # ``entry`` is what a row moves into the current place, and ``holder`` is what it finds there.
     places = [f"place_{number}" for number in range(k)]
     for place in places:
-        rows = rows.withColumn(place, F.last("entry", ignorenulls=True).over(so_far))
-        rows = rows.withColumn("holder", F.lag(place).over(timeline))
-        displaces = ~F.col("holder.product_id").eqNullSafe(F.col("product_id"))
-        rows = rows.withColumn(
-            "entry", F.when(F.col("entry").isNotNull() & displaces, F.col("holder"))
-        )
+        holder = F.col(place)
+        moves_on = F.isnotnull("entry") & ~holder["product_id"].eqNullSafe(F.col("product_id"))
+        rows = rows.withColumn(place, F.last("entry", ignorenulls=True).over(earlier))
+        rows = rows.withColumn("entry", F.when(moves_on, holder))
 
     lists = rows.where(~F.col("is_event")).select(
         *by, "moment", F.posexplode(F.array(*places)).alias("place", "entry")

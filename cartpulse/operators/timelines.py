@@ -3,7 +3,7 @@
 A window over a key sorts all of the key's rows in one task. That is the cheapest plan for ordinary
 keys, and they take it. Rows for which ``is_hot`` holds are cut into slices of time instead, and
 only a summary of each slice meets the other slices of its key. ``is_hot`` must depend on the key
-alone; it changes the plan and never the result.
+alone, and is None if no key is hot. It changes the plan and never the result.
 """
 
 from __future__ import annotations
@@ -17,8 +17,13 @@ from cartpulse.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, seconds_b
 from cartpulse.operators.joins import lookup
 
 
+def ordinary_rows(rows: DataFrame, is_hot: Column | None) -> DataFrame:
+    """The rows of the keys that are small enough for one task."""
+    return rows if is_hot is None else rows.where(~is_hot)
+
+
 def summarize_sessions(
-    events: DataFrame, gap_seconds: int, measures: Sequence[Column], is_hot: Column
+    events: DataFrame, gap_seconds: int, measures: Sequence[Column], is_hot: Column | None
 ) -> DataFrame:
     """Aggregate ``measures`` per ``email`` and ``session_start``.
 
@@ -36,7 +41,9 @@ def summarize_sessions(
     def summarize(rows: DataFrame) -> DataFrame:
         return rows.groupBy("email", "session_start").agg(*measures)
 
-    ordinary = with_session_start(events.where(~is_hot), "event_time", "event_time")
+    ordinary = with_session_start(ordinary_rows(events, is_hot), "event_time", "event_time")
+    if is_hot is None:
+        return summarize(ordinary)
 
     hot = events.where(is_hot).withColumn("_slice", time_slice("event_time", gap_seconds))
     slices = hot.groupBy("email", "_slice").agg(
@@ -46,7 +53,7 @@ def summarize_sessions(
     return summarize(ordinary).unionByName(summarize(lookup(hot, starts, ["email", "_slice"])))
 
 
-def consecutive_products(events: DataFrame, is_hot: Column) -> DataFrame:
+def consecutive_products(events: DataFrame, is_hot: Column | None) -> DataFrame:
     """Each step from one product to another along an email's events.
 
     Events are ordered by time, then by product. Returns ``from_product``, ``to_product`` and the
@@ -56,30 +63,31 @@ def consecutive_products(events: DataFrame, is_hot: Column) -> DataFrame:
 
     def steps(rows: DataFrame, by: Sequence[str], first: str, last: str) -> DataFrame:
         before = F.lag(last).over(Window.partitionBy(*by).orderBy(first))
-        return rows.select(before.alias("before"), F.col(first).alias("after"))
+        neighbours = rows.select(before.alias("before"), F.col(first).alias("after"))
+        return neighbours.where(F.col("before.product_id") != F.col("after.product_id")).select(
+            F.col("before.product_id").alias("from_product"),
+            F.col("after.product_id").alias("to_product"),
+            seconds_between("before.event_time", "after.event_time").alias("seconds"),
+        )
 
     rows = events.select("email", F.struct("event_time", "product_id").alias("event"))
+    ordinary = steps(ordinary_rows(rows, is_hot), ["email"], "event", "event")
+    if is_hot is None:
+        return ordinary
+
     hot = rows.where(is_hot).distinct().withColumn("minute", time_slice("event.event_time", MINUTE))
     minutes = hot.groupBy("email", "minute").agg(
         F.min("event").alias("first"), F.max("event").alias("last")
     )
-    neighbours = (
-        steps(rows.where(~is_hot), ["email"], "event", "event")
-        .union(steps(hot, ["email", "minute"], "event", "event"))
-        .union(steps(minutes, ["email"], "first", "last"))
-    )
-    return neighbours.where(F.col("before.product_id") != F.col("after.product_id")).select(
-        F.col("before.product_id").alias("from_product"),
-        F.col("after.product_id").alias("to_product"),
-        seconds_between("before.event_time", "after.event_time").alias("seconds"),
-    )
+    within_minutes = steps(hot, ["email", "minute"], "event", "event")
+    return ordinary.union(within_minutes).union(steps(minutes, ["email"], "first", "last"))
 
 
 def with_nearest_time(
     instants: DataFrame,
     key: Sequence[str],
     matches: Column,
-    is_hot: Column,
+    is_hot: Column | None,
     look_ahead: bool = False,
 ) -> DataFrame:
     """Add ``nearest_time``: when the key's latest matching row at or before each row took place.
@@ -94,7 +102,9 @@ def with_nearest_time(
         timeline = Window.partitionBy(*group).orderBy(direction("event_time"))
         return nearest("nearest_time").over(timeline)
 
-    ordinary = rows.where(~is_hot).withColumn("nearest_time", within(*key))
+    ordinary = ordinary_rows(rows, is_hot).withColumn("nearest_time", within(*key))
+    if is_hot is None:
+        return ordinary
 
     hot = rows.where(is_hot).withColumn("_hour", time_slice("event_time", HOUR))
     passed_hours = (

@@ -36,7 +36,7 @@ def section_hit_rates(log: DataFrame, products: DataFrame, k: int = SECTION_SIZE
     )
 
     counts = in_catalog(weekly_counts(log), products)
-    trending = all_time_leaders(counts, "week_start", bought, k)
+    trending = all_time_leaders(counts, "week_start", k, bought)
     trending = trending.groupBy("as_of").agg(F.collect_list("product_id").alias("trending"))
 
     moments = bought.select("email", "moment").distinct()
@@ -45,9 +45,7 @@ def section_hit_rates(log: DataFrame, products: DataFrame, k: int = SECTION_SIZE
     recent = recent.groupBy("email", "moment").agg(F.collect_list("product_id").alias("recent"))
 
     shown = SkewedKey(bought, ["email", "moment"]).lookup(bought, recent, "left")
-    # One row of k ids per calendar week, however large the log is.
-    shown = shown.join(F.broadcast(trending), "as_of", "left")
-    return _rates(shown)
+    return _rates(SkewedKey(bought, "as_of").lookup(shown, trending, "left"))
 
 
 def _rates(shown: DataFrame) -> DataFrame:

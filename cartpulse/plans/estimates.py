@@ -17,7 +17,7 @@ from cartpulse.operators.ranking import top_rows
 from cartpulse.registry import job
 from cartpulse.sources.folders import KeyedTable
 from cartpulse.sources.shop import ShopData
-from cartpulse.sources.workspace import output_folder
+from cartpulse.sources.workspace import materialize, output_folder
 
 DAILY_AUDIENCES = "event_day date, event_count bigint, shoppers binary"
 
@@ -116,10 +116,10 @@ def audience_overlaps(log: DataFrame, products: DataFrame, k: int = 20) -> DataF
     Only the ``k`` sketches are compared with each other, never the shoppers themselves.
     """
     top = top_rows(in_catalog(count_by_product(log), products), most_first(), k)
-    sketches = (
+    sketches = materialize(
         log.join(F.broadcast(top.select("product_id", "rank")), "product_id")
         .groupBy("rank", "product_id")
-        .agg(audience_sketch(_BITS_PER_SUMMARY))
+        .agg(audience_sketch(_BITS_PER_SUMMARY).alias("audience"))
     )
     better_ranks = F.explode(F.sequence(F.lit(1), F.col("own_rank") - 1))
     pairs = (

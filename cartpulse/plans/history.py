@@ -14,7 +14,7 @@ from cartpulse.operators.events import (
     of_shopper,
     with_actions,
 )
-from cartpulse.operators.joins import SkewedKey
+from cartpulse.operators.joins import SkewedKey, hot_in_any
 from cartpulse.operators.popularity import SECTION_SIZE
 from cartpulse.operators.ranking import top_rows
 from cartpulse.operators.recency import last_seen, latest_first, latest_products_before
@@ -97,7 +97,7 @@ def recent_sections_at_login(
     """
     events = identified(log, "event_time")
     logins = identified(attempts).withColumnRenamed("attempted_at", "moment")
-    is_hot = SkewedKey(events, "email").is_hot | SkewedKey(logins, "email").is_hot
+    is_hot = hot_in_any(SkewedKey(events, "email"), SkewedKey(logins, "email"))
     lists = latest_products_before(events, logins.select("email", "moment").distinct(), is_hot, k)
     shown = SkewedKey(log, "product_id").lookup(lists, products.select("product_id"), "left_semi")
     return (

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from cartpulse import schemas
 from cartpulse.operators.constraints import PRODUCT_RULES, USER_RULES, TableRules, split_feed
 from cartpulse.registry import job
+from cartpulse.sources.database import Database, DatabaseTable
 from cartpulse.sources.folders import FolderTable
 from cartpulse.sources.shop import ShopData
+from cartpulse.sources.shop_database import PRODUCT_COLUMNS, PRODUCTS_TABLE
 from cartpulse.sources.targets import Target
 from cartpulse.sources.workspace import output_folder
 
@@ -27,10 +29,21 @@ def load_dimension(feed: DataFrame, rules: TableRules, table: Target, rejects: T
 
 
 @job
-def load_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load raw product lines into a typed catalog, enforcing its key and column limits."""
+def load_products(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: Database | None = None,
+) -> DataFrame:
+    """Load raw product lines into a typed catalog, enforcing its key and column limits.
+
+    The catalog is a folder, or the shop's products table if a ``database`` is given.
+    """
     output = output_folder(spark, output_dir)
-    catalog = FolderTable(spark, f"{output}/products", schemas.PRODUCTS)
+    if database is None:
+        catalog: Target = FolderTable(spark, f"{output}/products", schemas.PRODUCTS)
+    else:
+        catalog = DatabaseTable(spark, database, PRODUCTS_TABLE, PRODUCT_COLUMNS)
     rejects = FolderTable(spark, f"{output}/rejected_products", REJECTED_PRODUCTS)
     load_dimension(ShopData(spark, data_dir).product_feed, PRODUCT_RULES, catalog, rejects)
     return catalog.read()
@@ -40,7 +53,7 @@ def load_products(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def load_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load raw account lines: one lower-cased email per account, and no password hashes."""
     output = output_folder(spark, output_dir)
-    users = FolderTable(spark, f"{output}/users", USERS)
+    users = FolderTable(spark, f"{output}/shop_users", USERS)
     rejects = FolderTable(spark, f"{output}/rejected_users", REJECTED_USERS)
     load_dimension(ShopData(spark, data_dir).user_feed, USER_RULES, users, rejects)
     return users.read()
@@ -70,7 +83,7 @@ def apply_product_feed(feed: DataFrame, catalog: Target, rejects: Target) -> Non
 def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge a product feed into a stored copy of the catalog, and quarantine invalid lines."""
     shop, output = ShopData(spark, data_dir), output_folder(spark, output_dir)
-    catalog = FolderTable(spark, f"{output}/catalog", MERGED_CATALOG)
+    catalog = FolderTable(spark, f"{output}/products", MERGED_CATALOG)
     if not catalog.exists():
         catalog.replace(shop.products.withColumn("change", F.lit("unchanged")))
     rejects = FolderTable(spark, f"{output}/rejected_updates", REJECTED_PRODUCTS)

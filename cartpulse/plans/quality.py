@@ -14,10 +14,11 @@ from cartpulse.operators.constraints import (
     broken_columns,
     broken_keys,
 )
-from cartpulse.operators.events import EVENT_COLUMNS, having, identified, log_rows, with_email_key
+from cartpulse.operators.events import EVENT_COLUMNS, having, identified, log_rows
 from cartpulse.operators.joins import lookup
 from cartpulse.registry import job
 from cartpulse.sources.shop import ShopData
+from cartpulse.sources.workspace import materialize
 
 
 def _audit_feeds(shop: ShopData, audit: Callable[[DataFrame, TableRules], DataFrame]) -> DataFrame:
@@ -72,23 +73,29 @@ def repeated_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_products(log: DataFrame, products: DataFrame) -> DataFrame:
-    """The product ids that are in the log or in the catalog, but not in both."""
-    events = having(log, "product_id").select("product_id", "email", "event_time")
-    unlisted = lookup(events, products.select("product_id"), "product_id", "left_anti")
-    only_logged = (
-        with_email_key(unlisted)
+    """The product ids that are in the log or in the catalog, but not in both.
+
+    Shoppers are counted in a second pass, and only for the few ids that the catalog lacks.
+    """
+    events = having(log, "product_id")
+    logged = events.groupBy("product_id").agg(
+        F.count("*").alias("event_count"), F.max("event_time").alias("last_seen")
+    )
+    listed = products.select("product_id", "name", F.lit(True).alias("listed"))
+    status = F.when(F.isnull("listed"), "not_in_catalog").when(F.isnull("event_count"), "no_events")
+    both = logged.join(listed, "product_id", "full").withColumn("status", status)
+    unmatched = materialize(having(both, "status"))
+
+    unlisted = unmatched.where(F.isnull("listed")).select("product_id")
+    shoppers = (
+        lookup(identified(events).select("product_id", "email"), unlisted, "product_id")
         .groupBy("product_id")
-        .agg(
-            F.lit("not_in_catalog").alias("status"),
-            F.lit(None).cast("string").alias("name"),
-            F.count("*").alias("event_count"),
-            F.count_distinct("email").alias("user_count"),
-            F.max("event_time").alias("last_seen"),
-        )
+        .agg(F.count_distinct("email").alias("user_count"))
     )
-    untouched = products.join(events.select("product_id").distinct(), "product_id", "left_anti")
-    return only_logged.union(
-        untouched.select("product_id", F.lit("no_events"), "name", F.lit(0), F.lit(0), F.lit(None))
+    return (
+        unmatched.join(shoppers, "product_id", "left")
+        .select("product_id", "status", "name", "event_count", "user_count", "last_seen")
+        .fillna({"event_count": 0, "user_count": 0})
     )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cartpulse.functions.times import MINUTE, seconds_between, utc_week
 from cartpulse.operators.catalog import with_name
-from cartpulse.operators.events import identified, is_addition, is_purchase
-from cartpulse.operators.joins import SkewedKey
+from cartpulse.operators.events import VIEW, identified, is_addition, is_purchase, with_actions
+from cartpulse.operators.joins import SkewedKey, lookup
 from cartpulse.operators.timelines import summarize_sessions, trailing_counts, with_nearest_time
 from cartpulse.plans.history import cart_events
 from cartpulse.registry import job
@@ -81,6 +81,42 @@ def cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion_by_product(shop.tracking_log, shop.products)
 
 
+def weekly_funnel(log: DataFrame) -> DataFrame:
+    """Per week of first view: products viewed by a shopper, then added, then bought, in that order.
+
+    Each shopper and product counts once, and the later steps may fall into any later week.
+    """
+    events = identified(log, "product_id", "event_time")
+    key, time = ["email", "product_id"], F.col("event_time")
+    views = with_actions(events, [VIEW]).groupBy(*key).agg(F.min(time).alias("viewed_at"))
+    journeys = (
+        lookup(events, views, key)
+        .where(time >= F.col("viewed_at"))
+        .groupBy(*key, utc_week("viewed_at").alias("week_start"))
+        .agg(
+            F.min(F.when(is_addition(), time)).alias("first_added"),
+            F.max(F.when(is_purchase(), time)).alias("last_bought"),
+        )
+    )
+    weeks = journeys.groupBy("week_start").agg(
+        F.count("*").alias("viewed_count"),
+        F.count("first_added").alias("added_count"),
+        F.count_if(F.col("last_bought") >= F.col("first_added")).alias("bought_count"),
+    )
+    return weeks.withColumns(
+        {
+            "add_rate": F.col("added_count") / F.col("viewed_count"),
+            "buy_rate": F.try_divide("bought_count", "added_count"),
+        }
+    )
+
+
+@job
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where shoppers drop out on the way from viewing a product to adding it and buying it."""
+    return weekly_funnel(ShopData(spark, data_dir).tracking_log)
+
+
 def attributed_purchases(log: DataFrame) -> DataFrame:
     """Each purchase with the latest addition of that product by that shopper at or before it."""
     events, key = cart_events(log), ["email", "product_id"]

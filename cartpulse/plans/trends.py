@@ -56,8 +56,7 @@ def daily_trending(spark: SparkSession, data_dir: str, k: int = SECTION_SIZE) ->
 def trending_at_close(log: DataFrame, products: DataFrame, k: int = SECTION_SIZE) -> DataFrame:
     """The all-time top ``k`` at the end of each day on which a catalog product had events."""
     counts = in_catalog(daily_counts(log), products)
-    days = counts.select(F.col("event_day").alias("as_of"))
-    return with_name(all_time_leaders(counts, "event_day", days, k), products).select(
+    return with_name(all_time_leaders(counts, "event_day", k), products).select(
         F.col("as_of").alias("event_day"), "rank", "product_id", "name", "total_count"
     )
 
@@ -177,8 +176,7 @@ def spikes(log: DataFrame, min_events: int = 10, min_ratio: float = 3.0) -> Data
     high = counts.withColumn("prior_count", F.coalesce(week_before, F.lit(0))).where(
         (today >= min_events) & (7 * today >= min_ratio * prior)
     )
-    # One row per calendar day, however large the log is.
-    return high.join(F.broadcast(judged), "event_day", "left_semi").select(
+    return high.join(judged, "event_day", "left_semi").select(
         "product_id", "event_day", today, prior, F.try_divide(7 * today, prior).alias("ratio")
     )
 

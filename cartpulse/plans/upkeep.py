@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartpulse import schemas
+from cartpulse.functions.text import email_key
 from cartpulse.functions.times import midnight, utc_day
 from cartpulse.operators.events import EVENT_COLUMNS, log_rows
 from cartpulse.operators.popularity import count_by_product
@@ -52,6 +54,16 @@ def compact_days(log: DataFrame, table: DailyTable) -> None:
     table.replace_days(laid_out, verify)
 
 
+def shopper_history(
+    table: DailyTable, email: str, days: Iterable[date | None] | None = None
+) -> DataFrame:
+    """One shopper's events from a compacted log, on all days or on the given ones.
+
+    Emails are stored lower-cased and sorted there, so Parquet can skip nearly all of each day.
+    """
+    return table.read(days).where(F.col("email") == email_key(F.lit(email)))
+
+
 @job
 def compact_event_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

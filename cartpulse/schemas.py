@@ -17,3 +17,6 @@ PRIVACY_REQUESTS = "request_id bigint, requested_at timestamp, email string, kin
 
 COUNTS = "product_id bigint, event_count bigint"
 RANKED_COUNTS = f"rank int, {COUNTS}"
+
+# The most characters that the shop's database holds in each text column.
+MAX_LENGTH = {"name": 30, "description": 5000, "image_url": 255, "email": 100, "password_hash": 255}

@@ -7,11 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cartpulse import schemas
+from cartpulse.sources.files import SharedPath
+from cartpulse.sources.folders import FolderTable
 
 
 @dataclass(frozen=True)
 class ShopData:
-    """A folder that holds each table as ``<name>.parquet``, either a file or a folder of files."""
+    """A folder that holds each table as ``<name>.parquet``, either a file or a folder of files.
+
+    Jobs can also publish into this folder. A loaded catalog or users table then takes the place of
+    the Parquet one, and a streamed log continues it.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -23,10 +29,22 @@ class ShopData:
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def _published(self, table: str, schema: str) -> FolderTable:
+        return FolderTable(self.spark, f"{self.data_dir}/{table}", schema)
+
+    def _current(self, table: str, schema: str) -> DataFrame:
+        published = self._published(table, schema)
+        return published.read() if published.exists() else self._read(table, schema)
+
     @property
     def tracking_log(self) -> DataFrame:
         """The stored events. There is no key, and identical rows are separate events."""
-        return self._read("tracking_log", schemas.EVENTS)
+        streamed = self._published("tracking_log", schemas.EVENTS)
+        if not streamed.exists():
+            return self._read("tracking_log", schemas.EVENTS)
+        if not SharedPath(self.spark, self.path("tracking_log")).exists():
+            return streamed.read()
+        return self._read("tracking_log", schemas.EVENTS).union(streamed.read())
 
     @property
     def tracking_messages(self) -> DataFrame:
@@ -41,12 +59,12 @@ class ShopData:
     @property
     def products(self) -> DataFrame:
         """The catalog, one row per ``product_id``."""
-        return self._read("products", schemas.PRODUCTS)
+        return self._current("products", schemas.PRODUCTS)
 
     @property
     def shop_users(self) -> DataFrame:
         """The accounts. Two emails may differ in case only."""
-        return self._read("shop_users", schemas.SHOP_USERS)
+        return self._current("shop_users", schemas.SHOP_USERS)
 
     @property
     def product_feed(self) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cartpulse import schemas
 from cartpulse.functions.times import utc_hour
-from cartpulse.operators.events import account_emails, with_orphan_flag
-from cartpulse.operators.joins import SkewedKey
+from cartpulse.operators.events import with_orphan_flag
+from cartpulse.operators.joins import SkewedKey, narrowed_to
 from cartpulse.registry import job
 from cartpulse.sources.folders import FolderTable
 from cartpulse.sources.shop import ShopData
@@ -26,8 +26,9 @@ HEALTH_REPORT = (
 
 def hourly_health(events: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """Per hour of ``broker_time``, the decoded messages and how many have each kind of flaw."""
-    catalog = products.select("product_id", F.lit(True).alias("listed"))
-    checked = with_orphan_flag(events, account_emails(users))
+    catalog = narrowed_to(products.select("product_id"), events, "product_id")
+    catalog = catalog.withColumn("listed", F.lit(True))
+    checked = with_orphan_flag(events, users)
     checked = SkewedKey(events, "product_id").lookup(checked, catalog, "left")
     return checked.groupBy(utc_hour("broker_time").alias("hour_start")).agg(
         F.count("*").alias("message_count"),

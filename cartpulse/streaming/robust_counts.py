@@ -22,12 +22,25 @@ def shoppers_output(events: DataFrame, table: KeyedTable) -> Output:
     """Upsert the exact number of shoppers who added each product.
 
     Counted shoppers are remembered by product and email, which spreads a hot product's state over
-    all partitions. That state never shrinks; use the RocksDB state store for a large shop.
+    all partitions. An aggregation does the remembering because, unlike ``dropDuplicates`` on a
+    stream, it combines one shopper's repeats before the shuffle. That state never shrinks; use the
+    RocksDB state store for a large shop.
     """
-    additions = having(events.where(is_addition()), "product_id", "email")
-    first_additions = additions.select("product_id", "email").dropDuplicates()
-    counts = first_additions.groupBy("product_id").agg(F.count("*").alias("shopper_count"))
-    return Output("shopper_counts", counts, table.upsert, mode="update")
+    # On a stream the current time is that of the micro-batch, and stays the same in a replay.
+    seen = (
+        having(events.where(is_addition()), "product_id", "email")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("product_id", "email")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    )
+
+    def write(shoppers: DataFrame, batch: Batch) -> None:
+        new = shoppers.where("is_new").select("product_id", F.lit(1).alias("shopper_count"))
+        both = new.unionByName(table.read(new.select("product_id").distinct()))
+        total = F.sum("shopper_count").alias("shopper_count")
+        table.upsert(both.groupBy("product_id").agg(total), batch)
+
+    return Output("shopper_counts", seen.drop("email"), write, mode="update")
 
 
 @job

@@ -63,28 +63,24 @@ class StreamRun:
                 query.stop()
 
     def _start(self, output: Output) -> StreamingQuery:
-        checkpoint = SharedPath(self.spark, self.checkpoint) / output.name
-        may_be_replay = checkpoint.exists()
         query_id: Future[str] = Future()
 
         def write_batch(rows: DataFrame, number: int) -> None:
-            nonlocal may_be_replay
-            rows.persist()
             try:
-                if may_be_replay:
-                    # A table skips a batch that it has, but state advances only if rows are read.
-                    rows.count()
-                    may_be_replay = False
+                # Reading the batch once up front advances the query's state even if ``write`` skips
+                # it as a replay, and lets the optimizer choose joins by the batch's true size.
+                rows.persist().count()
                 with scratch_scope():
                     output.write(rows, Batch(query_id.result(), number))
             finally:
                 rows.unpersist()
 
+        checkpoint = f"{self.checkpoint}/{output.name}"
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = output.rows.writeStream.outputMode(output.mode).trigger(**trigger)
         # A query keeps the settings that it was started with.
         with session_settings(self.spark, output.settings):
-            query = writer.foreachBatch(write_batch).start(checkpointLocation=str(checkpoint))
+            query = writer.foreachBatch(write_batch).start(checkpointLocation=checkpoint)
         # The id belongs to the checkpoint, so a new checkpoint's batches aren't taken for replays.
         query_id.set_result(query.id)
         return query
@@ -108,10 +104,12 @@ class StreamSource:
     def open(self, shop: ShopData, output: str, in_order: bool = False) -> StreamRun:
         """A run with its checkpoints under ``output``. ``in_order`` replays by ``broker_time``."""
         spark, archive, topic = shop.spark, shop.path("tracking_messages"), self.topic
-        if topic is None and not in_order:
+        copy = SharedPath(spark, output) / "replay"
+        # A job that began on a copy stays with it, since its checkpoints know files by name.
+        if topic is None and not in_order and not copy.exists():
             topic = replay_as_stored(spark, archive, self.replay_batches)
         if topic is None:
-            topic = replay_in_order(spark, archive, f"{output}/replay", self.replay_batches)
+            topic = replay_in_order(spark, archive, str(copy), self.replay_batches)
         return StreamRun(spark, topic, f"{output}/checkpoints", self.interval)
 
 

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartpulse import schemas
-from cartpulse.operators.events import EVENT_COLUMNS, account_emails, with_orphan_flag
+from cartpulse.operators.events import EVENT_COLUMNS, with_orphan_flag
 from cartpulse.operators.popularity import count_by_product, ranked_counts
 from cartpulse.plans.counts import counts_table
-from cartpulse.plans.database_sync import COUNTS_COLUMNS, COUNTS_TABLE, LOG_COLUMNS, LOG_TABLE
 from cartpulse.registry import job
 from cartpulse.sources.database import Database, DatabaseTable
 from cartpulse.sources.folders import FolderTable
 from cartpulse.sources.shop import ShopData
+from cartpulse.sources.shop_database import COUNTS_COLUMNS, COUNTS_TABLE, LOG_COLUMNS, LOG_TABLE
 from cartpulse.sources.targets import Batch, Target
 from cartpulse.sources.workspace import output_folder
 from cartpulse.streaming.runs import ARCHIVE, Output, StreamRun, StreamSource
@@ -39,8 +39,8 @@ class TrackingTargets:
     def in_folder(cls, spark: SparkSession, folder: str) -> TrackingTargets:
         """All three tables as subfolders of one output folder."""
         return cls(
-            log=FolderTable(spark, f"{folder}/log", schemas.EVENTS),
-            rejects=FolderTable(spark, f"{folder}/rejects", schemas.EVENTS),
+            log=FolderTable(spark, f"{folder}/tracking_log", schemas.EVENTS),
+            rejects=FolderTable(spark, f"{folder}/rejected_events", schemas.EVENTS),
             counts=counts_table(spark, folder),
         )
 
@@ -55,7 +55,7 @@ def log_output(events: DataFrame, targets: TrackingTargets, users: DataFrame | N
     """Append events to the log. Given ``users``, those with an unknown email go to the rejects."""
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        checked = with_orphan_flag(rows, account_emails(users))
+        checked = with_orphan_flag(rows, users)
         targets.rejects.append(checked.where("is_orphan"), batch)
         targets.log.append(checked.where(~F.col("is_orphan")), batch)
 

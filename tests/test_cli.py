@@ -12,6 +12,7 @@ from cartpulse.registry import all_jobs
 from cartpulse.sources.database import Database
 from cartpulse.sources.topics import FolderTopic, KafkaTopic
 from cartpulse.streaming.runs import StreamSource
+from tests.shops import ADD, at, bag, write_shop
 
 PARSER = build_parser()
 
@@ -53,3 +54,21 @@ def test_a_result_is_shown_or_saved(spark, small_shop, tmp_path, capsys):
     assert "event_count" in capsys.readouterr().out
     main(["trending_products", small_shop, "--k", "5", "--save", str(tmp_path / "top")])
     assert spark.read.parquet(str(tmp_path / "top")).count() == 5
+
+
+def test_jobs_build_on_each_other_through_one_folder(spark, tmp_path):
+    # The password hash is made up for the test.
+    shop = write_shop(
+        tmp_path / "shop",
+        product_feed=[(1, 1, "Coat", None, "10"), (2, 2, "Dress", None, "20")],
+        user_feed=[(1, "A@example.com", "made-up")],
+        tracking_log=[(at(), 1, None, ADD)],
+        track_requests=[(at(), 2, "a@example.com", ADD)] * 2 + [(at(), 1, "no.account", ADD)],
+    )
+    topic, top = str(tmp_path / "topic"), str(tmp_path / "top")
+    main(["load_products", shop, "--output-dir", shop])
+    main(["load_users", shop, "--output-dir", shop])
+    main(["publish_events", shop, "--topic", topic])
+    main(["run_tracking_job", shop, "--topic", topic, "--output-dir", shop])
+    main(["trending_products", shop, "--save", top])
+    assert bag(spark.read.parquet(top), "name", "event_count") == {("Dress", 2): 1, ("Coat", 1): 1}

@@ -2,13 +2,32 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from cartpulse.registry import all_jobs, equivalent_sql
+from tests.shops import write_shop
 from tests.sql_comparison import assert_matches_sql
 
 JOBS = all_jobs()
 WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
+WITH_DIMENSIONS = [
+    "activity_rollup",
+    "home_page_feed",
+    "run_tracking_job",
+    "stream_message_health",
+    "stream_sliding_trending",
+    "stream_trending_products",
+]
+
+
+@pytest.fixture
+def bare_shop(small_shop, tmp_path):
+    data_dir = write_shop(tmp_path)
+    for table in ("tracking_log", "tracking_messages"):
+        file = f"{table}.parquet"
+        pq.write_table(pq.read_table(f"{small_shop}/{file}"), f"{data_dir}/{file}")
+    return data_dir
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -22,6 +41,11 @@ def test_on_awkward_rows_with_hot_keys(spark, awkward_shop, name):
     assert_matches_sql(JOBS[name](spark, awkward_shop), awkward_shop, equivalent_sql(JOBS[name]))
 
 
+@pytest.mark.parametrize("name", WITH_DIMENSIONS)
+def test_without_any_product_or_account(spark, bare_shop, name):
+    assert_matches_sql(JOBS[name](spark, bare_shop), bare_shop, equivalent_sql(JOBS[name]))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_an_empty_shop_gives_no_rows(spark, empty_shop, name):
     assert JOBS[name](spark, empty_shop).collect() == []

@@ -127,6 +127,15 @@ def test_rewriting_one_day_leaves_the_others_untouched(spark, output):
     assert bag(table.read()) == Counter(rows + late)
 
 
+def test_a_lookup_in_the_compacted_log_is_pushed_to_parquet(spark, output, capsys):
+    table = DailyTable(spark, output, schemas.EVENTS)
+    upkeep.compact_days(frame(spark, [(at(), 1, "Ann", ADD), (at(), 2, "bob", ADD)]), table)
+    history = upkeep.shopper_history(table, "ANN")
+    history.explain()
+    assert "EqualTo(email,ann)" in capsys.readouterr().out
+    assert tuples(history) == [(at(), 1, "ann", ADD)]
+
+
 def test_a_compaction_that_alters_a_row_is_not_published(spark, output, monkeypatch):
     table = DailyTable(spark, output, schemas.EVENTS)
     write = table._write

@@ -17,7 +17,7 @@ from cartpulse import schemas
 from cartpulse.functions.times import midnight
 from cartpulse.models import appeal, forecast, propensity, recommendations, segments
 from cartpulse.models.embeddings import product_embeddings
-from cartpulse.models.manipulation import ManipulationScan
+from cartpulse.models.manipulation import ManipulationScan, guarded_section
 from cartpulse.models.uplift import trending_uplift
 from cartpulse.registry import all_jobs
 from cartpulse.sources.shop import ShopData
@@ -216,6 +216,10 @@ def test_planted_scripts_and_rings_are_flagged(spark, shop):
     assert products[pushed_by_ring] == products[flooded] == "coordination"
     assert len(products) < 20
 
+    catalog = frame(spark, map(product, (47, pushed_by_script, flooded)), schemas.PRODUCTS)
+    section = tuples(guarded_section(log, catalog, scan), "product_id", "trusted_count")
+    assert section[1:] == [(pushed_by_script, 1)]
+
 
 def shop_with_known_uplift(factor: float) -> list[tuple]:
     """A log in which products trade places often, and the three on show sell ``factor`` as well."""

@@ -52,13 +52,13 @@ def test_hot_values_are_found_including_null(facts):
 
 
 def test_an_even_key_has_no_hot_values(spark):
-    assert not SkewedKey(spark.range(ROWS), "id").has_hot_values
+    assert SkewedKey(spark.range(ROWS), "id").is_hot is None
 
 
 def test_the_awkward_shop_reaches_the_paths_for_hot_keys(spark, awkward_shop):
     events = identified(ShopData(spark, awkward_shop).tracking_log)
     for key in (["email"], ["product_id"], ["email", "product_id"]):
-        assert SkewedKey(events, key).has_hot_values
+        assert SkewedKey(events, key).is_hot is not None
 
 
 @pytest.mark.usefixtures("without_broadcast")

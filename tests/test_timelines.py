@@ -37,9 +37,9 @@ def timeline(email):
     return sorted((row for row in EVENTS if row[2] == email), key=lambda row: row[0])
 
 
-@pytest.fixture(params=["false", "email = 'a'", "true"])
+@pytest.fixture(params=[None, "false", "email = 'a'", "true"])
 def is_hot(spark, request):
-    return F.expr(request.param)
+    return request.param and F.expr(request.param)
 
 
 @pytest.fixture(scope="module")
