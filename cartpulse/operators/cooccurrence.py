@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartpulse.operators.joins import lookup, shuffle_partitions
+from cartpulse.operators.joins import lookup
 from cartpulse.operators.ranking import top_per_group
+from cartpulse.session import shuffle_partitions
 from cartpulse.sources.workspace import materialize, materialize_counted
 
 # About this many items of a group are paired with each other in one place.
@@ -100,7 +101,7 @@ class CoOccurrence:
         def spread(own_name: str, other_name: str) -> DataFrame:
             copies = members.withColumn(own_name, own).withColumn(other_name, every)
             # A fixed number keeps Spark from merging partitions that are small until paired up.
-            return copies.repartition(shuffle_partitions(members), *cell)
+            return copies.repartition(shuffle_partitions(members.sparkSession), *cell)
 
         left, right = spread("block_a", "block_b"), spread("block_b", "block_a")
         return self._pair_up(left.hint("merge"), right, cell)
@@ -112,7 +113,7 @@ class CoOccurrence:
             held = self._held.withColumnRenamed("item", holder)
             tests = lookup(pairs.select(*_PAIR), held, holder)
             others = memberships.withColumnRenamed("item", other)
-            return tests.join(others, [*self._group, other], "left_semi")
+            return lookup(tests, others, [*self._group, other], "left_semi")
 
         by_a = held_by("item_a", "item_b", self._in_large)
         by_b_alone = held_by("item_b", "item_a", self._not_held)

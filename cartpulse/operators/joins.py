@@ -10,17 +10,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartpulse.session import shuffle_partitions
 from cartpulse.sources.workspace import materialize
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -42,7 +38,7 @@ class SkewedKey:
     @cached_property
     def _loads(self) -> dict[int, float]:
         """The hash of each hot value, with its rows measured in half partitions."""
-        halves = 2 * shuffle_partitions(self._rows)
+        halves = 2 * shuffle_partitions(self._rows.sparkSession)
         sample = self._rows.select(*self.columns).sample(_SAMPLE_FRACTION, seed=0)
         counts = sample.select(F.xxhash64(*self.columns).alias("hash")).rollup("hash").count()
         # At most ``halves`` values can be hot. The rollup's total, with a null hash, sorts first.

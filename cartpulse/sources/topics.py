@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -13,10 +11,6 @@ from pyspark.sql import functions as F
 
 from cartpulse import schemas
 from cartpulse.sources.files import SharedPath
-from cartpulse.sources.folders import FolderTable
-
-# The smallest and the largest useful size of a replayed file.
-_REPLAY_FILE_BYTES = (128 * 1024, 64 * 1024 * 1024)
 
 
 class Topic(Protocol):
@@ -103,39 +97,3 @@ class FolderTopic:
             F.col("value").cast("binary"),
         )
         records.write.parquet(self.path, mode="append")
-
-
-def replay_as_stored(spark: SparkSession, archive: str, batches: int) -> FolderTopic | None:
-    """A topic that delivers an archive's own files in about ``batches``, if it has enough files."""
-    files = len(FolderTopic(archive).read(spark).inputFiles())
-    return FolderTopic(archive, math.ceil(files / batches)) if files >= max(batches, 2) else None
-
-
-def replay_in_order(spark: SparkSession, archive: str, copy_dir: str, batches: int) -> FolderTopic:
-    """A topic that delivers all archived records in ``broker_time`` order, in about ``batches``.
-
-    Spark streams files by modification time, so the records are copied into files that cover
-    rising ranges of time, and the files are dated in that order. A finished copy is used again,
-    because checkpoints know its files by name.
-    """
-    copy = FolderTable(spark, copy_dir, schemas.MESSAGES)
-    if not copy.exists():
-        file_count = batches * _files_per_batch(spark, SharedPath(spark, archive).size() / batches)
-        records = FolderTopic(archive).read(spark)
-        in_order = records.repartitionByRange(file_count, "broker_time", "msg_offset")
-        copy.replace(in_order, properties={"copied_at": int(time.time())})
-
-    manifest = copy.manifest()
-    (part,) = manifest.parts.values()
-    folder = copy.path / part
-    files = [name for name in folder.names() if name.startswith("part-")]
-    files.sort(key=lambda name: int(name.split("-")[1]))
-    for second, name in enumerate(files, start=manifest.properties["copied_at"] - len(files)):
-        (folder / name).set_modified(second * 1000)
-    return FolderTopic(str(folder), math.ceil(len(files) / batches))
-
-
-def _files_per_batch(spark: SparkSession, batch_bytes: float) -> int:
-    """One file per core, as far as that keeps the files within the limits on their size."""
-    most, fewest = (math.ceil(batch_bytes / size) for size in _REPLAY_FILE_BYTES)
-    return max(1, fewest, min(most, spark.sparkContext.defaultParallelism))

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartpulse.operators.codec import decode_messages
 from cartpulse.session import session_settings
-from cartpulse.sources.files import SharedPath
+from cartpulse.sources.replay import Replay
 from cartpulse.sources.shop import ShopData
 from cartpulse.sources.targets import Batch
-from cartpulse.sources.topics import Topic, replay_as_stored, replay_in_order
+from cartpulse.sources.topics import Topic
 from cartpulse.sources.workspace import scratch_scope
 
 _POLL_SECONDS = 0.5
@@ -46,6 +46,7 @@ class StreamRun:
     topic: Topic
     checkpoint: str
     interval: str | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def events(self) -> DataFrame:
         """The stream of the topic's records, each with its decoded event."""
@@ -79,7 +80,7 @@ class StreamRun:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = output.rows.writeStream.outputMode(output.mode).trigger(**trigger)
         # A query keeps the settings that it was started with.
-        with session_settings(self.spark, output.settings):
+        with session_settings(self.spark, {**self.settings, **output.settings}):
             query = writer.foreachBatch(write_batch).start(checkpointLocation=checkpoint)
         # The id belongs to the checkpoint, so a new checkpoint's batches aren't taken for replays.
         query_id.set_result(query.id)
@@ -103,14 +104,13 @@ class StreamSource:
 
     def open(self, shop: ShopData, output: str, in_order: bool = False) -> StreamRun:
         """A run with its checkpoints under ``output``. ``in_order`` replays by ``broker_time``."""
-        spark, archive, topic = shop.spark, shop.path("tracking_messages"), self.topic
-        copy = SharedPath(spark, output) / "replay"
-        # A job that began on a copy stays with it, since its checkpoints know files by name.
-        if topic is None and not in_order and not copy.exists():
-            topic = replay_as_stored(spark, archive, self.replay_batches)
-        if topic is None:
-            topic = replay_in_order(spark, archive, str(copy), self.replay_batches)
-        return StreamRun(spark, topic, f"{output}/checkpoints", self.interval)
+        checkpoint = f"{output}/checkpoints"
+        if self.topic is not None:
+            return StreamRun(shop.spark, self.topic, checkpoint, self.interval)
+        replay = Replay(shop.spark, shop.path("tracking_messages"), self.replay_batches)
+        topic = replay.topic(f"{output}/replay", in_order)
+        settings = {"spark.sql.shuffle.partitions": str(replay.state_partitions)}
+        return StreamRun(shop.spark, topic, checkpoint, self.interval, settings)
 
 
 ARCHIVE = StreamSource()

@@ -15,8 +15,9 @@ from cartpulse import schemas
 from cartpulse.plans.messages import publish_requests
 from cartpulse.registry import all_jobs, equivalent_sql
 from cartpulse.sources.folders import FolderTable, PublishedFolder
+from cartpulse.sources.replay import Replay
 from cartpulse.sources.shop import ShopData
-from cartpulse.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, replay_as_stored
+from cartpulse.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from cartpulse.streaming.abandonment import CartWatch, stream_abandoned_carts
 from cartpulse.streaming.health import stream_message_health
 from cartpulse.streaming.runs import Output, StreamRun, StreamSource
@@ -93,8 +94,10 @@ def test_a_replay_delivers_every_record_in_broker_order(spark, small_shop, tmp_p
 def test_an_archive_of_many_files_is_streamed_without_a_copy(spark, small_shop, tmp_path):
     archive = str(tmp_path / "archive")
     ShopData(spark, small_shop).tracking_messages.repartition(6).write.parquet(archive)
-    assert replay_as_stored(spark, archive, 3) == FolderTopic(archive, 2)
-    assert replay_as_stored(spark, archive, 7) is None
+    copy = str(tmp_path / "copy")
+    assert Replay(spark, archive, 3).topic(copy, in_order=False) == FolderTopic(archive, 2)
+    for batches in (7, 3):
+        assert Replay(spark, archive, batches).topic(copy, in_order=False).path.startswith(copy)
 
 
 def test_a_live_job_follows_its_topic_and_ends_with_any_output(spark, tmp_path):
