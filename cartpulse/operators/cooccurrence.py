@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -26,7 +27,8 @@ class CoOccurrence:
     """Finds the pairs of items that share at least ``min_shared`` groups.
 
     ``members`` holds distinct rows of the ``group`` columns and ``item``. It is read several
-    times, so it should be a stored table.
+    times, so it should be a stored table. ``size_bound``, if known, is a size that no group
+    exceeds; a low one saves the search for large groups.
 
     A group within the block size yields a bounded number of pairs per row. Larger groups go
     through prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): each item holds back fewer
@@ -42,6 +44,7 @@ class CoOccurrence:
         group: Sequence[str],
         min_shared: int,
         block_size: int = BLOCK_SIZE,
+        size_bound: float = math.inf,
     ) -> None:
         if min_shared < 2:
             raise ValueError("with min_shared below 2, the result is every pair of every group")
@@ -53,7 +56,7 @@ class CoOccurrence:
 
         sizes = members.groupBy(*group).agg(F.count("*").alias("size"))
         large = sizes.where(F.col("size") > block_size)
-        self._has_large = not large.isEmpty()
+        self._has_large = size_bound > block_size and not large.isEmpty()
         if self._has_large:
             sized = lookup(members, materialize(large), group, "left")
             self._in_small = sized.where(F.col("size").isNull()).drop("size")
@@ -121,7 +124,11 @@ class CoOccurrence:
 
 
 def frequent_sets(
-    members: DataFrame, group: Sequence[str], min_shared: int, block_size: int = BLOCK_SIZE
+    members: DataFrame,
+    group: Sequence[str],
+    min_shared: int,
+    block_size: int = BLOCK_SIZE,
+    size_bound: float = math.inf,
 ) -> DataFrame:
     """All sets of two or more items that share ``min_shared`` groups: sorted ``items``, ``shared``.
 
@@ -136,7 +143,7 @@ def frequent_sets(
 
     levels, cell = [], list(group)
     while True:
-        search = CoOccurrence(members, cell, min_shared, block_size)
+        search = CoOccurrence(members, cell, min_shared, block_size, size_bound)
         pairs, found = materialize_counted(search.pairs())
         levels.append(pairs.select(grown.alias("items"), "shared"))
         # A set of n items is frequent only if all its n subsets of n - 1 items are.

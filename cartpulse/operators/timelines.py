@@ -17,7 +17,7 @@ from cartpulse.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, seconds_b
 from cartpulse.operators.joins import lookup
 
 
-def ordinary_rows(rows: DataFrame, is_hot: Column | None) -> DataFrame:
+def _ordinary_rows(rows: DataFrame, is_hot: Column | None) -> DataFrame:
     """The rows of the keys that are small enough for one task."""
     return rows if is_hot is None else rows.where(~is_hot)
 
@@ -41,7 +41,7 @@ def summarize_sessions(
     def summarize(rows: DataFrame) -> DataFrame:
         return rows.groupBy("email", "session_start").agg(*measures)
 
-    ordinary = with_session_start(ordinary_rows(events, is_hot), "event_time", "event_time")
+    ordinary = with_session_start(_ordinary_rows(events, is_hot), "event_time", "event_time")
     if is_hot is None:
         return summarize(ordinary)
 
@@ -71,7 +71,7 @@ def consecutive_products(events: DataFrame, is_hot: Column | None) -> DataFrame:
         )
 
     rows = events.select("email", F.struct("event_time", "product_id").alias("event"))
-    ordinary = steps(ordinary_rows(rows, is_hot), ["email"], "event", "event")
+    ordinary = steps(_ordinary_rows(rows, is_hot), ["email"], "event", "event")
     if is_hot is None:
         return ordinary
 
@@ -83,30 +83,36 @@ def consecutive_products(events: DataFrame, is_hot: Column | None) -> DataFrame:
     return ordinary.union(within_minutes).union(steps(minutes, ["email"], "first", "last"))
 
 
-def with_nearest_time(
-    instants: DataFrame,
+def instants_with_nearest(
+    events: DataFrame,
     key: Sequence[str],
+    measures: Sequence[Column],
     matches: Column,
     is_hot: Column | None,
     look_ahead: bool = False,
 ) -> DataFrame:
-    """Add ``nearest_time``: when the key's latest matching row at or before each row took place.
+    """Aggregate ``measures`` per key and ``event_time``, and add each instant's ``nearest_time``.
 
-    This is an as-of join of a table with itself. With ``look_ahead`` it finds the earliest match
-    at or after the row instead. ``instants`` should hold one row per key and ``event_time``.
+    That is the key's latest instant, at or before this one, whose measures satisfy ``matches``: an
+    as-of join of the table with itself. With ``look_ahead`` it is the earliest at or after it.
     """
     nearest, direction = (F.min, F.desc) if look_ahead else (F.max, F.asc)
-    rows = instants.withColumn("nearest_time", F.when(matches, F.col("event_time")))
+
+    def instants(rows: DataFrame) -> DataFrame:
+        measured = rows.groupBy(*key, "event_time").agg(*measures)
+        return measured.withColumn("nearest_time", F.when(matches, F.col("event_time")))
 
     def within(*group: str) -> Column:
         timeline = Window.partitionBy(*group).orderBy(direction("event_time"))
         return nearest("nearest_time").over(timeline)
 
-    ordinary = ordinary_rows(rows, is_hot).withColumn("nearest_time", within(*key))
+    # One shuffle by key serves both the aggregation and the window.
+    ordinary = instants(_ordinary_rows(events, is_hot).repartition(*key))
+    ordinary = ordinary.withColumn("nearest_time", within(*key))
     if is_hot is None:
         return ordinary
 
-    hot = rows.where(is_hot).withColumn("_hour", time_slice("event_time", HOUR))
+    hot = instants(events.where(is_hot)).withColumn("_hour", time_slice("event_time", HOUR))
     passed_hours = (
         Window.partitionBy(*key)
         .orderBy(direction("_hour"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +18,17 @@ from cartpulse.sources.workspace import materialize
 
 
 class Baskets:
-    """Sets of products, stored once as distinct rows of the ``key`` columns and ``product_id``."""
+    """Sets of products, stored once as distinct ``rows`` of the ``key`` columns and ``product_id``.
+
+    ``total`` is the number of baskets.
+    """
 
     def __init__(self, rows: DataFrame, key: list[str]) -> None:
         self.key = key
         self.rows = materialize(rows.select(*key, "product_id").distinct())
         self._members = self.rows.withColumnRenamed("product_id", "item")
+        sizes = self.rows.groupBy(*key).count()
+        self.total, self._largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("count"))).first()
 
     @classmethod
     def per_day(cls, log: DataFrame) -> Baskets:
@@ -33,18 +36,13 @@ class Baskets:
         additions = cart_additions(log, "event_time").withColumn("day", utc_day("event_time"))
         return cls(additions, ["email", "day"])
 
-    @cached_property
-    def total(self) -> int:
-        """The number of baskets."""
-        return self.rows.select(*self.key).distinct().count()
-
     def product_counts(self) -> DataFrame:
         """The ``basket_count`` of each ``product_id``."""
         return self.rows.groupBy("product_id").agg(F.count("*").alias("basket_count"))
 
     def pairs(self, min_baskets: int = 2) -> DataFrame:
         """``product_a`` below ``product_b`` with ``pair_count``, their number of shared baskets."""
-        pairs = CoOccurrence(self._members, self.key, min_baskets).pairs()
+        pairs = CoOccurrence(self._members, self.key, min_baskets, size_bound=self._largest).pairs()
         return pairs.toDF("product_a", "product_b", "pair_count")
 
     def pairs_with_counts(self, min_baskets: int = 2) -> DataFrame:
@@ -58,7 +56,7 @@ class Baskets:
 
     def frequent_sets(self, min_baskets: int) -> DataFrame:
         """Sorted ``product_ids`` of two or more products, with their ``basket_count``."""
-        sets = frequent_sets(self._members, self.key, min_baskets)
+        sets = frequent_sets(self._members, self.key, min_baskets, size_bound=self._largest)
         return sets.toDF("product_ids", "basket_count")
 
 

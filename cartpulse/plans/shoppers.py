@@ -9,7 +9,7 @@ from cartpulse.functions.times import MINUTE, seconds_between, utc_week
 from cartpulse.operators.catalog import with_name
 from cartpulse.operators.events import VIEW, identified, is_addition, is_purchase, with_actions
 from cartpulse.operators.joins import SkewedKey, lookup
-from cartpulse.operators.timelines import summarize_sessions, trailing_counts, with_nearest_time
+from cartpulse.operators.timelines import instants_with_nearest, summarize_sessions, trailing_counts
 from cartpulse.plans.history import cart_events
 from cartpulse.registry import job
 from cartpulse.sources.shop import ShopData
@@ -120,10 +120,12 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def attributed_purchases(log: DataFrame) -> DataFrame:
     """Each purchase with the latest addition of that product by that shopper at or before it."""
     events, key = cart_events(log), ["email", "product_id"]
-    instants = events.groupBy(*key, "event_time").agg(
-        F.bool_or(is_addition()).alias("added"), F.count_if(is_purchase()).alias("purchase_count")
-    )
-    matched = with_nearest_time(instants, key, F.col("added"), SkewedKey(events, key).is_hot)
+    measures = [
+        F.bool_or(is_addition()).alias("added"),
+        F.count_if(is_purchase()).alias("purchase_count"),
+    ]
+    is_hot = SkewedKey(events, key).is_hot
+    matched = instants_with_nearest(events, key, measures, F.col("added"), is_hot)
     return matched.where(F.col("purchase_count") > 0).select(
         *key,
         F.col("event_time").alias("purchased_at"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartpulse.functions.times import DAY, seconds_between
 from cartpulse.operators.events import having, is_addition, is_purchase
 from cartpulse.operators.joins import SkewedKey
-from cartpulse.operators.timelines import with_nearest_time
+from cartpulse.operators.timelines import instants_with_nearest
 from cartpulse.registry import job
 from cartpulse.sources.folders import FolderTable
 from cartpulse.sources.shop import ShopData
@@ -68,11 +68,11 @@ class CartWatch:
 
     def _without_bought_additions(self, lines: DataFrame) -> DataFrame:
         """One row per cart line and time, no longer ``added`` if a purchase follows in time."""
-        instants = lines.groupBy(*_CART_LINE, "event_time").agg(
-            F.bool_or("added").alias("added"), F.bool_or("bought").alias("bought")
-        )
+        flags = [F.bool_or(name).alias(name) for name in ("added", "bought")]
         is_hot = SkewedKey(lines, _CART_LINE).is_hot
-        matched = with_nearest_time(instants, _CART_LINE, F.col("bought"), is_hot, look_ahead=True)
+        matched = instants_with_nearest(
+            lines, _CART_LINE, flags, F.col("bought"), is_hot, look_ahead=True
+        )
         wait = seconds_between("event_time", "nearest_time")
         is_open = F.col("added") & (wait.isNull() | (wait > self._wait_seconds))
         return matched.withColumn("added", is_open).drop("nearest_time")

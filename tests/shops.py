@@ -32,7 +32,6 @@ _TABLES = {
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "binary": pa.binary(),
-    "boolean": pa.bool_(),
     "decimal(10,2)": pa.decimal128(10, 2),
     "double": pa.float64(),
     "string": pa.string(),

@@ -19,19 +19,69 @@ from cartpulse.models import appeal, forecast, propensity, recommendations, segm
 from cartpulse.models.embeddings import product_embeddings
 from cartpulse.models.manipulation import ManipulationScan, guarded_section
 from cartpulse.models.uplift import trending_uplift
-from cartpulse.registry import all_jobs
+from cartpulse.registry import all_jobs, with_shared_views
 from cartpulse.sources.shop import ShopData
 from tests.brute_force import daily_baskets, sql_rows
-from tests.shops import ADD, BUY, START, VIEW, at, bag, frame, product, tuples, write_shop
+from tests.shops import ADD, BUY, START, VIEW, at, frame, product, tuples, write_shop
+from tests.sql_comparison import assert_matches_sql
 
 MODEL_JOBS = [job for job in all_jobs().values() if ".models." in job.__module__]
 
+# What each job returns apart from its last column, which is the model's own.
+FACTS = {
+    propensity.purchase_propensity: """
+        SELECT *, EXISTS (
+            FROM log
+            WHERE action = 'purchase' AND (email, product_id) = (first.email, first.product_id)
+              AND event_time BETWEEN added_at AND added_at + INTERVAL 7 DAY
+        ) AS purchased
+        FROM (
+            SELECT email, product_id, min(event_time) AS added_at FROM additions GROUP BY ALL
+        ) first
+        SEMI JOIN products USING (product_id)
+        WHERE added_at::DATE BETWEEN '2024-12-30' AND '2025-01-05'
+    """,
+    forecast.forecast_product_demand: """
+        SELECT product_id, count(*) FILTER (week_start = '2024-12-30') AS previous_count,
+               count(*) FILTER (week_start = '2025-01-06') AS actual_count
+        FROM products LEFT JOIN dated USING (product_id) GROUP BY product_id
+    """,
+    appeal.predict_new_product_appeal: """
+        SELECT product_id, count(*) FILTER (action = 'add_to_cart') AS add_count
+        FROM products LEFT JOIN log USING (product_id) GROUP BY product_id
+    """,
+    segments.shopper_segments: """
+        SELECT email, count(*) FILTER (action = 'add_to_cart') AS add_count,
+               count(*) FILTER (action = 'purchase') AS purchase_count,
+               (DATE '2025-01-13' - max(event_day))::INT AS days_idle
+        FROM dated WHERE email IS NOT NULL AND event_day < '2025-01-13' GROUP BY email
+    """,
+    product_embeddings: """
+        SELECT product_id, count(*) AS basket_count
+        FROM baskets
+        WHERE product_id IN (
+            SELECT a.product_id FROM baskets a JOIN baskets b USING (email, event_day)
+            WHERE a.product_id <> b.product_id
+            GROUP BY a.product_id, b.product_id HAVING count(*) >= 2
+        )
+        GROUP BY product_id
+    """,
+}
+
 
 @pytest.fixture
 def shop(spark, medium_shop):
     return ShopData(spark, medium_shop)
 
 
+def checked_rows(job, spark, data_dir: str, *arguments) -> list[tuple]:
+    """A job's rows, after comparing its facts with SQL."""
+    result = job(spark, data_dir, *arguments)
+    if job in FACTS:
+        assert_matches_sql(result.drop(result.columns[-1]), data_dir, with_shared_views(FACTS[job]))
+    return tuples(result)
+
+
 def report_rows(folder: Path) -> list[dict]:
     files = folder.glob("*/data-*/*.json")
     return [json.loads(line) for file in files for line in file.read_text().splitlines()]
@@ -44,8 +94,8 @@ def assert_all_finite(rows: list[tuple]) -> None:
 
 @pytest.mark.usefixtures("without_broadcast")
 @pytest.mark.parametrize("job", MODEL_JOBS)
-def test_awkward_rows_give_finite_results(spark, awkward_shop, job):
-    rows = tuples(job(spark, awkward_shop))
+def test_awkward_rows_give_finite_results_and_exact_facts(spark, awkward_shop, job):
+    rows = checked_rows(job, spark, awkward_shop)
     assert rows
     assert_all_finite(rows)
 
@@ -92,22 +142,8 @@ def test_a_shopper_who_added_nearly_everything_gets_what_is_left(spark):
 
 
 def test_purchase_propensity_ranks_well_and_is_calibrated(spark, medium_shop, tmp_path):
-    result = propensity.purchase_propensity(spark, medium_shop, str(tmp_path))
-    expected = """
-        SELECT *, EXISTS (
-            FROM log
-            WHERE action = 'purchase' AND (email, product_id) = (first.email, first.product_id)
-              AND event_time BETWEEN added_at AND added_at + INTERVAL 7 DAY
-        )
-        FROM (
-            SELECT email, product_id, min(event_time) AS added_at FROM additions GROUP BY ALL
-        ) first
-        SEMI JOIN products USING (product_id)
-        WHERE added_at::DATE BETWEEN '2024-12-30' AND '2025-01-05'
-    """
-    known = result.withColumn("added_at", F.to_timestamp_ntz("added_at")).drop("probability")
-    assert bag(known) == Counter(sql_rows(medium_shop, expected))
-    bought, probability = map(np.array, zip(*tuples(result, "purchased", "probability")))
+    rows = checked_rows(propensity.purchase_propensity, spark, medium_shop, str(tmp_path))
+    *_, bought, probability = map(np.array, zip(*rows))
     area = (np.sign(probability[bought][:, None] - probability[~bought]).mean() + 1) / 2
     assert area > 0.65
     assert abs(probability.mean() - bought.mean()) < 0.04
@@ -126,13 +162,7 @@ def test_a_purchase_prediction_ignores_later_rows(shop):
 
 
 def test_the_forecast_beats_last_week_without_seeing_its_own(spark, shop, tmp_path):
-    rows = tuples(forecast.forecast_product_demand(spark, shop.data_dir, str(tmp_path)))
-    expected = """
-        SELECT product_id, count(*) FILTER (week_start = '2024-12-30'),
-               count(*) FILTER (week_start = '2025-01-06')
-        FROM products LEFT JOIN dated USING (product_id) GROUP BY product_id
-    """
-    assert Counter(row[:3] for row in rows) == Counter(sql_rows(shop.data_dir, expected))
+    rows = checked_rows(forecast.forecast_product_demand, spark, shop.data_dir, str(tmp_path))
     error = sum(abs(predicted - actual) for *_, actual, predicted in rows)
     assert error < 0.95 * sum(abs(previous - actual) for _, previous, actual, _ in rows)
     assert min(row[3] for row in rows) >= 0
@@ -145,12 +175,7 @@ def test_the_forecast_beats_last_week_without_seeing_its_own(spark, shop, tmp_pa
 
 
 def test_appeal_is_predicted_without_a_products_own_history(spark, shop, tmp_path):
-    rows = tuples(appeal.predict_new_product_appeal(spark, shop.data_dir, str(tmp_path)))
-    expected = """
-        SELECT product_id, count(*) FILTER (action = 'add_to_cart')
-        FROM products LEFT JOIN log USING (product_id) GROUP BY product_id
-    """
-    assert Counter(row[:2] for row in rows) == Counter(sql_rows(shop.data_dir, expected))
+    rows = checked_rows(appeal.predict_new_product_appeal, spark, shop.data_dir, str(tmp_path))
     _, counts, predicted = zip(*rows)
     correlation = np.corrcoef(np.log1p(counts), predicted)[0, 1]
     assert correlation > 0.3
@@ -163,13 +188,7 @@ def test_appeal_is_predicted_without_a_products_own_history(spark, shop, tmp_pat
 
 
 def test_segments_explain_most_of_the_variation(spark, medium_shop, tmp_path):
-    rows = tuples(segments.shopper_segments(spark, medium_shop, str(tmp_path)))
-    expected = """
-        SELECT email, count(*) FILTER (action = 'add_to_cart'),
-               count(*) FILTER (action = 'purchase'), DATE '2025-01-13' - max(event_day)
-        FROM dated WHERE email IS NOT NULL AND event_day < '2025-01-13' GROUP BY email
-    """
-    assert Counter(row[:4] for row in rows) == Counter(sql_rows(medium_shop, expected))
+    rows = checked_rows(segments.shopper_segments, spark, medium_shop, str(tmp_path))
     assert len({row[1:] for row in rows}) == len({row[1:4] for row in rows})
     points, labels = np.log1p([row[1:4] for row in rows]), np.array([row[4] for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -183,7 +202,7 @@ def test_related_products_lie_close(spark, medium_shop):
     counts = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     related = [pair for pair, shared in pairs.items() if shared >= 2]
-    rows = tuples(product_embeddings(spark, medium_shop))
+    rows = checked_rows(product_embeddings, spark, medium_shop)
     assert sorted(row[:2] for row in rows) == sorted({(p, counts[p]) for ps in related for p in ps})
 
     vectors = {item: np.array(vector) for item, _, vector in rows}

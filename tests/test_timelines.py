@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from cartpulse.operators.recency import latest_products_before
 from cartpulse.operators.timelines import (
     consecutive_products,
+    instants_with_nearest,
     summarize_sessions,
     trailing_counts,
-    with_nearest_time,
 )
 from tests.shops import ADD, at, bag, frame
 
@@ -71,7 +71,7 @@ def test_steps_between_products(events, is_hot):
 
 
 @pytest.mark.parametrize("look_ahead", [False, True])
-def test_nearest_match(spark, is_hot, look_ahead):
+def test_nearest_match(events, is_hot, look_ahead):
     matching = {(email, time) for time, product, email, _ in EVENTS if product == 5}
     instants = {(email, time, (email, time) in matching) for time, _, email, _ in EVENTS}
 
@@ -79,8 +79,8 @@ def test_nearest_match(spark, is_hot, look_ahead):
         times = [t for e, t in matching if e == email and (t >= time if look_ahead else t <= time)]
         return (min if look_ahead else max)(times, default=None)
 
-    rows = frame(spark, instants, "email string, event_time timestamp, matches boolean")
-    found = with_nearest_time(rows, ["email"], F.col("matches"), is_hot, look_ahead)
+    measures = [F.bool_or(F.col("product_id").eqNullSafe(5)).alias("matches")]
+    found = instants_with_nearest(events, ["email"], measures, F.col("matches"), is_hot, look_ahead)
     assert bag(found) == Counter((*row, nearest(*row[:2])) for row in instants)
 
 
