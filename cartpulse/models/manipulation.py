@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartpulse.functions.times import MINUTE, time_slice, utc_day
 from cartpulse.operators.catalog import with_name
 from cartpulse.operators.events import PURCHASE, account_emails, having, identified, with_email_key
-from cartpulse.operators.joins import SkewedKey, lookup
+from cartpulse.operators.joins import SkewedKey, lookup, with_true_size
 from cartpulse.operators.popularity import SECTION_SIZE, count_by_product, most_first
 from cartpulse.operators.ranking import top_rows
 from cartpulse.plans.shoppers import burst_peaks
@@ -148,7 +148,7 @@ class ManipulationScan:
 
         Suspect are the events in crowds, and flagged shoppers' repeats within a slot.
         """
-        flagged = self.shoppers.where("flagged").select("email", "flagged")
+        flagged = with_true_size(self.shoppers.where("flagged").select("email", "flagged"))
         cells = self._by_email.lookup(having(self._cells, "product_id"), flagged, "left")
         events, in_crowd = F.col("events"), F.isnotnull("crowd")
         tally = cells.groupBy("product_id").agg(

@@ -25,8 +25,8 @@ def with_payload_text(messages: DataFrame) -> DataFrame:
     return messages.withColumn("payload", F.try_validate_utf8(F.col("value").cast("string")))
 
 
-def _is_one_json_value(text: Column) -> Column:
-    """Whether text is exactly one well-formed JSON value.
+def _ends_after_one_value(text: Column) -> Column:
+    """Whether nothing but white space follows the first JSON value of a text.
 
     Spark's parsers stop after the first value. As an array element, any further text either breaks
     the array or closes it early, and then an added element goes uncounted.
@@ -48,8 +48,11 @@ def with_message_fields(payloads: DataFrame) -> DataFrame:
     rows = payloads.withColumn("message", F.explode(F.array(parsed)))
 
     clean = message.isNotNull() & message["unreadable"].isNull()
-    ends_at_first_brace = F.instr(text, "}") == F.length(text)
-    is_object = F.coalesce((clean & ends_at_first_brace) | _is_one_json_value(text), F.lit(False))
+    # The usual message parses cleanly and ends at its first closing brace. Only the others are
+    # checked again, because ``from_json`` also salvages fields from text that isn't JSON.
+    is_usual = clean & (F.instr(text, "}") == F.length(text))
+    starts_well = clean | F.try_parse_json(text).isNotNull()
+    is_object = is_usual | (starts_well & _ends_after_one_value(text))
     fields = F.struct(
         message["timestamp"].alias("epoch_seconds"),
         message["productId"].alias("product_id"),

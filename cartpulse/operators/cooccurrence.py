@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartpulse.operators.joins import lookup
+from cartpulse.operators.joins import lookup, with_true_size
 from cartpulse.operators.ranking import top_per_group
 from cartpulse.session import shuffle_partitions
 from cartpulse.sources.workspace import materialize, materialize_counted
@@ -137,7 +137,7 @@ def frequent_sets(
     Unlike an FP-tree, this never needs a whole group, or the list of all items, in one place.
     """
     frequent_items = members.groupBy("item").count().where(F.col("count") >= min_shared)
-    members = lookup(members, frequent_items.select("item"), "item", "left_semi")
+    members = lookup(members, with_true_size(frequent_items.select("item")), "item", "left_semi")
     members = materialize(members.select(*group, F.array("item").alias("item")))
     grown = F.array_append("item_a", F.element_at("item_b", -1))
 

@@ -70,9 +70,14 @@ def account_emails(users: DataFrame) -> DataFrame:
     return identified(users).select("email").distinct()
 
 
-def with_orphan_flag(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Add ``is_orphan`` to a micro-batch: the event has an email, but that has no account."""
-    accounts = narrowed_to(identified(users).select("email"), events, "email").distinct()
-    matched = lookup(events, accounts.withColumn("_known", F.lit(True)), "email", "left")
-    is_orphan = F.col("email").isNotNull() & F.col("_known").isNull()
-    return matched.select(*events.columns, is_orphan.alias("is_orphan"))
+def without_account(events: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The events whose email is not among the lower-cased ``accounts``, which may repeat.
+
+    Anonymous events need no account.
+    """
+    return lookup(identified(events), accounts, "email", "left_anti").select(*events.columns)
+
+
+def accounts_for_batch(users: DataFrame, events: DataFrame) -> DataFrame:
+    """The lower-cased account emails against which a decoded micro-batch has to be checked."""
+    return narrowed_to(identified(users).select("email"), events, "email")

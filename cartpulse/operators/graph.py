@@ -13,7 +13,7 @@ from itertools import count, cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartpulse.operators.joins import SkewedKey, fits_broadcast, lookup
+from cartpulse.operators.joins import SkewedKey, fits_broadcast, with_true_size
 from cartpulse.sources.workspace import materialize, materialize_counted, materialize_measured
 
 _STEPS_PER_PASS = 5
@@ -86,11 +86,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lower_end = F.least(*hashed)
         merge = materialize(ends.groupBy("node").agg(F.min(lower_end)["id"].alias("label")))
         merges.append(merge)
-        for end in ("source", "target"):
-            renamed = lookup(edges, merge.withColumnRenamed("node", end), end)
-            edges = renamed.withColumn(end, F.col("label")).drop("label")
+        moved = edges
+        for end in edges.columns:
+            moved = SkewedKey(edges, end).lookup(moved, merge.withColumnRenamed("node", end))
+            moved = moved.withColumn(end, F.col("label")).drop("label")
         edges, remaining = materialize_counted(
-            edges.where(F.col("source") != F.col("target"))
+            moved.where(F.col("source") != F.col("target"))
             .select(F.least("source", "target"), F.greatest("source", "target"))
             .toDF("source", "target")
             .distinct()
@@ -133,7 +134,7 @@ def bipartite_core(links: DataFrame, left: str, right: str, k: int) -> dict[str,
     }
     is_weak = F.col("core_degree") < k
     for side, other in cycle([(left, right), (right, left)]):
-        leaving = degrees[side].where(is_weak).select(side)
+        leaving = with_true_size(degrees[side].where(is_weak).select(side))
         degrees[side] = degrees[side].where(~is_weak)
         losses = keys[side].lookup(links, leaving, "left_semi").groupBy(other).count()
         remaining = F.col("core_degree") - F.coalesce("count", F.lit(0))

@@ -23,6 +23,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def with_true_size(rows: DataFrame) -> DataFrame:
+    """Store a small extract of a large table, which Spark would assume to be as large.
+
+    A lookup can then broadcast it if it really is small, and need not shuffle the other side.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 class SkewedKey:
     """A key together with its hot values: those that would fill half a shuffle partition.
 
@@ -94,5 +102,5 @@ def narrowed_to(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """
     if fits_broadcast(dimension):
         return dimension
-    keys = materialize(facts.select(key).distinct())
+    keys = with_true_size(facts.select(key).distinct())
     return materialize(dimension.join(keys, key, "left_semi"))

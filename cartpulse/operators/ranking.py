@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartpulse.operators.joins import SkewedKey
+from cartpulse.operators.joins import SkewedKey, with_true_size
 from cartpulse.sources.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -78,7 +78,7 @@ def with_rank_in_group(rows: DataFrame, group: SkewedKey, order: Order) -> DataF
     ordinary = rows.where(~is_hot).withColumn("rank", rank)
     hot = with_position(rows.where(is_hot), [*group.columns, *order])
     starts = hot.groupBy(*group.columns).agg(F.min("position").alias("_start"))
-    hot = group.lookup(hot, starts).withColumn(
+    hot = group.lookup(hot, with_true_size(starts)).withColumn(
         "rank", (F.col("position") - F.col("_start") + 1).cast("int")
     )
     return ordinary.unionByName(hot.drop("position", "_start"))

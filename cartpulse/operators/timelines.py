@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpulse.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, seconds_between, time_slice
-from cartpulse.operators.joins import lookup
+from cartpulse.operators.joins import lookup, with_true_size
 
 
 def _ordinary_rows(rows: DataFrame, is_hot: Column | None) -> DataFrame:
@@ -49,7 +49,7 @@ def summarize_sessions(
     slices = hot.groupBy("email", "_slice").agg(
         F.min("event_time").alias("first"), F.max("event_time").alias("last")
     )
-    starts = with_session_start(slices, "first", "last").drop("first", "last")
+    starts = with_true_size(with_session_start(slices, "first", "last").drop("first", "last"))
     return summarize(ordinary).unionByName(summarize(lookup(hot, starts, ["email", "_slice"])))
 
 

@@ -14,7 +14,7 @@ from cartpulse.operators.constraints import (
     broken_columns,
     broken_keys,
 )
-from cartpulse.operators.events import EVENT_COLUMNS, having, identified, log_rows
+from cartpulse.operators.events import EVENT_COLUMNS, having, identified, log_rows, without_account
 from cartpulse.operators.joins import lookup
 from cartpulse.registry import job
 from cartpulse.sources.shop import ShopData
@@ -43,8 +43,7 @@ def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_without_account(log: DataFrame, users: DataFrame) -> DataFrame:
     """The events whose email has no account. Anonymous events need none."""
-    accounts = identified(users).select("email")
-    return lookup(identified(log), accounts, "email", "left_anti").select(*EVENT_COLUMNS)
+    return without_account(log, identified(users).select("email"))
 
 
 @job

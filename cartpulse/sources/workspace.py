@@ -79,6 +79,15 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of the block. What is lost is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables written inside the block, so that endless jobs don't pile up."""

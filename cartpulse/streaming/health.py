@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartpulse import schemas
 from cartpulse.functions.times import utc_hour
-from cartpulse.operators.events import with_orphan_flag
+from cartpulse.operators.events import accounts_for_batch
 from cartpulse.operators.joins import SkewedKey, narrowed_to
 from cartpulse.registry import job
 from cartpulse.sources.folders import FolderTable
@@ -28,13 +28,14 @@ def hourly_health(events: DataFrame, products: DataFrame, users: DataFrame) -> D
     """Per hour of ``broker_time``, the decoded messages and how many have each kind of flaw."""
     catalog = narrowed_to(products.select("product_id"), events, "product_id")
     catalog = catalog.withColumn("listed", F.lit(True))
-    checked = with_orphan_flag(events, users)
+    accounts = accounts_for_batch(users, events).distinct().withColumn("known", F.lit(True))
+    checked = SkewedKey(events, "email").lookup(events, accounts, "left")
     checked = SkewedKey(events, "product_id").lookup(checked, catalog, "left")
     return checked.groupBy(utc_hour("broker_time").alias("hour_start")).agg(
         F.count("*").alias("message_count"),
         F.count_if("is_corrupt").alias("corrupt_count"),
         F.count_if(F.isnull("email")).alias("anonymous_count"),
-        F.count_if("is_orphan").alias("unknown_user_count"),
+        F.count_if(F.isnotnull("email") & F.isnull("known")).alias("unknown_user_count"),
         F.count_if(F.isnull("product_id")).alias("no_product_count"),
         F.count_if(F.isnotnull("product_id") & F.isnull("listed")).alias("unknown_product_count"),
         F.count_if(delay_seconds() > TOLERANCE_SECONDS).alias("late_count"),

@@ -15,7 +15,7 @@ from cartpulse.sources.replay import Replay
 from cartpulse.sources.shop import ShopData
 from cartpulse.sources.targets import Batch
 from cartpulse.sources.topics import Topic
-from cartpulse.sources.workspace import scratch_scope
+from cartpulse.sources.workspace import cached, scratch_scope
 
 _POLL_SECONDS = 0.5
 
@@ -24,7 +24,8 @@ _POLL_SECONDS = 0.5
 class Output:
     """One streaming query: its rows and the function that writes each micro-batch of them.
 
-    After a crash ``write`` gets the last batch again, under the same :class:`Batch`.
+    After a crash ``write`` gets the last batch again, under the same :class:`Batch`. A stateless
+    output that ``only_peeks`` at the first rows spares the rest of each batch from being decoded.
     """
 
     name: str
@@ -32,6 +33,18 @@ class Output:
     write: Callable[[DataFrame, Batch], None]
     mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
+    only_peeks: bool = False
+
+    def handle(self, rows: DataFrame, batch: Batch) -> None:
+        """Compute a micro-batch once, and write it."""
+        if self.only_peeks:
+            self.write(rows, batch)
+            return
+        with cached(rows), scratch_scope():
+            # Reading the batch up front advances the query's state even if ``write`` skips it as a
+            # replay, and lets the optimizer choose joins by the batch's true size.
+            rows.count()
+            self.write(rows, batch)
 
 
 @dataclass(frozen=True)
@@ -67,14 +80,7 @@ class StreamRun:
         query_id: Future[str] = Future()
 
         def write_batch(rows: DataFrame, number: int) -> None:
-            try:
-                # Reading the batch once up front advances the query's state even if ``write`` skips
-                # it as a replay, and lets the optimizer choose joins by the batch's true size.
-                rows.persist().count()
-                with scratch_scope():
-                    output.write(rows, Batch(query_id.result(), number))
-            finally:
-                rows.unpersist()
+            output.handle(rows, Batch(query_id.result(), number))
 
         checkpoint = f"{self.checkpoint}/{output.name}"
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartpulse import schemas
 from cartpulse.operators.events import having, identified
+from cartpulse.operators.joins import with_true_size
 from cartpulse.operators.popularity import SECTION_SIZE, count_by_product, trending_section
 from cartpulse.operators.recency import as_events, latest_products
 from cartpulse.registry import job
@@ -53,7 +54,7 @@ def recent_output(events: DataFrame, table: KeyedTable, k: int = SECTION_SIZE) -
     """
 
     def write(new: DataFrame, batch: Batch) -> None:
-        stored = as_events(table.read(new.select("email").distinct()))
+        stored = as_events(table.read(with_true_size(new.select("email").distinct())))
         table.upsert(latest_products(new.unionByName(stored), k), batch)
 
     signed_in = having(events, "email").select("email", "product_id", "event_time")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartpulse import schemas
-from cartpulse.operators.events import EVENT_COLUMNS, with_orphan_flag
+from cartpulse.operators.events import EVENT_COLUMNS, accounts_for_batch, without_account
+from cartpulse.operators.joins import lookup
 from cartpulse.operators.popularity import count_by_product, ranked_counts
 from cartpulse.plans.counts import counts_table
 from cartpulse.registry import job
@@ -21,7 +22,7 @@ from cartpulse.sources.folders import FolderTable
 from cartpulse.sources.shop import ShopData
 from cartpulse.sources.shop_database import COUNTS_COLUMNS, COUNTS_TABLE, LOG_COLUMNS, LOG_TABLE
 from cartpulse.sources.targets import Batch, Target
-from cartpulse.sources.workspace import output_folder
+from cartpulse.sources.workspace import cached, output_folder
 from cartpulse.streaming.runs import ARCHIVE, Output, StreamRun, StreamSource
 
 Tap = Callable[[DataFrame, Batch], None]
@@ -55,9 +56,10 @@ def log_output(events: DataFrame, targets: TrackingTargets, users: DataFrame | N
     """Append events to the log. Given ``users``, those with an unknown email go to the rejects."""
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        checked = with_orphan_flag(rows, users)
-        targets.rejects.append(checked.where("is_orphan"), batch)
-        targets.log.append(checked.where(~F.col("is_orphan")), batch)
+        with cached(without_account(rows, accounts_for_batch(users, rows))) as orphans:
+            targets.rejects.append(orphans, batch)
+            unknown = orphans.select("email").distinct()
+            targets.log.append(lookup(rows, unknown, "email", "left_anti"), batch)
 
     rows = events.select(*EVENT_COLUMNS)
     return Output("log", rows, targets.log.append if users is None else write)
@@ -86,7 +88,7 @@ def track(
     events = run.events()
     outputs = [log_output(events, targets, users), counts_output(events, targets.counts)]
     if tap is not None:
-        outputs.append(Output("tap", events.select(*EVENT_COLUMNS), tap))
+        outputs.append(Output("tap", events.select(*EVENT_COLUMNS), tap, only_peeks=True))
     run.feed(*outputs)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ CASES = [
     (b'{"productId":null,"timestamp":null}', (None, None, None, None, False)),
     (b'{"ProductID":4,"timestamp":9}', (9, None, None, None, False)),
     (b'{"context":{"productId":1},"productId":2}', (None, 2, None, None, False)),
+    (b'{"productId":1,"productId":2}', (None, 2, None, None, False)),
     (b'{"unreadable":"x","productId":2}', (None, 2, None, None, False)),
     (b'{"action":"a}b","productId":2}', (None, 2, None, "a}b", False)),
     (b'{"email":7,"action":true}', (None, None, "7", "true", False)),
@@ -52,6 +54,8 @@ CASES = [
     (b'{"productId":2,"timestamp":NaN}', UNREADABLE),
     (b'{"productId":2,"email":"\xff"}', UNREADABLE),
     (b'{"productId":2,"email":"a\\q,"timestamp":3}', UNREADABLE),
+    (b'{"productId":2,"email":"a\n}"}', UNREADABLE),
+    (b'{"productId":2,"email":["a\n"]}', UNREADABLE),
     (b'{"productId":2} trailing', UNREADABLE),
     (b'{"productId":2}{"productId":3}', UNREADABLE),
     (b'{"productId":2},{"productId":3}', UNREADABLE),
@@ -65,6 +69,33 @@ def test_every_kind_of_payload(spark):
     assert {row[0]: row[1:] for row in tuples(decoded)} == dict(CASES)
 
 
+def decoded_by_python(payload: bytes) -> tuple:
+    """The product and the corrupt flag, according to the standard library's strict parser."""
+    try:
+        fields = json.loads(payload.decode())
+    except ValueError:
+        fields = None
+    if not isinstance(fields, dict):
+        return (None, True)
+    numbers = [fields.get("productId"), fields.get("timestamp")]
+    usable = [n if type(n) is int and -(2**63) <= n < 2**63 else None for n in numbers]
+    return (usable[0], usable != numbers)
+
+
+def test_randomly_damaged_payloads_agree_with_a_strict_parser(spark):
+    rng, payloads = random.Random(2), set()
+    for _ in range(20_000):
+        payload = bytearray(b'{"action":"a","productId":47,"email":"b","x":[{}],"timestamp":9}')
+        for _ in range(rng.randint(1, 3)):
+            start = rng.randrange(len(payload) + 1)
+            junk = rng.choices(b"{}[]\",:' \n\\/0.-e\x00\xff", k=rng.randint(0, 2))
+            payload[start : start + rng.randint(0, 2)] = junk
+        payloads.add(bytes(payload))
+    decoded = decode_messages(frame(spark, zip(payloads), "value binary"))
+    rows = tuples(decoded, "value", "product_id", "is_corrupt")
+    assert [row for row in rows if row[1:] != decoded_by_python(row[0])] == []
+
+
 def test_filters_do_not_parse_a_message_again(spark, small_shop):
     decoded = decode_messages(spark.read.parquet(f"{small_shop}/tracking_messages.parquet"))
     filtered = decoded.where("email is not null and product_id > 0 and event_time < broker_time")
