@@ -72,7 +72,7 @@ def erase_user_data(spark: SparkSession, data_dir: str, output_dir: str | None =
     shop = ShopData(spark, data_dir)
     copies = erased_copies(spark, f"{output_folder(spark, output_dir)}/erased")
     erase(shop.tracking_log, shop.shop_users, shop.privacy_requests, copies)
-    return copies.read("log")
+    return copies.read()["log"]
 
 
 def requested_histories(log: DataFrame, products: DataFrame, requests: DataFrame) -> DataFrame:

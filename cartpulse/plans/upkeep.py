@@ -107,8 +107,9 @@ def expire_before(
 
 def all_time_counts(retained: TableGroup) -> DataFrame:
     """Each product's archived and kept events, which add up to its count before any expiry."""
-    archived = retained.read("archive").withColumnRenamed("event_count", "archived")
-    kept = retained.read("log").select("product_id", "event_time")
+    tables = retained.read()
+    archived = tables["archive"].withColumnRenamed("event_count", "archived")
+    kept = tables["log"].select("product_id", "event_time")
     archived_count = F.coalesce(F.sum("archived"), F.lit(0))
     kept_count = F.count_if(F.isnull("archived"))
     return (

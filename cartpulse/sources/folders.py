@@ -155,10 +155,13 @@ class TableGroup(PublishedFolder):
         super().__init__(spark, path)
         self.schemas = schemas
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of one of the tables."""
+    def read(self) -> dict[str, DataFrame]:
+        """The tables by name, all from the same version."""
         parts = self.manifest().parts
-        return self._read([parts[name]] if name in parts else [], self.schemas[name])
+        return {
+            name: self._read([parts[name]] if name in parts else [], schema)
+            for name, schema in self.schemas.items()
+        }
 
     def replace(self, **tables: DataFrame) -> None:
         """Replace the named tables in one step. The others stay as they are."""

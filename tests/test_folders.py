@@ -85,7 +85,7 @@ def test_a_group_is_replaced_together_or_not_at_all(spark, tmp_path, failing_row
     group.replace(one=spark.range(1), other=spark.range(2))
     with pytest.raises(Exception, match="lost"):
         group.replace(one=spark.range(7), other=failing_rows)
-    assert (ids(group.read("one")), ids(group.read("other"))) == ([0], [0, 1])
+    assert (ids(group.read()["one"]), ids(group.read()["other"])) == ([0], [0, 1])
 
 
 @pytest.mark.parametrize("first_keys", [3, 2000])

@@ -151,7 +151,7 @@ def test_expiring_again_keeps_every_count(spark, small_shop, output):
     assert bag(upkeep.expire_old_events(spark, small_shop, output)) == first
 
     def expire_in_place(cutoff):
-        log, archive = retained.read("log"), retained.read("archive")
+        log, archive = retained.read()["log"], retained.read()["archive"]
         upkeep.expire_before(log, midnight(cutoff), retained, archive)
         return bag(upkeep.all_time_counts(retained))
 
@@ -172,11 +172,11 @@ def test_erasure_covers_every_spelling_and_reports_no_email(spark, tmp_path, out
     log = privacy.erase_user_data(spark, data_dir, output)
     assert bag(log, "email") == {(None,): 3, ("éva ",): 1, ("Bob",): 1}
     copies = privacy.erased_copies(spark, f"{output}/erased")
-    assert tuples(copies.read("users"), "email") == [("Bob",)]
-    assert sorted(tuples(copies.read("report"))) == [(1, at(), 2), (2, at(), 0)]
+    assert tuples(copies.read()["users"], "email") == [("Bob",)]
+    assert sorted(tuples(copies.read()["report"])) == [(1, at(), 2), (2, at(), 0)]
 
-    privacy.erase(log, copies.read("users"), ShopData(spark, data_dir).privacy_requests, copies)
-    assert bag(copies.read("log")) == bag(log)
+    privacy.erase(log, copies.read()["users"], ShopData(spark, data_dir).privacy_requests, copies)
+    assert bag(copies.read()["log"]) == bag(log)
 
 
 def test_the_export_is_json_with_each_requesters_rows_together(spark, awkward_shop, tmp_path):
