@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any
 from urllib.parse import urlsplit
@@ -51,6 +51,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument("--database-option", help="a JDBC option, e.g. user=shop", **settings)
     elif parameter.name == "output_dir":
         parser.add_argument(flag, help="where to write (default: inside spark.checkpoint.dir)")
+    elif default is None:
+        parser.add_argument(flag)
     elif isinstance(default, tuple):
         parser.add_argument(flag, nargs="+", default=default, help=f"default: {' '.join(default)}")
     else:
@@ -58,15 +60,15 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=parse, default=default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="cartpulse", description="Run a cart analytics job.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for the given jobs, by default all of the shop's."""
+    parser = argparse.ArgumentParser(prog="cartpulse", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.split("\n")[0], description=purpose)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the shop's tables")
+        command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save", help="write the result to this new Parquet folder")
         for parameter in _optional_parameters(job):
             _add_option(command, parameter)
@@ -104,9 +106,9 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     return {p.name: argument(p.name) for p in _optional_parameters(options.job)}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job named on the command line."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("cartpulse").setLevel(logging.INFO)
     result = options.job(build_session(), options.data_dir, **job_arguments(options))

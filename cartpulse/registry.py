@@ -35,6 +35,8 @@ def equivalent_sql(function: Job) -> str | None:
     It lies beside the job's module, as ``sql/<job name>.sql``.
     """
     package = function.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{function.__name__}.sql"
     return with_shared_views(file.read_text(encoding="utf-8")) if file.is_file() else None
 

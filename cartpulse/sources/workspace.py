@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from cartpulse.sources.files import SharedPath
 logger = logging.getLogger(__name__)
 
 _SCOPED_TABLES: ContextVar[list[SharedPath] | None] = ContextVar("scoped_tables", default=None)
+_FOLDER_OF: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -55,15 +57,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     its true size, which decides whether it may be broadcast. It lasts until the application or the
     surrounding :func:`scratch_scope` ends.
     """
+    return _store(rows, _SCOPED_TABLES.get())
+
+
+def materialize_result(steps: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``steps`` returns, and remove the scratch tables that led to it."""
+    outer_scope = _SCOPED_TABLES.get()
+    with scratch_scope():
+        return _store(steps(), outer_scope)
+
+
+def _store(rows: DataFrame, scope: list[SharedPath] | None) -> DataFrame:
     spark = rows.sparkSession
     folder = SharedPath(spark, new_folder(spark, "scratch"))
     rows.write.parquet(str(folder))
-    scope = _SCOPED_TABLES.get()
     if scope is None:
         folder.remove_at_exit()
     else:
         scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    stored = spark.read.schema(rows.schema).parquet(str(folder))
+    _FOLDER_OF[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if (folder := _FOLDER_OF.pop(table, None)) is not None:
+            folder.remove()
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
