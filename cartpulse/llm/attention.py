@@ -21,7 +21,7 @@ from cartpulse.llm.arrays import lengths_of, offsets_of, owners, ranges
 
 # A batch of so many tokens fits the processor's cache.
 _BATCH_TOKENS = 2048
-# Exponents are limited to this, which keeps 32-bit sums finite.
+# Exponents up to this keep 32-bit sums finite.
 _MAX_LOGIT = 40.0
 # Embeddings take plain gradient steps, which need a higher rate than Adam's steps.
 _EMBEDDING_RATE = 60.0
@@ -42,7 +42,7 @@ class Shape:
 
 
 class Weights(NamedTuple):
-    """Views of the parameters other than the embeddings. Keys are folded into ``query``."""
+    """Views of the parameters other than the embeddings. ``query`` includes the keys' matrix."""
 
     query: np.ndarray
     value: np.ndarray
@@ -62,6 +62,7 @@ class Batch(NamedTuple):
 
 class _Pass(NamedTuple):
     embedded: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     context: np.ndarray
@@ -95,7 +96,7 @@ def _rows(values: np.ndarray) -> np.ndarray:
 
 def _times(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """``values @ matrix`` as one product rather than one per window."""
-    return (_rows(values) @ matrix).reshape(*values.shape[:-1], -1)
+    return (_rows(values) @ np.ascontiguousarray(matrix)).reshape(*values.shape[:-1], -1)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
@@ -103,7 +104,10 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.minimum(logits, _MAX_LOGIT, out=logits), out=logits)
+    """The numerators of a softmax over the last axis, in place."""
+    if logits.max() > _MAX_LOGIT:
+        logits -= logits.max(axis=-1, keepdims=True)
+    return np.exp(logits, out=logits)
 
 
 class AttentionNetwork:
@@ -162,12 +166,13 @@ class AttentionNetwork:
     def gradients(self, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
         """The gradients of the summed loss in nats: of the weights, and of each embedded input."""
         weights = self.weights
-        embedded, queries, attention, context, hidden, odds = self._forward(batch.inputs, weights)
+        forward = self._forward(batch.inputs, weights)
+        embedded, keys, queries, attention, context, hidden, odds = forward
         d_logits = np.multiply(odds, batch.counted[..., None] / _row_sums(odds), out=odds)
         d_logits.ravel()[self._target_places(batch)] -= batch.counted.ravel()
         d_hidden = _times(d_logits, weights.output.T) * (1 - hidden * hidden)
         d_context = _times(d_hidden, weights.value.T)
-        d_scores = d_context @ embedded.swapaxes(1, 2)
+        d_scores = d_context @ keys
         d_scores -= _row_sums(d_context * context)
         d_scores *= attention
         d_queries = d_scores @ embedded
@@ -185,8 +190,8 @@ class AttentionNetwork:
 
     def _forward(self, inputs: np.ndarray, weights: Weights) -> _Pass:
         embedded = self.embeddings.take(inputs, axis=0)
-        queries = _times(embedded, weights.query)
-        scores = queries @ embedded.swapaxes(1, 2)
+        keys, queries = embedded.swapaxes(1, 2).copy(), _times(embedded, weights.query)
+        scores = queries @ keys
         scores += weights.position + self._future
         attention = _exp(scores)
         attention *= 1 / (_row_sums(attention) + 1e-30)
@@ -194,7 +199,7 @@ class AttentionNetwork:
         hidden = np.tanh(embedded + _times(context, weights.value))
         logits = _times(hidden, weights.output)
         logits += np.tile(weights.bias, (self.shape.window, 1))
-        return _Pass(embedded, queries, attention, context, hidden, _exp(logits))
+        return _Pass(embedded, keys, queries, attention, context, hidden, _exp(logits))
 
     def _target_places(self, batch: Batch) -> np.ndarray:
         classes = self._class[batch.targets].ravel()
