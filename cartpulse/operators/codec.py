@@ -36,6 +36,23 @@ def _ends_after_one_value(text: Column) -> Column:
     return (alone == 1) & (followed == 2)
 
 
+def _has_strict_tokens(text: Column) -> Column:
+    """Whether the strings and numbers of the first JSON value are well formed.
+
+    Objects are read as arrays, because this parser would refuse a repeated key.
+    """
+    return F.try_parse_json(F.translate(text, "{}:", "[],")).isNotNull()
+
+
+def _as_written(message: Column, key: str, text: Column) -> Column:
+    """A text field. If it was sent as a number, it keeps the digits that the parser tidied up."""
+    value = message[key]
+    numbers = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+    equal = F.filter(numbers, lambda number: number.try_cast("double") == value.try_cast("double"))
+    may_be_number = value.between("-", ":")
+    return F.coalesce(F.when(may_be_number, F.try_element_at(equal, F.lit(-1))), value)
+
+
 def with_message_fields(payloads: DataFrame) -> DataFrame:
     """Replace ``payload`` by the fields of the message and ``is_corrupt``.
 
@@ -51,13 +68,13 @@ def with_message_fields(payloads: DataFrame) -> DataFrame:
     # The usual message parses cleanly and ends at its first closing brace. Only the others are
     # checked again, because ``from_json`` also salvages fields from text that isn't JSON.
     is_usual = clean & (F.instr(text, "}") == F.length(text))
-    starts_well = clean | F.try_parse_json(text).isNotNull()
+    starts_well = clean | _has_strict_tokens(text)
     is_object = is_usual | (starts_well & _ends_after_one_value(text))
     fields = F.struct(
         message["timestamp"].alias("epoch_seconds"),
         message["productId"].alias("product_id"),
-        email_key(message["email"]).alias("email"),
-        message["action"].alias("action"),
+        email_key(_as_written(message, "email", text)).alias("email"),
+        _as_written(message, "action", text).alias("action"),
         (~clean).alias("is_corrupt"),
     )
     flat = rows.select("*", F.inline(F.array(F.when(is_object, fields))))

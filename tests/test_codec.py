@@ -26,6 +26,10 @@ CASES = [
     (b'{"unreadable":"x","productId":2}', (None, 2, None, None, False)),
     (b'{"action":"a}b","productId":2}', (None, 2, None, "a}b", False)),
     (b'{"email":7,"action":true}', (None, None, "7", "true", False)),
+    (b'{"email":1.10,"action" : 1e2}', (None, None, "1.10", "1e2", False)),
+    (b'{"action":12345678901234567890.5}', (None, None, None, "12345678901234567890.5", False)),
+    (b'{"email":-0,"x":{"action":3.0},"action":"2"}', (None, None, "-0", "2", False)),
+    (b'{"productId":"2","email":"a","x":1,"x":2,"timestamp":9}', (9, None, "a", None, True)),
     (b'{"action":{"a":[1]}}', (None, None, None, '{"a":[1]}', False)),
     ('{"email":"ÉVA\\u00c9"}'.encode(), (None, None, "évaé", None, False)),
     (b'{"productId":9223372036854775807}', (None, 2**63 - 1, None, None, False)),
