@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from cartpulse.operators.joins import lookup, with_true_size
 from cartpulse.operators.ranking import top_per_group
 from cartpulse.session import shuffle_partitions
-from cartpulse.sources.workspace import materialize, materialize_counted
+from cartpulse.sources.workspace import materialize, materialize_counted, release
 
 # About this many items of a group are paired with each other in one place.
 BLOCK_SIZE = 256
@@ -53,6 +54,7 @@ class CoOccurrence:
         self._block_size = block_size
         self._held_per_item = min(min_shared - 1, _MAX_HELD_BACK)
         self._in_small = members
+        self._stored_meetings: DataFrame | None = None
 
         sizes = members.groupBy(*group).agg(F.count("*").alias("size"))
         large = sizes.where(F.col("size") > block_size)
@@ -77,6 +79,62 @@ class CoOccurrence:
             counts = candidates.union(recovered).groupBy(*_PAIR).agg(total)
         return counts.where(F.col("shared") >= self._min_shared)
 
+    def leading_pairs(self, sizes: DataFrame, leaders: int) -> DataFrame:
+        """:meth:`pairs`, but without most of those that meet in large groups only.
+
+        ``sizes`` gives each ``item`` its ``size``. Items with the same large groups form a class,
+        and all of a class share equally many large groups with any other item. That item is paired
+        only with the ``leaders`` smallest of each class, ties to the lower id. This is enough for
+        any measure that prefers smaller partners, and keeps two huge, equal groups linear work.
+        """
+        if not self._has_large:
+            return self.pairs()
+        remnants = self._not_held.groupBy(*self._group).count()
+        if remnants.where(F.col("count") > self._block_size).isEmpty():
+            return self.pairs()
+
+        halves = (F.bit_xor(F.xxhash64(F.lit(seed), *self._group)) for seed in range(2))
+        items = self._in_large.groupBy("item").agg(
+            F.array(*halves).alias("class"), F.count("*").alias("in_large")
+        )
+        items = materialize(items.join(sizes, "item"))
+        by_class = lookup(self._in_large.drop("size"), items.select("item", "class"), "item")
+        by_class = materialize(by_class.selectExpr(*self._group, "class AS item").distinct())
+        classes = CoOccurrence(by_class, self._group, self._min_shared, self._block_size)
+
+        met = self._pair_up(self._in_small, self._in_small, self._group)
+        proposed = self._pairs_with_leaders(items, classes, leaders)
+        both = met.select(*_PAIR, F.lit(1).alias("shared")).union(proposed.select(*_PAIR, F.lit(0)))
+        counts = both.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+        return _with_large_groups(counts, items, classes).where(F.col("shared") >= self._min_shared)
+
+    def _pairs_with_leaders(
+        self, items: DataFrame, classes: CoOccurrence, leaders: int
+    ) -> DataFrame:
+        """Each item with the leaders of every class that shares enough groups with its own."""
+        related = materialize(classes.pairs().select(*_PAIR))
+        own = items.where(F.col("in_large") >= self._min_shared).select("class").distinct()
+        related = related.union(related.select(*_PAIR[::-1])).union(own.select("class", "class"))
+        first = top_per_group(items, ["class"], ["size", "item"], leaders)
+        first = materialize(first.selectExpr("class AS other", "item AS leader"))
+        offers = materialize(lookup(related.toDF("class", "other"), first, "other"))
+        return (
+            lookup(items, offers, "class")
+            .where("item != leader")
+            .select(F.least("item", "leader"), F.greatest("item", "leader"))
+            .toDF(*_PAIR)
+        )
+
+    @contextmanager
+    def meeting_once(self) -> Iterator[None]:
+        """Within the block, :meth:`pairs` and :meth:`occurrences` share one stored self-join."""
+        self._stored_meetings = materialize(self._met())
+        try:
+            yield
+        finally:
+            release(self._stored_meetings)
+            self._stored_meetings = None
+
     def occurrences(self, pairs: DataFrame) -> DataFrame:
         """Every group in which each of the given pairs occurs."""
         pairs = pairs.select(*_PAIR)
@@ -85,6 +143,8 @@ class CoOccurrence:
 
     def _met(self) -> DataFrame:
         """The occurrences of pairs in groups that neither item holds back."""
+        if self._stored_meetings is not None:
+            return self._stored_meetings
         met = self._pair_up(self._in_small, self._in_small, self._group)
         return met.union(self._pair_up_in_blocks(self._not_held)) if self._has_large else met
 
@@ -123,6 +183,25 @@ class CoOccurrence:
         return by_a.unionByName(by_b_alone)
 
 
+def _with_large_groups(counts: DataFrame, items: DataFrame, classes: CoOccurrence) -> DataFrame:
+    """Add to each pair's ``shared`` the large groups that the classes of its items share."""
+    counts = materialize(counts)
+    for item in _PAIR:
+        of_item = items.select("item", "class", "in_large").toDF(item, f"of_{item}", f"in_{item}")
+        counts = lookup(counts, of_item, item, "left")
+    differ = F.col("of_item_a") != F.col("of_item_b")
+    ends = F.when(differ, F.sort_array(F.array("of_item_a", "of_item_b")))
+    shared = F.col("shared") + F.when(~differ, F.col("in_item_a")).otherwise(0)
+    counts = materialize(counts.select(*_PAIR, shared.alias("shared"), ends.alias("classes")))
+
+    wanted = counts.select(F.col("classes")[0], F.col("classes")[1]).toDF(*_PAIR).dropna()
+    found = classes.occurrences(materialize(wanted.distinct()))
+    between = found.groupBy(F.array(*_PAIR).alias("classes")).count()
+    total = F.col("shared") + F.zeroifnull("count")
+    counted = lookup(counts, materialize(between), "classes", "left")
+    return counted.select(*_PAIR, total.alias("shared"))
+
+
 def frequent_sets(
     members: DataFrame,
     group: Sequence[str],
@@ -144,14 +223,13 @@ def frequent_sets(
     levels, cell = [], list(group)
     while True:
         search = CoOccurrence(members, cell, min_shared, block_size, size_bound)
-        pairs, found = materialize_counted(search.pairs())
-        levels.append(pairs.select(grown.alias("items"), "shared"))
-        # A set of n items is frequent only if all its n subsets of n - 1 items are.
-        if found < len(levels) + 2:
-            return reduce(DataFrame.union, levels)
-        cell = [*group, "prefix"]
-        members = materialize(
-            search.occurrences(pairs).select(
-                *group, F.col("item_a").alias("prefix"), grown.alias("item")
-            )
-        )
+        with search.meeting_once():
+            pairs, found = materialize_counted(search.pairs())
+            levels.append(pairs.select(grown.alias("items"), "shared"))
+            # A set of n items is frequent only if all its n subsets of n - 1 items are.
+            if found < len(levels) + 2:
+                return reduce(DataFrame.union, levels)
+            columns = (*group, F.col("item_a").alias("prefix"), grown.alias("item"))
+            longer = materialize(search.occurrences(pairs).select(*columns))
+        release(members)
+        members, cell = longer, [*group, "prefix"]

@@ -8,16 +8,25 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import count, cycle
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartpulse.operators.joins import SkewedKey, fits_broadcast, with_true_size
-from cartpulse.sources.workspace import materialize, materialize_counted, materialize_measured
+from cartpulse.operators.joins import SkewedKey, fits_broadcast
+from cartpulse.sources.workspace import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    materialize_result,
+    release,
+)
 
 _STEPS_PER_PASS = 5
 
+# Within a pass, peeling follows the nodes with up to this many times the links that they need.
+_FRINGE_FACTOR = 4
+
 
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
@@ -51,6 +60,7 @@ def pagerank(
     # a relative 2e of the fixed point, and within 3e once the scores are scaled to sum to 1.
     horizon = 1 / (1 - damping) + math.log(node_count / (1 - damping)) / -math.log(damping)
     while True:
+        previous = scores
         base = (1 - damping + damping * totals["dangling_mass"] / totals["mass"]) / node_count
         scores = scores.select("node", (score / totals["mass"]).alias("score"))
         if 3 * totals.get("movement", math.inf) <= tolerance:
@@ -68,6 +78,7 @@ def pagerank(
             dangling_mass=F.sum(F.when(F.col("dangling"), score).otherwise(0.0)),
             movement=F.max(F.abs(score - F.col("previous")) / (base + score / horizon)),
         )
+        release(previous)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -78,6 +89,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours has the lowest hash. Every pass removes a constant share of the nodes, so even a long
     chain takes a logarithmic number of passes.
     """
+    return materialize_result(lambda: _contracted(edges))
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("source", "target"))
     merges = []
     for seed in count():
@@ -86,7 +101,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lower_end = F.least(*hashed)
         merge = materialize(ends.groupBy("node").agg(F.min(lower_end)["id"].alias("label")))
         merges.append(merge)
-        moved = edges
+        moved = previous = edges
         for end in edges.columns:
             moved = SkewedKey(edges, end).lookup(moved, merge.withColumnRenamed("node", end))
             moved = moved.withColumn(end, F.col("label")).drop("label")
@@ -96,13 +111,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .toDF("source", "target")
             .distinct()
         )
+        release(previous)
         if remaining == 0:
             break
 
     # Large merge tables are resolved from the last one back, so that each is shuffled only once.
     later: list[DataFrame] = []
     for merge in reversed(merges[1:]):
-        later = [merge, *later] if fits_broadcast(merge) else [_relabelled(merge, later)]
+        if fits_broadcast(merge):
+            later = [merge, *later]
+        else:
+            later = [materialize(_relabelled(merge, later))]
     return _relabelled(merges[0], later)
 
 
@@ -112,7 +131,7 @@ def _relabelled(labels: DataFrame, merges: Sequence[DataFrame]) -> DataFrame:
     for merge in merges:
         moved = key.lookup(labels, merge.toDF("label", "merged_into"), "left")
         labels = moved.select("node", F.coalesce("merged_into", "label").alias("label"))
-    return materialize(labels)
+    return labels
 
 
 def bipartite_core(links: DataFrame, left: str, right: str, k: int) -> dict[str, DataFrame]:
@@ -121,29 +140,37 @@ def bipartite_core(links: DataFrame, left: str, right: str, k: int) -> dict[str,
     ``links`` holds distinct pairs of the columns ``left`` and ``right``. The result has one table
     under each of these names: the side's nodes with their ``core_degree`` and original ``degree``.
 
-    Weak nodes are peeled off side by side. A pass scans the links of the nodes that just left and
-    rewrites the other side's degrees; the links themselves are never rewritten.
+    A pass peels off many layers of weak nodes and stores the links that are left.
     """
-    links = materialize(links.select(left, right))
-    keys = {side: SkewedKey(links, side) for side in (left, right)}
-    degrees = {
-        side: links.groupBy(side)
-        .agg(F.count("*").alias("degree"))
-        .withColumn("core_degree", F.col("degree"))
-        for side in (left, right)
-    }
-    is_weak = F.col("core_degree") < k
-    for side, other in cycle([(left, right), (right, left)]):
-        leaving = with_true_size(degrees[side].where(is_weak).select(side))
-        degrees[side] = degrees[side].where(~is_weak)
-        losses = keys[side].lookup(links, leaving, "left_semi").groupBy(other).count()
-        remaining = F.col("core_degree") - F.coalesce("count", F.lit(0))
-        degrees[other], measured = materialize_measured(
-            degrees[other]
-            .join(losses, other, "left")
-            .select(other, "degree", remaining.alias("core_degree")),
-            weak=F.count_if(is_weak),
-        )
-        if measured["weak"] == 0:
-            break
-    return degrees
+    links = original = materialize(links.select(left, right))
+    keys = {side: SkewedKey(original, side) for side in (left, right)}
+    while True:
+        degrees = {side: materialize(_degrees(links, side, "core_degree")) for side in keys}
+        if all(nodes.where(F.col("core_degree") < k).isEmpty() for nodes in degrees.values()):
+            return {s: degrees[s].join(_degrees(original, s, "degree"), s) for s in keys}
+        marked = links
+        for side, nodes in degrees.items():
+            fringe = nodes.where(F.col("core_degree") < _FRINGE_FACTOR * k)
+            marked = keys[side].lookup(marked, fringe.toDF(side, f"fringe_{side}"), "left")
+        previous, links = links, materialize(_peeled(marked, left, right, k))
+        release(*degrees.values(), *([] if previous is original else [previous]))
+
+
+def _degrees(links: DataFrame, side: str, name: str) -> DataFrame:
+    return links.groupBy(side).agg(F.count("*").alias(name))
+
+
+def _peeled(marked: DataFrame, left: str, right: str, k: int) -> DataFrame:
+    """Remove the links of weak fringe nodes, side after side.
+
+    Only links with an end in the fringe are shuffled. Fringe nodes have few links, and the links of
+    other nodes are not brought together, so no window is large.
+    """
+    is_inner = {side: F.isnull(f"fringe_{side}") for side in (left, right)}
+    is_safe = is_inner[left] & is_inner[right]
+    exposed = marked.where(~is_safe)
+    for side, other in [(left, right), (right, left)] * _STEPS_PER_PASS:
+        node = Window.partitionBy(side, F.when(is_inner[side], F.col(other)))
+        counted = exposed.withColumn("_links", F.count("*").over(node))
+        exposed = counted.where(is_inner[side] | (F.col("_links") >= k))
+    return marked.where(is_safe).select(left, right).union(exposed.select(left, right))

@@ -40,14 +40,19 @@ class Baskets:
         """The ``basket_count`` of each ``product_id``."""
         return self.rows.groupBy("product_id").agg(F.count("*").alias("basket_count"))
 
-    def pairs(self, min_baskets: int = 2) -> DataFrame:
-        """``product_a`` below ``product_b`` with ``pair_count``, their number of shared baskets."""
-        pairs = CoOccurrence(self._members, self.key, min_baskets, size_bound=self._largest).pairs()
+    def pairs(self, min_baskets: int = 2, leaders: int | None = None) -> DataFrame:
+        """``product_a`` below ``product_b`` with ``pair_count``, their number of shared baskets.
+
+        With ``leaders``, only the :meth:`CoOccurrence.leading_pairs` by number of baskets.
+        """
+        search = CoOccurrence(self._members, self.key, min_baskets, size_bound=self._largest)
+        sizes = self.product_counts().toDF("item", "size")
+        pairs = search.pairs() if leaders is None else search.leading_pairs(sizes, leaders)
         return pairs.toDF("product_a", "product_b", "pair_count")
 
-    def pairs_with_counts(self, min_baskets: int = 2) -> DataFrame:
+    def pairs_with_counts(self, min_baskets: int = 2, leaders: int | None = None) -> DataFrame:
         """:meth:`pairs` with ``count_a`` and ``count_b``, the baskets of each product alone."""
-        pairs = self.pairs(min_baskets)
+        pairs = self.pairs(min_baskets, leaders)
         for side in "ab":
             product = f"product_{side}"
             skew = SkewedKey(self.rows.withColumnRenamed("product_id", product), product)
@@ -91,7 +96,9 @@ def nearest_by_audience(
     catalog = products.select("product_id")
     listed = SkewedKey(log, "product_id").lookup(additions, catalog, "left_semi")
     shared = F.col("pair_count")
-    candidates = both_ways(Baskets(listed, ["email"]).pairs_with_counts(min_shared)).select(
+    # A product may itself be one of the leaders.
+    pairs = Baskets(listed, ["email"]).pairs_with_counts(min_shared, leaders=k + 1)
+    candidates = both_ways(pairs).select(
         F.col("product_a").alias("product_id"),
         F.col("product_b").alias("similar_id"),
         shared.alias("shared_count"),

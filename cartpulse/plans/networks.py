@@ -36,7 +36,8 @@ def families(log: DataFrame, min_baskets: int = 2, one_basket_in: int = 10) -> D
     """
     baskets = Baskets.per_day(log)
     is_link = F.col("pair_count") * one_basket_in >= F.greatest("count_a", "count_b")
-    links = baskets.pairs_with_counts(min_baskets).where(is_link)
+    # A link also holds between the rarest products of its ends' classes, which join both ends.
+    links = baskets.pairs_with_counts(min_baskets, leaders=1).where(is_link)
     labels = connected_components(
         links.withColumnsRenamed({"product_a": "source", "product_b": "target"})
     )

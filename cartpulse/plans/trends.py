@@ -25,6 +25,7 @@ from cartpulse.operators.popularity import (
 from cartpulse.operators.ranking import top_per_group, with_rank
 from cartpulse.registry import job
 from cartpulse.sources.shop import ShopData
+from cartpulse.sources.workspace import materialize
 
 # Each tier with the percentage of all events that the products ranked ahead must stay below.
 _TIER_LIMITS = (("A", 80), ("B", 95))
@@ -161,7 +162,7 @@ def spikes(log: DataFrame, min_events: int = 10, min_ratio: float = 3.0) -> Data
     A day is judged only if the shop had events on all of those days, so that the start of the log
     and the end of an outage don't look like spikes.
     """
-    counts = daily_counts(log).withColumnRenamed("event_count", "day_count")
+    counts = materialize(daily_counts(log)).withColumnRenamed("event_count", "day_count")
     next_seven = F.sequence(F.date_add("event_day", 1), F.date_add("event_day", 7))
     judged = (
         counts.select("event_day")

@@ -9,6 +9,7 @@ from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ _TABLES = {
     "shop_users": schemas.SHOP_USERS,
     "product_feed": schemas.PRODUCT_FEED,
     "user_feed": schemas.USER_FEED,
+    "signup_feed": schemas.USER_FEED,
     "login_attempts": schemas.LOGIN_ATTEMPTS,
     "privacy_requests": schemas.PRIVACY_REQUESTS,
 }
@@ -78,6 +80,12 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuples(rows, *columns))
 
 
+def bytes_read_and_written(spark: SparkSession) -> np.ndarray:
+    """The traffic of the session's file systems so far."""
+    systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return np.sum([(system.getBytesRead(), system.getBytesWritten()) for system in systems], axis=0)
+
+
 def write_shop(folder: Path, **tables: Iterable[tuple]) -> str:
     """Write a data folder. Tables that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -141,4 +149,5 @@ def write_awkward_shop(folder: Path, seed: int = 7) -> str:
         user_feed=[(line, email(), text(255)) for line in range(300)],
         login_attempts=attempts + attempts[:40],
         privacy_requests=[(n, at(), email(), rng.choice(kinds)) for n in range(80)],
+        signup_feed=[(line, email(), text(255)) for line in range(150)],
     )

@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartpulse.operators.cooccurrence import CoOccurrence, frequent_sets
-from cartpulse.plans.baskets import bundles, frequent_cart_sets
-from tests.brute_force import daily_baskets, sets_in
-from tests.shops import ADD, at, bag, frame, tuples
+from cartpulse.plans.baskets import Baskets, bundles, frequent_cart_sets
+from tests.brute_force import components, daily_baskets, sets_in
+from tests.shops import ADD, at, bag, bytes_read_and_written, frame, tuples
 
 _rng = random.Random(5)
 GROUPS = [sorted(_rng.sample(range(-3, 17), _rng.choice([1, 2, 3, 4, 9, 12]))) for _ in range(40)]
@@ -45,6 +45,39 @@ def test_a_giant_group_counts_but_is_not_paired_up(spark, members):
     assert bag(pairs) == Counter((*pair, n + 1) for pair, n in counts.items())
 
 
+def test_leading_pairs_are_enough_for_neighbours_and_families(spark):
+    groups = [*GROUPS[:12], range(-3, 120), range(10, 130), range(0, 140, 2), range(115, 140)]
+    rows = [(number, item) for number, items in enumerate(groups) for item in items]
+    sizes = Counter(item for _, item in rows)
+    search = CoOccurrence(frame(spark, rows, "basket bigint, item bigint"), ["basket"], 2, 12)
+    sized = frame(spark, sizes.items(), "item bigint, size bigint")
+    leading = tuples(search.leading_pairs(sized, leaders=3))
+    counts = Counter(pair for items in groups for pair in combinations(items, 2))
+    everything = [(*pair, shared) for pair, shared in counts.items() if shared >= 2]
+    assert set(leading) <= set(everything) and len(leading) < len(everything) / 2
+
+    def nearest_two(pairs, item):
+        own = ((a + b - item, n) for a, b, n in pairs if item in (a, b))
+        return sorted((-n / (sizes[item] + sizes[other] - n), other) for other, n in own)[:2]
+
+    def families(pairs):
+        return components(sizes, [(a, b) for a, b, n in pairs if 2 * n >= max(sizes[a], sizes[b])])
+
+    assert all(nearest_two(leading, item) == nearest_two(everything, item) for item in sizes)
+    assert families(leading) == families(everything)
+
+
+def test_two_bots_with_the_same_products_cost_linear_work(spark):
+    def pairs_and_stored_bytes(products):
+        rows = spark.range(2 * products).selectExpr("id % 2 AS email", "id div 2 AS product_id")
+        before = bytes_read_and_written(spark)
+        pairs = Baskets(rows, ["email"]).pairs(leaders=4).count()
+        return pairs, (bytes_read_and_written(spark) - before)[1]
+
+    (_, few_bytes), (pairs, more_bytes) = map(pairs_and_stored_bytes, (2_000, 20_000))
+    assert pairs == 4 * 20_000 - 10 and more_bytes < 12 * few_bytes
+
+
 def test_a_threshold_of_one_is_refused(members):
     with pytest.raises(ValueError, match="min_shared"):
         CoOccurrence(members, ["basket"], 1)
