@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,25 +17,37 @@ from cartpulse.registry import job
 from cartpulse.sources.shop import ShopData
 from cartpulse.sources.workspace import materialize_measured
 
-# Words are hashed into this many features, so the model's size doesn't grow with the catalog.
-_TERM_FEATURES = 512
+# The words of names, and those of descriptions, are each hashed into this many features, so the
+# model's size doesn't grow with the catalog.
+TERM_FEATURES = 1 << 15
 # A word's effect is shrunk as if this many further products had shown none.
 _PRIOR_PRODUCTS = 10.0
 
 
-def _with_features(products: DataFrame) -> DataFrame:
+def _with_features(products: DataFrame, term_features: int) -> DataFrame:
     numbers = {
         "log_price": log_price("price"),
         "is_free": (F.col("price") <= 0).cast("double"),
         "log_description_length": F.log1p(F.zeroifnull(F.char_length("description"))),
     }
-    described = products.withColumns({"terms": name_terms("name"), **numbers})
-    words = HashingTF(inputCol="terms", outputCol="words", numFeatures=_TERM_FEATURES, binary=True)
-    assembler = VectorAssembler(inputCols=["words", *numbers], outputCol="features")
-    return assembler.transform(words.transform(described)).select("product_id", "features")
-
-
-def predicted_appeal(log: DataFrame, products: DataFrame, folds: int = 5) -> DataFrame:
+    prose = F.lower(F.coalesce("description", F.lit("")))
+    terms = {"name": name_terms("name"), "text": F.regexp_extract_all(prose, F.lit(r"\p{L}+"), 0)}
+    rows = products.withColumns({**terms, **numbers})
+    for column in terms:
+        hashing = HashingTF(inputCol=column, outputCol=f"{column}_words", numFeatures=term_features)
+        rows = hashing.setBinary(True).transform(rows)
+    # A whole description weighs as much as one word of the name, however long it is.
+    rows = Normalizer(inputCol="text_words", outputCol="text_shares").transform(rows)
+    rows = rows.withMetadata("text_shares", rows.schema["text_words"].metadata)
+    inputs = ["name_words", "text_shares", *numbers]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    # The assembler names every feature, which would burden each plan and file.
+    return assembler.transform(rows).select("product_id", "features").withMetadata("features", {})
+
+
+def predicted_appeal(
+    log: DataFrame, products: DataFrame, folds: int = 5, term_features: int = TERM_FEATURES
+) -> DataFrame:
     """Each product's ``add_count``, and a prediction of ln(1 + count) as if the product were new.
 
     The catalog is dealt into ``folds``, and each is predicted by a ridge regression on the others.
@@ -43,7 +55,7 @@ def predicted_appeal(log: DataFrame, products: DataFrame, folds: int = 5) -> Dat
     counts = count_by_product(log.where(is_addition())).toDF("product_id", "add_count")
     fold = F.col("fold")
     examples, sizes = materialize_measured(
-        _with_features(products)
+        _with_features(products, term_features)
         .join(counts, "product_id", "left")
         .fillna({"add_count": 0})
         .withColumns({"label": F.log1p("add_count"), "fold": F.pmod(F.hash("product_id"), folds)}),
@@ -55,7 +67,7 @@ def predicted_appeal(log: DataFrame, products: DataFrame, folds: int = 5) -> Dat
         if training_size == 0:
             return unseen.withColumn("prediction", F.lit(0.0))
         ridge = LinearRegression(
-            solver="normal", regParam=_PRIOR_PRODUCTS / training_size, standardization=False
+            solver="l-bfgs", regParam=_PRIOR_PRODUCTS / training_size, standardization=False
         )
         return ridge.fit(examples.where(fold != number)).transform(unseen)
 
@@ -74,10 +86,14 @@ def correlation_report(predictions: DataFrame) -> DataFrame:
 
 @job
 def predict_new_product_appeal(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folds: int = 5,
+    term_features: int = TERM_FEATURES,
 ) -> DataFrame:
     """Predict popularity from name, description and price, to place products without history."""
     shop = ShopData(spark, data_dir)
-    predictions = predicted_appeal(shop.tracking_log, shop.products, folds)
+    predictions = predicted_appeal(shop.tracking_log, shop.products, folds, term_features)
     publish_report(correlation_report(predictions), output_dir, "appeal_correlation")
     return predictions

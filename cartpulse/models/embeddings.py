@@ -1,8 +1,8 @@
 """A vector for each product, such that products which go together lie close.
 
-Every product starts at a random point and is moved repeatedly to the weighted mean of its related
-products, then back onto the unit sphere (iterated random projection; Chen and others, CIKM 2019).
-Each step is a join and a sum, so no model has to fit into one machine's memory.
+Every product starts at a random point. Each basket then takes the weighted mean of its products,
+and each product the sum of its baskets, put back onto the unit sphere (iterated random projection;
+Chen and others, CIKM 2019). A step is two joins and two sums, linear in the baskets' contents.
 """
 
 from __future__ import annotations
@@ -11,45 +11,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartpulse.operators.joins import SkewedKey
-from cartpulse.plans.baskets import Baskets, both_ways
+from cartpulse.plans.baskets import Baskets
 from cartpulse.registry import job
 from cartpulse.sources.folders import FolderTable
 from cartpulse.sources.shop import ShopData
-from cartpulse.sources.workspace import materialize, output_folder
+from cartpulse.sources.workspace import materialize, output_folder, release
 
 EMBEDDINGS = "product_id bigint, basket_count bigint, embedding array<double>"
 
 
 def embed_products(log: DataFrame, dimensions: int = 32, steps: int = 3) -> DataFrame:
     """A unit ``embedding`` for every product that shares two daily baskets with another."""
-    # The cosine of two products' baskets keeps bestsellers from pulling everything together.
-    weight = F.col("pair_count") / F.sqrt(F.col("count_a").cast("double") * F.col("count_b"))
-    edges = materialize(
-        both_ways(Baskets.per_day(log).pairs_with_counts()).select(
-            F.col("product_a").alias("target"),
-            F.col("product_b").alias("product_id"),
-            F.col("count_a").alias("basket_count"),
-            weight.alias("weight"),
-        )
-    )
-    # A product counts as its own closest neighbour, or two products would just trade places.
-    loops = edges.groupBy("target", "basket_count").agg(F.max("weight").alias("weight"))
-    loops = loops.withColumn("product_id", F.col("target"))
-    neighbours, by_product = edges.unionByName(loops), SkewedKey(edges, "product_id")
-
+    baskets = Baskets.per_day(log)
+    by_product, by_basket = (SkewedKey(baskets.rows, key) for key in ("product_id", baskets.key))
     axes = [f"axis_{number}" for number in range(dimensions)]
-    start = [(F.xxhash64("product_id", F.lit(axis)) / 2.0**63).alias(axis) for axis in axes]
+    start = {axis: F.xxhash64("product_id", F.lit(axis)) / 2.0**63 for axis in axes}
     length = F.sqrt(F.aggregate(F.array(*axes), F.lit(0.0), lambda total, x: total + x * x))
-    vectors = loops.select("product_id", *start)
+    # Bestsellers weigh less, or they would pull everything together.
+    weight = 1 / (F.col("length") * F.sqrt("basket_count"))
+
+    vectors = materialize(baskets.product_counts().withColumns(start).withColumn("length", length))
     for _ in range(steps):
+        weighted = vectors.select("product_id", *((weight * F.col(a)).alias(a) for a in axes))
+        means = (
+            by_product.lookup(baskets.rows, weighted)
+            .groupBy(*baskets.key)
+            .agg(*(F.when(F.count("*") > 1, F.avg(a)).otherwise(0.0).alias(a) for a in axes))
+        )
+        means = materialize(means)
         sums = (
-            by_product.lookup(neighbours, vectors.select("product_id", *axes))
-            .groupBy(F.col("target").alias("product_id"), "basket_count")
-            .agg(*(F.sum(F.col("weight") * F.col(axis)).alias(axis) for axis in axes))
+            by_basket.lookup(baskets.rows, means)
+            .groupBy("product_id")
+            .agg(F.count("*").alias("basket_count"), *(F.sum(axis).alias(axis) for axis in axes))
+            .withColumn("length", length)
         )
-        stored = materialize(sums.withColumn("length", length))
-        vectors = stored.withColumns({axis: F.col(axis) / F.col("length") for axis in axes})
-    return vectors.select("product_id", "basket_count", F.array(*axes).alias("embedding"))
+        previous, vectors = vectors, materialize(sums.where("length > 0"))
+        release(previous, means)
+
+    related = baskets.pairs(leaders=1).select(F.explode(F.array("product_a", "product_b")))
+    embedding = F.array(*(F.col(axis) / F.col("length") for axis in axes)).alias("embedding")
+    chosen = vectors.join(related.toDF("product_id").distinct(), "product_id", "left_semi")
+    return chosen.select("product_id", "basket_count", embedding)
 
 
 @job

@@ -7,73 +7,80 @@ first scaled to the shop's usual volume, so that a sales week isn't taken for a
 
 from __future__ import annotations
 
-import math
 import statistics
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartpulse.functions.times import WEEK, midnight, seconds_between
 from cartpulse.models.reports import publish_report
+from cartpulse.operators.catalog import in_catalog
+from cartpulse.operators.popularity import count_by_product
 from cartpulse.registry import job
 from cartpulse.sources.shop import ShopData
-from cartpulse.sources.workspace import materialize_measured
+from cartpulse.sources.workspace import materialize
 
 
-def weeks_side_by_side(
-    log: DataFrame, products: DataFrame, week_start: date, weeks: int
-) -> DataFrame:
-    """Per catalog product, its events in the target week, ``ago_0``, up to ``ago_<weeks>``."""
-    time = F.col("event_time")
-    first, end = midnight(week_start - timedelta(weeks=weeks)), midnight(week_start + timedelta(7))
-    ago = -F.floor(seconds_between(midnight(week_start), time) / WEEK)
-    counts = (
-        log.where((time >= first) & (time < end))
-        .select("product_id", ago.alias("ago"))
-        .groupBy("product_id")
-        .agg(*(F.count_if(F.col("ago") == n).alias(f"ago_{n}") for n in range(weeks + 1)))
+def _lagged_levels(counts: DataFrame, volumes: dict[int, int], lags: int) -> DataFrame:
+    """Per product and ``step``, its level in that week as ``level_0`` and in the ``lags`` before.
+
+    ``volumes`` has the shop's events in each earlier week with any, latest first. Steps count these
+    weeks from 1, and step 0 is the target week. Rows that would hold only zeros are left out.
+    """
+    sizes = list(volumes.values())
+    usual = statistics.median(sizes[:lags])
+    own_step = F.array_position(F.lit(list(volumes)), F.col("ago")).cast("int")
+    level = F.sqrt(F.col("event_count") * float(usual) / F.element_at(F.lit(sizes), own_step))
+    roles = counts.where("ago > 0").withColumn("lag", F.explode(F.lit(list(range(lags + 1)))))
+    levels = (
+        F.sum(F.when(F.col("lag") == lag, level).otherwise(0.0)).alias(f"level_{lag}")
+        for lag in range(lags + 1)
+    )
+    # Weeks with hardly any events, such as those of wrong clocks, weigh hardly anything.
+    weights = [min(usual, *sizes[n : n + lags + 1]) / usual for n in range(len(sizes) - lags)]
+    return (
+        roles.groupBy("product_id", (own_step - F.col("lag")).alias("step"))
+        .agg(*levels)
+        .withColumn("weight", F.get(F.lit(weights), F.col("step") - 1))
     )
-    return products.select("product_id").join(counts, "product_id", "left").fillna(0)
 
 
 def forecast_week(
-    log: DataFrame, products: DataFrame, week_start: date, lags: int = 5, training_weeks: int = 6
+    log: DataFrame, products: DataFrame, week_start: date, lags: int = 5
 ) -> DataFrame:
     """Each catalog product's ``forecast`` for a week, next to its previous and its actual count.
 
-    Only earlier weeks are used. With too little history to fit on, the previous week is repeated.
+    The model looks back ``lags`` weeks and is fitted on every earlier week. With too little history
+    to fit on, the previous week is repeated.
     """
-    past = range(1, lags + training_weeks + 1)
-    table, volume = materialize_measured(
-        weeks_side_by_side(log, products, week_start, past[-1]),
-        **{f"ago_{n}": F.sum(f"ago_{n}") for n in past},
+    ago = -F.floor(seconds_between(midnight(week_start), "event_time") / WEEK)
+    so_far = log.where(F.col("event_time") < midnight(week_start + timedelta(7)))
+    counts = materialize(in_catalog(count_by_product(so_far, ago.alias("ago")), products))
+    weeks = {"previous_count": 1, "actual_count": 0}
+    facts = counts.groupBy("product_id").agg(
+        *(F.sum(F.when(F.col("ago") == weeks[n], F.col("event_count"))).alias(n) for n in weeks)
     )
+    table = products.select("product_id").join(facts, "product_id", "left")
+
     # Weeks in which the whole shop was silent say nothing about any product.
-    active = [name for name in (f"ago_{n}" for n in past) if volume[name]]
-    lags = min(lags, len(active) - 1)
-    forecast = F.col("ago_1").cast("double")
+    volumes = dict(sorted(counts.where("ago > 0").groupBy("ago").sum("event_count").collect()))
+    lags = min(lags, len(volumes) - 1)
+    forecast = F.col("previous_count").cast("double")
     if lags >= 1:
-        usual = statistics.median(volume[name] for name in active[:lags])
-        levels = [F.sqrt(name) * math.sqrt(usual / volume[name]) for name in active]
-
-        def example(n: int) -> Column:
-            inputs = F.array(*levels[n + 1 : n + 1 + lags])
-            return F.struct(levels[n].alias("label"), inputs.alias("inputs"))
-
-        examples = table.select(F.inline(F.array(*map(example, range(len(active) - lags)))))
-        regression = LinearRegression(solver="normal", fitIntercept=False)
-        model = regression.fit(examples.withColumn("features", array_to_vector("inputs")))
-        level = sum(float(weight) * lag for weight, lag in zip(model.coefficients, levels))
+        levels = materialize(_lagged_levels(counts, volumes, lags))
+        inputs = [F.col(f"level_{lag}") for lag in range(1, lags + 1)]
+        features = array_to_vector(F.array(inputs))
+        examples = levels.where("weight > 0").withColumn("features", features)
+        regression = LinearRegression(
+            labelCol="level_0", weightCol="weight", solver="normal", fitIntercept=False
+        )
+        level = sum(float(c) * lag for c, lag in zip(regression.fit(examples).coefficients, inputs))
+        table = table.join(levels.where("step = 0"), "product_id", "left")
         forecast = F.greatest(level, F.lit(0.0)) ** 2
-    return table.select(
-        "product_id",
-        F.col("ago_1").alias("previous_count"),
-        F.col("ago_0").alias("actual_count"),
-        forecast.alias("forecast"),
-    )
+    return table.fillna(0).select("product_id", *weeks, forecast.alias("forecast"))
 
 
 def error_report(forecasts: DataFrame) -> DataFrame:

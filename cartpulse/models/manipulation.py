@@ -4,6 +4,7 @@ There are no labels, so what is normal is learned from the shop's own traffic:
 
 * A script stands out alone, by its speed, its repetition or its volume without any login.
 * A ring of accounts looks harmless one by one, but crowds a product within minutes.
+* An anonymous flood, however steady, has no signed-in demand to go with it.
 
 Scores are in standard deviations above normal. They point to cases to look at and prove nothing.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from cartpulse.functions.times import MINUTE, time_slice, utc_day
 from cartpulse.operators.catalog import with_name
 from cartpulse.operators.events import PURCHASE, account_emails, having, identified, with_email_key
+from cartpulse.operators.expansion import numbered_copies
 from cartpulse.operators.joins import SkewedKey, lookup, with_true_size
 from cartpulse.operators.popularity import SECTION_SIZE, count_by_product, most_first
 from cartpulse.operators.ranking import top_rows
@@ -35,6 +37,13 @@ _NORMAL_P90 = 1.2816
 _MIN_SPREAD = 0.4
 # What the lack of an account adds to a shopper's score.
 _NO_ACCOUNT_SCORE = 1.0
+# A product may draw this many times the usual anonymous events per signed-in one.
+_ANONYMOUS_LEEWAY = 2.0
+# A product's other days are blended with this many events that follow the shop's habits.
+_PRIOR_EVENTS = 50
+# Scripts click on bestsellers like everyone else, so this share of suspect events is no push.
+_HARMLESS_SHARE = 0.05
+_KINDS = ("coordination", "scripts", "anonymous")
 
 
 def _surprise(observed: Column, expected: Column) -> Column:
@@ -44,6 +53,20 @@ def _surprise(observed: Column, expected: Column) -> Column:
     return F.when(is_excess, F.sqrt(F.greatest(deviance, F.lit(0.0)))).otherwise(0.0)
 
 
+def _clicks(log: DataFrame) -> DataFrame:
+    """The time of each signed-in click.
+
+    A checkout reports all its products in one second and is one click. If it reports one product
+    several times, it is that many.
+    """
+    events, is_purchase = identified(log), F.col("action").eqNullSafe(PURCHASE)
+    moment = ["email", "event_time"]
+    repeats = events.where(is_purchase).groupBy(*moment, "product_id").count()
+    checkouts = repeats.groupBy(*moment).agg(F.max("count").alias("clicks"))
+    purchases = numbered_copies(checkouts, "clicks", "copy")
+    return events.where(~is_purchase).select(*moment).union(purchases.select(*moment))
+
+
 class ManipulationScan:
     """Scores every shopper and product of a log; those at ``threshold`` or above are flagged."""
 
@@ -51,10 +74,8 @@ class ManipulationScan:
         self, log: DataFrame, users: DataFrame, logins: DataFrame, threshold: float = 5.0
     ) -> None:
         self._threshold = threshold
-        # A checkout reports all its products in one second, which would look like a burst.
-        clicks = having(log, "event_time").where(~F.col("action").eqNullSafe(PURCHASE))
         cells = materialize(
-            with_email_key(clicks)
+            with_email_key(log)
             .groupBy(
                 "email",
                 "product_id",
@@ -66,7 +87,7 @@ class ManipulationScan:
         self._by_email = SkewedKey(cells, "email")
         crowds = materialize(self._crowds(cells))
         self._cells = lookup(cells, crowds, ["product_id", "slot"], "left")
-        self._profiles = materialize(self._profile(clicks, users, logins))
+        self._profiles = materialize(self._profile(materialize(_clicks(log)), users, logins))
         self.shoppers = self._score_shoppers()
 
     def _crowds(self, cells: DataFrame) -> DataFrame:
@@ -75,7 +96,8 @@ class ManipulationScan:
         Anonymous senders can't be told apart, so each anonymous event counts as one.
         """
         senders = F.sum(F.when(F.isnull("email"), F.col("events")).otherwise(1)).alias("senders")
-        slots = having(cells, "product_id").groupBy("product_id", "day", "slot").agg(senders)
+        timed = having(cells, "product_id", "slot")
+        slots = timed.groupBy("product_id", "day", "slot").agg(senders)
         shop = slots.groupBy("day", "slot").agg(F.sum("senders").alias("senders"))
         share = F.col("senders") / F.sum("senders").over(Window.partitionBy("day"))
         product_day = F.sum("senders").over(Window.partitionBy("product_id", "day"))
@@ -100,6 +122,7 @@ class ManipulationScan:
             )
         )
         activity = product_days.groupBy("email").agg(
+            F.sum("events").alias("event_count"),
             F.max("events").alias("repetition"),
             F.sum("crowded").alias("crowded"),
             F.max("crowd").alias("crowd"),
@@ -108,12 +131,12 @@ class ManipulationScan:
         attempts = identified(logins).groupBy("email")
         attempts = attempts.agg(F.count_distinct("attempt_id").alias("logins"))
         return (
-            burst_peaks(clicks)
-            .select("email", "event_count", F.col("peak_count").alias("burst"))
-            .join(activity, "email")
+            activity.join(clicks.groupBy("email").agg(F.count("*").alias("clicks")), "email")
+            .join(burst_peaks(clicks).select("email", "peak_count"), "email", "left")
             .join(attempts, "email", "left")
             .join(account_emails(users).withColumn("has_account", F.lit(True)), "email", "left")
-            .withColumn("events_per_login", F.col("event_count") / (1 + F.zeroifnull("logins")))
+            .withColumn("burst", F.zeroifnull("peak_count"))
+            .withColumn("events_per_login", F.col("clicks") / (1 + F.zeroifnull("logins")))
         )
 
     def _score_shoppers(self) -> DataFrame:
@@ -143,24 +166,69 @@ class ManipulationScan:
             F.concat_ws(",", *reasons).alias("reasons"),
         )
 
-    def products(self) -> DataFrame:
-        """Each product's suspect events, scored against the shop's overall share of such events.
-
-        Suspect are the events in crowds, and flagged shoppers' repeats within a slot.
-        """
+    def _product_days(self) -> DataFrame:
+        """Per product and day, its events by kind. Undated events form a day of their own."""
         flagged = with_true_size(self.shoppers.where("flagged").select("email", "flagged"))
         cells = self._by_email.lookup(having(self._cells, "product_id"), flagged, "left")
-        events, in_crowd = F.col("events"), F.isnotnull("crowd")
-        tally = cells.groupBy("product_id").agg(
-            F.sum(events).alias("event_count"),
-            F.sum(F.when(in_crowd, events).otherwise(0)).alias("coordination"),
-            F.sum(F.when(F.col("flagged") & ~in_crowd, events - 1).otherwise(0)).alias("scripts"),
+        in_crowd, script = F.isnotnull("crowd"), F.when(F.col("flagged"), F.col("email"))
+
+        def events_if(condition: Column) -> Column:
+            return F.sum(F.when(condition, F.col("events")).otherwise(0))
+
+        senders = cells.groupBy("product_id", "day", script.alias("script")).agg(
+            events_if(in_crowd).alias("coordination"),
+            events_if(~in_crowd & F.isnull("email")).alias("anonymous"),
+            events_if(~in_crowd & F.isnotnull("email")).alias("sent"),
+        )
+        sent = F.col("sent")
+        honest = F.when(F.isnull("script"), sent).otherwise(F.least(sent, F.lit(1)))
+        return senders.groupBy("product_id", "day").agg(
+            F.sum(F.col("coordination") + F.col("anonymous") + sent).alias("event_count"),
+            F.sum("coordination").alias("coordination"),
+            F.sum(sent - honest).alias("scripts"),
+            F.sum("anonymous").alias("anonymous"),
+            F.sum(honest).alias("signed_in"),
         )
-        suspect = F.col("coordination") + F.col("scripts")
-        usual_share = tally.agg(F.sum(suspect) / F.sum("event_count")).scalar()
+
+    def _excess(self, anonymous: Column, signed_in: Column, odds: Column) -> Column:
+        """The anonymous events beyond what the signed-in ones explain, if chance cannot."""
+        expected = _ANONYMOUS_LEEWAY * odds * (signed_in + 1)
+        is_flood = _surprise(anonymous, expected) >= self._threshold
+        return F.when(is_flood, anonymous - F.floor(expected)).otherwise(0)
+
+    def _tally(self) -> DataFrame:
+        """Each product's events, and its suspect ones by kind."""
+        days = materialize(self._product_days())
+        anonymous, signed_in, odds = F.col("anonymous"), F.col("signed_in"), F.col("odds")
+        # Each product's day has one vote on the shop's habits, so a flood cannot shift them.
+        share = F.avg(F.try_divide(anonymous, anonymous + signed_in))
+        days = days.withColumn("odds", days.agg(F.try_divide(share, 1 - share)).scalar())
+
+        def on_other_days(count: Column) -> Column:
+            return F.sum(count).over(Window.partitionBy("product_id")) - count
+
+        own_odds = (on_other_days(anonymous) + _PRIOR_EVENTS * odds) / (
+            on_other_days(signed_in) + _PRIOR_EVENTS
+        )
+        daily = self._excess(anonymous, signed_in, F.least(odds, own_odds))
+        overall = self._excess(F.sum(anonymous), F.sum(signed_in), F.max(odds))
+        sums = (F.sum(name).alias(name) for name in ("event_count", "coordination", "scripts"))
+        flood = F.greatest(F.sum("excess"), overall).alias("anonymous")
+        return days.withColumn("excess", daily).groupBy("product_id").agg(*sums, flood)
+
+    def products(self) -> DataFrame:
+        """Each product's suspect events, scored against the usual share of such events.
+
+        Suspect are the events in crowds, flagged shoppers' repeats within a day, and anonymous
+        events far beyond the shop's and the product's own habits, on one day or over all days.
+        """
+        tally = materialize(self._tally())
+        suspect = sum(map(F.col, _KINDS))
+        usual_share = F.greatest(F.avg(suspect / F.col("event_count")), F.lit(_HARMLESS_SHARE))
+        usual_share = tally.agg(usual_share).scalar()
         score = _surprise(suspect, F.col("event_count") * F.col("usual_share"))
         is_flagged = score >= self._threshold
-        reasons = (F.when(is_flagged & (F.col(n) > 0), n) for n in ("coordination", "scripts"))
+        reasons = (F.when(is_flagged & (F.col(kind) > 0), kind) for kind in _KINDS)
         return tally.withColumn("usual_share", usual_share).select(
             "product_id",
             "event_count",

@@ -1,8 +1,9 @@
-"""Personal recommendations from association rules between products.
+"""Personal recommendations from tastes: groups of products that the same shoppers add.
 
-A rule says how often a basket with one product also held another. Each product that a shopper has
-added votes along its rules. Unlike scoring every product for every shopper, the work grows with
-the number of additions only.
+Tastes are found by label propagation for bipartite modularity (Barber, 2007). Shoppers and products
+take turns to adopt the taste that is most over-represented among their additions. A product's score
+is its share of its taste's additions, times the shopper's additions in that taste. Every addition
+counts and no products are paired up, so the work grows with the number of additions only.
 """
 
 from __future__ import annotations
@@ -18,48 +19,67 @@ from cartpulse.operators.events import cart_additions
 from cartpulse.operators.expansion import numbered_copies
 from cartpulse.operators.joins import SkewedKey, lookup
 from cartpulse.operators.popularity import count_by_product, most_first
-from cartpulse.operators.ranking import top_per_group, with_position
-from cartpulse.plans.baskets import Baskets, both_ways
+from cartpulse.operators.ranking import top_per_group, with_position, with_rank_in_group
 from cartpulse.registry import job
 from cartpulse.sources.shop import ShopData
-from cartpulse.sources.workspace import materialize
+from cartpulse.sources.workspace import materialize, materialize_counted, release
 
-# Imaginary baskets added to each product's own, so that rare products make weaker rules.
-_PRIOR_BASKETS = 5
+# A taste has to be this many times as frequent as by chance, or bestsellers would unite them all.
+_RESOLUTION = 4.0
+# Everyone is taken to have made this many additions in the taste of the shop as a whole.
+_PRIOR_ADDITIONS = 2
 
 
 class Recommender:
     """Learns from cart additions which ``k`` products to suggest to each of their shoppers."""
 
-    def __init__(self, additions: DataFrame, k: int = 10, min_confidence: float = 0.05) -> None:
-        self._k, self._min_confidence = k, min_confidence
-        self._baskets = Baskets.per_day(additions)
-        self._added = materialize(self._baskets.rows.select("email", "product_id").distinct())
-        self._by_product = SkewedKey(self._added, "product_id")
+    def __init__(self, additions: DataFrame, k: int = 10, sweeps: int = 3) -> None:
+        self._k, self._sweeps = k, sweeps
+        added = cart_additions(additions).select("email", "product_id").distinct()
+        self._added, self._total = materialize_counted(added)
+        self._keys = {side: SkewedKey(self._added, side) for side in added.columns}
         self.bestsellers = materialize(self._unseen_bestsellers())
 
-    def rules(self) -> DataFrame:
-        """``product_id``, ``suggested_id`` and the ``confidence`` that one brings the other."""
-        confidence = F.col("pair_count") / (F.col("count_a") + _PRIOR_BASKETS)
-        rules = both_ways(self._baskets.pairs_with_counts()).select(
-            F.col("product_a").alias("product_id"),
-            F.col("product_b").alias("suggested_id"),
-            confidence.alias("confidence"),
-        )
-        return rules.where(F.col("confidence") >= self._min_confidence)
+    def tastes(self) -> DataFrame:
+        """Each ``product_id`` with its number of ``additions`` and its ``taste``."""
+        counts = count_by_product(self._added).toDF("product_id", "additions")
+        labels = materialize(counts.withColumn("taste", F.col("product_id")))
+        for side, other in [("email", "product_id"), ("product_id", "email")] * self._sweeps:
+            previous, labels = labels, materialize(self._adopted(labels, side, other))
+            release(previous)
+        return labels
+
+    def _adopted(self, labels: DataFrame, side: str, other: str) -> DataFrame:
+        """The tastes that one side takes on, given those of the other."""
+        offers = _with_taste_totals(labels).select(other, "taste", "taste_additions")
+        votes = self._keys[other].lookup(self._added, offers)
+        votes = votes.groupBy(side, "taste", "taste_additions").count()
+        degrees = self._added.groupBy(side).agg(F.count("*").alias("additions"))
+        by_chance = F.col("additions") * (F.col("taste_additions") / max(self._total, 1))
+        merit = F.struct(F.col("count") - _RESOLUTION * by_chance, F.xxhash64("taste"))
+        weighed = self._keys[side].lookup(votes, degrees)
+        return weighed.groupBy(side, "additions").agg(F.max_by("taste", merit).alias("taste"))
 
     def recommend(self) -> DataFrame:
-        """Each shopper's best products among those not yet added. Bestsellers fill up the list."""
-        votes = self._by_product.lookup(self._added, materialize(self.rules())).select(
-            "email", F.col("suggested_id").alias("product_id"), F.col("confidence").alias("score")
+        """Each shopper's best products among those not yet added.
+
+        For someone with n additions in a taste, its best ``k`` lie within its first n + k places.
+        """
+        tastes = self.tastes()
+        shelves = with_rank_in_group(
+            _with_taste_totals(tastes), SkewedKey(tastes, "taste"), most_first("additions")
         )
-        # Weaker than any rule, and falling with the place in the bestseller list.
-        filler_score = self._min_confidence / (1 + F.col("position"))
-        fillers = self.bestsellers.select("email", "product_id", filler_score)
-        vetoes = self._added.select("email", "product_id", F.lit(float("-inf")))
-        scores = votes.union(fillers).union(vetoes).groupBy("email", "product_id")
-        candidates = scores.agg(F.sum("score").alias("score")).where(F.col("score") > 0)
-        top = top_per_group(candidates, ["email"], most_first("score"), self._k)
+        own = self._keys["product_id"].lookup(self._added, tastes).groupBy("email", "taste").count()
+        own = materialize(own.withColumn("depth", F.col("count") + self._k))
+        places = numbered_copies(own, "depth", "rank").withColumn("rank", F.col("rank").cast("int"))
+        score = F.col("count") * F.col("additions") / F.col("taste_additions")
+        offers = lookup(places, materialize(shelves), ["taste", "rank"])
+
+        key = ["email", "product_id"]
+        general = self.bestsellers.select(*key, _PRIOR_ADDITIONS * F.col("share"))
+        scores = offers.select(*key, score.alias("score")).union(general).groupBy(*key)
+        unseen = scores.agg(F.max("score").alias("score")).join(self._added, key, "left_anti")
+        top = top_per_group(unseen, ["email"], most_first("score"), self._k)
         return top.select("email", "rank", "product_id", "score")
 
     def _unseen_bestsellers(self) -> DataFrame:
@@ -67,12 +87,18 @@ class Recommender:
 
         For someone who added n products, these lie within the first n + k places.
         """
-        places = with_position(count_by_product(self._added), most_first()).drop("event_count")
+        places = with_position(count_by_product(self._added), most_first())
         depths = self._added.groupBy("email").agg((F.count("*") + self._k).alias("depth"))
         in_reach = lookup(numbered_copies(depths, "depth", "position"), places, "position")
         unseen = in_reach.join(self._added, ["email", "product_id"], "left_anti")
         top = top_per_group(unseen, ["email"], ["position"], self._k)
-        return top.select("email", "product_id", "position")
+        share = F.col("event_count") / max(self._total, 1)
+        return top.select("email", "product_id", share.alias("share"))
+
+
+def _with_taste_totals(labels: DataFrame) -> DataFrame:
+    totals = labels.groupBy("taste").agg(F.sum("additions").alias("taste_additions"))
+    return lookup(labels, totals, "taste")
 
 
 def hit_report(recommended: DataFrame, baseline: DataFrame, held_out: DataFrame) -> DataFrame:
@@ -104,6 +130,7 @@ def recommend_products(
     output_dir: str | None = None,
     held_out_from: date = date(2024, 12, 30),
     k: int = 10,
+    sweeps: int = 3,
 ) -> DataFrame:
     """Recommend catalog products that each shopper hasn't added, judged by later additions."""
     shop = ShopData(spark, data_dir)
@@ -112,7 +139,7 @@ def recommend_products(
     additions = lookup(additions, catalog, "product_id", "left_semi")
     is_held_out = F.col("event_time") >= midnight(held_out_from)
 
-    model = Recommender(additions.where(~is_held_out), k)
+    model = Recommender(additions.where(~is_held_out), k, sweeps)
     recommended = materialize(model.recommend())
     report = hit_report(recommended, model.bestsellers, additions.where(is_held_out))
     publish_report(report, output_dir, "recommendation_hits")

@@ -5,10 +5,11 @@ comes from switches, the days on which a product enters or leaves the section. I
 shop's purchases just inside is compared with its own share just outside, which cancels its appeal
 and the season.
 
-A product tends to enter while its demand rises and to leave while it falls, which flatters the
-section. The same comparison is therefore made at lower ranks, where crossing the line changes
-nothing on the page, and that placebo effect is divided out. This remains an estimate from
-observation; it assumes that momentum is alike at those ranks.
+A product's rank also moves with its demand, which biases that comparison: upward if a rise lasts,
+and downward if the product enters just after a passing peak. The same comparison is therefore made
+at lower ranks, where crossing the line changes nothing on the page, and that placebo effect is
+divided out. It can lower or raise the estimate; both ratios are reported. This remains an estimate
+from observation, and assumes that momentum is alike at those ranks.
 """
 
 from __future__ import annotations

@@ -187,6 +187,27 @@ def test_appeal_is_predicted_without_a_products_own_history(spark, shop, tmp_pat
     assert dict(again)[bestseller] == pytest.approx(prediction)
 
 
+def test_week_twenty_of_history_moves_the_forecast(spark):
+    rng = random.Random(3)
+    weeks = [(week, p) for week in range(1, 21) for p in range(9) for _ in range(rng.randrange(9))]
+    catalog = frame(spark, map(product, range(9)), schemas.PRODUCTS)
+
+    def forecasts(rows):
+        log = frame(spark, [(at(weeks=-week), p, None, ADD) for week, p in rows])
+        result = forecast.forecast_week(log, catalog, START.date())
+        return dict(tuples(result, "product_id", "forecast"))
+
+    assert forecasts(weeks) != pytest.approx(forecasts(weeks + [(20, 0)] * 50), rel=1e-3)
+
+
+def test_the_words_of_a_description_move_the_prediction(spark):
+    rows = [(n, "Coat", f"Made of {('wool', 'silk')[n % 2]}", 10, None) for n in range(200)]
+    log = frame(spark, [(at(), n, None, ADD) for n in range(1, 200, 2)] * 9)
+    predicted = appeal.predicted_appeal(log, frame(spark, rows, schemas.PRODUCTS), folds=2)
+    by_id = dict(tuples(predicted, "product_id", "predicted_appeal"))
+    assert by_id[1] > by_id[0] + 1
+
+
 def test_segments_explain_most_of_the_variation(spark, medium_shop, tmp_path):
     rows = checked_rows(segments.shopper_segments, spark, medium_shop, str(tmp_path))
     assert len({row[1:] for row in rows}) == len({row[1:4] for row in rows})
@@ -240,13 +261,40 @@ def test_planted_scripts_and_rings_are_flagged(spark, shop):
     assert section[1:] == [(pushed_by_script, 1)]
 
 
-def shop_with_known_uplift(factor: float) -> list[tuple]:
-    """A log in which products trade places often, and the three on show sell ``factor`` as well."""
+def test_purchase_scripts_and_steady_floods_stay_out_of_trending(spark, shop):
+    # The scripts and the floods are made up for the test.
+    bought, flooded, dripped, undated = pushed = range(900_001, 900_005)
+    planted = [(at(n // 10), bought, "buyer@example.com", BUY) for n in range(20_000)]
+    planted += [(at(30 * n), flooded, None, ADD) for n in range(6 * 2880)]
+    planted += [(at(hours=-3 * n), dripped, None, BUY) for n in range(600)]
+    planted += [(None, undated, "no.clock@example.com", ADD)] * 5000
+    planted += [(at(hours=9), n, "big.order@example.com", BUY) for n in range(60)]
+    log = shop.tracking_log.union(frame(spark, planted))
+
+    scan = ManipulationScan(log, shop.shop_users, shop.login_attempts)
+    shoppers = dict(tuples(scan.shoppers, "email", "flagged"))
+    assert shoppers["buyer@example.com"] and shoppers["no.clock@example.com"]
+    assert not shoppers["big.order@example.com"]
+    products = dict(tuples(scan.products().where("flagged"), "product_id", "reasons"))
+    assert [products[item] for item in pushed] == ["scripts", "anonymous", "anonymous", "scripts"]
+    assert 47 not in products and len(products) < 20
+
+    catalog = shop.products.union(frame(spark, map(product, pushed), schemas.PRODUCTS))
+    section = sorted(tuples(guarded_section(log, catalog, scan), "rank", "product_id"))
+    assert section[0] == (1, 47) and not {item for _, item in section} & set(pushed)
+
+
+def shop_with_known_uplift(factor: float, momentum: float = 1.0) -> list[tuple]:
+    """A log in which products trade places often, and the three on show sell ``factor`` as well.
+
+    Apart from that, each product sells ``momentum`` times as well as the one ranked below it.
+    """
     rng, totals, log = random.Random(11), Counter(dict.fromkeys(range(24), 0)), []
     for day in range(70):
-        shown = sorted(totals, key=lambda item: (-totals[item], item))[:3] if day else []
+        ranking = sorted(totals, key=lambda item: (-totals[item], item))
+        shown = ranking[:3] if day else []
         for item in totals:
-            chance = 0.2 * (factor if item in shown else 1)
+            chance = 0.2 * (factor if item in shown else 1) / momentum ** ranking.index(item)
             purchases = sum(rng.random() < chance for _ in range(30))
             events = 40 * (day + 1) + rng.randrange(10) - totals[item]
             actions = [BUY] * purchases + [VIEW] * (events - purchases)
@@ -267,6 +315,13 @@ def test_a_known_uplift_is_recovered(spark, factor):
         assert row.extra_purchases == pytest.approx(caused, abs=0.1 * row.purchases_shown)
 
 
+def test_momentum_without_an_effect_is_divided_out(spark):
+    catalog = frame(spark, map(product, range(24)), schemas.PRODUCTS)
+    row = trending_uplift(frame(spark, shop_with_known_uplift(1, momentum=1.04)), catalog).first()
+    assert row.raw_ratio > 1.4
+    assert row.uplift_ratio == pytest.approx(1, rel=0.1)
+
+
 def test_no_uplift_is_claimed_without_a_switch(spark):
     log = frame(spark, [(at(days=day), item, None, BUY) for day in range(5) for item in (1, 2)])
     result = trending_uplift(log, frame(spark, map(product, (1, 2)), schemas.PRODUCTS))
