@@ -25,6 +25,14 @@ def count_by_product(events: DataFrame, *also_by: Column | str) -> DataFrame:
     return events.groupBy("product_id", *also_by).agg(F.count("*").alias("event_count"))
 
 
+def summed_counts(counts: DataFrame, more: DataFrame | None) -> DataFrame:
+    """The counts per product with further ones added, if there are any."""
+    if more is None:
+        return counts
+    both = counts.unionByName(more.select("product_id", "event_count"))
+    return both.groupBy("product_id").agg(F.sum("event_count").alias("event_count"))
+
+
 def daily_counts(events: DataFrame) -> DataFrame:
     """Counts per product and ``event_day``, of the events that have a product and a time."""
     dated = having(events, "product_id", "event_time")

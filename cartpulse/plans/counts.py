@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from cartpulse import schemas
 from cartpulse.operators.events import ADD_TO_CART, with_actions
-from cartpulse.operators.popularity import count_by_product, most_first, ranked_counts
+from cartpulse.operators.popularity import (
+    count_by_product,
+    most_first,
+    ranked_counts,
+    summed_counts,
+)
 from cartpulse.operators.ranking import with_rank
 from cartpulse.registry import job
 from cartpulse.sources.folders import FolderTable
@@ -20,6 +25,12 @@ from cartpulse.sources.workspace import output_folder
 MERGED_COUNTS = "product_id bigint, previous_count bigint, added_count bigint, event_count bigint"
 
 
+def all_time_counts(shop: ShopData) -> DataFrame:
+    """The events of each product in the shop's log, those that have expired from it included."""
+    history = shop.history()
+    return summed_counts(count_by_product(history.events), history.archive)
+
+
 def counts_table(spark: SparkSession, folder: str) -> FolderTable:
     """The published counts inside an output folder."""
     return FolderTable(spark, f"{folder}/counts", schemas.RANKED_COUNTS)
@@ -31,7 +42,7 @@ def rebuild_popularity(
 ) -> DataFrame:
     """Derive the published counts again from the stored log, after a loss or for a backfill."""
     counts = counts_table(spark, output_folder(spark, output_dir))
-    counts.replace(ranked_counts(count_by_product(ShopData(spark, data_dir).tracking_log)))
+    counts.replace(ranked_counts(all_time_counts(ShopData(spark, data_dir))))
     return counts.read()
 
 

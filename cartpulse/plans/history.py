@@ -28,7 +28,7 @@ SHOWROOM_EMAIL = "Showroom.Kiosk@velmora.example"
 @job
 def events_for_user(spark: SparkSession, data_dir: str, email: str = SHOWROOM_EMAIL) -> DataFrame:
     """One shopper's full history in the event log."""
-    return of_shopper(ShopData(spark, data_dir).tracking_log, email)
+    return identified(ShopData(spark, data_dir).events_of(email))
 
 
 @job

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from cartpulse import schemas
 from cartpulse.operators.constraints import PRODUCT_RULES, USER_RULES, TableRules, split_feed
+from cartpulse.operators.events import identified
 from cartpulse.registry import job
-from cartpulse.sources.database import Database, DatabaseTable
+from cartpulse.sources.database import Database
 from cartpulse.sources.folders import FolderTable
 from cartpulse.sources.shop import ShopData
-from cartpulse.sources.shop_database import PRODUCT_COLUMNS, PRODUCTS_TABLE
+from cartpulse.sources.shop_database import ShopDatabase
 from cartpulse.sources.targets import Target
-from cartpulse.sources.workspace import output_folder
+from cartpulse.sources.workspace import materialize, output_folder, scratch_scope
 
 USERS = "email string, line_id bigint"
 MERGED_CATALOG = f"{schemas.PRODUCTS}, change string"
@@ -43,17 +44,30 @@ def load_products(
     if database is None:
         catalog: Target = FolderTable(spark, f"{output}/products", schemas.PRODUCTS)
     else:
-        catalog = DatabaseTable(spark, database, PRODUCTS_TABLE, PRODUCT_COLUMNS)
+        catalog = ShopDatabase(spark, database).catalog
     rejects = FolderTable(spark, f"{output}/rejected_products", REJECTED_PRODUCTS)
     load_dimension(ShopData(spark, data_dir).product_feed, PRODUCT_RULES, catalog, rejects)
     return catalog.read()
 
 
+def accounts_table(spark: SparkSession, folder: str) -> FolderTable:
+    """The loaded accounts inside a folder."""
+    return FolderTable(spark, f"{folder}/shop_users", USERS)
+
+
+def add_accounts(feed: DataFrame, accounts: Target) -> None:
+    """Add the emails of a feed's valid lines that have no account yet, without password hashes."""
+    accepted, _ = split_feed(feed, USER_RULES)
+    with scratch_scope():
+        known = identified(accounts.read()).select("email")
+        accounts.append(materialize(accepted.join(known, "email", "left_anti")))
+
+
 @job
 def load_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load raw account lines: one lower-cased email per account, and no password hashes."""
     output = output_folder(spark, output_dir)
-    users = FolderTable(spark, f"{output}/shop_users", USERS)
+    users = accounts_table(spark, output)
     rejects = FolderTable(spark, f"{output}/rejected_users", REJECTED_USERS)
     load_dimension(ShopData(spark, data_dir).user_feed, USER_RULES, users, rejects)
     return users.read()

@@ -9,8 +9,10 @@ from cartpulse import schemas
 from cartpulse.operators.events import identified, with_email_key
 from cartpulse.operators.joins import SkewedKey, lookup
 from cartpulse.operators.ranking import with_rank_in_group
+from cartpulse.plans.upkeep import successor_log
 from cartpulse.registry import job
-from cartpulse.sources.folders import FolderTable, TableGroup
+from cartpulse.sources.event_log import EventLog, RejectedEvents
+from cartpulse.sources.folders import FolderTable
 from cartpulse.sources.shop import ShopData
 from cartpulse.sources.workspace import materialize, output_folder
 
@@ -49,30 +51,39 @@ def erasure_report(log: DataFrame, requests: DataFrame) -> DataFrame:
     return report.select("request_id", "requested_at", "matched_events")
 
 
-def erased_copies(spark: SparkSession, path: str) -> TableGroup:
-    """The ``log`` and ``users`` after erasure, and the ``report`` that accounts for it."""
-    return TableGroup(
-        spark, path, log=schemas.EVENTS, users=schemas.SHOP_USERS, report=ERASURE_REPORT
-    )
+def erase_from_log(shop: ShopData, emails: DataFrame, target: EventLog) -> None:
+    """Publish the shop's log with the events of the given emails made anonymous."""
+    history = shop.history()
+    target.rewrite(history._replace(events=anonymized_log(history.events, emails)))
 
 
-def erase(log: DataFrame, users: DataFrame, requests: DataFrame, target: TableGroup) -> None:
-    """Publish copies without the requesters. Retiring the originals is left to their owner."""
-    emails = requesters(requests, "erase")
-    target.replace(
-        log=anonymized_log(log, emails),
-        users=remaining_users(users, emails),
-        report=erasure_report(log, requests),
-    )
+def erasure_reports(spark: SparkSession, folder: str) -> FolderTable:
+    """The account of all erasures in a folder."""
+    return FolderTable(spark, f"{folder}/erasure_report", ERASURE_REPORT)
 
 
 @job
 def erase_user_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Remove requesters' accounts and make their events anonymous, leaving popularity unchanged."""
-    shop = ShopData(spark, data_dir)
-    copies = erased_copies(spark, f"{output_folder(spark, output_dir)}/erased")
-    erase(shop.tracking_log, shop.shop_users, shop.privacy_requests, copies)
-    return copies.read()["log"]
+    """Remove requesters' accounts and make their events anonymous, leaving popularity unchanged.
+
+    With the data folder as ``output_dir``, no job reads the requesters' emails from the log, the
+    rejected events or the accounts any more. Deleting the replaced files is left to their owner.
+    """
+    shop, output = ShopData(spark, data_dir), output_folder(spark, output_dir)
+    log, emails = successor_log(shop, output), requesters(shop.privacy_requests, "erase")
+    # The report comes first and keeps its highest counts, since a rerun finds the events gone.
+    reports = erasure_reports(spark, output)
+    both = erasure_report(shop.tracking_log, shop.privacy_requests).union(reports.read())
+    matched = F.max("matched_events").alias("matched_events")
+    reports.replace(both.groupBy("request_id", "requested_at").agg(matched))
+
+    if (rejects := RejectedEvents(spark, output)).exists():
+        rejects.finish_move(log)
+        rejects.replace(anonymized_log(rejects.read(), emails))
+    erase_from_log(shop, emails, log)
+    users = FolderTable(spark, f"{output}/shop_users", schemas.SHOP_USERS)
+    users.replace(remaining_users(shop.shop_users, emails))
+    return log.read()
 
 
 def requested_histories(log: DataFrame, products: DataFrame, requests: DataFrame) -> DataFrame:

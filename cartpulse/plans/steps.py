@@ -14,12 +14,8 @@ from cartpulse.operators.codec import (
     with_payload_text,
 )
 from cartpulse.operators.events import ADD_TO_CART, identified, log_rows, with_actions
-from cartpulse.operators.popularity import (
-    SECTION_SIZE,
-    count_by_product,
-    counts_with_cards,
-    ranked_counts,
-)
+from cartpulse.operators.popularity import SECTION_SIZE, counts_with_cards, ranked_counts
+from cartpulse.plans.counts import all_time_counts
 from cartpulse.plans.history import SHOWROOM_EMAIL, latest_of_shopper
 from cartpulse.registry import job
 from cartpulse.sources.shop import ShopData
@@ -74,7 +70,7 @@ def filter_actions(
 @job
 def product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time number of events of each product id, known to the catalog or not."""
-    return count_by_product(ShopData(spark, data_dir).tracking_log)
+    return all_time_counts(ShopData(spark, data_dir))
 
 
 @job
@@ -94,4 +90,4 @@ def latest_k(
     spark: SparkSession, data_dir: str, email: str = SHOWROOM_EMAIL, k: int = SECTION_SIZE
 ) -> DataFrame:
     """One shopper's latest product ids, including those that the catalog join would drop."""
-    return latest_of_shopper(ShopData(spark, data_dir).tracking_log, email, k)
+    return latest_of_shopper(ShopData(spark, data_dir).events_of(email), email, k)

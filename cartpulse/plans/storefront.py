@@ -12,6 +12,7 @@ from cartpulse.operators.joins import SkewedKey
 from cartpulse.operators.popularity import SECTION_SIZE, count_by_product, trending_section
 from cartpulse.operators.ranking import top_per_group
 from cartpulse.operators.recency import latest_first, latest_products
+from cartpulse.plans.counts import all_time_counts
 from cartpulse.plans.history import SHOWROOM_EMAIL, latest_of_shopper, open_additions
 from cartpulse.registry import job
 from cartpulse.sources.folders import FolderTable
@@ -34,7 +35,7 @@ def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_products(spark: SparkSession, data_dir: str, k: int = SECTION_SIZE) -> DataFrame:
     """The trending section: the catalog products with the most events of all time."""
     shop = ShopData(spark, data_dir)
-    return trending_section(count_by_product(shop.tracking_log), shop.products, k)
+    return trending_section(all_time_counts(shop), shop.products, k)
 
 
 def recent_section(
@@ -54,7 +55,7 @@ def recent_products(
 ) -> DataFrame:
     """One signed-in shopper's most recent distinct products, with their catalog details."""
     shop = ShopData(spark, data_dir)
-    return recent_section(shop.tracking_log, shop.products, email, k)
+    return recent_section(shop.events_of(email), shop.products, email, k)
 
 
 def recent_sections(log: DataFrame, products: DataFrame, k: int = SECTION_SIZE) -> DataFrame:
@@ -100,16 +101,23 @@ def cart_reminders(spark: SparkSession, data_dir: str, k: int = SECTION_SIZE) ->
 
 
 def home_pages(
-    log: DataFrame, products: DataFrame, users: DataFrame, k: int = SECTION_SIZE
+    log: DataFrame,
+    products: DataFrame,
+    users: DataFrame,
+    k: int = SECTION_SIZE,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """The cards on the home page of every account, and of the anonymous visitor (a null email)."""
+    """The cards on the home page of every account, and of the anonymous visitor (a null email).
+
+    Trending follows ``counts``, such as the published ones, and by default those of the log.
+    """
     label = price_label(F.col("price")).alias("price_label")
     card = ["rank", "product_id", "name", label, "image_url"]
     accounts = account_emails(users)
     anonymous = users.sparkSession.range(1).select(F.lit(None).cast("string"))
 
     # The k trending cards reach every visitor as one value, so this section needs no join.
-    trending = trending_section(count_by_product(log), products, k)
+    trending = trending_section(count_by_product(log) if counts is None else counts, products, k)
     shared_cards = trending.agg(F.collect_list(F.struct(*card))).scalar()
     for_everyone = (
         accounts.union(anonymous)
@@ -130,5 +138,6 @@ def home_page_feed(
     """Publish the trending and recent cards of every visitor's home page."""
     shop = ShopData(spark, data_dir)
     feed = FolderTable(spark, f"{output_folder(spark, output_dir)}/home_page_feed", HOME_PAGE)
-    feed.replace(home_pages(shop.tracking_log, shop.products, shop.shop_users, k))
+    counts = all_time_counts(shop)
+    feed.replace(home_pages(shop.tracking_log, shop.products, shop.shop_users, k, counts))
     return feed.read()

@@ -1,28 +1,49 @@
-"""Upkeep of the event log: a layout for lookups, and an end to old personal history."""
+"""Upkeep of the event log: a layout for lookups, and an end to old personal history.
+
+With the data folder as their output folder, these jobs change the log that all other jobs read.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cartpulse import schemas
-from cartpulse.functions.text import email_key
 from cartpulse.functions.times import midnight, utc_day
 from cartpulse.operators.events import EVENT_COLUMNS, log_rows
-from cartpulse.operators.popularity import count_by_product
+from cartpulse.operators.popularity import count_by_product, summed_counts
 from cartpulse.registry import job
-from cartpulse.sources.folders import DailyTable, TableGroup
+from cartpulse.sources.event_log import EventLog, History
 from cartpulse.sources.shop import ShopData
 from cartpulse.sources.workspace import output_folder
 
+EXPIRY_CUTOFF = date(2024, 12, 1)
+
 
 class CompactionError(RuntimeError):
     """The rewritten log does not hold the same rows as the original."""
 
 
+def successor_log(shop: ShopData, folder: str) -> EventLog:
+    """The log in a folder, which is about to be replaced by a new form of the shop's log."""
+    log = EventLog(shop.spark, folder)
+    if log.manifest().applied and not log.path.is_same(shop.published_log.path):
+        raise ValueError(f"{folder} has streamed events of its own; give it as the data folder")
+    return log
+
+
+def start_log(shop: ShopData, folder: str) -> EventLog:
+    """The log in a folder, which on first use starts as the shop's, sorted for lookups."""
+    log = EventLog(shop.spark, folder)
+    if not ((published := log.history()) and published.is_whole):
+        history = shop.history()
+        events = log_rows(history.events).orderBy("email", "event_time", "product_id")
+        successor_log(shop, folder).rewrite(History(events, history.archive, is_lower_cased=True))
+    return log
+
+
 def fingerprint(events: DataFrame) -> Row:
     """The number of rows and a checksum of them that does not depend on their order."""
     # Hashing skips nulls, so the flags keep a value apart from the same value in another column.
@@ -31,17 +52,12 @@ def fingerprint(events: DataFrame) -> Row:
     return events.agg(F.count("*").alias("rows"), F.sum(row_hash).alias("checksum")).first()
 
 
-def compact_days(log: DataFrame, table: DailyTable) -> None:
-    """Rewrite the days that occur in ``log``, each file in email order. Other days stay untouched.
-
-    Files cover ranges of day and email, so a lookup opens few of them, and a heavy day or shopper
-    simply gets more. The new days are published only if they hold exactly the given rows.
-    """
+def _by_day(log: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], None]]:
+    """The log laid out by day and email, and a check that a written copy has exactly its rows."""
     events = log_rows(log)
-    expected = fingerprint(events)
 
     def verify(written: DataFrame) -> None:
-        if (found := fingerprint(written)) != expected:
+        if (found := fingerprint(written)) != (expected := fingerprint(events)):
             raise CompactionError(f"expected {expected}, but wrote {found}")
 
     order = ["event_day", "email", "event_time", "product_id"]
@@ -51,17 +67,23 @@ def compact_days(log: DataFrame, table: DailyTable) -> None:
         .repartitionByRange(*order, "origin")
         .sortWithinPartitions(*order)
     )
-    table.replace_days(laid_out, verify)
+    return laid_out, verify
 
 
-def shopper_history(
-    table: DailyTable, email: str, days: Iterable[date | None] | None = None
-) -> DataFrame:
-    """One shopper's events from a compacted log, on all days or on the given ones.
+def compact(shop: ShopData, target: EventLog) -> None:
+    """Publish the shop's whole log with one folder per day, and each file in email order.
 
-    Emails are stored lower-cased and sorted there, so Parquet can skip nearly all of each day.
+    Files cover ranges of day and email, so a lookup opens few of them, and a heavy day or shopper
+    simply gets more. The new log is published only if it holds exactly the rows of the old one.
     """
-    return table.read(days).where(F.col("email") == email_key(F.lit(email)))
+    history = shop.history()
+    events, verify = _by_day(history.events)
+    target.rewrite_by_day(History(events, history.archive, is_lower_cased=True), verify)
+
+
+def compact_days(log: DataFrame, target: EventLog) -> None:
+    """Like :func:`compact` for just the days that occur in ``log``. Other days stay untouched."""
+    target.replace_days(*_by_day(log))
 
 
 @job
@@ -69,10 +91,11 @@ def compact_event_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the log into few files per day, laid out for lookups by day and shopper."""
-    table = DailyTable(spark, f"{output_folder(spark, output_dir)}/log_by_day", schemas.EVENTS)
-    compact_days(ShopData(spark, data_dir).tracking_log, table)
+    shop = ShopData(spark, data_dir)
+    log = successor_log(shop, output_folder(spark, output_dir))
+    compact(shop, log)
     return (
-        table.read()
+        log.read()
         .groupBy(utc_day("event_time").alias("event_day"))
         .agg(
             F.count("*").alias("row_count"),
@@ -84,32 +107,22 @@ def compact_event_log(
     )
 
 
-def retained_log(spark: SparkSession, path: str) -> TableGroup:
-    """A shortened ``log`` together with the ``archive`` of counts for the rows that left it."""
-    return TableGroup(spark, path, log=schemas.EVENTS, archive=schemas.COUNTS)
-
-
-def expire_before(
-    log: DataFrame, cutoff: Column, target: TableGroup, archive: DataFrame | None = None
-) -> None:
-    """Write the log from ``cutoff`` on, and counts without emails for everything before it.
+def expire_before(shop: ShopData, cutoff: Column, target: EventLog) -> None:
+    """Publish the shop's log from ``cutoff`` on, and counts without emails for all before it.
 
-    Rows without a time are kept. To shorten an already shortened log, pass its ``archive`` along.
-    Log and archive are published in one step, so after any stop a row is in exactly one of them.
+    Rows without a time are kept. Log and archive are published in one step, so after any stop a
+    row is in exactly one of them.
     """
-    is_expired = F.col("event_time") < cutoff
-    counts = count_by_product(log.where(is_expired))
-    if archive is not None:
-        total = F.sum("event_count").alias("event_count")
-        counts = counts.unionByName(archive).groupBy("product_id").agg(total)
-    target.replace(log=log.where(~is_expired | F.isnull("event_time")), archive=counts)
+    history, is_expired = shop.history(), F.col("event_time") < cutoff
+    archive = summed_counts(count_by_product(history.events.where(is_expired)), history.archive)
+    kept = history.events.where(~is_expired | F.isnull("event_time"))
+    target.rewrite(history._replace(events=kept, archive=archive))
 
 
-def all_time_counts(retained: TableGroup) -> DataFrame:
+def expiry_report(history: History) -> DataFrame:
     """Each product's archived and kept events, which add up to its count before any expiry."""
-    tables = retained.read()
-    archived = tables["archive"].withColumnRenamed("event_count", "archived")
-    kept = tables["log"].select("product_id", "event_time")
+    archived = history.archive.withColumnRenamed("event_count", "archived")
+    kept = history.events.select("product_id", "event_time")
     archived_count = F.coalesce(F.sum("archived"), F.lit(0))
     kept_count = F.count_if(F.isnull("archived"))
     return (
@@ -129,9 +142,10 @@ def expire_old_events(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    cutoff: date = date(2024, 12, 1),
+    cutoff: date = EXPIRY_CUTOFF,
 ) -> DataFrame:
-    """Drop old personal history from a copy of the log, keeping all-time counts intact."""
-    retained = retained_log(spark, f"{output_folder(spark, output_dir)}/retained")
-    expire_before(ShopData(spark, data_dir).tracking_log, midnight(cutoff), retained)
-    return all_time_counts(retained)
+    """Drop old personal history from the log, keeping all-time counts intact."""
+    shop = ShopData(spark, data_dir)
+    log = successor_log(shop, output_folder(spark, output_dir))
+    expire_before(shop, midnight(cutoff), log)
+    return expiry_report(log.history())

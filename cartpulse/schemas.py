@@ -2,6 +2,8 @@
 
 EVENTS = "event_time timestamp, product_id bigint, email string, action string"
 MESSAGES = "msg_offset bigint, broker_time timestamp, value binary"
+# An offset names a record only within its partition, which is null for a folder topic.
+KEPT_RECORDS = f"{MESSAGES}, msg_partition int"
 TRACK_REQUESTS = "received_at timestamp, product_id bigint, email string, action string"
 PRODUCTS = (
     "product_id bigint, name string, description string, price decimal(10,2), image_url string"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,11 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> SharedPath:
+        """The file that ``DataFrame.inputFiles`` names in this way."""
+        return cls(spark, unquote(uri))
+
     def __str__(self) -> str:
         return self._location
 
@@ -26,6 +32,11 @@ class SharedPath:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
+    def is_same(self, other: SharedPath) -> bool:
+        """Whether both name one place, however they spell it."""
+        own, others = (path._system.makeQualified(path._path) for path in (self, other))
+        return own.equals(others)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder is missing."""
         if not self.exists():
@@ -36,6 +47,11 @@ class SharedPath:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def size_and_time(self) -> tuple[int, int]:
+        """A file's bytes and its modification time, which together show whether it has changed."""
+        status = self._system.getFileStatus(self._path)
+        return status.getLen(), status.getModificationTime()
+
     def read_text(self) -> str:
         """The contents of a small file."""
         stream = self._system.open(self._path)

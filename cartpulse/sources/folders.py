@@ -16,9 +16,8 @@ from __future__ import annotations
 import json
 import time
 from collections import deque
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
 from typing import Any
 from uuid import uuid4
 
@@ -32,6 +31,9 @@ from cartpulse.sources.targets import Batch
 # Text formats would otherwise cut times to milliseconds and use the session's time zone.
 _FORMAT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# More keys than this touch most pages of a table anyway.
+_MAX_PUSHED_KEYS = 500
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -52,6 +54,8 @@ class PublishedFolder:
 
     #: How long a replaced version stays readable. A writer removes only versions it wrote itself.
     retention_seconds = 3600.0
+    #: The number of small writes at which they are merged, to keep manifests and reads short.
+    merge_at = 16
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
         self.spark = spark
@@ -84,6 +88,16 @@ class PublishedFolder:
         self._own_folders.add(part)
         return part
 
+    def _due_for_merging(self, parts: Mapping[str, str]) -> list[str]:
+        """The names of the parts to merge. Older ones that outweigh all later ones are spared."""
+        if len(parts) < self.merge_at:
+            return []
+        sizes = [(self.path / part).size() for part in parts.values()]
+        spared = 0
+        while spared < len(sizes) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
+            spared += 1
+        return list(parts)[spared:]
+
     def _publish(
         self,
         base: Manifest,
@@ -92,7 +106,8 @@ class PublishedFolder:
         properties: Mapping[str, Any] | None = None,
     ) -> None:
         applied = {**base.applied, batch.source: batch.number} if batch else base.applied
-        manifest = Manifest(base.version + 1, parts, applied, dict(properties or {}))
+        properties = {**base.properties, **(properties or {})}
+        manifest = Manifest(base.version + 1, parts, applied, properties)
         file = self._versions / f"{manifest.version:012d}.json"
         file.create_text(json.dumps(asdict(manifest)))
         folders = {part.partition("/")[0] for part in parts.values()}
@@ -113,7 +128,13 @@ class PublishedFolder:
 
 
 class FolderTable(PublishedFolder):
-    """A table that grows by batches or is replaced whole."""
+    """A table that grows by batches or is replaced whole.
+
+    Its subfolders grow in number with its size, not with its batches: appended ones are merged
+    until they reach ``sealed_bytes``, which also bounds the work that one batch can set off.
+    """
+
+    sealed_bytes = 16 * 1024**3
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
@@ -128,9 +149,19 @@ class FolderTable(PublishedFolder):
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless this batch was written before."""
         base = self.manifest()
-        if not base.includes(batch):
-            part = self._write(rows, self.schema)
-            self._publish(base, {**base.parts, str(base.version + 1): part}, batch)
+        if base.includes(batch):
+            return
+        parts, latest = dict(base.parts), None
+        if not rows.isEmpty():
+            parts = self._merged_parts(base)
+            latest = self._write(self._arranged(rows, is_merge=False), self.schema)
+            parts[str(base.version + 1)] = latest
+        if latest or batch:
+            self._publish(base, parts, batch, {"latest": latest})
+
+    def read_latest(self) -> DataFrame:
+        """The rows that the last :meth:`append` added."""
+        return self._read(filter(None, [self.manifest().properties.get("latest")]), self.schema)
 
     def replace(
         self,
@@ -147,101 +178,66 @@ class FolderTable(PublishedFolder):
             part = self._write(rows, self.schema)
             self._publish(base, {str(base.version + 1): part}, batch, properties)
 
+    def _arranged(self, rows: DataFrame, is_merge: bool) -> DataFrame:
+        """The rows as they are to be laid out in files."""
+        return rows
 
-class TableGroup(PublishedFolder):
-    """Several tables that must agree with each other and are therefore replaced together."""
-
-    def __init__(self, spark: SparkSession, path: str, **schemas: str) -> None:
-        super().__init__(spark, path)
-        self.schemas = schemas
-
-    def read(self) -> dict[str, DataFrame]:
-        """The tables by name, all from the same version."""
-        parts = self.manifest().parts
-        return {
-            name: self._read([parts[name]] if name in parts else [], schema)
-            for name, schema in self.schemas.items()
-        }
-
-    def replace(self, **tables: DataFrame) -> None:
-        """Replace the named tables in one step. The others stay as they are."""
-        base = self.manifest()
-        parts = {name: self._write(rows, self.schemas[name]) for name, rows in tables.items()}
-        self._publish(base, {**base.parts, **parts})
+    def _merged_parts(self, base: Manifest) -> dict[str, str]:
+        """Only parts that are named by a bare version number are ever merged."""
+        parts = dict(base.parts)
+        if due := self._due_for_merging({n: part for n, part in parts.items() if n.isdigit()}):
+            rows = self._read(map(parts.pop, due), self.schema)
+            merged = self._write(self._arranged(rows, is_merge=True), self.schema)
+            is_sealed = (self.path / merged).size() >= self.sealed_bytes
+            parts[f"{'sealed-' if is_sealed else ''}{base.version}"] = merged
+        return parts
 
 
 class KeyedTable(PublishedFolder):
     """A table in which each write replaces all rows of the keys that it brings.
 
-    Only the changed keys are written; readers take each key from its newest write.
+    Only the changed keys are written; readers take each key from its newest write. Files are sorted
+    by a hash of the key, so a read of a few keys skips the pages of all others.
     """
 
-    #: The number of subfolders at which earlier writes are merged, to keep reads short.
-    merge_at = 16
-
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         super().__init__(spark, path)
         self.key = list(key)
-        self._stored_schema = f"{schema}, written_in bigint"
+        self._stored_schema = f"{schema}, written_in bigint, key_hash int"
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, of all keys or of the given non-null ones."""
+        """The current rows, of all keys or of the given distinct, non-null ones."""
         rows = self._read(self.manifest().parts.values(), self._stored_schema)
         if keys is not None:
-            rows = rows.join(keys, self.key, "left_semi")
-        return self._newest(rows).drop("written_in")
+            rows = with_keys(rows, keys.select(*self.key))
+        return self._newest(rows).drop("written_in", "key_hash")
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace the rows of the given keys, unless this batch was written before."""
         base = self.manifest()
         if base.includes(batch):
             return
-        parts = base.parts if len(base.parts) < self.merge_at else self._merged_parts(base)
-        version = base.version + 1
-        part = self._write(rows.withColumn("written_in", F.lit(version)), self._stored_schema)
-        self._publish(base, {**parts, str(version): part}, batch)
+        parts, version = dict(base.parts), base.version + 1
+        if due := self._due_for_merging(parts):
+            merged = self._newest(self._read(map(parts.pop, due), self._stored_schema))
+            parts[str(base.version)] = self._write(merged.orderBy("key_hash"), self._stored_schema)
+        stored = by_key_hash(rows.withColumn("written_in", F.lit(version)), self.key)
+        parts[str(version)] = self._write(stored, self._stored_schema)
+        self._publish(base, parts, batch)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("written_in")))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-    def _merged_parts(self, base: Manifest) -> dict[str, str]:
-        """Merge earlier writes, sparing the oldest for as long as it outweighs all others."""
-        (oldest_name, oldest), *others = base.parts.items()
-        merged = [part for _, part in others]
-        kept = {}
-        if (self.path / oldest).size() > sum((self.path / part).size() for part in merged):
-            kept[oldest_name] = oldest
-        else:
-            merged.append(oldest)
-        rows = self._newest(self._read(merged, self._stored_schema))
-        return {**kept, str(base.version): self._write(rows, self._stored_schema)}
-
-
-class DailyTable(PublishedFolder):
-    """A table with one folder per day, in which days are replaced independently."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        super().__init__(spark, path)
-        self.schema = schema
 
-    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
-        """The rows of all days or of the given ones. No other day's folder is opened."""
-        parts = self.manifest().parts
-        if days is None:
-            return self._read(parts.values(), self.schema)
-        # Spark names the folder of a null partition value like this.
-        wanted = {f"event_day={day or '__HIVE_DEFAULT_PARTITION__'}" for day in days}
-        return self._read((parts[name] for name in sorted(wanted & parts.keys())), self.schema)
+def by_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``key_hash`` and sort each partition by it, as :func:`with_keys` wants them stored."""
+    return rows.withColumn("key_hash", F.hash(*key)).sortWithinPartitions("key_hash")
 
-    def replace_days(self, rows: DataFrame, verify: Callable[[DataFrame], None]) -> None:
-        """Replace the days that occur in the ``event_day`` column of rows.
 
-        ``verify`` sees the written rows before readers do; if it raises, nothing is published.
-        """
-        base = self.manifest()
-        part = self._write(rows, f"{self.schema}, event_day date", partition_by="event_day")
-        names = [name for name in (self.path / part).names() if name.startswith("event_day=")]
-        days = {name: f"{part}/{name}" for name in names}
-        verify(self._read(days.values(), self.schema))
-        self._publish(base, {**base.parts, **days})
+def with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that have one of the keys. Few keys become a filter that reaches Parquet."""
+    hashes = keys.select(F.hash(*keys.columns)).take(_MAX_PUSHED_KEYS + 1)
+    if len(hashes) <= _MAX_PUSHED_KEYS:
+        stored = stored.where(F.col("key_hash").isin([value for (value,) in hashes]))
+    return stored.join(keys, keys.columns, "left_semi")

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from cartpulse import schemas
 from cartpulse.session import shuffle_partitions
 from cartpulse.sources.files import SharedPath
-from cartpulse.sources.folders import FolderTable
+from cartpulse.sources.folders import PublishedFolder
 from cartpulse.sources.topics import FolderTopic
 
 # The fewest and the most archived bytes that are worth a task of their own.
@@ -18,50 +18,59 @@ _MIN_TASK_BYTES = 128 * 1024
 _MAX_TASK_BYTES = 32 * 1024 * 1024
 
 
-class Replay:
-    """Delivers a whole archive in ``batches``, or in more if those would overwhelm the cluster."""
+class Replay(PublishedFolder):
+    """A copy of an archive in ``broker_time`` order, which is extended whenever it is opened.
 
-    def __init__(self, spark: SparkSession, archive: str, batches: int) -> None:
-        self._spark, self._archive, self._batches = spark, archive, batches
-        self._bytes = SharedPath(spark, archive).size()
+    What is new is delivered in ``batches``, or in more if those would overwhelm the cluster.
+    """
 
-    @property
-    def state_partitions(self) -> int:
-        """How many partitions the archive needs. Each commits state files for every batch."""
-        return min(self._tasks_for(self._bytes), shuffle_partitions(self._spark))
+    def __init__(self, spark: SparkSession, path: str, batches: int) -> None:
+        super().__init__(spark, path)
+        self._batches = batches
 
-    def topic(self, copy_dir: str, in_order: bool) -> FolderTopic:
-        """The archive's own files if they will do, and otherwise a copy in ``broker_time`` order.
+    def topic(self, archive: str) -> FolderTopic:
+        """All records that the archive holds now. Earlier ones keep their files and their place."""
+        self._copy_new_records(archive)
+        parts = list(self.manifest().parts.values())
+        tasks = max(self.spark.sparkContext.defaultParallelism, shuffle_partitions(self.spark))
+        files_per_batch = min(math.ceil(len(self._files(parts[-1])) / self._batches), 8 * tasks)
+        return FolderTopic(f"{self.path}/{{{','.join(parts)}}}", files_per_batch)
 
-        Once there is a copy it is always used, because checkpoints know files by name.
-        """
-        records = FolderTopic(self._archive).read(self._spark)
-        copy = FolderTable(self._spark, copy_dir, schemas.MESSAGES)
-        if not copy.exists():
-            stored_files = len(records.inputFiles())
-            if not in_order and stored_files >= max(self._batches, 2):
-                return self._batched(self._archive, stored_files)
-            files = self._batches * self._tasks_for(self._bytes / self._batches)
-            ranges = records.repartitionByRange(files, "broker_time", "msg_offset")
-            copy.replace(ranges, properties={"copied_at": int(time.time())})
-        return self._oldest_range_first(copy)
+    def _copy_new_records(self, archive: str) -> None:
+        base = self.manifest()
+        copied = base.properties.get("files", {})
+        names = FolderTopic(archive).read(self.spark).inputFiles()
+        files = (SharedPath.from_uri(self.spark, name) for name in names)
+        stamps = {str(file): list(file.size_and_time()) for file in files}
+        changed = [name for name, stamp in stamps.items() if copied.get(name) != stamp]
+        if base.parts and not changed:
+            return
 
-    def _oldest_range_first(self, copy: FolderTable) -> FolderTopic:
-        """Spark streams files by modification time, so date them in the order of their ranges."""
-        manifest = copy.manifest()
-        (part,) = manifest.parts.values()
-        folder = copy.path / part
-        files = [name for name in folder.names() if name.startswith("part-")]
-        files.sort(key=lambda name: int(name.split("-")[1]))
-        for second, name in enumerate(files, start=manifest.properties["copied_at"] - len(files)):
-            (folder / name).set_modified(second * 1000)
-        return self._batched(str(folder), len(files))
+        records = self.spark.read.schema(schemas.MESSAGES).parquet(*changed)
+        if base.parts:
+            # A file that was rewritten or renamed also holds records that are copied already.
+            known = self._read(base.parts.values(), schemas.MESSAGES)
+            records = records.join(known, ["msg_offset", "broker_time"], "left_anti")
+        size = sum(stamps[name][0] for name in changed)
+        ranges = self._batches * self._tasks_for(size / self._batches)
+        part = self._write(
+            records.repartitionByRange(ranges, "broker_time", "msg_offset"), schemas.MESSAGES
+        )
 
-    def _batched(self, folder: str, files: int) -> FolderTopic:
-        tasks = max(self._spark.sparkContext.defaultParallelism, shuffle_partitions(self._spark))
-        return FolderTopic(folder, min(math.ceil(files / self._batches), 8 * tasks))
+        # Spark streams files by modification time, so they are dated in the order of their ranges.
+        second = max(int(time.time()) - ranges, base.properties.get("dated_until", 0))
+        for file in self._files(part):
+            second += 1
+            file.set_modified(second * 1000)
+        parts = {**base.parts, str(base.version + 1): part}
+        self._publish(base, parts, None, {"files": stamps, "dated_until": second})
+
+    def _files(self, part: str) -> list[SharedPath]:
+        names = [name for name in (self.path / part).names() if name.startswith("part-")]
+        names.sort(key=lambda name: int(name.split("-")[1]))
+        return [self.path / f"{part}/{name}" for name in names]
 
     def _tasks_for(self, size: float) -> int:
         """One task per core, as far as that keeps each task's share within the limits."""
-        per_core = min(size / _MIN_TASK_BYTES, self._spark.sparkContext.defaultParallelism)
+        per_core = min(size / _MIN_TASK_BYTES, self.spark.sparkContext.defaultParallelism)
         return math.ceil(max(1, per_core, size / _MAX_TASK_BYTES))

@@ -2,21 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartpulse import schemas
+from cartpulse.functions.text import email_key
+from cartpulse.sources.event_log import EventLog, History
 from cartpulse.sources.files import SharedPath
 from cartpulse.sources.folders import FolderTable
 
+_Selection = Callable[[DataFrame], DataFrame]
+
+
+class CurrentTables(Protocol):
+    """The catalog and the accounts, as they are at the moment of asking."""
+
+    @property
+    def products(self) -> DataFrame:
+        """The catalog, one row per ``product_id``."""
+
+    @property
+    def shop_users(self) -> DataFrame:
+        """The accounts, each with its ``email``."""
+
 
 @dataclass(frozen=True)
 class ShopData:
     """A folder that holds each table as ``<name>.parquet``, either a file or a folder of files.
 
     Jobs can also publish into this folder. A loaded catalog or users table then takes the place of
-    the Parquet one, and a streamed log continues it.
+    the Parquet one. A streamed log continues it, and an erased, expired or compacted log
+    replaces it.
     """
 
     spark: SparkSession
@@ -36,15 +56,35 @@ class ShopData:
         published = self._published(table, schema)
         return published.read() if published.exists() else self._read(table, schema)
 
+    @property
+    def published_log(self) -> EventLog:
+        """The log that jobs keep in this folder."""
+        return EventLog(self.spark, self.data_dir)
+
+    def history(self) -> History:
+        """The whole current log, from one version of it."""
+        return self._continued(self.published_log.history(), lambda rows: rows)
+
+    def _continued(self, published: History | None, select: _Selection) -> History:
+        """Put rows of the Parquet log before the published ones, unless those took them in."""
+        if published is None:
+            return History(select(self._read("tracking_log", schemas.EVENTS)))
+        if published.is_whole or not SharedPath(self.spark, self.path("tracking_log")).exists():
+            return published
+        return History(select(self._read("tracking_log", schemas.EVENTS)).union(published.events))
+
     @property
     def tracking_log(self) -> DataFrame:
         """The stored events. There is no key, and identical rows are separate events."""
-        streamed = self._published("tracking_log", schemas.EVENTS)
-        if not streamed.exists():
-            return self._read("tracking_log", schemas.EVENTS)
-        if not SharedPath(self.spark, self.path("tracking_log")).exists():
-            return streamed.read()
-        return self._read("tracking_log", schemas.EVENTS).union(streamed.read())
+        return self.history().events
+
+    def events_of(self, email: str | None) -> DataFrame:
+        """One shopper's rows of the log. Where it is stored lower-cased, few others are read."""
+        key = email_key(F.lit(email))
+        if published := self.published_log.history():
+            stored = F.col("email") if published.is_lower_cased else email_key()
+            published = published._replace(events=published.events.where(stored == key))
+        return self._continued(published, lambda rows: rows.where(email_key() == key)).events
 
     @property
     def tracking_messages(self) -> DataFrame:
@@ -76,6 +116,11 @@ class ShopData:
         """Unchecked account lines; a higher ``line_id`` was delivered later."""
         return self._read("user_feed", schemas.USER_FEED)
 
+    @property
+    def signup_feed(self) -> DataFrame:
+        """A later delivery of account lines, in the form of ``user_feed``."""
+        return self._read("signup_feed", schemas.USER_FEED)
+
     @property
     def login_attempts(self) -> DataFrame:
         """Submissions of the login form. Rows that share an ``attempt_id`` are copies."""

@@ -62,10 +62,9 @@ class KafkaTopic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rename the Kafka connector's columns to those of a topic."""
-    return records.select(
-        F.col("offset").alias("msg_offset"), F.col("timestamp").alias("broker_time"), "value"
-    )
+    """Rename the Kafka connector's columns to those of a topic, and keep ``msg_partition``."""
+    names = {"offset": "msg_offset", "timestamp": "broker_time", "partition": "msg_partition"}
+    return records.select("offset", "timestamp", "value", "partition").withColumnsRenamed(names)
 
 
 @dataclass(frozen=True)

@@ -2,38 +2,97 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartpulse.functions.times import DAY, seconds_between
+from cartpulse.functions.times import DAY, HOUR, MICROS_PER_SECOND, seconds_between
 from cartpulse.operators.events import having, is_addition, is_purchase
 from cartpulse.operators.joins import SkewedKey
 from cartpulse.operators.timelines import instants_with_nearest
 from cartpulse.registry import job
-from cartpulse.sources.folders import FolderTable
+from cartpulse.sources.folders import FolderTable, Manifest, PublishedFolder, by_key_hash, with_keys
 from cartpulse.sources.shop import ShopData
 from cartpulse.sources.targets import Batch
-from cartpulse.sources.workspace import materialize, output_folder
+from cartpulse.sources.workspace import materialize, materialize_counted, output_folder
 from cartpulse.streaming.runs import ARCHIVE, Output, StreamSource
 from cartpulse.streaming.timeliness import TOLERANCE_SECONDS, is_timely
 
 ALERTS = "email string, product_id bigint, added_at timestamp"
-PENDING = "email string, product_id bigint, event_time timestamp, added boolean, bought boolean"
+PENDING = (
+    "email string, product_id bigint, event_time timestamp, added boolean, bought boolean, "
+    "key_hash int"
+)
 
 _CART_LINE = ["email", "product_id"]
+_MICROS_PER_HOUR = HOUR * MICROS_PER_SECOND
+
+
+def _is_before(epoch_micros: int) -> Column:
+    return F.col("event_time") < F.timestamp_micros(F.lit(epoch_micros))
+
+
+class PendingCarts(PublishedFolder):
+    """The additions and purchases from the ``horizon`` on, before which everything is decided.
+
+    New rows are appended, merged within their hour, and dropped with it. Each part is named by the
+    first and the last hour in it, so an hour is not opened for its additions until it falls due.
+    """
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The pending rows; given a time in epoch microseconds, only those before it."""
+        saved = self.manifest()
+        names = (n for n in saved.parts if before is None or _span(n)[0] <= _hour(before))
+        rows = self._read(map(saved.parts.get, names), PENDING)
+        if "horizon" in saved.properties:
+            rows = rows.where(~_is_before(saved.properties["horizon"]))
+        return rows if before is None else rows.where(_is_before(before))
+
+    def advance(self, base: Manifest, new: DataFrame, horizon: int, batch: Batch) -> None:
+        """Move the horizon on, and add the new rows that are not behind it."""
+        parts = {name: base.parts[name] for name in base.parts if _span(name)[1] >= _hour(horizon)}
+        new, time = new.where(~_is_before(horizon)), F.unix_micros("event_time")
+        first, last = new.agg(F.min(time), F.max(time)).first()
+        if first is not None:
+            self._merge_hours(parts, _hour(last))
+            self._add(parts, new, _hour(first), _hour(last))
+        self._publish(base, parts, batch, {"horizon": horizon})
+
+    def _merge_hours(self, parts: dict[str, str], current_hour: int) -> None:
+        by_hour = defaultdict(list)
+        for name in parts:
+            by_hour[_span(name)[1]].append(name)
+        for hour, names in by_hour.items():
+            if len(names) >= (2 if hour < current_hour - 1 else self.merge_at):
+                rows = self._read(map(parts.pop, names), PENDING)
+                self._add(parts, rows, min(map(_span, names))[0], hour)
+
+    def _add(self, parts: dict[str, str], rows: DataFrame, first_hour: int, last_hour: int) -> None:
+        part = self._write(by_key_hash(rows, _CART_LINE), PENDING)
+        parts[f"{first_hour} {last_hour} {part}"] = part
+
+
+def _hour(epoch_micros: int) -> int:
+    return epoch_micros // _MICROS_PER_HOUR
+
+
+def _span(part_name: str) -> tuple[int, int]:
+    first_hour, last_hour, _ = part_name.split()
+    return int(first_hour), int(last_hour)
 
 
 class CartWatch:
-    """Follows additions until they are bought or their time is up on the broker's clock.
+    """Judges each addition once, when its time is up on the broker's clock.
 
-    ``pending`` holds the undecided additions, and the purchases that a delayed addition may still
-    precede. Each addition looks at its next purchase only. A join of two streams would instead
-    compare every addition of a hot shopper and product with every purchase, in one task.
+    A batch stores its own rows, and looks up the purchases of just the additions that fall due.
+    Each of those looks at its next purchase only. A join of two streams would instead compare every
+    addition of a hot shopper and product with every purchase, in one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str, wait_seconds: int = DAY) -> None:
         self.alerts = FolderTable(spark, f"{folder}/abandoned_carts", ALERTS)
-        self.pending = FolderTable(spark, f"{folder}/pending_carts", PENDING)
+        self.pending = PendingCarts(spark, f"{folder}/pending_carts")
         self._wait_seconds = wait_seconds
 
     def output(self, events: DataFrame) -> Output:
@@ -52,19 +111,23 @@ class CartWatch:
         newest = rows.agg(F.max(F.unix_micros("broker_time"))).first()[0]
         if saved.includes(batch) or newest is None:
             return
-        clock = max(newest, saved.properties.get("clock", newest))
-        added, bought = F.col("added"), F.col("bought")
-        new = having(rows, *_CART_LINE).where(added | bought).drop("broker_time")
-        lines = materialize(self._without_bought_additions(new.unionByName(self.pending.read())))
-
         # The last purchase that counts may itself arrive one tolerance late.
-        age = seconds_between("event_time", F.timestamp_micros(F.lit(clock)))
-        is_decided = age > self._wait_seconds + TOLERANCE_SECONDS
-        abandoned = lines.where(added & is_decided).withColumnRenamed("event_time", "added_at")
-        still_needed = (added & ~is_decided) | (bought & (age <= TOLERANCE_SECONDS))
-        # In this order, a stop between the writes only repeats a batch that the alerts then skip.
-        self.alerts.append(abandoned, batch)
-        self.pending.replace(lines.where(still_needed), batch, {"clock": clock})
+        horizon = newest - (self._wait_seconds + TOLERANCE_SECONDS) * MICROS_PER_SECOND
+        horizon = max(horizon, saved.properties.get("horizon", horizon))
+        new = having(rows, *_CART_LINE).where("added OR bought").drop("broker_time")
+
+        def with_new(stored: DataFrame) -> DataFrame:
+            return new.unionByName(stored.drop("key_hash"))
+
+        due = with_new(self.pending.read(before=horizon)).where("added").where(_is_before(horizon))
+        due, count = materialize_counted(due)
+        if count:
+            stored = with_keys(self.pending.read(), due.select(*_CART_LINE).distinct())
+            lines = self._without_bought_additions(due.union(with_new(stored).where("bought")))
+            abandoned = lines.where("added").withColumnRenamed("event_time", "added_at")
+            # A stop after this write only repeats a batch that the alerts then skip.
+            self.alerts.append(materialize(abandoned), batch)
+        self.pending.advance(saved, new, horizon, batch)
 
     def _without_bought_additions(self, lines: DataFrame) -> DataFrame:
         """One row per cart line and time, no longer ``added`` if a purchase follows in time."""
@@ -89,6 +152,6 @@ def stream_abandoned_carts(
     """Raise an alert when a cart addition isn't followed by a purchase within a day."""
     output = output_folder(spark, output_dir)
     watch = CartWatch(spark, output, wait_seconds)
-    run = source.open(ShopData(spark, data_dir), output, in_order=True)
+    run = source.open(ShopData(spark, data_dir), output)
     run.feed(watch.output(run.events()))
     return watch.alerts.read()

@@ -23,10 +23,10 @@ def read_event_stream(
 ) -> DataFrame:
     """Subscribe to the topic from its earliest record, and store every record unchanged."""
     output = output_folder(spark, output_dir)
-    records = FolderTable(spark, f"{output}/records", schemas.MESSAGES)
+    records = FolderTable(spark, f"{output}/records", schemas.KEPT_RECORDS)
     run = source.open(ShopData(spark, data_dir), output)
     run.feed(Output("records", run.topic.read_stream(spark), records.append))
-    return records.read()
+    return records.read().drop("msg_partition")
 
 
 @job

@@ -11,7 +11,7 @@ from cartpulse.operators.events import accounts_for_batch
 from cartpulse.operators.joins import SkewedKey, narrowed_to
 from cartpulse.registry import job
 from cartpulse.sources.folders import FolderTable
-from cartpulse.sources.shop import ShopData
+from cartpulse.sources.shop import CurrentTables, ShopData
 from cartpulse.sources.targets import Batch, Target
 from cartpulse.sources.workspace import output_folder
 from cartpulse.streaming.runs import ARCHIVE, Output, StreamSource
@@ -43,13 +43,14 @@ def hourly_health(events: DataFrame, products: DataFrame, users: DataFrame) -> D
 
 
 def health_output(
-    events: DataFrame, products: DataFrame, users: DataFrame, report: Target, quarantine: Target
+    events: DataFrame, tables: CurrentTables, report: Target, quarantine: Target
 ) -> Output:
     """Add each batch to the hourly report, and keep its corrupt records as they came."""
 
     def write(rows: DataFrame, batch: Batch) -> None:
         quarantine.append(rows.where("is_corrupt"), batch)
-        hours = hourly_health(rows.drop("value"), products, users).unionByName(report.read())
+        new = hourly_health(rows.drop("value"), tables.products, tables.shop_users)
+        hours = new.unionByName(report.read())
         sums = [F.sum(name).alias(name) for name in hours.columns if name != "hour_start"]
         report.replace(hours.groupBy("hour_start").agg(*sums), batch)
 
@@ -66,7 +67,7 @@ def stream_message_health(
     """Monitor the topic for corrupt, late and anonymous messages and unknown products and users."""
     shop, output = ShopData(spark, data_dir), output_folder(spark, output_dir)
     report = FolderTable(spark, f"{output}/health", HEALTH_REPORT)
-    quarantine = FolderTable(spark, f"{output}/corrupt", schemas.MESSAGES)
+    quarantine = FolderTable(spark, f"{output}/corrupt", schemas.KEPT_RECORDS)
     run = source.open(shop, output)
-    run.feed(health_output(run.events(), shop.products, shop.shop_users, report, quarantine))
+    run.feed(health_output(run.events(), shop, report, quarantine))
     return report.read()

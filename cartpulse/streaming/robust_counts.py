@@ -17,14 +17,21 @@ from cartpulse.streaming.runs import ARCHIVE, Output, StreamSource
 
 SHOPPER_COUNTS = "product_id bigint, shopper_count bigint"
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def shoppers_output(events: DataFrame, table: KeyedTable) -> Output:
     """Upsert the exact number of shoppers who added each product.
 
     Counted shoppers are remembered by product and email, which spreads a hot product's state over
     all partitions. An aggregation does the remembering because, unlike ``dropDuplicates`` on a
-    stream, it combines one shopper's repeats before the shuffle. That state never shrinks; use the
-    RocksDB state store for a large shop.
+    stream, it combines one shopper's repeats before the shuffle. That state never shrinks, so it
+    is kept in RocksDB rather than on the heap.
     """
     # On a stream the current time is that of the micro-batch, and stays the same in a replay.
     seen = (
@@ -40,7 +47,7 @@ def shoppers_output(events: DataFrame, table: KeyedTable) -> Output:
         total = F.sum("shopper_count").alias("shopper_count")
         table.upsert(both.groupBy("product_id").agg(total), batch)
 
-    return Output("shopper_counts", seen.drop("email"), write, mode="update")
+    return Output("shopper_counts", seen.drop("email"), write, "update", _STATE_ON_DISK)
 
 
 @job

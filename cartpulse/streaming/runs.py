@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartpulse.operators.codec import decode_messages
 from cartpulse.session import session_settings
+from cartpulse.sources.files import SharedPath
 from cartpulse.sources.replay import Replay
 from cartpulse.sources.shop import ShopData
 from cartpulse.sources.targets import Batch
@@ -20,6 +23,10 @@ from cartpulse.sources.workspace import cached, scratch_scope
 _POLL_SECONDS = 0.5
 
 
+class IncompleteRunError(RuntimeError):
+    """A run has left messages out of its tables."""
+
+
 @dataclass(frozen=True)
 class Output:
     """One streaming query: its rows and the function that writes each micro-batch of them.
@@ -59,64 +66,94 @@ class StreamRun:
     topic: Topic
     checkpoint: str
     interval: str | None = None
-    settings: Mapping[str, str] = field(default_factory=dict)
 
     def events(self) -> DataFrame:
         """The stream of the topic's records, each with its decoded event."""
         return decode_messages(self.topic.read_stream(self.spark))
 
     def feed(self, *outputs: Output) -> None:
-        """Run the outputs from their saved progress. If one fails or is stopped, all are."""
+        """Run the outputs from their saved progress. If one fails or is stopped, all are.
+
+        It is an error if a watermark drops a message, or if a catch-up is stopped within a batch.
+        """
+        with self.running(*outputs) as queries:
+            active = {output.name: query for output, query in zip(outputs, queries)}
+            while active:
+                for name, query in list(active.items()):
+                    has_ended = query.awaitTermination(_POLL_SECONDS)
+                    _check_nothing_dropped(query)
+                    if has_ended and self.interval:
+                        return
+                    if has_ended:
+                        self._check_last_batch_finished(name)
+                        del active[name]
+
+    @contextmanager
+    def running(self, *outputs: Output) -> Iterator[list[StreamingQuery]]:
+        """Start the outputs' queries, and stop them all after the block."""
         queries: list[StreamingQuery] = []
         try:
             for output in outputs:
                 queries.append(self._start(output))
-            self._wait(queries)
+            yield queries
         finally:
             for query in queries:
                 query.stop()
 
     def _start(self, output: Output) -> StreamingQuery:
-        query_id: Future[str] = Future()
+        started: Future[StreamingQuery] = Future()
 
         def write_batch(rows: DataFrame, number: int) -> None:
-            output.handle(rows, Batch(query_id.result(), number))
+            _check_nothing_dropped(started.result())
+            # The id belongs to the checkpoint, so a new one's batches aren't taken for replays.
+            output.handle(rows, Batch(started.result().id, number))
 
         checkpoint = f"{self.checkpoint}/{output.name}"
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = output.rows.writeStream.outputMode(output.mode).trigger(**trigger)
         # A query keeps the settings that it was started with.
-        with session_settings(self.spark, {**self.settings, **output.settings}):
+        with session_settings(self.spark, output.settings):
             query = writer.foreachBatch(write_batch).start(checkpointLocation=checkpoint)
-        # The id belongs to the checkpoint, so a new checkpoint's batches aren't taken for replays.
-        query_id.set_result(query.id)
+        started.set_result(query)
         return query
 
-    def _wait(self, queries: Sequence[StreamingQuery]) -> None:
-        is_over = any if self.interval else all
-        while True:
-            ended = [query.awaitTermination(_POLL_SECONDS) for query in queries]
-            if is_over(ended):
-                return
+    def _check_last_batch_finished(self, name: str) -> None:
+        checkpoint = SharedPath(self.spark, f"{self.checkpoint}/{name}")
+        begun, finished = (
+            max((int(n) for n in (checkpoint / log).names() if n.isdigit()), default=None)
+            for log in ("offsets", "commits")
+        )
+        if begun != finished:
+            raise IncompleteRunError(f"the output {name!r} was stopped; run again to resume it")
+
+
+def _check_nothing_dropped(query: StreamingQuery) -> None:
+    # The text form takes two calls to the JVM, where the object takes dozens.
+    if report := query._jsq.lastProgress():
+        progress = json.loads(report.json())
+        if any(state["numRowsDroppedByWatermark"] for state in progress["stateOperators"]):
+            raise IncompleteRunError(
+                f"batch {progress['batchId']} held timely messages for windows that were closed; "
+                "count them by a new run with a higher drift_seconds"
+            )
 
 
 @dataclass(frozen=True)
 class StreamSource:
-    """Where a streaming job reads: a live ``topic``, or else the data folder's message archive."""
+    """Where a streaming job reads: a live ``topic``, or else the data folder's message archive.
+
+    Each run takes in all that the archive holds when it starts.
+    """
 
     topic: Topic | None = None
     interval: str | None = None
     replay_batches: int = 3
 
-    def open(self, shop: ShopData, output: str, in_order: bool = False) -> StreamRun:
-        """A run with its checkpoints under ``output``. ``in_order`` replays by ``broker_time``."""
-        checkpoint = f"{output}/checkpoints"
-        if self.topic is not None:
-            return StreamRun(shop.spark, self.topic, checkpoint, self.interval)
-        replay = Replay(shop.spark, shop.path("tracking_messages"), self.replay_batches)
-        topic = replay.topic(f"{output}/replay", in_order)
-        settings = {"spark.sql.shuffle.partitions": str(replay.state_partitions)}
-        return StreamRun(shop.spark, topic, checkpoint, self.interval, settings)
+    def open(self, shop: ShopData, output: str) -> StreamRun:
+        """A run with its checkpoints under ``output``."""
+        replay = Replay(shop.spark, f"{output}/replay", self.replay_batches)
+        topic = self.topic or replay.topic(shop.path("tracking_messages"))
+        return StreamRun(shop.spark, topic, f"{output}/checkpoints", self.interval)
 
 
 ARCHIVE = StreamSource()

@@ -11,7 +11,7 @@ from cartpulse.operators.popularity import SECTION_SIZE, count_by_product, trend
 from cartpulse.operators.recency import as_events, latest_products
 from cartpulse.registry import job
 from cartpulse.sources.folders import FolderTable, KeyedTable
-from cartpulse.sources.shop import ShopData
+from cartpulse.sources.shop import CurrentTables, ShopData
 from cartpulse.sources.targets import Batch, Target
 from cartpulse.sources.workspace import output_folder
 from cartpulse.streaming.runs import ARCHIVE, Output, StreamSource
@@ -21,12 +21,12 @@ RECENT = "email string, rank int, product_id bigint, last_seen timestamp"
 
 
 def trending_output(
-    events: DataFrame, products: DataFrame, table: Target, k: int = SECTION_SIZE
+    events: DataFrame, tables: CurrentTables, table: Target, k: int = SECTION_SIZE
 ) -> Output:
-    """Replace the trending section after each batch. Only the counts meet the catalog."""
+    """Replace the trending section after each batch. Only the counts meet the current catalog."""
 
     def write(counts: DataFrame, batch: Batch) -> None:
-        table.replace(trending_section(counts, products, k), batch)
+        table.replace(trending_section(counts, tables.products, k), batch)
 
     return Output("trending", count_by_product(events), write, mode="complete")
 
@@ -42,7 +42,7 @@ def stream_trending_products(
     """Keep the trending section current from the message stream, with catalog details."""
     shop, output = ShopData(spark, data_dir), output_folder(spark, output_dir)
     run, table = source.open(shop, output), FolderTable(spark, f"{output}/trending", TRENDING)
-    run.feed(trending_output(run.events(), shop.products, table, k))
+    run.feed(trending_output(run.events(), shop, table, k))
     return table.read()
 
 

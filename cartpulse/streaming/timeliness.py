@@ -10,8 +10,8 @@ from cartpulse.functions.times import HOUR, MINUTE, seconds_between
 # How far an event's own time may be from the moment at which the topic took it.
 TOLERANCE_SECONDS = HOUR
 
-# The partitions of a topic are not read in perfect step.
-_PARTITION_DRIFT_SECONDS = 10 * MINUTE
+# How far one partition of the topic may be read behind another, unless a job is told otherwise.
+DRIFT_SECONDS = 10 * MINUTE
 
 
 def delay_seconds() -> Column:
@@ -24,12 +24,13 @@ def is_timely() -> Column:
     return F.coalesce(F.abs(delay_seconds()) <= TOLERANCE_SECONDS, F.lit(False))
 
 
-def timely_with_watermark(events: DataFrame) -> DataFrame:
+def timely_with_watermark(events: DataFrame, drift_seconds: int = DRIFT_SECONDS) -> DataFrame:
     """The timely events, with a watermark that none of them can fall behind.
 
     Read in broker order, the newest event is at most one tolerance ahead of the broker's clock and
     the next one at most one behind. Whether a message counts thus depends on the message alone, not
-    on where batches end, and a client with a wrong clock cannot close windows early.
+    on where batches end, and a client with a wrong clock cannot close windows early. If a partition
+    lags so far beyond ``drift_seconds`` that a message misses its window, the run fails.
     """
-    delay = 2 * TOLERANCE_SECONDS + _PARTITION_DRIFT_SECONDS
+    delay = 2 * TOLERANCE_SECONDS + drift_seconds
     return events.where(is_timely()).withWatermark("event_time", f"{delay} seconds")

@@ -18,9 +18,16 @@ from cartpulse.operators.popularity import count_by_product, ranked_counts
 from cartpulse.plans.counts import counts_table
 from cartpulse.registry import job
 from cartpulse.sources.database import Database, DatabaseTable
+from cartpulse.sources.event_log import EventLog, RejectedEvents
 from cartpulse.sources.folders import FolderTable
-from cartpulse.sources.shop import ShopData
-from cartpulse.sources.shop_database import COUNTS_COLUMNS, COUNTS_TABLE, LOG_COLUMNS, LOG_TABLE
+from cartpulse.sources.shop import CurrentTables, ShopData
+from cartpulse.sources.shop_database import (
+    COUNTS_COLUMNS,
+    COUNTS_TABLE,
+    LOG_COLUMNS,
+    LOG_TABLE,
+    ShopDatabase,
+)
 from cartpulse.sources.targets import Batch, Target
 from cartpulse.sources.workspace import cached, output_folder
 from cartpulse.streaming.runs import ARCHIVE, Output, StreamRun, StreamSource
@@ -30,46 +37,68 @@ Tap = Callable[[DataFrame, Batch], None]
 
 @dataclass(frozen=True)
 class TrackingTargets:
-    """The tables that the job writes. Each may be a folder or a database table."""
+    """The tables that the job writes. The log and the counts may be database tables."""
 
     log: Target
-    rejects: Target
+    rejects: FolderTable
     counts: Target
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> TrackingTargets:
         """All three tables as subfolders of one output folder."""
-        return cls(
-            log=FolderTable(spark, f"{folder}/tracking_log", schemas.EVENTS),
-            rejects=FolderTable(spark, f"{folder}/rejected_events", schemas.EVENTS),
-            counts=counts_table(spark, folder),
-        )
+        log, rejects = EventLog(spark, folder), RejectedEvents(spark, folder)
+        return cls(log, rejects, counts_table(spark, folder))
+
+
+@dataclass(frozen=True)
+class ConsoleTap:
+    """Prints the first ``rows`` events of each batch. Spark's console sink would collect all."""
 
+    rows: int = 20
 
-def console_tap(events: DataFrame, batch: Batch) -> None:
-    """Print the first events of a batch. Spark's console sink would collect all of them first."""
-    print(f"Batch {batch.number}")
-    events.show(5, truncate=40)
+    def __call__(self, events: DataFrame, batch: Batch) -> None:
+        print(f"Batch {batch.number}")
+        events.show(self.rows, truncate=False)
 
 
-def log_output(events: DataFrame, targets: TrackingTargets, users: DataFrame | None) -> Output:
-    """Append events to the log. Given ``users``, those with an unknown email go to the rejects."""
+def append_by_account(
+    rows: DataFrame, batch: Batch, tables: CurrentTables, log: Target, rejects: FolderTable
+) -> None:
+    """Append a batch's events to the rejects if their email has no account now, else to the log.
+
+    The log gets what the stored rejects leave over. A batch that is delivered again after a crash
+    is thus split as before, even if the accounts have changed since.
+    """
+    with cached(without_account(rows, accounts_for_batch(tables.shop_users, rows))) as orphans:
+        rejects.append(orphans, batch)
+    unknown = rejects.read_latest().select("email")
+    log.append(lookup(rows, unknown.distinct(), "email", "left_anti"), batch)
+
+
+def with_destinations(log: Target, rejects: Target) -> DataFrame:
+    """The rows of both tables, each with its ``destination``."""
+    logged = log.read().withColumn("destination", F.lit("log"))
+    return logged.union(rejects.read().withColumn("destination", F.lit("reject")))
+
+
+def log_output(
+    events: DataFrame, targets: TrackingTargets, tables: CurrentTables | None = None
+) -> Output:
+    """Append events to the log. Given ``tables``, those with an unknown email go to the rejects."""
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        with cached(without_account(rows, accounts_for_batch(users, rows))) as orphans:
-            targets.rejects.append(orphans, batch)
-            unknown = orphans.select("email").distinct()
-            targets.log.append(lookup(rows, unknown, "email", "left_anti"), batch)
+        append_by_account(rows, batch, tables, targets.log, targets.rejects)
 
     rows = events.select(*EVENT_COLUMNS)
-    return Output("log", rows, targets.log.append if users is None else write)
+    return Output("log", rows, targets.log.append if tables is None else write)
 
 
 def counts_output(events: DataFrame, table: Target) -> Output:
     """Keep one counter per product id for all time, and publish them whole after each batch."""
 
     def write(counts: DataFrame, batch: Batch) -> None:
-        table.replace(ranked_counts(counts), batch)
+        # The shop's database has no column for the rank.
+        table.replace(counts if isinstance(table, DatabaseTable) else ranked_counts(counts), batch)
 
     return Output("counts", count_by_product(events), write, mode="complete")
 
@@ -77,8 +106,8 @@ def counts_output(events: DataFrame, table: Target) -> Output:
 def track(
     run: StreamRun,
     targets: TrackingTargets,
-    users: DataFrame | None = None,
-    tap: Tap | None = console_tap,
+    tables: CurrentTables | None = None,
+    tap: Tap | None = ConsoleTap(),
 ) -> None:
     """Run the whole job, until any of its outputs fails or ends.
 
@@ -86,9 +115,10 @@ def track(
     again, and a batch that was written but not yet marked as finished changes no table.
     """
     events = run.events()
-    outputs = [log_output(events, targets, users), counts_output(events, targets.counts)]
+    outputs = [log_output(events, targets, tables), counts_output(events, targets.counts)]
     if tap is not None:
-        outputs.append(Output("tap", events.select(*EVENT_COLUMNS), tap, only_peeks=True))
+        only_peeks = isinstance(tap, ConsoleTap)
+        outputs.append(Output("tap", events.select(*EVENT_COLUMNS), tap, only_peeks=only_peeks))
     run.feed(*outputs)
 
 
@@ -118,21 +148,34 @@ def run_tracking_job(
     output_dir: str | None = None,
     source: StreamSource = ARCHIVE,
     database: Database | None = None,
+    tap: str = "console",
+    tap_rows: int = ConsoleTap.rows,
 ) -> DataFrame:
-    """Decode cart messages and feed the event log, the running product counts and the console.
+    """Decode cart messages and feed the event log, the running product counts and a tap.
+
+    The ``tap`` is ``console`` (the first ``tap_rows`` events of each batch), ``table`` (every
+    event, in ``tapped_events``) or ``none``. Running again with the same ``output_dir`` resumes.
 
-    With a ``database``, the log and the counts go to the shop's tables there, where the primary key
-    leaves no room for the count of null ids. Running again with the same ``output_dir`` resumes.
+    With a ``database``, emails are checked against its users table, and the log and the counts go
+    to the shop's tables there, where the primary key leaves no room for the count of null ids.
     """
+    if database is not None and output_dir is None:
+        raise ValueError("without an output_dir for its checkpoint, each run would log all again")
     shop, output = ShopData(spark, data_dir), output_folder(spark, output_dir)
-    targets = TrackingTargets.in_folder(spark, output)
+    tapped = FolderTable(spark, f"{output}/tapped_events", schemas.EVENTS)
+    taps = {"console": ConsoleTap(tap_rows), "table": tapped.append, "none": None}
+    if tap not in taps:
+        raise ValueError(f"the tap must be one of {', '.join(taps)}")
+
+    targets, tables = TrackingTargets.in_folder(spark, output), shop
     if database is not None:
+        tables = ShopDatabase(spark, database)
         targets = replace(
             targets,
             log=DatabaseTable(spark, database, LOG_TABLE, LOG_COLUMNS),
             counts=DatabaseTable(spark, database, COUNTS_TABLE, COUNTS_COLUMNS),
         )
-    track(source.open(shop, output), targets, shop.shop_users)
+    track(source.open(shop, output), targets, tables, taps[tap])
     return reconciliation(targets).drop("first_logged")
 
 
@@ -146,9 +189,8 @@ def append_event_log(
     """Turn the message stream into the event log, setting aside events without an account."""
     shop, output = ShopData(spark, data_dir), output_folder(spark, output_dir)
     run, targets = source.open(shop, output), TrackingTargets.in_folder(spark, output)
-    run.feed(log_output(run.events(), targets, shop.shop_users))
-    logged = targets.log.read().withColumn("destination", F.lit("log"))
-    return logged.union(targets.rejects.read().withColumn("destination", F.lit("reject")))
+    run.feed(log_output(run.events(), targets, shop))
+    return with_destinations(targets.log, targets.rejects)
 
 
 @job

@@ -13,7 +13,7 @@ from cartpulse.sources.shop import ShopData
 from cartpulse.sources.targets import Target
 from cartpulse.sources.workspace import output_folder
 from cartpulse.streaming.runs import ARCHIVE, Output, StreamRun, StreamSource
-from cartpulse.streaming.timeliness import timely_with_watermark
+from cartpulse.streaming.timeliness import DRIFT_SECONDS, timely_with_watermark
 
 _MEASURES = (
     "session_start timestamp, session_end timestamp, event_count bigint, add_count bigint, "
@@ -28,11 +28,14 @@ _MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.parti
 
 
 def sessions_output(
-    events: DataFrame, finished: Target, gap_seconds: int = VISIT_GAP_SECONDS
+    events: DataFrame,
+    finished: Target,
+    gap_seconds: int = VISIT_GAP_SECONDS,
+    drift_seconds: int = DRIFT_SECONDS,
 ) -> Output:
     """Append each session once the watermark has passed it, which also drops its state."""
     sessions = (
-        timely_with_watermark(having(events, "email"))
+        timely_with_watermark(having(events, "email"), drift_seconds)
         .groupBy("email", F.session_window("event_time", f"{gap_seconds} seconds"))
         .agg(F.min("event_time").alias("session_start"), *visit_measures())
         .drop("session_window")
@@ -58,10 +61,11 @@ def stream_sessions(
     output_dir: str | None = None,
     source: StreamSource = ARCHIVE,
     gap_seconds: int = VISIT_GAP_SECONDS,
+    drift_seconds: int = DRIFT_SECONDS,
 ) -> DataFrame:
     """Emit each shopper's visits from the stream once they end after half an hour of silence."""
     output = output_folder(spark, output_dir)
     finished = FolderTable(spark, f"{output}/sessions", SESSIONS)
-    run = source.open(ShopData(spark, data_dir), output, in_order=True)
-    run.feed(sessions_output(run.events(), finished, gap_seconds))
+    run = source.open(ShopData(spark, data_dir), output)
+    run.feed(sessions_output(run.events(), finished, gap_seconds, drift_seconds))
     return all_sessions(run, finished)

@@ -11,30 +11,34 @@ from pyspark.sql import functions as F
 
 from cartpulse import schemas
 from cartpulse.operators.catalog import with_name
+from cartpulse.operators.events import EVENT_COLUMNS
 from cartpulse.operators.popularity import SECTION_SIZE, count_by_product, most_first
 from cartpulse.operators.ranking import top_per_group
 from cartpulse.registry import job
 from cartpulse.sources.folders import FolderTable, KeyedTable
-from cartpulse.sources.shop import ShopData
+from cartpulse.sources.shop import CurrentTables, ShopData
 from cartpulse.sources.targets import Batch, Target
 from cartpulse.sources.workspace import output_folder
 from cartpulse.streaming.runs import ARCHIVE, Output, StreamSource
-from cartpulse.streaming.timeliness import is_timely, timely_with_watermark
+from cartpulse.streaming.timeliness import DRIFT_SECONDS, is_timely, timely_with_watermark
 
 HOURLY_COUNTS = f"hour_start timestamp, {schemas.COUNTS}"
 WINDOW_TOPS = "window_start timestamp, rank int, product_id bigint, name string, event_count bigint"
 
 
-def hourly_output(events: DataFrame, table: KeyedTable) -> Output:
+def hourly_output(
+    events: DataFrame, table: KeyedTable, drift_seconds: int = DRIFT_SECONDS
+) -> Output:
     """Upsert the count of timely events per hour and product."""
-    counts = count_by_product(timely_with_watermark(events), F.window("event_time", "1 hour"))
+    timely = timely_with_watermark(events, drift_seconds)
+    counts = count_by_product(timely, F.window("event_time", "1 hour"))
     rows = counts.select(F.col("window.start").alias("hour_start"), "product_id", "event_count")
     return Output("hourly_counts", rows, table.upsert, mode="update")
 
 
 def untimely_output(events: DataFrame, table: Target) -> Output:
     """Append the records that are too late, too early or without a time, as they came."""
-    records = events.where(~is_timely()).select("msg_offset", "broker_time", "value")
+    records = events.where(~is_timely()).drop(*EVENT_COLUMNS, "is_corrupt")
     return Output("untimely", records, table.append)
 
 
@@ -44,22 +48,24 @@ def stream_hourly_popularity(
     data_dir: str,
     output_dir: str | None = None,
     source: StreamSource = ARCHIVE,
+    drift_seconds: int = DRIFT_SECONDS,
 ) -> DataFrame:
     """Hourly event counts per product from the stream; untimely messages are quarantined."""
     output = output_folder(spark, output_dir)
     hours = KeyedTable(spark, f"{output}/hourly", HOURLY_COUNTS, ["hour_start", "product_id"])
-    untimely = FolderTable(spark, f"{output}/untimely", schemas.MESSAGES)
-    run = source.open(ShopData(spark, data_dir), output, in_order=True)
+    untimely = FolderTable(spark, f"{output}/untimely", schemas.KEPT_RECORDS)
+    run = source.open(ShopData(spark, data_dir), output)
     events = run.events()
-    run.feed(hourly_output(events, hours), untimely_output(events, untimely))
+    run.feed(hourly_output(events, hours, drift_seconds), untimely_output(events, untimely))
     return hours.read()
 
 
 def sliding_output(
     events: DataFrame,
-    products: DataFrame,
+    tables: CurrentTables,
     table: KeyedTable,
     k: int = SECTION_SIZE,
+    drift_seconds: int = DRIFT_SECONDS,
     length: str = "24 hours",
     every: str = "6 hours",
 ) -> Output:
@@ -67,7 +73,8 @@ def sliding_output(
 
     Counts only grow, so a window's new leaders are among its old ones and those that just changed.
     """
-    counts = count_by_product(timely_with_watermark(events), F.window("event_time", length, every))
+    timely = timely_with_watermark(events, drift_seconds)
+    counts = count_by_product(timely, F.window("event_time", length, every))
     rows = counts.select(F.col("window.start").alias("window_start"), "product_id", "event_count")
 
     def write(changed: DataFrame, batch: Batch) -> None:
@@ -77,7 +84,7 @@ def sliding_output(
             .groupBy("window_start", "product_id")
             .agg(F.max("event_count").alias("event_count"))
         )
-        contenders = with_name(latest, products)
+        contenders = with_name(latest, tables.products)
         table.upsert(top_per_group(contenders, ["window_start"], most_first(), k), batch)
 
     return Output("sliding_counts", rows, write, mode="update")
@@ -90,10 +97,11 @@ def stream_sliding_trending(
     output_dir: str | None = None,
     source: StreamSource = ARCHIVE,
     k: int = SECTION_SIZE,
+    drift_seconds: int = DRIFT_SECONDS,
 ) -> DataFrame:
     """What is trending now: the top catalog products of the past 24 hours, every six hours."""
     shop, output = ShopData(spark, data_dir), output_folder(spark, output_dir)
     table = KeyedTable(spark, f"{output}/sliding_trending", WINDOW_TOPS, ["window_start"])
-    run = source.open(shop, output, in_order=True)
-    run.feed(sliding_output(run.events(), shop.products, table, k))
+    run = source.open(shop, output)
+    run.feed(sliding_output(run.events(), shop, table, k, drift_seconds))
     return table.read()

@@ -42,11 +42,12 @@ def test_a_live_job_with_kafka_and_a_database(monkeypatch):
     parsed = arguments(
         "run_tracking_job data --output-dir out --topic kafka://a:9092,b:9092/tracking "
         "--kafka-option minPartitions=64 --database jdbc:mysql://db/shop "
-        "--database-option user=shop"
+        "--database-option user=shop --tap table"
     )
     topic = KafkaTopic("a:9092,b:9092", "tracking", {"minPartitions": "64"})
     database = Database("jdbc:mysql://db/shop", {"user": "shop", "password": "made-up"})
-    assert parsed == {"output_dir": "out", "source": StreamSource(topic), "database": database}
+    expected = {"output_dir": "out", "source": StreamSource(topic), "database": database}
+    assert parsed == {**expected, "tap": "table", "tap_rows": 20}
 
 
 def test_a_result_is_shown_or_saved(spark, small_shop, tmp_path, capsys):

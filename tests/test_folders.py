@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartpulse.sources import workspace
+from cartpulse.sources.event_log import EventLog, History
 from cartpulse.sources.files import SharedPath
-from cartpulse.sources.folders import FolderTable, KeyedTable, TableGroup
+from cartpulse.sources.folders import FolderTable, KeyedTable
 from cartpulse.sources.targets import Batch
-from tests.shops import frame, tuples
+from tests.shops import bytes_read_and_written, frame, tuples
 
 IDS = "id bigint"
 
@@ -80,12 +81,43 @@ def test_a_writer_removes_only_its_own_replaced_versions(spark, table, tmp_path)
     assert (ids(foreign), ids(writer.read())) == ([0], [3])
 
 
-def test_a_group_is_replaced_together_or_not_at_all(spark, tmp_path, failing_rows):
-    group = TableGroup(spark, str(tmp_path), one=IDS, other=IDS)
-    group.replace(one=spark.range(1), other=spark.range(2))
+def test_log_and_archive_are_replaced_together_or_not_at_all(spark, tmp_path, failing_rows):
+    def history(events, archive):
+        return History(events.toDF("product_id"), archive.toDF("product_id"))
+
+    log = EventLog(spark, str(tmp_path))
+    log.rewrite(history(spark.range(1), spark.range(2)))
     with pytest.raises(Exception, match="lost"):
-        group.replace(one=spark.range(7), other=failing_rows)
-    assert (ids(group.read()["one"]), ids(group.read()["other"])) == ([0], [0, 1])
+        log.rewrite(history(spark.range(7), failing_rows))
+    assert [ids(rows.select("product_id")) for rows in log.history()[:2]] == [[0], [0, 1]]
+
+
+def test_many_batches_leave_few_parts_and_empty_ones_leave_none(spark, table, tmp_path):
+    table.append(spark.range(0), Batch("a", 0))
+    assert table.manifest().includes(Batch("a", 0)) and not list(tmp_path.glob("data-*"))
+    table.merge_at, table.retention_seconds = 4, 0
+    for number in range(1, 15):
+        table.append(spark.range(number, number + 1, numPartitions=1), Batch("a", number))
+        assert len(table.manifest().parts) == len(list(tmp_path.glob("data-*"))) <= 4
+    assert ids(table.read()) == list(range(1, 15))
+
+
+def test_a_large_part_is_not_merged_again(spark, table):
+    table.merge_at, table.sealed_bytes = 2, 1
+    for number in range(5):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert list(table.manifest().parts) == ["sealed-2", "sealed-4", "5"]
+    assert ids(table.read()) == list(range(5))
+
+
+def test_updating_one_key_touches_little_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    table.upsert(spark.range(0, 600_000, numPartitions=1).withColumn("value", -F.col("id")))
+    size, before = table.path.size(), bytes_read_and_written(spark)
+    table.upsert(table.read(spark.range(7, 8)).withColumn("value", 2 * F.col("value")))
+    read, written = bytes_read_and_written(spark) - before
+    assert read < size / 10 and written < size / 100
+    assert tuples(table.read(spark.range(7, 9)).orderBy("id")) == [(7, -14), (8, -8)]
 
 
 @pytest.mark.parametrize("first_keys", [3, 2000])

@@ -10,15 +10,15 @@ from itertools import groupby
 import pyarrow.parquet as pq
 import pytest
 
-from cartpulse import schemas
-from cartpulse.functions.times import midnight
 from cartpulse.operators.codec import decode_messages
 from cartpulse.operators.events import EVENT_COLUMNS
-from cartpulse.plans import loading, privacy, upkeep
+from cartpulse.plans import history, loading, privacy, steps, storefront, upkeep
 from cartpulse.plans.counts import IncrementalCounts, rebuild_popularity
 from cartpulse.plans.messages import resend_lost_requests
-from cartpulse.sources.folders import DailyTable, FolderTable
+from cartpulse.sources.event_log import EventLog, RejectedEvents
+from cartpulse.sources.folders import FolderTable
 from cartpulse.sources.shop import ShopData
+from cartpulse.sources.targets import Batch
 from cartpulse.sources.topics import FolderTopic
 from tests.shops import ADD, at, bag, frame, message, product, tuples, write_shop
 
@@ -104,7 +104,7 @@ def test_lost_requests_are_sent_once(spark, tmp_path, output):
 
 def test_compacted_files_hold_one_day_in_email_order(spark, awkward_shop, tmp_path, output):
     upkeep.compact_event_log(spark, awkward_shop, output)
-    files = list(tmp_path.glob("output/log_by_day/*/*/*.parquet"))
+    files = list(tmp_path.glob("output/tracking_log/*/*/*.parquet"))
     assert len(files) > 50
     for file in files:
         columns = pq.ParquetFile(file).read().to_pydict()
@@ -114,30 +114,32 @@ def test_compacted_files_hold_one_day_in_email_order(spark, awkward_shop, tmp_pa
 
 
 def test_rewriting_one_day_leaves_the_others_untouched(spark, output):
-    table, monday = DailyTable(spark, output, schemas.EVENTS), at().date()
+    table, monday = EventLog(spark, output), at().date()
     rows = [(at(), 1, "a", ADD), (None, 2, None, ADD), (at(days=1), 3, "a", ADD)]
     upkeep.compact_days(frame(spark, rows), table)
-    untouched = sorted(table.read([monday, None]).inputFiles())
+    untouched = sorted(table.read_days([monday, None]).inputFiles())
     assert len(untouched) == 2
 
     late = [(at(days=1), 4, "b", ADD)]
-    upkeep.compact_days(table.read([at(days=1).date()]).union(frame(spark, late)), table)
-    assert sorted(table.read([monday, None]).inputFiles()) == untouched
+    upkeep.compact_days(table.read_days([at(days=1).date()]).union(frame(spark, late)), table)
+    assert sorted(table.read_days([monday, None]).inputFiles()) == untouched
     upkeep.compact_days(table.read(), table)
     assert bag(table.read()) == Counter(rows + late)
 
 
-def test_a_lookup_in_the_compacted_log_is_pushed_to_parquet(spark, output, capsys):
-    table = DailyTable(spark, output, schemas.EVENTS)
-    upkeep.compact_days(frame(spark, [(at(), 1, "Ann", ADD), (at(), 2, "bob", ADD)]), table)
-    history = upkeep.shopper_history(table, "ANN")
-    history.explain()
-    assert "EqualTo(email,ann)" in capsys.readouterr().out
-    assert tuples(history) == [(at(), 1, "ann", ADD)]
+def test_a_lookup_in_the_compacted_log_is_pushed_to_parquet(spark, tmp_path, capsys):
+    log = [(at(), 1, "Ann", ADD), (at(), 2, "bob", ADD)]
+    shop = write_shop(tmp_path, tracking_log=log, products=[product(1), product(2)])
+    upkeep.compact_event_log(spark, shop, shop)
+    for job in (history.events_for_user, storefront.recent_products, steps.latest_k):
+        found = job(spark, shop, "ANN")
+        found.explain()
+        assert "EqualTo(email,ann)" in capsys.readouterr().out
+        assert tuples(found, "product_id") == [(1,)]
 
 
 def test_a_compaction_that_alters_a_row_is_not_published(spark, output, monkeypatch):
-    table = DailyTable(spark, output, schemas.EVENTS)
+    table = EventLog(spark, output)
     write = table._write
     monkeypatch.setattr(table, "_write", lambda rows, *a, **k: write(rows.replace(1, 2), *a, **k))
     with pytest.raises(upkeep.CompactionError):
@@ -146,14 +148,11 @@ def test_a_compaction_that_alters_a_row_is_not_published(spark, output, monkeypa
 
 
 def test_expiring_again_keeps_every_count(spark, small_shop, output):
-    retained = upkeep.retained_log(spark, f"{output}/retained")
     first = bag(upkeep.expire_old_events(spark, small_shop, output))
     assert bag(upkeep.expire_old_events(spark, small_shop, output)) == first
 
     def expire_in_place(cutoff):
-        log, archive = retained.read()["log"], retained.read()["archive"]
-        upkeep.expire_before(log, midnight(cutoff), retained, archive)
-        return bag(upkeep.all_time_counts(retained))
+        return bag(upkeep.expire_old_events(spark, output, output, cutoff))
 
     assert expire_in_place(date(2024, 12, 1)) == first
     later = expire_in_place(date(2025, 1, 1))
@@ -169,14 +168,38 @@ def test_erasure_covers_every_spelling_and_reports_no_email(spark, tmp_path, out
         shop_users=[("Éva", "made-up"), ("éva", "made-up"), ("Bob", "made-up")],
         privacy_requests=[(1, at(), "éVa", "erase"), (2, at(), None, "erase"), (3, at(), "bob")],
     )
-    log = privacy.erase_user_data(spark, data_dir, output)
-    assert bag(log, "email") == {(None,): 3, ("éva ",): 1, ("Bob",): 1}
-    copies = privacy.erased_copies(spark, f"{output}/erased")
-    assert tuples(copies.read()["users"], "email") == [("Bob",)]
-    assert sorted(tuples(copies.read()["report"])) == [(1, at(), 2), (2, at(), 0)]
-
-    privacy.erase(log, copies.read()["users"], ShopData(spark, data_dir).privacy_requests, copies)
-    assert bag(copies.read()["log"]) == bag(log)
+    for folder in (output, data_dir, data_dir):
+        log = privacy.erase_user_data(spark, data_dir, folder)
+        assert bag(log, "email") == {(None,): 3, ("éva ",): 1, ("Bob",): 1}
+        assert tuples(ShopData(spark, folder).shop_users, "email") == [("Bob",)]
+        report = privacy.erasure_reports(spark, folder).read()
+        assert sorted(tuples(report)) == [(1, at(), 2), (2, at(), 0)]
+
+
+def test_no_job_reads_erased_or_expired_history(spark, tmp_path):
+    shop = write_shop(
+        tmp_path,
+        tracking_log=[(at(), 1, "Erased", ADD), (at(days=-99), 1, "expired", ADD)],
+        privacy_requests=[(1, at(), "erased", "erase")],
+        products=[product(1)],
+    )
+    streamed = frame(spark, [(at(), 1, "erased", ADD), (at(), 1, "stays", ADD)])
+    EventLog(spark, shop).append(streamed, Batch("stream"))
+    RejectedEvents(spark, shop).append(streamed)
+    for job in (privacy.erase_user_data, upkeep.expire_old_events, upkeep.compact_event_log):
+        job(spark, shop, f"file://{shop}/")
+    EventLog(spark, shop).append(streamed, Batch("stream"))
+
+    assert tuples(history.last_interactions(spark, shop), "email") == [("stays",)]
+    assert tuples(history.events_for_user(spark, shop, "erased")) == []
+    assert bag(RejectedEvents(spark, shop).read(), "email") == {(None,): 1, ("stays",): 1}
+    assert tuples(storefront.trending_products(spark, shop), "event_count") == [(4,)]
+
+
+def test_a_log_with_events_of_its_own_is_not_overwritten(spark, small_shop, output):
+    EventLog(spark, output).append(frame(spark, [(at(), 1, None, ADD)]), Batch("stream"))
+    with pytest.raises(ValueError, match="events of its own"):
+        upkeep.compact_event_log(spark, small_shop, output)
 
 
 def test_the_export_is_json_with_each_requesters_rows_together(spark, awkward_shop, tmp_path):

@@ -3,28 +3,53 @@
 from __future__ import annotations
 
 import inspect
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
+from threading import Thread
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cartpulse import schemas
+from cartpulse.plans.loading import accounts_table, add_accounts
 from cartpulse.plans.messages import publish_requests
 from cartpulse.registry import all_jobs, equivalent_sql
+from cartpulse.sources.event_log import EventLog, RejectedEvents
 from cartpulse.sources.folders import FolderTable, PublishedFolder
-from cartpulse.sources.replay import Replay
 from cartpulse.sources.shop import ShopData
+from cartpulse.sources.targets import Batch
 from cartpulse.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from cartpulse.streaming.abandonment import CartWatch, stream_abandoned_carts
 from cartpulse.streaming.health import stream_message_health
-from cartpulse.streaming.runs import Output, StreamRun, StreamSource
-from cartpulse.streaming.tracking import TrackingTargets, run_tracking_job, track
+from cartpulse.streaming.log_care import readmit
+from cartpulse.streaming.runs import IncompleteRunError, Output, StreamRun, StreamSource
+from cartpulse.streaming.tracking import (
+    TrackingTargets,
+    append_by_account,
+    log_output,
+    publish_popularity,
+    run_tracking_job,
+    track,
+)
 from cartpulse.streaming.visits import SESSIONS, stream_sessions
 from cartpulse.streaming.windows import stream_hourly_popularity, stream_sliding_trending
-from tests.shops import ADD, BUY, at, frame, message, product, tuples, write_shop
+from tests.shops import (
+    ADD,
+    BUY,
+    arrow_table,
+    at,
+    bag,
+    bytes_read_and_written,
+    frame,
+    message,
+    product,
+    tuples,
+    write_shop,
+)
 from tests.sql_comparison import assert_matches_sql
 
 STREAMING_JOBS = [
@@ -32,6 +57,7 @@ STREAMING_JOBS = [
     for job in all_jobs().values()
     if "source" in inspect.signature(job).parameters and equivalent_sql(job)
 ]
+FINAL_PAGE = "moment = 'after'"
 
 
 @pytest.fixture
@@ -50,6 +76,12 @@ def on_time(time, *fields):
     return (time, message(time, *fields))
 
 
+def write_records(file, first_offset, records) -> None:
+    file.parent.mkdir(parents=True, exist_ok=True)
+    rows = [(offset, *record) for offset, record in enumerate(records, first_offset)]
+    pq.write_table(arrow_table(rows, schemas.MESSAGES), file)
+
+
 def state_of(spark, tmp_path, query: str):
     return spark.read.format("statestore").load(str(tmp_path / "checkpoints" / query))
 
@@ -75,29 +107,138 @@ def test_a_crash_right_after_a_write_changes_nothing(spark, small_shop, tmp_path
     with pytest.raises(StreamingQueryException, match="crash"):
         job(*arguments)
     assert spark.streams.active == []
-    assert_matches_sql(job(*arguments), small_shop, equivalent_sql(job))
+    resumed, expected = job(*arguments), equivalent_sql(job)
+    if "moment" in resumed.columns:
+        # The first page of a resumed run already shows the batches before the crash.
+        resumed, expected = resumed.where(FINAL_PAGE), f"FROM ({expected}) WHERE {FINAL_PAGE}"
+    assert_matches_sql(resumed, small_shop, expected)
 
     writes = next(calls)
-    job(*arguments)
-    assert next(calls) == writes + 1, "a finished job wrote again"
+    again = job(*arguments)
+    if job.__name__ == "maintain_event_log":
+        assert_matches_sql(again, small_shop, expected)
+    else:
+        assert next(calls) == writes + 1, "a finished job wrote again"
 
 
 def test_a_replay_delivers_every_record_in_broker_order(spark, small_shop, tmp_path):
     shop, batches = ShopData(spark, small_shop), []
-    run = StreamSource(replay_batches=5).open(shop, str(tmp_path), in_order=True)
+    run = StreamSource(replay_batches=5).open(shop, str(tmp_path))
     times = run.events().select("broker_time")
     run.feed(Output("times", times, lambda rows, _: batches.append(sorted(tuples(rows)))))
     assert len(batches) == 5
     assert sum(batches, []) == sorted(tuples(shop.tracking_messages, "broker_time"))
 
 
-def test_an_archive_of_many_files_is_streamed_without_a_copy(spark, small_shop, tmp_path):
-    archive = str(tmp_path / "archive")
-    ShopData(spark, small_shop).tracking_messages.repartition(6).write.parquet(archive)
-    copy = str(tmp_path / "copy")
-    assert Replay(spark, archive, 3).topic(copy, in_order=False) == FolderTopic(archive, 2)
-    for batches in (7, 3):
-        assert Replay(spark, archive, batches).topic(copy, in_order=False).path.startswith(copy)
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_rerun_counts_what_the_archive_has_gained(spark, tmp_path, files):
+    archive, ten = tmp_path / "a shop" / "tracking_messages.parquet", [on_time(at(), 1, None)] * 10
+
+    def counted():
+        source = StreamSource(replay_batches=1)
+        return publish_popularity(spark, str(archive.parent), str(tmp_path), source).first()[-1]
+
+    for number in range(files):
+        write_records(archive / f"{number}.parquet", 100 * number, ten)
+    assert counted() == 10 * files
+    write_records(archive / "new.parquet", 900, ten)
+    write_records(archive / "0.parquet", 0, [*ten, on_time(at(days=-30), 1, None)])
+    assert counted() == 10 * files + 11
+    partitions = (tmp_path / "checkpoints/counts/state/0").glob("[0-9]*")
+    assert len(list(partitions)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_lagging_record_is_counted_or_fails_the_run(spark, tmp_path):
+    for number, hour in enumerate([9, 10, 0]):
+        file = tmp_path / "topic" / f"{number}.parquet"
+        write_records(file, number, [on_time(at(hours=hour), 1, None)])
+        os.utime(file, (1000 + number, 1000 + number))
+    source = StreamSource(FolderTopic(str(tmp_path / "topic"), files_per_batch=1))
+    with pytest.raises(IncompleteRunError, match="drift_seconds"):
+        stream_hourly_popularity(spark, "", f"{tmp_path}/strict", source)
+    patient = stream_hourly_popularity(spark, "", f"{tmp_path}/patient", source, 10 * 3600)
+    assert tuples(patient, "event_count") == [(1,)] * 3
+
+
+def test_a_catch_up_that_is_stopped_is_an_error(spark, tmp_path):
+    def stop_the_query(rows, batch):
+        (query,) = spark.streams.active
+        Thread(target=query.stop).start()
+        wait_until(lambda: not query.isActive)
+
+    for number in range(3):
+        write_records(tmp_path / "topic" / f"{number}.parquet", number, [on_time(at(), 1, None)])
+    run = StreamRun(spark, FolderTopic(f"{tmp_path}/topic", 1), f"{tmp_path}/checkpoints")
+    with pytest.raises(IncompleteRunError, match="stopped"):
+        run.feed(Output("stopped", run.events(), stop_the_query))
+
+
+def test_an_account_loaded_mid_run_gets_its_later_and_earlier_events(spark, tmp_path):
+    folder, ann = write_shop(tmp_path), on_time(at(), 1, "Ann")
+    targets, accounts = TrackingTargets.in_folder(spark, folder), accounts_table(spark, folder)
+    write_records(tmp_path / "topic/0.parquet", 0, [ann, ann, on_time(at(), 1, "ghost")])
+    write_records(tmp_path / "later.parquet", 3, [ann])
+    run = StreamRun(spark, FolderTopic(f"{folder}/topic"), f"{folder}/checkpoints", "0 seconds")
+    with run.running(log_output(run.events(), targets, ShopData(spark, folder))) as (query,):
+        query.processAllAvailable()
+        lines = [(1, "ANN", ""), (2, "ghost", None)]
+        add_accounts(frame(spark, lines, schemas.USER_FEED), accounts)
+        readmit(targets.rejects, accounts.read(), targets.log)
+        (tmp_path / "later.parquet").rename(tmp_path / "topic/1.parquet")
+        query.processAllAvailable()
+    logged = bag(targets.log.read_marked(), "email", "readmitted")
+    assert logged == {("ann", True): 2, ("ann", False): 1}
+    assert tuples(targets.rejects.read(), "email") == [("ghost",)]
+
+
+@pytest.mark.parametrize("writes", [1, 2])
+def test_a_stopped_readmission_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, writes):
+    log, rejects = EventLog(spark, str(tmp_path)), RejectedEvents(spark, str(tmp_path))
+    rejects.append(frame(spark, [(at(), 1, email, ADD) for email in "aabc"]))
+    publish, calls = PublishedFolder._publish, count(1)
+
+    def publish_then_crash(*arguments):
+        publish(*arguments)
+        if next(calls) == writes:
+            raise RuntimeError("crash")
+
+    monkeypatch.setattr(PublishedFolder, "_publish", publish_then_crash)
+    with pytest.raises(RuntimeError, match="crash"):
+        readmit(rejects, frame(spark, zip("a"), "email string"), log)
+    readmit(rejects, frame(spark, zip("aAb"), "email string"), log)
+    assert bag(log.read(), "email") == {("a",): 2, ("b",): 1}
+    assert tuples(rejects.read(), "email") == [("c",)]
+
+
+def test_a_replayed_batch_is_split_as_before_the_accounts_changed(spark, tmp_path):
+    shop = ShopData(spark, write_shop(tmp_path, shop_users=[("new", "")]))
+    targets, rejected = TrackingTargets.in_folder(spark, shop.data_dir), (at(), 1, "new", ADD)
+    targets.rejects.append(frame(spark, [rejected]), Batch("stream"))
+    rows = frame(spark, [rejected, (at(), 2, None, ADD)])
+    append_by_account(rows, Batch("stream"), shop, targets.log, targets.rejects)
+    assert tuples(targets.log.read(), "product_id") == [(2,)]
+
+
+def test_one_message_touches_little_of_the_pending_carts(spark, tmp_path):
+    watch = CartWatch(spark, str(tmp_path))
+
+    def deliver(number, time, shoppers):
+        fields = {"product_id": 1, "action": ADD, "event_time": time, "broker_time": time}
+        events = spark.range(0, shoppers, numPartitions=1).select(
+            F.md5(F.concat(F.lit(f"{number}-"), "id")).alias("email"),
+            *(F.lit(value).alias(name) for name, value in fields.items()),
+        )
+        output = watch.output(events.withColumn("product_id", F.col("product_id").cast("long")))
+        output.handle(output.rows, Batch("stream", number))
+
+    deliver(0, at(), 1)
+    deliver(1, at(hours=5), 400_000)
+    size, before = watch.pending.path.size(), bytes_read_and_written(spark)
+    deliver(2, at(hours=26), 1)
+    read, written = bytes_read_and_written(spark) - before
+    assert read < size / 10 and written < size / 100
+    assert tuples(watch.alerts.read(), "added_at") == [(at(),)]
+    assert len(watch.pending.manifest().parts) == 2
 
 
 def test_a_live_job_follows_its_topic_and_ends_with_any_output(spark, tmp_path):
@@ -124,6 +265,12 @@ def test_the_tap_shows_decoded_events(run_one_by_one, capsys):
     assert "seen@example.com" in capsys.readouterr().out
 
 
+def test_a_tap_can_keep_every_event(spark, small_shop, tmp_path):
+    run_tracking_job(spark, small_shop, str(tmp_path), StreamSource(replay_batches=1), tap="table")
+    tapped = FolderTable(spark, f"{tmp_path}/tapped_events", schemas.EVENTS)
+    assert tapped.read().count() == ShopData(spark, small_shop).tracking_messages.count()
+
+
 def test_closed_hours_leave_no_state_and_untimely_records_are_kept(spark, tmp_path, run_one_by_one):
     too_late, far_ahead = message(at(), 1, None), message(at(days=900), 1, None)
     records = [
@@ -174,7 +321,9 @@ def test_the_edges_of_the_wait_for_a_purchase(spark, tmp_path, run_one_by_one):
         (at(10, hours=25), None),
     ]
     assert tuples(run_one_by_one(stream_abandoned_carts, records)) == [("too slow", 1, at(-1))]
-    assert tuples(CartWatch(spark, str(tmp_path)).pending.read(), "email") == [("undecided",)]
+    pending = CartWatch(spark, str(tmp_path)).pending.read()
+    recent_purchases = [("just in time", False), ("too slow", False)]
+    assert sorted(tuples(pending, "email", "added")) == [*recent_purchases, ("undecided", True)]
 
 
 def test_corrupt_records_are_quarantined_with_their_bytes(spark, tmp_path, run_one_by_one):
@@ -194,4 +343,5 @@ def test_kafka_options_and_columns(spark):
     }
     assert topic.sink_options()["topic"] == "tracking"
     records = frame(spark, [(b"{}", 7, at())], "value binary, offset bigint, timestamp timestamp")
-    assert tuples(from_kafka_records(records.withColumn("key", F.lit(None)))) == [(7, at(), b"{}")]
+    records = records.withColumns({"key": F.lit(None), "partition": F.lit(3)})
+    assert tuples(from_kafka_records(records)) == [(7, at(), b"{}", 3)]
