@@ -9,6 +9,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from itertools import count
 from typing import NamedTuple
 
 # How plainly the markup says that an element holds the page's own content.
@@ -74,12 +75,21 @@ class Setting(NamedTuple):
     is_link: bool = False
 
 
+class Series(NamedTuple):
+    """What the paragraphs of one text have in common: their parent's number, tag and class."""
+
+    parent: int = 0
+    tag: str = ""
+    classes: str = ""
+
+
 class Block(NamedTuple):
     """A paragraph or the like, with single spaces, and the number of its characters in links."""
 
     text: str
     link_chars: int
     setting: Setting
+    series: Series
 
 
 def split_blocks(page: str) -> list[Block]:
@@ -98,9 +108,7 @@ def split_blocks(page: str) -> list[Block]:
     return reader.blocks
 
 
-def _setting_inside(tag: str, attribute_text: str, outer: Setting) -> Setting:
-    pairs = _ATTRIBUTE.findall(attribute_text)
-    attributes = {name.lower(): value.strip("\"'") for name, value in pairs}
+def _setting_inside(tag: str, attributes: dict[str, str], outer: Setting) -> Setting:
     names = set()
     if attributes and tag not in ("html", "body", "main"):
         for label in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
@@ -124,9 +132,12 @@ def _setting_inside(tag: str, attribute_text: str, outer: Setting) -> Setting:
 
 
 class _Element(NamedTuple):
-    tag: str
-    nearest_block_tag: str
-    setting: Setting
+    """An open element. ``number`` and ``series`` are those of the nearest block element."""
+
+    tag: str = ""
+    setting: Setting = Setting()
+    number: int = 0
+    series: Series = Series()
 
 
 class _Reader:
@@ -134,7 +145,8 @@ class _Reader:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open = [_Element("", "", Setting())]
+        self._open = [_Element()]
+        self._numbers = count(1)
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
@@ -145,24 +157,27 @@ class _Reader:
         if self._open[-1].setting.is_link:
             self._link_chars += len(" ".join(text.split()))
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, rest: str) -> None:
         is_block = tag in _BLOCK_TAGS
         if is_block:
             self.end_block()
             ended = {"p", *_IMPLIED_ENDS.get(tag, ())}
-            while self._open[-1].nearest_block_tag in ended:
-                self.close(self._open[-1].nearest_block_tag)
+            while self._open[-1].series.tag in ended:
+                self.close(self._open[-1].series.tag)
         elif tag == "a":
             self.close("a")
         elif tag == "br":
             self._parts.append(" ")
-        if tag in _VOID_TAGS or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
+        if tag in _VOID_TAGS or rest == "/" or rest.endswith((" /", '"/', "'/")):
             return
-        outer = self._open[-1]
-        setting = _setting_inside(tag, attributes, outer.setting)
-        if setting.is_furniture != outer.setting.is_furniture:
+        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
+        _, outer, number, series = self._open[-1]
+        setting = _setting_inside(tag, attributes, outer)
+        if setting.is_furniture != outer.is_furniture:
             self.end_block()
-        self._open.append(_Element(tag, tag if is_block else outer.nearest_block_tag, setting))
+        if is_block:
+            number, series = next(self._numbers), Series(number, tag, attributes.get("class", ""))
+        self._open.append(_Element(tag, setting, number, series))
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -170,7 +185,7 @@ class _Reader:
             self.end_block()
         closed = None
         while self._open_tags[tag] and closed != tag:
-            closed, _, setting = self._open[-1]
+            closed, setting, *_ = self._open[-1]
             if closed in _BLOCK_TAGS or setting.is_furniture != self._open[-2].setting.is_furniture:
                 self.end_block()
             self._open.pop()
@@ -178,5 +193,6 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(text, self._link_chars, self._open[-1].setting))
+            _, setting, _, series = self._open[-1]
+            self.blocks.append(Block(text, self._link_chars, setting, series))
         self._parts, self._link_chars = [], 0

@@ -8,6 +8,7 @@ decided at once, and the edges of a marked article count as content.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from cartpulse.llm.blocks import with_block_columns
 from cartpulse.llm.columns import whole_text
 from cartpulse.llm.corpus import read_table
-from cartpulse.llm.html_blocks import UNMARKED, Block, split_blocks
+from cartpulse.llm.html_blocks import IN_ARTICLE, UNMARKED, Block, Series, split_blocks
 
 # The most frequent function words of each language.
 STOP_WORDS = {
@@ -35,7 +36,14 @@ STOP_WORDS = {
         plus pour que qui se son sont sur un une vous""",
 }
 
-CONTENT, BOILERPLATE, LIKELY, SHORT = "content", "boilerplate", "likely", "short"
+# Headings that open reader comments, in the same languages.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(?:(?:readers?'?|user|all) )?"
+    r"(?:comments?|responses|replies|(?:leser)?kommentare|comentarios|commentaires)[\W\d]*",
+    re.IGNORECASE,
+)
+
+CONTENT, BOILERPLATE, AMBIGUOUS = "content", "boilerplate", "ambiguous"
 _PUNCTUATION = ".,;:!?\"'()«»¿¡“”"
 
 
@@ -45,78 +53,93 @@ class BlockRules:
 
     short_length: int = 70
     long_length: int = 200
-    low_stop_share: float = 0.1
-    high_stop_share: float = 0.18
+    min_stop_share: float = 0.18
     max_link_share: float = 0.3
     max_link_share_in_article: float = 0.6
     stop_words: frozenset[str] = frozenset(" ".join(STOP_WORDS.values()).split())
 
     def label(self, block: Block, in_article: bool) -> str:
-        """Judge a block alone. Inside a marked article, few stop words only leave it in doubt."""
+        """Judge a block alone. Long prose is surely content, and a mass of links surely not."""
         length = len(block.text)
         max_link_share = self.max_link_share_in_article if in_article else self.max_link_share
-        if block.setting.is_furniture or block.link_chars > max_link_share * length:
-            return BOILERPLATE
-        if not in_article and "©" in block.text:
+        if block.link_chars > max_link_share * length or (not in_article and "©" in block.text):
             return BOILERPLATE
-        if length < self.short_length:
-            return SHORT
+        if length < (self.short_length if in_article else self.long_length):
+            return AMBIGUOUS
         words = [word.strip(_PUNCTUATION) for word in block.text.lower().split(" ")]
         stop_share = sum(map(self.stop_words.__contains__, words)) / len(words)
-        if stop_share >= self.high_stop_share and (in_article or length >= self.long_length):
-            return CONTENT
-        return LIKELY if in_article or stop_share >= self.low_stop_share else BOILERPLATE
+        return CONTENT if stop_share >= self.min_stop_share else AMBIGUOUS
 
 
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The content blocks of a page, in order and joined by single spaces."""
-    blocks = split_blocks(page)
+    blocks = _before_comments([b for b in split_blocks(page) if not b.setting.is_furniture], rules)
     mark = _article_mark(blocks)
-    if in_article := mark != UNMARKED:
-        blocks = [b for b in blocks if b.setting.mark >= mark and not b.setting.is_furniture]
+    blocks, in_article = [b for b in blocks if b.setting.mark >= mark], mark == IN_ARTICLE
     labels = [rules.label(block, in_article) for block in blocks]
+    if not in_article:
+        labels = _with_longest_series(blocks, labels, rules)
     kept = _settle(blocks, labels, in_article)
     return " ".join(block.text for block, is_kept in zip(blocks, kept) if is_kept)
 
 
+def _before_comments(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The blocks up to a heading that announces comments, if some text precedes it."""
+    prose = 0
+    for index, block in enumerate(blocks):
+        is_heading = block.setting.is_heading and prose >= rules.short_length
+        if is_heading and _COMMENTS_HEADING.fullmatch(block.text):
+            return blocks[:index]
+        prose += len(block.text) - block.link_chars
+    return blocks
+
+
 def _article_mark(blocks: Sequence[Block]) -> int:
     """The plainest mark that covers a quarter of the page's prose; teasers don't reach that."""
     prose: Counter[int] = Counter()
     for block in blocks:
-        if not block.setting.is_furniture:
-            prose[block.setting.mark] += len(block.text) - block.link_chars
+        prose[block.setting.mark] += len(block.text) - block.link_chars
     marks = sorted(prose, reverse=True)
     covered = accumulate(prose[mark] for mark in marks)
     return next((mark for mark, size in zip(marks, covered) if 4 * size > prose.total()), UNMARKED)
 
 
-def _neighbours(labels: Sequence[str], skipped: set[str], edge: str) -> list[tuple[str, str]]:
-    """For each block, the nearest label before and after it that is not one of the skipped."""
+def _with_longest_series(blocks: list[Block], labels: list[str], rules: BlockRules) -> list[str]:
+    """A brief or unusual text has no sure block, but it is the page's longest series of blocks."""
+    sizes: Counter[Series] = Counter()
+    for block, label in zip(blocks, labels):
+        sizes[block.series] += len(block.text) * (label != BOILERPLATE)
+    longest = {series for series, size in sizes.most_common(1) if size >= rules.short_length}
+    longest -= {block.series for block, label in zip(blocks, labels) if label == CONTENT}
+    return [
+        CONTENT if label == AMBIGUOUS and block.series in longest else label
+        for block, label in zip(blocks, labels)
+    ]
 
-    def latest(ordered: Sequence[str]) -> list[str]:
-        seen = accumulate(ordered, lambda last, new: last if new in skipped else new, initial=edge)
-        return list(seen)[:-1]
 
-    return list(zip(latest(labels), reversed(latest(labels[::-1]))))
+def _latest_decided(labels: Sequence[str], edge: str) -> list[str]:
+    """For each block, its own label if that is decided, or else the last one that was."""
+    seen = accumulate(labels, lambda last, new: last if new == AMBIGUOUS else new, initial=edge)
+    return list(seen)[1:]
 
 
 def _settle(blocks: Sequence[Block], labels: Sequence[str], in_article: bool) -> list[bool]:
-    """The second pass: whether each block is content, given its neighbours."""
-    if not in_article and CONTENT not in labels:
-        # A brief page has no long block to vouch for the others.
-        labels = [CONTENT if label == LIKELY else label for label in labels]
-    edge = CONTENT if in_article else BOILERPLATE
-    decided, longer = _neighbours(labels, {LIKELY, SHORT}, edge), _neighbours(labels, {SHORT}, edge)
-
-    def is_content(index: int, label: str) -> bool:
-        if label in (CONTENT, BOILERPLATE):
-            return label == CONTENT
-        if blocks[index].setting.is_heading and decided[index][1] == CONTENT:
-            return True
-        borders_boilerplate = label == SHORT and not in_article and BOILERPLATE in longer[index]
-        return CONTENT in decided[index] and not borders_boilerplate
+    """The second pass: whether each block is content, given its nearest decided neighbours.
 
-    return [is_content(index, label) for index, label in enumerate(labels)]
+    Where the two disagree, a block goes with the content if it is in a marked article, is in a
+    series with content, or is the heading right before such a series.
+    """
+    edge = CONTENT if in_article else BOILERPLATE
+    before, after = _latest_decided(labels, edge), _latest_decided(labels[::-1], edge)[::-1]
+    with_content = {block.series for block, label in zip(blocks, labels) if label == CONTENT}
+    kept = [False] * (len(blocks) + 1)
+    for index, block in reversed(list(enumerate(blocks))):
+        if before[index] == after[index]:
+            kept[index] = before[index] == CONTENT
+        else:
+            opens_content = block.setting.is_heading and kept[index + 1]
+            kept[index] = in_article or block.series in with_content or opens_content
+    return kept[:-1]
 
 
 def with_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:

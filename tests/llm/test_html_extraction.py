@@ -25,6 +25,8 @@ LAYOUTS = {
         <div id="sidebar">{prose(7)}</div></div>""",
     "bare": f"""<div>Welcome</div>{MENU}<div>{ARTICLE}</div><div>Print this</div>{MENU}
         <div>{KEYWORDS}</div><div>{prose(4, 20)}</div><div>&copy; {prose(5)}</div>""",
+    "opaque": f"""<div class="a1"><p>{prose(4, 20)}</p></div><div class="a2">{ARTICLE}</div>
+        <div class="a3"><p>{prose(5, 25)}</div><div><h3>3 Comments</h3><p>{prose(6, 300)}</div>""",
     "table": f"<TABLE><TR><TD>{MENU}<TD>{ARTICLE}<TR><TD><A HREF=/>{prose(4)}</A></TABLE>",
     "teaser": f"<article><a href='/next'>Next story</a> soon</article><div>{ARTICLE}</div>",
 }
@@ -53,6 +55,20 @@ def test_text_inside_an_article(inside, expected):
     assert main_text(f"<article>{inside}") == expected
 
 
+@pytest.mark.parametrize(
+    "paragraphs", [["Hello.", prose(1), "Bye."], [prose(1, 9), prose(2, 9)], [KEYWORDS]]
+)
+def test_short_and_unusual_paragraphs_stay_with_their_series(paragraphs):
+    article = "".join(f"<p>{text}</p>" for text in paragraphs)
+    page = f"{MENU}<div>Buy now</div><div>{article}</div><div>Print this</div>"
+    assert main_text(page) == " ".join(paragraphs)
+
+
+def test_stop_words_decide_between_long_blocks():
+    page = f"<div>{ARTICLE}</div><div><p>{prose(4)}</div><div><p>{KEYWORDS}</div>"
+    assert main_text(page) == " ".join([*PARAGRAPHS, prose(4)])
+
+
 @pytest.mark.parametrize("unit", ["<div>", "</b><i>", "<a x='", "<!--", "<", "<p a=b ", "&"])
 def test_broken_markup_takes_linear_time(unit):
     start = time.process_time()
