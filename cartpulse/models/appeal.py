@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
@@ -71,7 +72,10 @@ def predicted_appeal(
         )
         return ridge.fit(examples.where(fold != number)).transform(unseen)
 
-    return reduce(DataFrame.union, map(predict, range(folds))).select(
+    # A fit is a long series of short jobs, so several at once use the cluster better.
+    with ThreadPoolExecutor(folds) as pool:
+        predictions = list(pool.map(predict, range(folds)))
+    return reduce(DataFrame.union, predictions).select(
         "product_id", "add_count", F.col("prediction").alias("predicted_appeal")
     )
 
