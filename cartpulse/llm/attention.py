@@ -22,7 +22,9 @@ from cartpulse.llm.arrays import lengths_of, offsets_of, owners, ranges
 # A batch of so many tokens fits the processor's cache.
 _BATCH_TOKENS = 2048
 # Exponents up to this keep 32-bit sums finite.
-_MAX_LOGIT = 40.0
+_MAX_LOGIT = 60.0
+# Powers of two are cheaper than powers of e, so logits are computed times this.
+_LOG2_E = math.log2(math.e)
 # Embeddings take plain gradient steps, which need a higher rate than Adam's steps.
 _EMBEDDING_RATE = 60.0
 
@@ -52,7 +54,10 @@ class Weights(NamedTuple):
 
 
 class Batch(NamedTuple):
-    """Windows as rows: the text of each, its tokens, their successors and which of those count."""
+    """Windows as rows, each with its text and tokens.
+
+    ``targets`` are the successors of the last tokens; any tokens before those are only context.
+    """
 
     text: np.ndarray
     inputs: np.ndarray
@@ -61,10 +66,13 @@ class Batch(NamedTuple):
 
 
 class _Pass(NamedTuple):
+    """What a forward pass computes. ``attention`` sums to one only when multiplied by ``scale``."""
+
     embedded: np.ndarray
     keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
+    scale: np.ndarray
     context: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
@@ -79,35 +87,37 @@ def windows(ids: pa.ListArray, end_id: int, window: int, overlap: int) -> Iterat
     stream = np.insert(ids.flatten().to_numpy(), offsets_of(sizes)[:-1], end_id)
     stream = np.pad(stream, (0, window + 1), constant_values=end_id)
     stream = sliding_window_view(stream, window + 1)
-    stride = window - overlap
-    counts = np.maximum(-(-(sizes + 1 - overlap) // stride), 1)
-    text, skipped = owners(counts), stride * ranges(0, counts)
-    starts = offsets_of(sizes + 1)[text] + skipped
-    first, end = np.where(skipped > 0, overlap, 0)[:, None], (sizes[text] + 1 - skipped)[:, None]
-    place, step = np.arange(window), max(1, _BATCH_TOKENS // window)
-    for rows in (slice(row, row + step) for row in range(0, len(starts), step)):
-        tokens, counted = stream[starts[rows]], (place >= first[rows]) & (place < end[rows])
-        yield Batch(text[rows], tokens[:, :-1].astype(int), tokens[:, 1:].astype(int), counted)
+    stride, step = window - overlap, max(1, _BATCH_TOKENS // window)
+    further = np.maximum(-(-(sizes + 1 - window) // stride), 0)
+    first_windows = (np.arange(len(sizes)), 0, 0)
+    later_windows = (owners(further), stride * ranges(1, further), overlap)
+    for text, skipped, context in (first_windows, later_windows):
+        starts, ends = offsets_of(sizes + 1)[text] + skipped, sizes[text] + 1 - skipped
+        counted = np.arange(context, window) < ends[:, None]
+        for rows in (slice(row, row + step) for row in range(0, len(starts), step)):
+            tokens = stream[starts[rows]]
+            inputs, targets = tokens[:, :-1].astype(int), tokens[:, context + 1 :].astype(int)
+            yield Batch(text[rows], inputs, targets, counted[rows])
 
 
-def _rows(values: np.ndarray) -> np.ndarray:
-    return values.reshape(-1, values.shape[-1])
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
 
 
-def _times(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """``values @ matrix`` as one product rather than one per window."""
-    return (_rows(values) @ np.ascontiguousarray(matrix)).reshape(*values.shape[:-1], -1)
+def _spread(numbers: np.ndarray, like: np.ndarray) -> np.ndarray:
+    """One number per row, repeated along it. For short rows this is faster than broadcasting."""
+    return np.repeat(numbers, like.shape[-1]).reshape(like.shape)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    return _times(values, np.ones(values.shape[-1], values.dtype))
+def _matrix_gradient(inputs: np.ndarray, d_outputs: np.ndarray) -> np.ndarray:
+    return (inputs.swapaxes(1, 2) @ d_outputs).sum(axis=0)
 
 
-def _exp(logits: np.ndarray) -> np.ndarray:
+def _exp2(logits: np.ndarray) -> np.ndarray:
     """The numerators of a softmax over the last axis, in place."""
     if logits.max() > _MAX_LOGIT:
-        logits -= logits.max(axis=-1, keepdims=True)
-    return np.exp(logits, out=logits)
+        np.minimum(logits, _MAX_LOGIT, out=logits)
+    return np.exp2(logits, out=logits)
 
 
 class AttentionNetwork:
@@ -134,7 +144,7 @@ class AttentionNetwork:
         size = self._bounds[-1] + len(counts) * width
         self.parameters = np.random.default_rng(0).normal(0, 0.15, size).astype(np.float32)
         distance = np.subtract.outer(np.arange(window), np.arange(window))
-        self._future = np.where(distance < 0, -np.inf, 0).astype(np.float32)
+        self._is_visible = (distance >= 0).astype(np.float32)
         self.weights.position[:] = -0.5 * np.abs(distance - 1)
         self.weights.bias[:] = np.log(class_shares + 1e-9)
 
@@ -153,56 +163,65 @@ class AttentionNetwork:
         """The log10 probability of each list of ids, followed by its end."""
         scores = np.zeros(len(ids))
         for batch in windows(ids, self.end_id, self.shape.window, self.shape.overlap):
-            np.add.at(scores, batch.text, (self.log_probabilities(batch) * batch.counted).sum(1))
+            np.add.at(scores, batch.text, _row_sums(self.log_probabilities(batch) * batch.counted))
         return scores
 
     def log_probabilities(self, batch: Batch) -> np.ndarray:
-        """The log10 probability of each target, given the inputs up to its place."""
-        odds = self._forward(batch.inputs, self.weights).odds
-        chosen = odds.ravel()[self._target_places(batch)] / _row_sums(odds).ravel()
+        """The log10 probability of each target, given the inputs before it."""
+        odds = self._forward(batch, self.weights).odds
+        chosen = odds.take(self._target_places(batch)) / _row_sums(odds)
         of_class = np.log10(chosen + 1e-37).reshape(batch.targets.shape)
-        return of_class + self._log_share_in_class[batch.targets]
+        return of_class + self._log_share_in_class.take(batch.targets)
 
     def gradients(self, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
         """The gradients of the summed loss in nats: of the weights, and of each embedded input."""
         weights = self.weights
-        forward = self._forward(batch.inputs, weights)
-        embedded, keys, queries, attention, context, hidden, odds = forward
-        d_logits = np.multiply(odds, batch.counted[..., None] / _row_sums(odds), out=odds)
+        forward = self._forward(batch, weights)
+        embedded, keys, queries, attention, scale, context, hidden, d_logits = forward
+        asking = np.s_[:, -batch.targets.shape[1] :]
+        d_logits *= _spread(batch.counted.ravel() / _row_sums(d_logits), d_logits)
         d_logits.ravel()[self._target_places(batch)] -= batch.counted.ravel()
-        d_hidden = _times(d_logits, weights.output.T) * (1 - hidden * hidden)
-        d_context = _times(d_hidden, weights.value.T)
-        d_scores = d_context @ keys
-        d_scores -= _row_sums(d_context * context)
+        d_hidden = d_logits @ weights.output.T.copy()
+        d_hidden *= 1 - hidden * hidden
+        d_mixture = d_hidden @ weights.value.T.copy()
+        d_mixture *= scale
+        d_scores = d_mixture @ keys
+        d_scores -= _spread(_row_sums(d_mixture * context), d_scores)
         d_scores *= attention
         d_queries = d_scores @ embedded
+        d_position = np.zeros_like(weights.position)
+        d_position[asking[1]] = d_scores.sum(axis=0)
         d_weights = Weights(
-            query=_rows(embedded).T @ _rows(d_queries),
-            value=_rows(context).T @ _rows(d_hidden),
-            position=d_scores.sum(axis=0),
-            output=_rows(hidden).T @ _rows(d_logits),
+            query=_matrix_gradient(embedded[asking], d_queries),
+            value=_matrix_gradient(context, d_hidden),
+            position=d_position,
+            output=_matrix_gradient(hidden, d_logits),
             bias=d_logits.sum(axis=0).sum(axis=0),
         )
-        d_embedded = d_hidden + _times(d_queries, weights.query.T)
-        d_embedded += attention.swapaxes(1, 2) @ d_context
-        d_embedded += d_scores.swapaxes(1, 2) @ queries
+        d_embedded = attention.swapaxes(1, 2) @ d_mixture
+        d_embedded += d_scores.swapaxes(1, 2) @ (queries * (1 / _LOG2_E))
+        d_hidden += d_queries @ weights.query.T.copy()
+        d_embedded[asking] += d_hidden
         return np.concatenate([part.ravel() for part in d_weights]), d_embedded
 
-    def _forward(self, inputs: np.ndarray, weights: Weights) -> _Pass:
-        embedded = self.embeddings.take(inputs, axis=0)
-        keys, queries = embedded.swapaxes(1, 2).copy(), _times(embedded, weights.query)
-        scores = queries @ keys
-        scores += weights.position + self._future
-        attention = _exp(scores)
-        attention *= 1 / (_row_sums(attention) + 1e-30)
+    def _forward(self, batch: Batch, weights: Weights) -> _Pass:
+        asked = batch.targets.shape[1]
+        embedded = self.embeddings.take(batch.inputs, axis=0)
+        own, keys = embedded[:, -asked:], embedded.swapaxes(1, 2).copy()
+        queries = own @ (_LOG2_E * weights.query)
+        attention = _exp2(queries @ keys)
+        attention *= (np.exp(weights.position) * self._is_visible)[-asked:]
         context = attention @ embedded
-        hidden = np.tanh(embedded + _times(context, weights.value))
-        logits = _times(hidden, weights.output)
-        logits += np.tile(weights.bias, (self.shape.window, 1))
-        return _Pass(embedded, keys, queries, attention, context, hidden, _exp(logits))
+        scale = _spread(1 / (_row_sums(attention) + 1e-30), context)
+        context *= scale
+        hidden = context @ weights.value
+        np.tanh(np.add(hidden, own, out=hidden), out=hidden)
+        logits = hidden @ (_LOG2_E * weights.output)
+        logits += (_LOG2_E * weights.bias)[None].repeat(asked, axis=0)
+        return _Pass(embedded, keys, queries, attention, scale, context, hidden, _exp2(logits))
 
     def _target_places(self, batch: Batch) -> np.ndarray:
-        classes = self._class[batch.targets].ravel()
+        classes = self._class.take(batch.targets.ravel())
         return np.arange(len(classes)) * self.shape.classes + classes
 
 
@@ -212,10 +231,11 @@ class Trainer:
     def __init__(self, network: AttentionNetwork, rate: float) -> None:
         self._network, self._rate = network, rate
         self._steps, self._mean, self._square = 0, 0.0, 0.0
+        self._places = np.arange(network.embeddings.size).reshape(network.embeddings.shape)
 
     def learn(self, ids: pa.ListArray) -> None:
         """Learn once from every token of the texts."""
-        network, width = self._network, self._network.shape.width
+        network = self._network
         for batch in windows(ids, network.end_id, network.shape.window, overlap=0):
             d_weights, d_embedded = network.gradients(batch)
             self._steps += 1
@@ -228,6 +248,6 @@ class Trainer:
             # An id moves by the mean of its gradients, so frequent ids don't overshoot.
             inputs = batch.inputs.ravel()
             rates = (_EMBEDDING_RATE * self._rate / np.bincount(inputs)[inputs]).astype(np.float32)
-            places = inputs * width + np.arange(width)[:, None]
-            steps = np.multiply(_rows(d_embedded).T, rates, order="C")
-            np.subtract.at(network.embeddings.ravel(), places.ravel(), steps.ravel())
+            d_embedded *= _spread(rates, d_embedded)
+            places = self._places.take(inputs, axis=0)
+            np.subtract.at(network.embeddings.ravel(), places.ravel(), d_embedded.ravel())

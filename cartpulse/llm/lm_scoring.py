@@ -1,56 +1,56 @@
 """Trains a self-attention language model on a corpus, and scores documents with it.
 
-Training reads every token once. The corpus is dealt into a few phases; in each, every task trains a
-copy of the network on its partition, and Spark averages the changes. Only the network and a bounded
-list of frequent words are ever collected. A word unigram model, counted over the whole corpus,
-gives a base score to compare with.
-
-Texts are lower-cased in A to Z only and split into words at ASCII white space.
+Texts are encoded once, and their subword ids are stored. Training reads every token once: the
+corpus is dealt into a few phases, in each of which every task trains a copy of the network on its
+partition, and Spark averages the changes. Only the network and a bounded list of frequent words are
+ever collected. A word unigram model gives a base score to compare with.
 """
 
 from __future__ import annotations
 
 import copy
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartpulse.llm.arrays import Words, as_lists, lengths_of, ranges, slices, split_words, totals
+from cartpulse.llm.arrays import as_binary, as_lists, flat_bytes, lengths_of, slices
 from cartpulse.llm.attention import AttentionNetwork, Shape, Trainer
-from cartpulse.llm.blocks import map_blocks, with_block_columns
+from cartpulse.llm.blocks import BLOCK_BYTES, with_block_columns
 from cartpulse.llm.columns import whole_text
 from cartpulse.llm.corpus import read_table
 from cartpulse.llm.scratch import lean_storage
-from cartpulse.llm.tokenizer import REMEMBERED_BYTES, REMEMBERED_WORDS, BpeTokenizer
-from cartpulse.operators.joins import lookup
-from cartpulse.sources.workspace import materialize
+from cartpulse.llm.tokenizer import BpeTokenizer
+from cartpulse.llm.word_unigrams import (
+    FREQUENT_PART,
+    WORD_BLOCK_BYTES,
+    WordUnigrams,
+    count_words,
+    frequent_part,
+    lower_words,
+)
+from cartpulse.sources.workspace import materialize, release
 
 # Each phase's share of the corpus in 32nds, and its learning rate. The early ones are short, so
 # that the copies agree on a direction before they train apart for long.
 _PHASES = ((1, 0.02), (3, 0.015), (8, 0.008), (20, 0.003))
 
-# The end of a text is counted as this word, which no text can hold.
-END = ""
-
-_BLOCK_BYTES = 8 << 20
 _PARAMETERS_PER_ROW = 16
+_SCORES = ("n_tokens", "n_known", "base_score", "score", "n_subwords")
+
+_Tally = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network and its corpus's word counts: all stored, the frequent ones at hand."""
+    """A trained network, and the word counts of its corpus."""
 
     tokenizer: BpeTokenizer
     network: AttentionNetwork
-    word_counts: DataFrame
-    frequent_words: pa.RecordBatch
-    train_tokens: int
-    distinct_tokens: int
+    words: WordUnigrams
 
 
 def train_language_model(
@@ -62,25 +62,11 @@ def train_language_model(
     gives a model to which all subwords are about equally likely. The counts are exact; the network
     also depends a little on how the rows are partitioned.
     """
-    texts = docs.select(whole_text().alias("text"))
-    with lean_storage(docs.sparkSession):
-        partial_counts = map_blocks(texts, _count_words, "word string, count bigint", _BLOCK_BYTES)
-        counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    tokens, distinct = counts.agg(F.sum("count"), F.count("*")).first()
-    network = AttentionNetwork(*_subword_statistics(counts, tokenizer), shape)
-
-    frequent = _frequent_words(counts)
-    # Every task starts out knowing the ids of the frequent words.
-    tokenizer = copy.copy(tokenizer)
-    for part in slices(lengths_of(frequent["word"]), 1 << 20):
-        tokenizer.encode_words(frequent["word"][part])
-
-    lot, first = F.pmod(F.xxhash64("text"), sum(share for share, _ in _PHASES)), 0
-    for share, rate in _PHASES:
-        phase = docs.where(lot.between(first, first + share - 1)).select(whole_text().alias("text"))
-        network.parameters += _mean_change(phase, tokenizer, network, rate)
-        first += share
-    return LanguageModel(tokenizer, network, counts, frequent, tokens or 0, distinct)
+    words = count_words(docs)
+    encoded = _encoded(docs.select("text"), F.lit(True), tokenizer, words)
+    model = LanguageModel(tokenizer, _trained(encoded, tokenizer, shape), words)
+    release(encoded)
+    return model
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -92,40 +78,17 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     whatever its id or length, so repeated rows score alike and an empty table stays empty. Other
     columns stay, unless they have one of the new names.
     """
-    tokenizer, network, frequent = model.tokenizer, model.network, model.frequent_words
-
-    def score_block(texts: pa.Array) -> tuple:
-        words = _lower_words(texts)
-        ids = tokenizer.encode_split(words)
-        return network.score(ids), lengths_of(ids) + 1, *_frequent_part(words, frequent)
-
-    others = {index: name for index, name in enumerate(docs.columns) if name.lower() != "text"}
-    rows = docs.toDF(*(f"other_{n}" if n in others else "text" for n in range(len(docs.columns))))
-    schema = (
-        "score double, n_subwords bigint, n_tokens bigint, n_known bigint, log_counts double, "
-        "rare_words array<string>"
-    )
-    scored = with_block_columns(rows, [whole_text()], score_block, schema, _BLOCK_BYTES)
-    scored = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
-
-    rare = scored.select("row", F.explode("rare_words").alias("word"))
-    found = (
-        lookup(rare, model.word_counts, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs"))
-    )
-    log_counts = F.col("log_counts") + F.coalesce("more_logs", F.lit(0.0))
-    log_total = F.log10(F.lit(model.train_tokens + model.distinct_tokens + 1))
-    scores = {
-        "n_tokens": F.col("n_tokens"),
-        "n_known": F.col("n_known") + F.coalesce("more", F.lit(0)),
-        "base_score": log_counts - F.col("n_tokens") * log_total,
-        "score": F.col("score"),
-        "n_subwords": F.col("n_subwords"),
-    }
-    kept = {name: F.col(f"other_{n}") for n, name in others.items() if name.lower() not in scores}
-    columns = (column.alias(name) for name, column in (kept | scores).items())
-    return scored.join(found, "row", "left").select(*columns)
+    return _scored(_encoded(docs, F.lit(False), model.tokenizer, model.words), model)
+
+
+def train_and_score(
+    docs: DataFrame, is_training: Column, tokenizer: BpeTokenizer, shape: Shape = Shape()
+) -> tuple[LanguageModel, DataFrame]:
+    """:func:`train_language_model` on some rows and :func:`score_texts` on all, encoding once."""
+    words = count_words(docs.where(is_training))
+    encoded = _encoded(docs, is_training, tokenizer, words)
+    model = LanguageModel(tokenizer, _trained(encoded, tokenizer, shape), words)
+    return model, _scored(encoded, model)
 
 
 def score_documents(
@@ -135,98 +98,124 @@ def score_documents(
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
     docs = read_table(spark, data_dir, "documents")
     docs = docs.select("doc_id", "text", fold.eqNullSafe(2).alias("held_out"))
-    model = train_language_model(docs.where(~F.col("held_out")), BpeTokenizer(tokenizer_path))
-    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    counts = ("n_tokens", "n_known", train_tokens)
-    scored = score_texts(docs, model)
+    model, scored = train_and_score(docs, ~F.col("held_out"), BpeTokenizer(tokenizer_path))
+    counts = ("n_tokens", "n_known", F.lit(model.words.tokens).cast("long").alias("train_tokens"))
     return scored.select("doc_id", "held_out", *counts, "base_score", "score", "n_subwords")
 
 
-def _lower_words(texts: pa.Array) -> Words:
-    return split_words(pc.ascii_lower(texts))
+def _packed(ids: pa.ListArray, vocabulary_size: int) -> pa.Array:
+    """Lists of ids as byte strings, with as few bytes per id as the vocabulary allows."""
+    kind = np.min_scalar_type(vocabulary_size)
+    return as_binary(ids.flatten().to_numpy().astype(kind), kind.itemsize * lengths_of(ids))
 
 
-def _with_ends(words: Words) -> Words:
-    distinct = pa.concat_arrays([words.distinct, pa.array([END], words.distinct.type)])
-    places = np.insert(words.places, np.cumsum(words.counts), len(words.distinct))
-    return Words(distinct, places, words.counts + 1)
+def _unpacked(subwords: pa.Array, vocabulary_size: int) -> pa.ListArray:
+    (data, offsets), kind = flat_bytes(subwords), np.min_scalar_type(vocabulary_size)
+    return as_lists(data.view(kind), np.diff(offsets) // kind.itemsize)
 
 
-def _count_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    words = _with_ends(_lower_words(texts))
-    return words.distinct, np.bincount(words.places)
+def _id_blocks(batches: Iterable[pa.RecordBatch], vocabulary_size: int) -> Iterator[pa.ListArray]:
+    for column in (batch["subwords"] for batch in batches):
+        for part in slices(lengths_of(column), BLOCK_BYTES):
+            yield _unpacked(column[part], vocabulary_size)
+
+
+def _encoded(
+    docs: DataFrame, is_training: Column, tokenizer: BpeTokenizer, words: WordUnigrams
+) -> DataFrame:
+    """Store each row's ``subwords``, the frequent part of its base score and its other columns."""
+    # Every task starts out knowing the ids of the frequent words.
+    tokenizer, frequent = copy.copy(tokenizer), words.frequent
+    for part in slices(lengths_of(frequent["word"]), 1 << 20):
+        tokenizer.encode_words(frequent["word"][part])
+
+    def encode(texts: pa.Array) -> tuple:
+        split = lower_words(texts)
+        ids = _packed(tokenizer.encode_split(split), tokenizer.vocabulary_size)
+        return ids, *frequent_part(split, frequent)
+
+    others = F.struct("*").withField("score", F.lit(0.0)).dropFields("text").alias("others")
+    rows = docs.select("text", others, is_training.alias("is_training"))
+    schema = f"subwords binary, {FREQUENT_PART}"
+    rows = with_block_columns(rows, [whole_text()], encode, schema, WORD_BLOCK_BYTES)
+    return materialize(rows.drop("text").withColumn("row", F.monotonically_increasing_id()))
+
+
+def _scored(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    network = model.network
+
+    def score(subwords: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = _unpacked(subwords, network.end_id)
+        return network.score(ids), lengths_of(ids) + 1
+
+    schema = "score double, n_subwords bigint"
+    scored = with_block_columns(encoded.drop("rare_words"), [F.col("subwords")], score, schema)
+    result = F.col("others")
+    for name in _SCORES:
+        result = result.withField(name, F.col(name))
+    scored = model.words.with_base_scores(scored.drop("subwords"), encoded)
+    return scored.select(result.alias("result")).select("result.*")
+
+
+def _trained(encoded: DataFrame, tokenizer: BpeTokenizer, shape: Shape) -> AttentionNetwork:
+    texts = encoded.where("is_training").select("subwords")
+    network = AttentionNetwork(*_subword_statistics(texts, tokenizer.is_final), shape)
+    lot, first = F.pmod(F.xxhash64("subwords"), sum(share for share, _ in _PHASES)), 0
+    for share, rate in _PHASES:
+        phase = texts.where(lot.between(first, first + share - 1))
+        network.parameters += _mean_change(phase, network, rate)
+        first += share
+    return network
 
 
-def _frequent_words(counts: DataFrame) -> pa.RecordBatch:
-    """The most frequent short words with their counts: ``REMEMBERED_WORDS`` of them at most."""
-    short = counts.where(F.octet_length("word") <= REMEMBERED_BYTES)
-    level = F.floor(8 * F.log2("count"))
-    size, levels = 0, []
-    for value, words in sorted(short.groupBy(level).count().collect(), reverse=True):
-        if (size := size + words) <= REMEMBERED_WORDS:
-            levels.append(value)
-    table = short.where(level.isin(levels)).toArrow()
-    return pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
+def _summed(rows: DataFrame, tally: _Tally, shape: tuple[int, int]) -> np.ndarray:
+    """The sum of the matrices that ``tally`` makes of each partition. Rows of zeros aren't sent."""
+    names = [f"value_{number}" for number in range(shape[1])]
 
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrix = tally(batches)
+        filled = np.flatnonzero(matrix.any(axis=1))
+        yield pa.record_batch([filled, *matrix[filled].T], names=["row", *names])
 
-def _frequent_part(words: Words, frequent: pa.RecordBatch) -> tuple:
-    """Per text: its tokens, its frequent tokens, their summed log counts, and the other tokens."""
-    distinct, places, sizes = _with_ends(words)
-    counts = frequent["count"].take(pc.index_in(distinct, frequent["word"])).fill_null(0).to_numpy()
-    is_frequent = (counts > 0)[places]
-    known = totals(is_frequent, sizes)
-    rare = as_lists(distinct.take(places[~is_frequent]), sizes - known)
-    return sizes, known, totals(np.log10(counts + 1)[places], sizes), rare
+    reports = rows.mapInArrow(report, ", ".join(["row bigint", *(f"{n} double" for n in names)]))
+    places, *columns = reports.groupBy("row").sum(*names).toArrow().columns
+    sums = np.zeros(shape)
+    sums.T[:, places.to_numpy()] = [column.to_numpy() for column in columns]
+    return sums
 
 
-def _subword_statistics(counts: DataFrame, tokenizer: BpeTokenizer) -> tuple[np.ndarray, ...]:
-    """Each id's count, and its kind: whether it mostly starts a word, and mostly ends one."""
-    size = tokenizer.vocabulary_size + 1
+def _subword_statistics(texts: DataFrame, is_final: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The count of each id and of the end, and its kind: whether it starts and ends pieces."""
+    size = len(is_final)
 
-    def tally(words: pa.Array, word_counts: pa.Array) -> tuple:
-        encoded, word_counts = tokenizer.encode_words(words), word_counts.to_numpy()
-        ids, sizes = encoded.flatten().to_numpy(), lengths_of(encoded)
-        weights, place = np.repeat(word_counts, sizes), ranges(1, sizes)
-        roles = (True, place == 1, place == np.repeat(sizes, sizes))
-        sums = np.stack([np.bincount(ids, weights * role, size) for role in roles])
-        sums[:, -1] = word_counts[lengths_of(words) == len(END)].sum()
-        seen = np.flatnonzero(sums[0])
-        return seen, *sums[:, seen]
+    def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros((size + 1, 2))
+        for block in _id_blocks(batches, size):
+            ids = block.flatten().to_numpy().astype(int)
+            starts_piece = np.roll(is_final.take(ids), 1)
+            counts[:size] += np.bincount(2 * ids + starts_piece, minlength=2 * size).reshape(-1, 2)
+            counts[size, 1] += len(block)
+        return counts
 
-    tallies = map_blocks(counts, tally, "id int, uses double, starts double, ends double", 2 << 20)
-    table = tallies.groupBy("id").sum("uses", "starts", "ends").toArrow()
-    sums = np.zeros((3, size))
-    sums[:, table["id"].to_numpy()] = [column.to_numpy() for column in table.columns[1:]]
-    uses, starts, ends = sums
-    return uses, 2 * (2 * starts > uses) + (2 * ends > uses)
+    inside, starting = _summed(texts, tally, (size + 1, 2)).T
+    return inside + starting, 2 * (starting > inside) + np.append(is_final, True)
 
 
-def _mean_change(
-    texts: DataFrame, tokenizer: BpeTokenizer, network: AttentionNetwork, rate: float
-) -> np.ndarray:
+def _mean_change(texts: DataFrame, network: AttentionNetwork, rate: float) -> np.ndarray:
     """Train a copy of the network per partition, and average the changes by tokens seen."""
     size = len(network.parameters)
     # The number of tokens travels behind the parameters, and is summed along with them.
-    padded_size = (size // _PARAMETERS_PER_ROW + 1) * _PARAMETERS_PER_ROW
-    names = [f"value_{number}" for number in range(_PARAMETERS_PER_ROW)]
+    shape = (size // _PARAMETERS_PER_ROW + 1, _PARAMETERS_PER_ROW)
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         own, tokens = copy.deepcopy(network), 0
         trainer = Trainer(own, rate)
-        for column in (batch.column(0) for batch in batches):
-            for part in slices(lengths_of(column), _BLOCK_BYTES):
-                ids = tokenizer.encode_split(_lower_words(column[part]))
-                trainer.learn(ids)
-                tokens += len(ids.flatten()) + len(ids)
-        report = np.zeros(padded_size)
-        report[:size], report[size] = own.parameters - network.parameters, 1
-        report = tokens * report.reshape(-1, _PARAMETERS_PER_ROW)
-        changed = np.flatnonzero(report.any(axis=1))
-        yield pa.record_batch([changed, *report[changed].T], names=["row", *names])
-
-    reports = texts.mapInArrow(train, ", ".join(["row bigint", *(f"{n} double" for n in names)]))
-    table = reports.groupBy("row").sum(*names).toArrow()
-    sums = np.zeros((_PARAMETERS_PER_ROW, padded_size // _PARAMETERS_PER_ROW))
-    sums[:, table["row"].to_numpy()] = [column.to_numpy() for column in table.columns[1:]]
-    sums = sums.T.ravel()
+        for ids in _id_blocks(batches, network.end_id):
+            trainer.learn(ids)
+            tokens += len(ids.flatten()) + len(ids)
+        change = np.zeros(shape)
+        change.ravel()[: size + 1] = np.append(own.parameters - network.parameters, 1)
+        return tokens * change
+
+    sums = _summed(texts, train, shape).ravel()
     return (sums[:size] / max(sums[size], 1)).astype(np.float32)

@@ -34,7 +34,10 @@ _LETTER_OF = np.array(sorted(_BYTE_OF, key=_BYTE_OF.get))
 # Within pieces, each added token is written as one further letter.
 _FIRST_ADDED = max(_BYTE_OF) + 1
 
-_LOWER_CASE_LATIN = "".join(letter for letter in map(chr, range(0x180)) if letter.islower())
+# A plain word is a stem of lower-case Latin letters, perhaps with these marks after it.
+_STEM_LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.islower())
+_MARKS = '!"#$%&)*,.:;?'
+_PLAIN_WORD = f"^[{_STEM_LETTERS}]+[{_MARKS}]*$"
 
 
 class BpeTokenizer:
@@ -59,19 +62,22 @@ class BpeTokenizer:
         self._added_letter = {text: chr(code) for code, text in enumerate(added, _FIRST_ADDED)}
         longest_first = sorted(added, key=len, reverse=True)
         self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        suffix = model.get("end_of_word_suffix") or ""
         self._inner_ids, self._final_ids = (
             np.array([*(ids.get(chr(c) + end, -1) for c in range(_FIRST_ADDED)), *added.values()])
-            for end in ("", model.get("end_of_word_suffix") or "")
+            for end in ("", suffix)
         )
 
         names = {number: name for name, number in (ids | added).items()}
         self.vocabulary_size = max(names) + 1
         spelled, self._separator = (_as_bytes, b"") if definition["decoder"] else (str.encode, b" ")
         self._tokens = pa.array([spelled(names.get(n, "")) for n in range(self.vocabulary_size)])
+        #: For each id, whether the vocabulary marks it as the end of a piece.
+        self.is_final = pc.ends_with(self._tokens, suffix).to_numpy(zero_copy_only=False)
 
-        letters = "".join(map(chr, _LETTER_OF[list(_LOWER_CASE_LATIN.encode())]))
-        #: Whether white space only separates words, so that each word can be encoded alone.
-        self.is_word_based = self._pieces(f"{_LOWER_CASE_LATIN} \t\n" * 2) == [letters] * 2
+        stem = "".join(map(chr, _LETTER_OF[list(_STEM_LETTERS.encode())]))
+        #: Whether white space only separates words, and a plain word's pieces are stem and marks.
+        self.is_word_based = self._pieces(f"{_STEM_LETTERS}{_MARKS} \t\n" * 2) == [stem, _MARKS] * 2
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
 
@@ -91,11 +97,11 @@ class BpeTokenizer:
         words = words.cast(pa.string())
         place = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(place < 0)
-        # Most words are one piece as they stand, and can skip the library.
-        is_plain = pc.match_substring_regex(words.take(new), f"^[{_LOWER_CASE_LATIN}]+$")
+        # Most words are plain, and can skip the library.
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD)
         is_plain = is_plain.to_numpy(zero_copy_only=False) & self.is_word_based
         plain, other = words.take(new[is_plain]), words.take(new[~is_plain])
-        plain_ids = as_lists(*self._merge(_LETTER_OF[flat_bytes(plain)[0]], lengths_of(plain)))
+        plain_ids = self._encode_plain(plain)
 
         known = len(self._known_words)
         ids = pa.concat_arrays([self._known_ids, plain_ids, self._encode_any(other.to_pylist())])
@@ -127,6 +133,12 @@ class BpeTokenizer:
                 pieces += [piece for piece, _ in self._splitter.pre_tokenize_str(normal)]
         return pieces
 
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        stems = lengths_of(pc.ascii_rtrim(words, _MARKS))
+        sizes = np.stack([stems, lengths_of(words) - stems], axis=1)
+        ids, counts = self._merge(_LETTER_OF[flat_bytes(words)[0]], sizes[sizes > 0])
+        return as_lists(ids, totals(counts, 1 + (sizes[:, 1] > 0)))
+
     def _encode_any(self, texts: Sequence[str]) -> pa.ListArray:
         pieces = pa.array(map(self._pieces, texts), pa.list_(pa.string()))
         encoded = pieces.flatten().dictionary_encode()

@@ -9,10 +9,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from cartpulse.llm import lm_scoring
+from cartpulse.llm import word_unigrams
 from cartpulse.llm.attention import AttentionNetwork, Shape, Trainer, windows
-from cartpulse.llm.lm_scoring import score_texts, train_language_model
+from cartpulse.llm.lm_scoring import score_texts, train_and_score, train_language_model
 from tests.llm.samples import ODD_ROWS, assert_extras_kept, documents, prose
 
 SHAPE = Shape(width=8, window=8, overlap=3, classes=4)
@@ -34,8 +35,9 @@ def test_windows_count_each_token_once_and_give_it_context():
     for batch in windows(id_lists(*lists), END, SHAPE.window, SHAPE.overlap):
         for row, place in np.argwhere(batch.counted):
             seen = counted[batch.text[row]]
-            assert batch.inputs[row, : place + 1].tolist() == [END, *seen][-place - 1 :]
-            assert place >= min(len(seen), SHAPE.overlap)
+            context = batch.inputs[row, : SHAPE.window - batch.targets.shape[1] + place + 1]
+            assert context.tolist() == [END, *seen][-len(context) :]
+            assert len(context) > min(len(seen), SHAPE.overlap)
             seen.append(batch.targets[row, place])
     assert counted == [[*ids, END] for ids in lists]
 
@@ -50,10 +52,11 @@ def test_predictions_sum_to_one_and_ignore_what_follows(network):
 def test_gradients_equal_finite_differences(network):
     network.parameters = 3 * network.parameters.astype(np.float64)
     ids = id_lists([3, 1, 4, 1, 5, 8, 2, 6, 5, 3, 5], [2, 7])
-    (batch,) = windows(ids, END, SHAPE.window, SHAPE.overlap)
-    d_weights, d_embedded = network.gradients(batch)
-    d_embeddings = np.zeros_like(network.embeddings)
-    np.add.at(d_embeddings, batch.inputs, d_embedded)
+    d_weights, d_embeddings = 0, np.zeros_like(network.embeddings)
+    for batch in windows(ids, END, SHAPE.window, SHAPE.overlap):
+        of_weights, of_inputs = network.gradients(batch)
+        d_weights += of_weights
+        np.add.at(d_embeddings, batch.inputs, of_inputs)
     for index, gradient in enumerate([*d_weights, *d_embeddings.ravel()]):
         before = network.score(ids).sum()
         network.parameters[index] += 1e-7
@@ -70,7 +73,7 @@ def test_attention_learns_what_the_last_token_cannot_tell():
 
 
 def test_base_scores_equal_brute_force(spark, tokenizer, without_broadcast, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(word_unigrams, "REMEMBERED_WORDS", 50)
     train = [*ODD_ROWS, *((n, prose(n, 300).title()) for n in range(300))]
     fresh = prose("fresh", 300)
     rows = [*ODD_ROWS, (1, fresh), (2, " ".join(word[::-1] for word in fresh.split())), (3, "ünï")]
@@ -83,7 +86,7 @@ def test_base_scores_equal_brute_force(spark, tokenizer, without_broadcast, monk
 
     counts = Counter(token for _, text in train for token in tokens(text))
     total = counts.total() + len(counts) + 1
-    assert model.train_tokens == counts.total() and 0 < len(model.frequent_words) <= 50
+    assert model.words.tokens == counts.total() and 0 < len(model.words.frequent) <= 50
     assert len(scored) == len(rows)
     assert_extras_kept(scored, "score")
     for row in scored:
@@ -100,6 +103,16 @@ def test_base_scores_equal_brute_force(spark, tokenizer, without_broadcast, monk
     assert mean[1] > by_counts + 0.2 and mean[1] > mean[2] + 1
 
 
+def test_held_out_rows_teach_the_model_nothing(spark, tokenizer):
+    docs = documents(spark, [(n, prose(n)) for n in range(20)]).coalesce(1)
+    is_training = F.col("doc_id") < 10
+    model, scored = train_and_score(docs, is_training, tokenizer)
+    alone = train_language_model(docs.where(is_training), tokenizer)
+    assert model.words.tokens == alone.words.tokens == 10 * 61
+    assert np.allclose(model.network.parameters, alone.network.parameters)
+    assert all((row.n_known == row.n_tokens) == (row.doc_id < 10) for row in scored.collect())
+
+
 def test_empty_tables(spark, tokenizer, no_documents):
     model = train_language_model(no_documents, tokenizer)
     assert score_texts(no_documents, model).collect() == []
