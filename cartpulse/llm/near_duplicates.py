@@ -1,126 +1,29 @@
 """Groups near-duplicate documents by banded DartMinHash signatures and an exact check.
 
 Two texts are linked if the weighted Jaccard similarity of their word shingles reaches a threshold,
-and a class is whatever links connect. Equal texts are collapsed first. Texts that agree in a band
-of their signatures share a bucket, in which they are compared in two steps:
-
-1. Each is compared with the bucket's first text. That joins a group of copies in linear time.
-2. Where a bucket still holds several classes, the texts outside its largest class are compared with
-   those of the other classes, so that no link is lost.
-
-Buckets are cut into tiles of bounded size for this, and no pairs are listed within a class. A tile
-is screened by whole signatures, and only the texts of close pairs are fetched and checked.
+and a class is whatever links connect. Equal texts are collapsed first, and the links between the
+others are found by :mod:`cartpulse.llm.bucket_search`. No pairs are listed within a class.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartpulse.llm.arrays import as_binary, as_lists, flat_bytes, ranges, slices
-from cartpulse.llm.blocks import map_groups, with_block_columns
+from cartpulse.llm.blocks import with_block_columns
+from cartpulse.llm.bucket_search import BucketSearch
 from cartpulse.llm.columns import unused_name, whole_text
 from cartpulse.llm.corpus import read_table
-from cartpulse.llm.dart_minhash import shingle_counts, signatures
 from cartpulse.llm.scratch import lean_storage
-from cartpulse.operators.graph import connected_components
-from cartpulse.operators.joins import SkewedKey, lookup
+from cartpulse.llm.similarity import TEXT_BLOCK_BYTES, Similarity
+from cartpulse.operators.joins import lookup
 from cartpulse.sources.workspace import materialize, materialize_result
 
-_TILE_SIDE = 256
-_TEXT_BLOCK_BYTES = 1 << 20
-_PAIRS_AT_ONCE = 1 << 13
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """When two texts are near duplicates, and how candidates are sought.
-
-    With the defaults, a pair right at the threshold is overlooked about once in 7,000 times, and a
-    pair at 0.85 once in three million. No pair below the threshold is ever linked. A lower
-    threshold needs more or shorter bands.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    bands: int = 32
-    band_size: int = 6
-
-    @property
-    def coordinates(self) -> int:
-        """The size of a signature, which keeps one byte of each coordinate."""
-        return self.bands * self.band_size
-
-    def sign(self, texts: pa.Array) -> list[pa.Array]:
-        """The signature of each text."""
-        values = signatures(shingle_counts(texts, self.shingle_words), self.coordinates)
-        return [as_binary(values.astype(np.uint8), np.full(len(texts), self.coordinates))]
-
-    def screen(self, tiles: pa.Array, signed: pa.Array, *columns: pa.Array) -> tuple:
-        """The rows of some tiles that are in a close pair, the asking ones with their partners.
-
-        A pair counts only in the first band that it shares, and only if its signatures fall short
-        of the threshold by at most four standard deviations.
-        """
-        tile, band, node, label, is_open, asks = (
-            column.to_numpy(zero_copy_only=False) for column in (tiles, *columns)
-        )
-        values = flat_bytes(signed)[0].reshape(-1, self.coordinates)
-        expected = self.threshold * self.coordinates
-        enough = expected - 4 * math.sqrt(expected * (1 - self.threshold))
-
-        asking, asked = np.flatnonzero(asks), np.flatnonzero(~asks)
-        firsts = np.searchsorted(tile[asked], tile[asking])
-        counts = np.searchsorted(tile[asked], tile[asking], "right") - firsts
-        close = [np.zeros((2, 0), np.int64)]
-        for part in slices(counts, _PAIRS_AT_ONCE):
-            a, b = np.repeat(asking[part], counts[part]), asked[ranges(firsts[part], counts[part])]
-            is_due = (label[a] != label[b]) & (~is_open[b] | (node[a] < node[b]))
-            pairs = np.stack([a[is_due], b[is_due]])
-            agree = values.take(pairs[0], axis=0) == values.take(pairs[1], axis=0)
-            is_close = agree.sum(axis=1, dtype=np.uint16) >= enough
-            shared = agree[is_close].reshape(-1, self.bands, self.band_size).all(axis=2)
-            pairs = pairs[:, is_close]
-            close.append(pairs[:, shared.argmax(axis=1) == band[pairs[0]]])
-
-        a, b = np.concatenate(close, axis=1)
-        rows = np.flatnonzero(np.bincount(np.append(a, b)))
-        partners = as_lists(node[b], np.bincount(a, minlength=len(tile))[rows])
-        return tile[rows], node[rows], label[rows], partners
-
-    def verify(
-        self, _: pa.Array, nodes: pa.Array, labels: pa.Array, partners: pa.Array, texts: pa.Array
-    ) -> np.ndarray:
-        """Links between labels for the pairs that are similar and not yet connected."""
-        sets, label = shingle_counts(texts, self.shingle_words), labels.to_pylist()
-        row_of = {node: row for row, node in enumerate(nodes.to_pylist())}
-        parent = {name: name for name in label}
-
-        def root(name: int) -> int:
-            while parent[name] != name:
-                parent[name] = parent[parent[name]]
-                name = parent[name]
-            return name
-
-        links = []
-        for a, others in enumerate(partners.to_pylist()):
-            for b in map(row_of.get, others):
-                ends = sorted((root(label[a]), root(label[b])))
-                if ends[0] != ends[1] and sets.similarity(a, b) >= self.threshold:
-                    parent[ends[1]] = ends[0]
-                    links.append(ends)
-        return np.array(links, np.int64).reshape(-1, 2).T
-
 
 def with_signatures(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add or replace ``signature``. The share of equal bytes in two estimates their similarity."""
     inputs = [whole_text()]
-    return with_block_columns(docs, inputs, similarity.sign, "signature binary", _TEXT_BLOCK_BYTES)
+    return with_block_columns(docs, inputs, similarity.sign, "signature binary", TEXT_BLOCK_BYTES)
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -167,15 +70,15 @@ def _earliest(*columns: str) -> Column:
 
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def classify() -> DataFrame:
-        texts = docs.select("doc_id", "text", _digest().alias("digest"))
+        texts = docs.select("doc_id", whole_text().alias("text"), _digest().alias("digest"))
         texts = texts.withColumn("row_key", _row_key(F.col("digest")))
         rows = materialize(with_signatures(texts, similarity).drop("text"))
         distinct = rows.groupBy("digest").agg(_earliest("signature").alias("first"))
         ordered = distinct.select("digest", "first.*").orderBy("lacks_id", "doc_id", "row_key")
         nodes = materialize(ordered.withColumn("node", F.monotonically_increasing_id()))
 
-        labelled = nodes.select("digest", "doc_id", "row_key", F.col("node").alias("label"))
-        labelled = materialize(_relabelled(labelled, *_merges(nodes, texts, similarity)))
+        search = BucketSearch(nodes, texts.select("row_key", "text"), similarity)
+        labelled = search.with_labels(nodes.select("digest", "doc_id", "row_key", "node"))
         firsts = labelled.groupBy("label").agg(_earliest().alias("first"))
         classes = lookup(labelled.select("digest", "label"), firsts, "label")
         return lookup(rows.drop("signature"), classes, "digest").select(
@@ -187,70 +90,3 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     with lean_storage(docs.sparkSession):
         return materialize_result(classify)
-
-
-def _relabelled(rows: DataFrame, *merges: DataFrame) -> DataFrame:
-    for merge in merges:
-        moved = lookup(rows, merge.toDF("label", "merged_into"), "label", "left")
-        rows = moved.withColumn("label", F.coalesce("merged_into", "label")).drop("merged_into")
-    return rows
-
-
-def _merges(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> list[DataFrame]:
-    """The components that the two steps find: of nodes first, and then of their labels."""
-    band, size = F.col("band"), similarity.band_size
-    bands = nodes.withColumn("band", F.explode(F.lit(list(range(similarity.bands)))))
-    bucket = F.xxhash64(band, F.substring("signature", band * size + 1, size)).alias("bucket")
-    bands = bands.select(bucket, band, "node")
-    by_bucket = SkewedKey(bands, "bucket")
-    shared = bands.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-    members = materialize(by_bucket.lookup(bands, materialize(shared.where("size > 1"))))
-    candidates = nodes.join(members.select("node").distinct(), "node").join(texts, "row_key")
-    candidates = candidates.select("row_key", "node", "signature", whole_text().alias("text"))
-    candidates = materialize(candidates.dropDuplicates(["row_key"]).drop("row_key"))
-
-    members = members.withColumn("label", F.col("node"))
-    stars = members.withColumns({"is_open": F.col("node") == F.col("first"), "open": F.lit(1)})
-    first_merge = connected_components(_links(stars, candidates, similarity))
-
-    members = materialize(_relabelled(members, first_merge))
-    classes = members.groupBy("bucket", "size", "label").count().where("count < size")
-    largest = classes.groupBy("bucket").agg(F.max(F.struct("count", "label")).alias("largest"))
-    mixed = by_bucket.lookup(members, largest).withColumns(
-        {
-            "is_open": F.col("label") != F.col("largest.label"),
-            "open": F.col("size") - F.col("largest.count"),
-        }
-    )
-    return [first_merge, connected_components(_links(mixed, candidates, similarity))]
-
-
-def _links(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each bucket's ``open`` members with all ``size`` of them, tile by tile."""
-    rows, columns = (F.ceil(F.col(name) / _TILE_SIDE) for name in ("open", "size"))
-    own_row, own_column = (F.pmod(F.xxhash64("node"), count) for count in (rows, columns))
-
-    def seat(row: Column, column: Column, asks: bool) -> Column:
-        return F.struct(F.xxhash64("bucket", row, column).alias("tile"), F.lit(asks).alias("asks"))
-
-    asked = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: seat(row, own_column, False))
-    asking = F.transform(F.sequence(F.lit(0), columns - 1), lambda at: seat(own_row, at, True))
-    seats = F.when(F.col("is_open"), F.concat(asked, asking)).otherwise(asked)
-    seated = members.select("band", "node", "label", "is_open", F.inline(seats))
-    signed = _with_candidate(seated, candidates, "signature")
-    close = map_groups(
-        signed.select("tile", "signature", "band", "node", "label", "is_open", "asks"),
-        similarity.screen,
-        "tile bigint, node bigint, label bigint, partners array<bigint>",
-    )
-    return map_groups(
-        _with_candidate(close, candidates, "text").select(*close.columns, "text"),
-        similarity.verify,
-        "source bigint, target bigint",
-        _TEXT_BLOCK_BYTES,
-    )
-
-
-def _with_candidate(rows: DataFrame, candidates: DataFrame, column: str) -> DataFrame:
-    # Spark underrates the size of exploded rows and compressed texts, and must broadcast neither.
-    return rows.join(candidates.select("node", column).hint("merge"), "node")

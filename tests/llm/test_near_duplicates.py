@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
 
-from cartpulse.llm import near_duplicates
+from cartpulse.llm import bucket_search
 from cartpulse.llm.arrays import mix
 from cartpulse.llm.dart_minhash import WeightedSets, signatures
 from cartpulse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from tests.llm.brute_force import classes_by_hand
 from tests.llm.samples import ODD_ROWS, assert_extras_kept, documents, prose, with_words_changed
 
 
@@ -26,25 +26,28 @@ def planted_rows():
     return [*enumerate([*copies[::-1], *links, *one_passage, *at_threshold, *others]), *ODD_ROWS]
 
 
-def classes_by_hand(rows):
-    words = [(text or "").lower().encode().split() for _, text in rows]
-    bags = [Counter(tuple(w[n : n + 5]) for n in range(max(len(w) - 4, 1))) for w in words]
-    sizes, labels = [bag.total() for bag in bags], list(range(len(rows)))
-    for a, b in combinations(range(len(rows)), 2):
-        shared = (bags[a] & bags[b]).total()
-        if 5 * shared >= 4 * (sizes[a] + sizes[b] - shared):
-            labels = [labels[a] if label == labels[b] else label for label in labels]
-    named = [(doc_id, label) for (doc_id, _), label in zip(rows, labels) if doc_id is not None]
-    lowest = {label: doc_id for doc_id, label in sorted(named, reverse=True)}
-    return Counter((doc_id, lowest.get(label)) for (doc_id, _), label in zip(rows, labels))
-
-
 def test_classes_equal_brute_force_across_small_tiles(spark, without_broadcast, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_TILE_SIDE", 4)
+    monkeypatch.setattr(bucket_search, "_TILE_SIDE", 4)
     found = near_duplicate_classes(documents(spark, planted_rows())).collect()
     assert Counter(map(tuple, found)) == classes_by_hand(planted_rows())
 
 
+def test_a_common_passage_is_not_paired_up_and_hides_no_link(spark, monkeypatch):
+    template = [f"{prose('template', 170)} {prose(-n, 5 + n % 150)}" for n in range(300)]
+    rows = [*planted_rows(), *enumerate(template[::-1], 1000)]
+    seated, most_open = bucket_search._seated, []
+
+    def watched(members):
+        most_open.append(members.groupBy().max("open").first()[0])
+        return seated(members)
+
+    monkeypatch.setattr(bucket_search, "_MANY_OPEN", 12)
+    monkeypatch.setattr(bucket_search, "_seated", watched)
+    found = near_duplicate_classes(documents(spark, rows)).collect()
+    assert Counter(map(tuple, found)) == classes_by_hand(rows)
+    assert len(most_open) > 2 and max(most_open) < len(template) / 10
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [*ODD_ROWS, (9500, prose("no id")), (5, with_words_changed(prose("one id"), {0}))]
     kept = drop_near_duplicates(documents(spark, rows)).collect()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 
 import numpy as np
@@ -10,6 +9,7 @@ import numpy as np
 from cartpulse.llm.corpus import read_table
 from cartpulse.llm.decision_lists import Condition, DecisionList, Rule, learn_decision_list
 from cartpulse.llm.quality_rules import drop_poor_documents, learn_quality_rules, with_quality
+from tests.llm.brute_force import counted_by_hand
 from tests.llm.samples import ODD_ROWS, assert_extras_kept, documents, prose
 
 SYMBOLS = Rule((Condition("symbols_per_word", True, 0.5),))
@@ -29,22 +29,6 @@ ROWS = [
 ]
 
 
-def counted_by_hand(text):
-    words = re.findall(r"[^\x20\x09-\x0D]+", text)
-    lines = [line for line in text.split("\n") if line.strip(" \t\x0b\x0c\r")]
-    windows = [tuple(words[n : n + 5]) for n in range(len(words) - 4)]
-    seen = Counter(windows)
-    repeated = {n + k for n, window in enumerate(windows) if seen[window] > 1 for k in range(5)}
-    return (
-        len(words),
-        sum(map(len, words)),
-        sum(letter in "#*$%&|<>" for letter in text),
-        len(lines) - len(set(lines)),
-        len(repeated),
-        len(words) < 10 or 100 * len(repeated) > 20 * len(words),
-    )
-
-
 def test_counts_and_verdicts(spark):
     docs, rules = documents(spark, ROWS), DecisionList((SYMBOLS, SHOUTING))
     rows = with_quality(docs, rules).collect()

@@ -20,6 +20,7 @@ from cartpulse.llm.repeated_passages import (
     with_repeated_spans,
 )
 from cartpulse.llm.suffix_arrays import cut_segments, maximal_repeats
+from tests.llm.brute_force import removed_by_hand
 from tests.llm.samples import ODD_ROWS, assert_extras_kept, documents, prose, with_words_changed
 
 PASSAGE, DIGITS = prose("passage", 80), "".join(map(str, range(100, 140)))
@@ -43,21 +44,6 @@ ROWS = [
 FEW_LETTERS = st.lists(st.sampled_from(b"\x00ab"), min_size=3, max_size=12).map(bytes)
 
 
-def removed_by_hand(rows, window):
-    """For each id and text, whether each of its bytes goes."""
-    texts = {(doc_id, text): (text or "").encode() for doc_id, text in rows}
-    first = {}
-    for (doc_id, _), data in texts.items():
-        for at in range(len(data) - window + 1) if doc_id is not None else ():
-            first[data[at : at + window]] = min(first.get(data[at : at + window], doc_id), doc_id)
-    marks = {key: np.zeros(len(data), bool) for key, data in texts.items()}
-    for (doc_id, text), data in texts.items():
-        for at in range(len(data) - window + 1) if doc_id is not None else ():
-            if first[data[at : at + window]] < doc_id:
-                marks[doc_id, text][at : at + window] = True
-    return marks
-
-
 def assert_spans_are_exact(found, rows, window):
     marks = removed_by_hand(rows, window)
     assert len(found) == len(rows)
