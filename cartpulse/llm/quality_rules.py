@@ -113,9 +113,16 @@ def learn_quality_rules(
     Labels with a null id or quality, or without a document, are ignored; of several labels for one
     id the lowest holds. Without labels of both kinds there are no rules.
     """
-    drawn = F.xxhash64("doc_id")
-    known = labels.select("doc_id", "quality").dropna().groupBy("doc_id")
-    sample = known.agg((F.min("quality") == 0).alias("is_poor")).orderBy(drawn).limit(max_labels)
+    drawn, known = F.xxhash64("doc_id"), labels.select("doc_id", "quality").dropna()
+    # Only about twice as many labels as needed go on to be sorted, however many there are.
+    wanted_share = 2 * max_labels / max(known.count(), 1)
+    sample = (
+        known.where(drawn / 2.0**64 + 0.5 <= wanted_share)
+        .groupBy("doc_id")
+        .agg((F.min("quality") == 0).alias("is_poor"))
+        .orderBy(drawn)
+        .limit(max_labels)
+    )
     counted = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
