@@ -4,7 +4,8 @@ One suffix array over a corpus fits no task, so the suffixes are divided by anch
 :mod:`cartpulse.llm.suffix_arrays`):
 
 1. Only anchors are shuffled, to learn which of them occur in more than one document.
-2. The segments under those anchors are cut from the texts and shuffled by anchor.
+2. The segments under those anchors are cut from the texts and shuffled by anchor, each once per
+   block of documents with the places that it has there.
 3. Each task builds enhanced suffix arrays over its segments and scans them for maximal repeats.
 
 Hashes only decide which bytes meet; matches are found on the bytes themselves and are exact. No
@@ -24,13 +25,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartpulse.llm.arrays import as_binary, as_lists, as_records, flat_bytes, owners, ranges, runs
+from cartpulse.llm.arrays import as_lists, as_records, flat_bytes, lengths_of, owners, runs
 from cartpulse.llm.blocks import map_blocks, map_groups
 from cartpulse.llm.columns import let, unused_name, with_fields
 from cartpulse.llm.corpus import read_table
 from cartpulse.llm.scratch import lean_storage
-from cartpulse.llm.suffix_arrays import cut_segments, maximal_repeats
-from cartpulse.operators.joins import lookup
+from cartpulse.llm.suffix_arrays import cut_segments, maximal_repeats, split_by_window
+from cartpulse.operators.joins import SkewedKey, lookup
 from cartpulse.session import shuffle_partitions
 from cartpulse.sources.workspace import materialize, materialize_result
 
@@ -42,12 +43,8 @@ _MANY_COPIES = 1_000
 _MANY_SEGMENTS = 10_000
 _SAMPLE_FRACTION = 0.01
 
-_SEGMENTS = "anchor bigint, segment binary, doc_id bigint, variant int, start int"
-_SCANNED = (
-    "stands_for binary, "
-    "repeats array<struct<repeat_id:bigint, first_doc_id:bigint, offset:int, length:int>>, "
-    "places array<struct<doc_id:bigint, variant:int, start:int>>"
-)
+_PLACES = "places array<struct<doc_id:bigint, variant:int, start:int>>"
+_REPEATS = "repeats array<struct<repeat_id:bigint, first_doc_id:bigint, offset:int, length:int>>"
 
 
 def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -131,19 +128,22 @@ def _placed_repeats(docs: DataFrame, window: int) -> DataFrame:
     texts = docs.select("doc_id", _variant().alias("variant"), _text_bytes().alias("data"))
     texts = texts.where(F.isnotnull("doc_id"))
     segments = materialize_result(lambda: _shared_segments(texts, window))
-    segments = _without_crowded_anchors(segments, window).withColumn("hash", F.xxhash64("segment"))
+    segments = segments.withColumn("hash", F.xxhash64("segment"))
 
-    frequent = _sampled_keys(segments, "hash", F.count("*"), _MANY_COPIES)
-    copies = lookup(segments, frequent, "hash", "left_semi").drop("hash")
+    sample = segments.sample(_SAMPLE_FRACTION, seed=0)
+    frequent = _frequent_keys(sample, "hash", F.sum(F.size("places")), _MANY_COPIES)
+    copies = lookup(segments, frequent, "hash", "left_semi")
     others = lookup(segments, frequent, "hash", "left_anti").drop("hash")
-    extremes = F.explode(F.array(F.min("doc_id"), F.max("doc_id"))).alias("doc_id")
-    stand_ins = copies.groupBy("anchor", "segment").agg(extremes)
-    entries = others.unionByName(stand_ins, allowMissingColumns=True)
-    scanned = materialize(map_groups(entries, partial(_scan, window), _SCANNED))
+    ids, nowhere = F.col("places.doc_id"), [F.lit(None).alias(n) for n in ("variant", "start")]
+    extremes = (F.min(F.array_min(ids)), F.max(F.array_max(ids)))
+    places = F.array(*(F.struct(doc_id.alias("doc_id"), *nowhere) for doc_id in extremes))
+    stand_ins = copies.groupBy("anchor", "segment").agg(places.alias("places"))
+    schema = f"stands_for binary, {_REPEATS}, {_PLACES}"
+    scanned = materialize(map_groups(others.union(stand_ins), partial(_scan, window), schema))
 
-    findings = scanned.select(F.col("stands_for").alias("segment"), "repeats").dropna()
-    placed = scanned.select(F.inline("places"), "repeats")
-    return placed.union(lookup(copies, materialize(findings), "segment").select(*placed.columns))
+    findings = materialize(scanned.select(F.col("stands_for").alias("segment"), "repeats").dropna())
+    of_copies = lookup(copies, findings, "segment").select("places", "repeats")
+    return of_copies.union(scanned.select(of_copies.columns)).select(F.inline("places"), "repeats")
 
 
 def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
@@ -156,9 +156,38 @@ def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
         "bucket bigint, anchors array<bigint>, doc_ids array<bigint>",
     )
     shared = map_groups(dealt, _shared_anchors, "doc_id bigint, anchor bigint")
-    wanted = shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("anchor"))
-    sought = texts.join(materialize(wanted.toDF("doc_id", "anchors")), "doc_id")
-    return map_blocks(sought, partial(_extract_segments, window), _SEGMENTS)
+    wanted = (
+        _with_crowded_anchors(shared, texts, window)
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_list("anchor").alias("anchors"), F.collect_list("crowded").alias("crowded"))
+    )
+    return map_blocks(
+        texts.join(materialize(wanted), "doc_id"),
+        partial(_extract_segments, window),
+        f"anchor bigint, segment binary, {_PLACES}",
+    )
+
+
+def _frequent_keys(sample: DataFrame, key: str, count: Column, many: int) -> DataFrame:
+    """The keys for which a sample puts the count at ``many`` or more, stored to know their size."""
+    counted = sample.groupBy(key).agg(count.alias("count"))
+    return materialize(counted.where(F.col("count") >= many * _SAMPLE_FRACTION).select(key))
+
+
+def _with_crowded_anchors(shared: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """Repeat an anchor as ``crowded`` if it belongs to a phrase with very many contexts."""
+
+    def all_segments(block: pa.Array) -> tuple:
+        data, offsets = flat_bytes(block)
+        segments = cut_segments(data, offsets, window)
+        return segments.anchor, segments.contents(data, offsets)
+
+    sample = texts.select("data").sample(_SAMPLE_FRACTION, seed=0)
+    segments = map_blocks(sample, all_segments, "anchor bigint, segment binary")
+    crowded = _frequent_keys(segments, "anchor", F.count_distinct("segment"), _MANY_SEGMENTS)
+    crowded = crowded.withColumn("crowded", F.col("anchor"))
+    return SkewedKey(segments, "anchor").lookup(shared, crowded, "left")
 
 
 def _extremes(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -197,57 +226,38 @@ def _shared_anchors(_: pa.Array, anchor_lists: pa.Array, id_lists: pa.Array) ->
 
 
 def _extract_segments(
-    window: int, doc_ids: pa.Array, variants: pa.Array, texts: pa.Array, anchor_lists: pa.Array
+    window: int, doc_ids: pa.Array, variants: pa.Array, texts: pa.Array, *anchor_lists: pa.Array
 ) -> tuple:
+    """Each distinct segment of a block that has a shared anchor, with its places."""
     data, offsets = flat_bytes(texts)
     segments = cut_segments(data, offsets, window)
-    is_shared = pc.is_in(segments.anchor, anchor_lists.flatten()).to_numpy(zero_copy_only=False)
-    text, start, size, anchor = (values[is_shared] for values in segments)
-    contents = as_binary(data[ranges(offsets[text] + start, size)], size)
-    return anchor, contents, doc_ids.take(text), variants.take(text), start
-
-
-def _sampled_keys(rows: DataFrame, key: str, count: Column, many: int) -> DataFrame:
-    """The keys for which a sample puts the count at ``many`` or more, stored to know their size."""
-    counted = rows.sample(_SAMPLE_FRACTION, seed=0).groupBy(key).agg(count.alias("count"))
-    return materialize(counted.where(F.col("count") >= many * _SAMPLE_FRACTION).select(key))
+    is_shared, is_crowded = (
+        pc.is_in(segments.anchor, anchors.flatten()).to_numpy(zero_copy_only=False)
+        for anchors in anchor_lists
+    )
+    shared = segments.where(is_shared)
+    shared = split_by_window(shared, is_crowded[is_shared], data, offsets, window)
+    encoded = shared.contents(data, offsets).dictionary_encode()
+    order = np.argsort(encoded.indices.to_numpy(), kind="stable")
+    firsts, counts = runs(encoded.indices.to_numpy()[order])
+    text, start, _, anchor = (values[order] for values in shared)
+    places = as_records(doc_id=doc_ids.take(text), variant=variants.take(text), start=start)
+    return anchor[firsts], encoded.dictionary, as_lists(places, counts)
 
 
-def _without_crowded_anchors(segments: DataFrame, window: int) -> DataFrame:
-    """Where a phrase has very many contexts, make each window a segment and its own anchor."""
-    crowded = _sampled_keys(segments, "anchor", F.count_distinct("segment"), _MANY_SEGMENTS)
-    if crowded.isEmpty():
-        return segments
-    shifts = F.explode(F.sequence(F.lit(0), F.octet_length("segment") - window))
-    single = F.substring("segment", F.col("shift") + 1, window)
-    moved = {"anchor": F.xxhash64(single), "segment": single, "start": F.expr("start + shift")}
-    windows = lookup(segments, crowded, "anchor", "left_semi").withColumn("shift", shifts)
-    ordinary = lookup(segments, crowded, "anchor", "left_anti")
-    return ordinary.unionByName(windows.withColumns(moved).drop("shift"))
-
-
-def _scan(
-    window: int,
-    _: pa.Array,
-    segments: pa.Array,
-    doc_ids: pa.Array,
-    variants: pa.Array,
-    starts: pa.Array,
-) -> tuple:
+def _scan(window: int, _: pa.Array, segments: pa.Array, place_lists: pa.Array) -> tuple:
     """For each distinct segment: the repeats in it that span documents, and the places it has."""
-    encoded = segments.dictionary_encode()
-    strings, string = encoded.dictionary, encoded.indices.to_numpy()
-    rows = np.argsort(string)
-    first, last = _extremes(doc_ids.to_numpy()[rows], runs(string[rows])[0])
+    encoded, places = segments.dictionary_encode(), place_lists.flatten()
+    strings, string = encoded.dictionary, np.repeat(encoded.indices, lengths_of(place_lists))
+    order = np.argsort(string)
+    first, last = _extremes(places.field("doc_id").to_numpy()[order], runs(string[order])[0])
     repeats = _repeats_across_documents(strings, first, last, window)
 
-    is_stand_in = starts.is_null().to_numpy(zero_copy_only=False)
+    is_stand_in = places.field("start").is_null().to_numpy(zero_copy_only=False)
     stands_for = pc.if_else(np.bincount(string, is_stand_in) > 0, strings, None)
-    rows = rows[~is_stand_in[rows]]
-    places = as_records(doc_id=doc_ids, variant=variants, start=starts).take(rows)
-    places = as_lists(places, np.bincount(string[rows], minlength=len(strings)))
-    has_repeats = pc.greater(pc.list_value_length(repeats), 0)
-    return tuple(column.filter(has_repeats) for column in (stands_for, repeats, places))
+    order = order[~is_stand_in[order]]
+    places = as_lists(places.take(order), np.bincount(string[order], minlength=len(strings)))
+    return tuple(column.filter(lengths_of(repeats) > 0) for column in (stands_for, repeats, places))
 
 
 def _repeats_across_documents(

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from cartpulse.llm.arrays import GOLDEN, flat_bytes, mix, owners, ranges, runs
+from cartpulse.llm.arrays import GOLDEN, as_binary, flat_bytes, mix, owners, ranges, runs
 
 # Stands for the byte before a string's start, and for a mixture of different bytes.
 DIVERSE = -1
@@ -31,6 +31,15 @@ class Segments(NamedTuple):
     size: np.ndarray
     anchor: np.ndarray
 
+    def where(self, chosen: np.ndarray) -> Segments:
+        """The segments that a mask selects."""
+        return self._make(values[chosen] for values in self)
+
+    def contents(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The bytes of each segment."""
+        rows, is_inside = _as_rows(data, offsets[self.text] + self.start, self.size)
+        return as_binary(rows[is_inside], self.size)
+
 
 class Repeats(NamedTuple):
     """The ``length`` and ``count`` of each repeat, and all occurrences, repeat by repeat."""
@@ -41,6 +50,13 @@ class Repeats(NamedTuple):
     offset: np.ndarray
 
 
+def _as_rows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Short strings as the rows of a matrix wider than any of them, and a mask of their bytes."""
+    width = int(sizes.max(initial=0)) + 1
+    rows = sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)[starts]
+    return rows, np.arange(width, dtype=np.int32) < sizes.astype(np.int32)[:, None]
+
+
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes at each position where they fit."""
     width = next(width for width in (8, 4, 2, 1) if width <= length)
@@ -91,6 +107,19 @@ def cut_segments(data: np.ndarray, offsets: np.ndarray, window: int) -> Segments
     return Segments(text, starts - offsets[text], sizes, anchors)
 
 
+def split_by_window(
+    segments: Segments, chosen: np.ndarray, data: np.ndarray, offsets: np.ndarray, window: int
+) -> Segments:
+    """Make each window of the chosen segments a segment, with its own hash as the anchor."""
+    if not chosen.any():
+        return segments
+    counts = segments.size[chosen] - window + 1
+    text, start = np.repeat(segments.text[chosen], counts), ranges(segments.start[chosen], counts)
+    anchor = mix(_substring_hashes(data, window)[offsets[text] + start]).view(np.int64)
+    singles = Segments(text, start, np.full(len(text), window), anchor)
+    return Segments(*map(np.append, segments.where(~chosen), singles))
+
+
 def left_diverse_intervals(
     common: Sequence[int], before: Sequence[int]
 ) -> Iterator[tuple[int, int, int]]:
@@ -123,10 +152,8 @@ def _sort_suffixes(
     data: np.ndarray, starts: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The order of some short suffixes, and the length that each shares with its successor."""
-    width = int(sizes.max(initial=0)) + 1
-    padded = sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)[starts]
-    padded *= np.arange(width, dtype=np.int32) < sizes.astype(np.int32)[:, None]
-    order = np.lexsort((sizes, padded.view(f"S{width}").ravel()))
+    padded = np.multiply(*_as_rows(data, starts, sizes))
+    order = np.lexsort((sizes, padded.view(f"S{padded.shape[1]}").ravel()))
     padded, sizes = padded[order], sizes[order]
     differs = padded[:-1] != padded[1:]
     differs[:, -1] = True
