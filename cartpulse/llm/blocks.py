@@ -75,6 +75,8 @@ def _blocks(batches: Batches, limit: int) -> Batches:
                 sizes += lengths_of(column) * (8 if pa.types.is_list(column.type) else 1)
         for rows in slices(sizes, limit):
             yield batch[rows]
+    # A Python worker outlives its task, and Arrow would keep the task's peak memory for it.
+    pa.default_memory_pool().release_unused()
 
 
 def _group_blocks(batches: Batches, limit: int) -> Batches:

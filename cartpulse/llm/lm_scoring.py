@@ -22,7 +22,7 @@ from cartpulse.llm.attention import AttentionNetwork, Shape, Trainer
 from cartpulse.llm.blocks import BLOCK_BYTES, with_block_columns
 from cartpulse.llm.columns import whole_text
 from cartpulse.llm.corpus import read_table
-from cartpulse.llm.scratch import lean_storage
+from cartpulse.llm.scratch import small_batches
 from cartpulse.llm.tokenizer import BpeTokenizer
 from cartpulse.llm.word_unigrams import (
     FREQUENT_PART,
@@ -138,7 +138,8 @@ def _encoded(
     rows = docs.select("text", others, is_training.alias("is_training"))
     schema = f"subwords binary, {FREQUENT_PART}"
     rows = with_block_columns(rows, [whole_text()], encode, schema, WORD_BLOCK_BYTES)
-    return materialize(rows.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    with small_batches(docs.sparkSession):
+        return materialize(rows.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
 
 def _scored(encoded: DataFrame, model: LanguageModel) -> DataFrame:
@@ -178,7 +179,8 @@ def _summed(rows: DataFrame, tally: _Tally, shape: tuple[int, int]) -> np.ndarra
         yield pa.record_batch([filled, *matrix[filled].T], names=["row", *names])
 
     reports = rows.mapInArrow(report, ", ".join(["row bigint", *(f"{n} double" for n in names)]))
-    places, *columns = reports.groupBy("row").sum(*names).toArrow().columns
+    with small_batches(rows.sparkSession):
+        places, *columns = reports.groupBy("row").sum(*names).toArrow().columns
     sums = np.zeros(shape)
     sums.T[:, places.to_numpy()] = [column.to_numpy() for column in columns]
     return sums

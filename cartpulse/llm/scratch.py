@@ -1,4 +1,4 @@
-"""Keeps the disk use of operators with several steps near that of their largest step."""
+"""Session settings that keep down the disk and the memory of operators with several steps."""
 
 from __future__ import annotations
 
@@ -19,3 +19,15 @@ def lean_storage(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.parquet.compression.codec": "zstd",
     }
     return session_settings(spark, settings)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, read and pass on whole documents in batches of a few megabytes.
+
+    Spark's defaults suit short rows. With documents they tie up hundreds of megabytes per task.
+    """
+    settings = {
+        "spark.sql.parquet.columnarReaderBatchSize": "128",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "7680k",
+    }
+    return session_settings(spark, settings)

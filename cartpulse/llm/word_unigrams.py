@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartpulse.llm.arrays import Words, as_lists, split_words, totals
 from cartpulse.llm.blocks import map_blocks
 from cartpulse.llm.columns import whole_text
-from cartpulse.llm.scratch import lean_storage
+from cartpulse.llm.scratch import lean_storage, small_batches
 from cartpulse.llm.tokenizer import REMEMBERED_BYTES, REMEMBERED_WORDS
 from cartpulse.operators.joins import lookup
 from cartpulse.sources.workspace import materialize
@@ -70,7 +70,7 @@ def count_words(docs: DataFrame) -> WordUnigrams:
     by_block = map_blocks(texts, count_block, "word string, count bigint", WORD_BLOCK_BYTES)
     # Each block has summed its own words, so summing again before the shuffle would gain little.
     summed = by_block.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
-    with lean_storage(docs.sparkSession):
+    with lean_storage(docs.sparkSession), small_batches(docs.sparkSession):
         counts = materialize(summed)
     tokens, distinct = counts.agg(F.sum("count"), F.count("*")).first()
     return WordUnigrams(counts, _frequent_words(counts), tokens or 0, distinct)
