@@ -166,4 +166,5 @@ def judge_quality(spark: SparkSession, data_dir: str, max_labels: int = MAX_LABE
     """Learn quality rules from the labelled documents, and judge every document by them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     rules = learn_quality_rules(docs, read_table(spark, data_dir, "labels"), max_labels)
-    return with_quality(docs, rules).drop("text")
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return with_quality(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
