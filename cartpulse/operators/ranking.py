@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartpulse.operators.joins import SkewedKey, with_true_size
+from cartpulse.operators.joins import SkewedKey, fits_broadcast, with_true_size
 from cartpulse.sources.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -62,7 +62,12 @@ def with_position(
 def with_rank(
     rows: DataFrame, order: Order, running_totals: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """:func:`with_position` with the number as the 32-bit ``rank`` that reports carry."""
+    """:func:`with_position` with the number as the 32-bit ``rank`` that reports carry.
+
+    Rows that are few enough to be broadcast are numbered by one task, without being stored first.
+    """
+    if not running_totals and fits_broadcast(rows):
+        return rows.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     numbered = with_position(rows, order, running_totals)
     return numbered.withColumn("rank", F.col("position").cast("int")).drop("position")
 
