@@ -47,7 +47,7 @@ class Replay(PublishedFolder):
             return
 
         records = self.spark.read.schema(schemas.MESSAGES).parquet(*changed)
-        if base.parts:
+        if any(stamps.get(name) != stamp for name, stamp in copied.items()):
             # A file that was rewritten or renamed also holds records that are copied already.
             known = self._read(base.parts.values(), schemas.MESSAGES)
             records = records.join(known, ["msg_offset", "broker_time"], "left_anti")
