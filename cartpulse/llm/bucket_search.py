@@ -49,8 +49,8 @@ class BucketSearch:
         stars = self._as_stars(bands, F.min("node"))
         self._stars = materialize(stars).withColumns({"label": F.col("node"), "shared": F.lit(1.0)})
 
-        candidates = nodes.join(self._stars.select("node").distinct(), "node")
-        candidates = candidates.join(texts, "row_key").select("row_key", "node", "signature", "text")
+        involved = nodes.join(self._stars.select("node").distinct(), "node")
+        candidates = involved.join(texts, "row_key").select("row_key", "node", "signature", "text")
         self._candidates = materialize(candidates.dropDuplicates(["row_key"]).drop("row_key"))
 
     def with_labels(self, rows: DataFrame) -> DataFrame:

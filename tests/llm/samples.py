@@ -11,9 +11,10 @@ SYLLABLES = "an ba ci do el fu ga hi jo ka lé mi no pü qua ri so tu ve wo".spl
 COMMON_WORDS = "the of and to in is".split()
 
 # Names of the operators' working and result columns. Every test table has them as extra columns.
-CLASHING_NAMES = """anchor class_id copy data decoded fingerprint found ids input_0 kept label length
-    n_chars n_words node offset other_0 piece pieces position record row row_key row_number score
-    sequence_id shard signature SLOT spans start tie token_ids variant _row _salt _slice""".split()
+CLASHING_NAMES = """anchor class_id copy data decoded fingerprint found ids input_0 is_training kept
+    label length n_chars n_words node offset others piece pieces position record row row_key
+    row_number score sequence_id shard signature SLOT spans start subwords tie token_ids variant
+    _row _salt _slice""".split()
 EXTRA_COLUMNS = [*CLASHING_NAMES, "odd.name"]
 
 

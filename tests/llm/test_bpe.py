@@ -6,6 +6,7 @@ import json
 import os
 import random
 import sys
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,7 @@ def test_trees_merge_the_leftmost_pair_of_the_lowest_rank(pieces):
     merges = [(*pair, draw.randrange(6)) for pair in pairs]
 
     def merged(ids):
-        while ranked := [(pairs.index(p), n) for n, p in enumerate(zip(ids, ids[1:])) if p in pairs]:
+        while ranked := [(pairs.index(p), n) for n, p in enumerate(pairwise(ids)) if p in pairs]:
             rank, at = min(ranked)
             ids = [*ids[:at], merges[rank][2], *ids[at + 2 :]]
         return ids

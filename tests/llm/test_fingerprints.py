@@ -46,7 +46,8 @@ def test_fingerprints_and_likeness(spark):
 def test_spans_have_equal_hashes_exactly_if_they_are_equal(spark):
     spans = list(product([None, -1, *range(17)], repeat=2))
     schema = "text string, spans array<struct<start:int, end:int>>"
-    table = spark.createDataFrame([(TEXT, spans), (OTHER, spans), (None, spans), ("x", None)], schema)
+    rows = [(TEXT, spans), (OTHER, spans), (None, spans), ("x", None)]
+    table = spark.createDataFrame(rows, schema)
     pairs = {
         ((row.text or "")[max(start or 0, 0) : max(end or 0, 0)], value)
         for row in with_span_hashes(table.coalesce(1)).collect()
