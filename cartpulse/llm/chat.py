@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartpulse.llm.columns import whole_text
+from cartpulse.session import shuffle_partitions
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -97,7 +98,8 @@ def _spread(planned: DataFrame) -> DataFrame:
         planned.where(is_long)
         .withColumn("first", firsts)
         .withColumn("sizes", F.slice("sizes", F.col("first"), _EXAMPLES_PER_TASK))
-        .repartition("conv_id", "first")
+        # A fixed number keeps Spark from merging partitions that are small until expanded.
+        .repartition(shuffle_partitions(planned.sparkSession), "conv_id", "first")
     )
     return planned.where(~is_long).union(shares.drop("first"))
 
