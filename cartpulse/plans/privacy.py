@@ -53,7 +53,7 @@ def erasure_report(log: DataFrame, requests: DataFrame) -> DataFrame:
 
 def erase_from_log(shop: ShopData, emails: DataFrame, target: EventLog) -> None:
     """Publish the shop's log with the events of the given emails made anonymous."""
-    history = shop.history()
+    history = shop.history_to_rewrite()
     target.rewrite(history._replace(events=anonymized_log(history.events, emails)))
 
 

@@ -37,10 +37,12 @@ def successor_log(shop: ShopData, folder: str) -> EventLog:
 def start_log(shop: ShopData, folder: str) -> EventLog:
     """The log in a folder, which on first use starts as the shop's, sorted for lookups."""
     log = EventLog(shop.spark, folder)
-    if not ((published := log.history()) and published.is_whole):
-        history = shop.history()
+    if (published := log.history()) and published.parquet_bytes is not None:
+        shop.check_taken_in(published)
+    else:
+        history = shop.history_to_rewrite()
         events = log_rows(history.events).orderBy("email", "event_time", "product_id")
-        successor_log(shop, folder).rewrite(History(events, history.archive, is_lower_cased=True))
+        successor_log(shop, folder).rewrite(history._replace(events=events, is_lower_cased=True))
     return log
 
 
@@ -75,15 +77,12 @@ def compact(shop: ShopData, target: EventLog) -> None:
 
     Files cover ranges of day and email, so a lookup opens few of them, and a heavy day or shopper
     simply gets more. The new log is published only if it holds exactly the rows of the old one.
+    Compacting a log again in place rewrites only the days that have gained rows.
     """
-    history = shop.history()
-    events, verify = _by_day(history.events)
-    target.rewrite_by_day(History(events, history.archive, is_lower_cased=True), verify)
-
-
-def compact_days(log: DataFrame, target: EventLog) -> None:
-    """Like :func:`compact` for just the days that occur in ``log``. Other days stay untouched."""
-    target.replace_days(*_by_day(log))
+    if target.is_by_day() and target.path.is_same(shop.published_log.path):
+        target.fold_into_days(_by_day)
+    else:
+        target.rewrite_by_day(shop.history_to_rewrite(), _by_day)
 
 
 @job
@@ -113,7 +112,7 @@ def expire_before(shop: ShopData, cutoff: Column, target: EventLog) -> None:
     Rows without a time are kept. Log and archive are published in one step, so after any stop a
     row is in exactly one of them.
     """
-    history, is_expired = shop.history(), F.col("event_time") < cutoff
+    history, is_expired = shop.history_to_rewrite(), F.col("event_time") < cutoff
     archive = summed_counts(count_by_product(history.events.where(is_expired)), history.archive)
     kept = history.events.where(~is_expired | F.isnull("event_time"))
     target.rewrite(history._replace(events=kept, archive=archive))

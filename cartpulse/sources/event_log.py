@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from cartpulse import schemas
+from cartpulse.functions.times import utc_day
 from cartpulse.sources.folders import FolderTable, Manifest
 from cartpulse.sources.targets import Batch, Target
 
@@ -16,17 +17,22 @@ _STORED_EVENTS = f"{schemas.EVENTS}, readmitted boolean"
 _ARCHIVE, _LEAVING = "archive", "leaving"
 _DAY_PREFIX = "event_day="
 
+#: Gives events with lower-cased emails and their ``event_day``, and a check of the written rows.
+DayLayout = Callable[[DataFrame], tuple[DataFrame, Callable[[DataFrame], None]]]
+
 
 class History(NamedTuple):
     """One version of a log: its events, and the counts per product of expired ones, if any.
 
-    A log that ``is_whole`` has taken in ``tracking_log.parquet``; any other one continues it.
+    ``parquet_bytes`` is the size of ``tracking_log.parquet`` when the log took it in. A log that
+    has not done so continues it.
     """
 
     events: DataFrame
     archive: DataFrame | None = None
     is_lower_cased: bool = False
-    is_whole: bool = True
+    parquet_bytes: int | None = None
+    version: int = 0
 
 
 class EventLog(FolderTable):
@@ -51,7 +57,8 @@ class EventLog(FolderTable):
             self._read(parts.values(), schema),
             self._read([archive], schemas.COUNTS) if archive else None,
             manifest.properties.get("is_lower_cased", True),
-            manifest.properties.get("is_whole", False),
+            manifest.properties.get("parquet_bytes"),
+            manifest.version,
         )
 
     def read(self, schema: str = schemas.EVENTS) -> DataFrame:
@@ -71,23 +78,36 @@ class EventLog(FolderTable):
 
     def rewrite(self, history: History) -> None:
         """Make the given events and archived counts the whole log."""
-        base = self.manifest()
+        base = self._base_of(history)
         self._publish_history(base, {"history": self._write(history.events, self.schema)}, history)
 
-    def rewrite_by_day(self, history: History, verify: Callable[[DataFrame], None]) -> None:
-        """:meth:`rewrite` into one folder for each value of the events' column ``event_day``.
+    def rewrite_by_day(self, history: History, layout: DayLayout) -> None:
+        """:meth:`rewrite` into one folder per day. If the check raises, nothing is published."""
+        base, parts = self._base_of(history), self._write_days(history.events, layout)
+        self._publish_history(base, parts, history._replace(is_lower_cased=True))
 
-        ``verify`` sees the written rows before readers do; if it raises, nothing is published.
-        """
-        base = self.manifest()
-        self._publish_history(base, self._write_days(history.events, verify), history)
+    def is_by_day(self) -> bool:
+        """Whether the log is divided by day, apart from later appends."""
+        return any(name.startswith(_DAY_PREFIX) for name in self.manifest().parts)
 
-    def replace_days(self, events: DataFrame, verify: Callable[[DataFrame], None]) -> None:
-        """Like :meth:`rewrite_by_day`, but every other day and all later appends stay."""
+    def fold_into_days(self, layout: DayLayout) -> None:
+        """Merge the later appends into their days. All other days stay untouched."""
+        base = self.manifest()
+        settled = {n: base.parts[n] for n in base.parts if n.startswith((_DAY_PREFIX, _ARCHIVE))}
+        if loose := [part for name, part in base.parts.items() if name not in settled]:
+            appended = self._read(loose, schemas.EVENTS)
+            days = appended.select(utc_day("event_time")).distinct().collect()
+            events = self.read_days(day for (day,) in days).union(appended)
+            self._publish(base, {**settled, **self._write_days(events, layout)})
+
+    def _base_of(self, history: History) -> Manifest:
         base = self.manifest()
-        self._publish(base, {**base.parts, **self._write_days(events, verify)})
+        if base.applied and base.version != history.version:
+            raise RuntimeError(f"{self.path} has changed since it was read; run the job again")
+        return base
 
-    def _write_days(self, events: DataFrame, verify: Callable[[DataFrame], None]) -> dict[str, str]:
+    def _write_days(self, events: DataFrame, layout: DayLayout) -> dict[str, str]:
+        events, verify = layout(events)
         part = self._write(events, f"{schemas.EVENTS}, event_day date", partition_by="event_day")
         names = [name for name in (self.path / part).names() if name.startswith(_DAY_PREFIX)]
         days = {name: f"{part}/{name}" for name in names}
@@ -97,8 +117,8 @@ class EventLog(FolderTable):
     def _publish_history(self, base: Manifest, parts: dict[str, str], history: History) -> None:
         if history.archive is not None:
             parts[_ARCHIVE] = self._write(history.archive, schemas.COUNTS)
-        properties = {"is_whole": True, "is_lower_cased": history.is_lower_cased}
-        self._publish(base, parts, None, properties)
+        noted = {"parquet_bytes": history.parquet_bytes, "is_lower_cased": history.is_lower_cased}
+        self._publish(base, parts, None, noted)
 
     def _arranged(self, rows: DataFrame, is_merge: bool) -> DataFrame:
         return (rows.orderBy if is_merge else rows.sortWithinPartitions)("email", "event_time")

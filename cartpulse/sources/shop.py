@@ -65,13 +65,32 @@ class ShopData:
         """The whole current log, from one version of it."""
         return self._continued(self.published_log.history(), lambda rows: rows)
 
+    def history_to_rewrite(self) -> History:
+        """:meth:`history`, marked as standing for the Parquet log in its present size."""
+        return self.history()._replace(parquet_bytes=self._parquet_log_bytes())
+
+    def check_taken_in(self, published: History) -> None:
+        """Fail if the Parquet log has gained events that a log made from it would leave out."""
+        if self._parquet_log_bytes() > published.parquet_bytes:
+            raise ValueError(
+                f"{self.path('tracking_log')} has grown since a published log replaced it; "
+                "move the new files away and append their events to that log"
+            )
+
+    def _parquet_log_bytes(self) -> int:
+        stored = SharedPath(self.spark, self.path("tracking_log"))
+        return stored.size() if stored.exists() else 0
+
     def _continued(self, published: History | None, select: _Selection) -> History:
         """Put rows of the Parquet log before the published ones, unless those took them in."""
         if published is None:
             return History(select(self._read("tracking_log", schemas.EVENTS)))
-        if published.is_whole or not SharedPath(self.spark, self.path("tracking_log")).exists():
-            return published
-        return History(select(self._read("tracking_log", schemas.EVENTS)).union(published.events))
+        if published.parquet_bytes is not None:
+            self.check_taken_in(published)
+        elif SharedPath(self.spark, self.path("tracking_log")).exists():
+            events = select(self._read("tracking_log", schemas.EVENTS)).union(published.events)
+            return published._replace(events=events, is_lower_cased=False)
+        return published
 
     @property
     def tracking_log(self) -> DataFrame:

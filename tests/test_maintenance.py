@@ -113,18 +113,36 @@ def test_compacted_files_hold_one_day_in_email_order(spark, awkward_shop, tmp_pa
         assert columns["email"] == sorted(columns["email"], key=lambda e: (e is not None, e))
 
 
-def test_rewriting_one_day_leaves_the_others_untouched(spark, output):
-    table, monday = EventLog(spark, output), at().date()
+def test_rewriting_one_day_leaves_the_others_untouched(spark, tmp_path):
     rows = [(at(), 1, "a", ADD), (None, 2, None, ADD), (at(days=1), 3, "a", ADD)]
-    upkeep.compact_days(frame(spark, rows), table)
+    shop, monday = ShopData(spark, write_shop(tmp_path, tracking_log=rows)), at().date()
+    table = shop.published_log
+    upkeep.compact(shop, table)
     untouched = sorted(table.read_days([monday, None]).inputFiles())
     assert len(untouched) == 2
 
-    late = [(at(days=1), 4, "b", ADD)]
-    upkeep.compact_days(table.read_days([at(days=1).date()]).union(frame(spark, late)), table)
-    assert sorted(table.read_days([monday, None]).inputFiles()) == untouched
-    upkeep.compact_days(table.read(), table)
-    assert bag(table.read()) == Counter(rows + late)
+    late = [(at(days=1), 4, "b", ADD), (at(days=2), 4, "b", ADD)]
+    table.append(frame(spark, late), Batch("stream"))
+    for _ in range(2):
+        upkeep.compact(shop, table)
+        assert sorted(table.read_days([monday, None]).inputFiles()) == untouched
+        assert bag(shop.tracking_log) == Counter(rows + late)
+    assert bag(table.read_days([at(days=1).date()])) == Counter([rows[2], late[0]])
+
+
+def test_a_rewrite_never_hides_events_that_it_has_not_read(spark, tmp_path):
+    shop, event = ShopData(spark, str(tmp_path)), frame(spark, [(at(), 1, "a", ADD)])
+    event.write.parquet(shop.path("tracking_log"))
+    outdated = shop.history_to_rewrite()
+    shop.published_log.append(event, Batch("stream"))
+    with pytest.raises(RuntimeError, match="changed since it was read"):
+        shop.published_log.rewrite(outdated)
+
+    shop.published_log.rewrite(shop.history_to_rewrite())
+    assert shop.tracking_log.count() == 2
+    event.write.parquet(shop.path("tracking_log"), mode="append")
+    with pytest.raises(ValueError, match="has grown"):
+        shop.history()
 
 
 def test_a_lookup_in_the_compacted_log_is_pushed_to_parquet(spark, tmp_path, capsys):
@@ -138,12 +156,13 @@ def test_a_lookup_in_the_compacted_log_is_pushed_to_parquet(spark, tmp_path, cap
         assert tuples(found, "product_id") == [(1,)]
 
 
-def test_a_compaction_that_alters_a_row_is_not_published(spark, output, monkeypatch):
+def test_a_compaction_that_alters_a_row_is_not_published(spark, tmp_path, output, monkeypatch):
+    shop = ShopData(spark, write_shop(tmp_path, tracking_log=[(at(), 1, "a", ADD)]))
     table = EventLog(spark, output)
     write = table._write
     monkeypatch.setattr(table, "_write", lambda rows, *a, **k: write(rows.replace(1, 2), *a, **k))
     with pytest.raises(upkeep.CompactionError):
-        upkeep.compact_days(frame(spark, [(at(), 1, "a", ADD)]), table)
+        upkeep.compact(shop, table)
     assert not table.exists()
 
 
