@@ -134,18 +134,28 @@ def _placed_repeats(docs: DataFrame, window: int) -> DataFrame:
     frequent = _frequent_keys(sample, "hash", F.sum(F.size("places")), _MANY_COPIES)
     copies = lookup(segments, frequent, "hash", "left_semi")
     others = lookup(segments, frequent, "hash", "left_anti").drop("hash")
-    ids, nowhere = F.col("places.doc_id"), [F.lit(None).alias(n) for n in ("variant", "start")]
+    ids = F.col("places.doc_id")
+    nowhere = [F.expr(f"int(null) AS {n}") for n in ("variant", "start")]
     extremes = (F.min(F.array_min(ids)), F.max(F.array_max(ids)))
     places = F.array(*(F.struct(doc_id.alias("doc_id"), *nowhere) for doc_id in extremes))
     stand_ins = copies.groupBy("anchor", "segment").agg(places.alias("places"))
-    schema = f"stands_for binary, {_REPEATS}, {_PLACES}"
-    scanned = materialize(map_groups(others.union(stand_ins), partial(_scan, window), schema))
+    scanned = _scanned(others.union(materialize(stand_ins)), window)
 
     findings = materialize(scanned.select(F.col("stands_for").alias("segment"), "repeats").dropna())
     of_copies = lookup(copies, findings, "segment").select("places", "repeats")
     return of_copies.union(scanned.select(of_copies.columns)).select(F.inline("places"), "repeats")
 
 
+def _scanned(segments: DataFrame, window: int) -> DataFrame:
+    """Scan the anchors in two halves, so that only half of the largest shuffle is ever on disk."""
+    schema = f"stands_for binary, {_REPEATS}, {_PLACES}"
+    lower, upper = (
+        materialize(map_groups(segments.where(half), partial(_scan, window), schema))
+        for half in ("anchor < 0", "anchor >= 0")
+    )
+    return lower.union(upper)
+
+
 def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
     """The segments whose anchor occurs in more than one document."""
     size = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
