@@ -48,9 +48,10 @@ def _as_written(message: Column, key: str, text: Column) -> Column:
     """A text field. If it was sent as a number, it keeps the digits that the parser tidied up."""
     value = message[key]
     numbers = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
-    equal = F.filter(numbers, lambda number: number.try_cast("double") == value.try_cast("double"))
+    # The key may occur again, also in a nested object, so the number is picked by its value.
+    place = F.array_position(numbers.try_cast("array<double>"), value.try_cast("double"))
     may_be_number = value.between("-", ":")
-    return F.coalesce(F.when(may_be_number, F.try_element_at(equal, F.lit(-1))), value)
+    return F.coalesce(F.when(may_be_number, F.get(numbers, (place - 1).cast("int"))), value)
 
 
 def with_message_fields(payloads: DataFrame) -> DataFrame:
