@@ -40,7 +40,7 @@ _BLOCK_TAGS = frozenset(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer form header label menu nav object select svg template
+    """aside audio button canvas dialog footer header label menu nav object select svg template
     video""".split()
 )
 # For each tag, the open elements that it ends besides a paragraph.
@@ -70,10 +70,16 @@ class Setting(NamedTuple):
     """What the enclosing elements say about a text."""
 
     mark: int = UNMARKED
-    is_furniture: bool = False
+    in_furniture: bool = False
+    in_form: bool = False
     is_heading: bool = False
     is_link: bool = False
 
+    @property
+    def is_furniture(self) -> bool:
+        """Whether the text belongs to a menu, an advert, a form or the like."""
+        return self.in_furniture or self.in_form
+
 
 class Series(NamedTuple):
     """What the paragraphs of one text have in common: their parent's number, tag and class."""
@@ -125,7 +131,9 @@ def _setting_inside(tag: str, attributes: dict[str, str], outer: Setting) -> Set
     is_furniture = bool(tag in _FURNITURE_TAGS or is_named or is_hidden)
     return Setting(
         max(mark, outer.mark),
-        is_furniture or (outer.is_furniture and not is_main),
+        is_furniture or (outer.in_furniture and not is_main),
+        # Some sites wrap the whole page in a form.
+        tag == "form" or (outer.in_form and mark < IN_MAIN),
         outer.is_heading or tag in _HEADING_TAGS,
         outer.is_link or (tag == "a" and "href" in attributes),
     )

@@ -27,6 +27,7 @@ LAYOUTS = {
         <div>{KEYWORDS}</div><div>{prose(4, 20)}</div><div>&copy; {prose(5)}</div>""",
     "opaque": f"""<div class="a1"><p>{prose(4, 20)}</p></div><div class="a2">{ARTICLE}</div>
         <div class="a3"><p>{prose(5, 25)}</div><div><h3>3 Comments</h3><p>{prose(6, 300)}</div>""",
+    "in a form": f"<form><p>{prose(4)}</p><article>{ARTICLE}<form>{prose(5)}</form></article>",
     "table": f"<TABLE><TR><TD>{MENU}<TD>{ARTICLE}<TR><TD><A HREF=/>{prose(4)}</A></TABLE>",
     "teaser": f"<article><a href='/next'>Next story</a> soon</article><div>{ARTICLE}</div>",
 }
