@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cache, cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,10 @@ def with_true_size(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def _sample_of(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(*columns).sample(_SAMPLE_FRACTION, seed=0)
+
+
 class SkewedKey:
     """A key together with its hot values: those that would fill half a shuffle partition.
 
@@ -40,14 +44,24 @@ class SkewedKey:
     """
 
     def __init__(self, rows: DataFrame, key: str | Sequence[str]) -> None:
-        self._rows = rows
         self.columns = [key] if isinstance(key, str) else list(key)
+        self._sample = lambda: _sample_of(rows, self.columns)
+
+    @classmethod
+    def several(cls, rows: DataFrame, *keys: str | Sequence[str]) -> list[SkewedKey]:
+        """Keys of one table that share a sample, so that the table is scanned once at most."""
+        skewed = [cls(rows, key) for key in keys]
+        columns = sorted({column for key in skewed for column in key.columns})
+        shared_sample = cache(lambda: materialize(_sample_of(rows, columns)))
+        for key in skewed:
+            key._sample = shared_sample
+        return skewed
 
     @cached_property
     def _loads(self) -> dict[int, float]:
         """The hash of each hot value, with its rows measured in half partitions."""
-        halves = 2 * shuffle_partitions(self._rows.sparkSession)
-        sample = self._rows.select(*self.columns).sample(_SAMPLE_FRACTION, seed=0)
+        sample = self._sample()
+        halves = 2 * shuffle_partitions(sample.sparkSession)
         counts = sample.select(F.xxhash64(*self.columns).alias("hash")).rollup("hash").count()
         # At most ``halves`` values can be hot. The rollup's total, with a null hash, sorts first.
         largest = counts.orderBy(F.desc("count"), F.asc_nulls_first("hash")).take(halves + 1)

@@ -24,7 +24,8 @@ def section_hit_rates(log: DataFrame, products: DataFrame, k: int = SECTION_SIZE
     Both sections are frozen as they stood when the week began, so they cannot see its purchases.
     """
     events = identified(log, "event_time")
-    by_product, catalog = SkewedKey(log, "product_id"), products.select("product_id")
+    by_product, by_email = SkewedKey.several(events, "product_id", "email")
+    catalog = products.select("product_id")
     bought = events.where(is_purchase()).select(
         "email", "product_id", utc_week("event_time").alias("week_start")
     )
@@ -40,12 +41,12 @@ def section_hit_rates(log: DataFrame, products: DataFrame, k: int = SECTION_SIZE
     trending = trending.groupBy("as_of").agg(F.collect_list("product_id").alias("trending"))
 
     moments = bought.select("email", "moment").distinct()
-    recent = latest_products_before(events, moments, SkewedKey(events, "email").is_hot, k)
+    recent = latest_products_before(events, moments, by_email.is_hot, k)
     recent = by_product.lookup(recent, catalog, "left_semi")
     recent = recent.groupBy("email", "moment").agg(F.collect_list("product_id").alias("recent"))
 
-    shown = SkewedKey(bought, ["email", "moment"]).lookup(bought, recent, "left")
-    return _rates(SkewedKey(bought, "as_of").lookup(shown, trending, "left"))
+    by_buyer, by_week = SkewedKey.several(bought, ["email", "moment"], "as_of")
+    return _rates(by_week.lookup(by_buyer.lookup(bought, recent, "left"), trending, "left"))
 
 
 def _rates(shown: DataFrame) -> DataFrame:

@@ -97,13 +97,13 @@ def recent_sections_at_login(
     """
     events = identified(log, "event_time")
     logins = identified(attempts).withColumnRenamed("attempted_at", "moment")
-    is_hot = hot_in_any(SkewedKey(events, "email"), SkewedKey(logins, "email"))
+    by_product, by_shopper = SkewedKey.several(events, "product_id", "email")
+    by_moment, by_login = SkewedKey.several(logins, ["email", "moment"], "email")
+    is_hot = hot_in_any(by_shopper, by_login)
     lists = latest_products_before(events, logins.select("email", "moment").distinct(), is_hot, k)
-    shown = SkewedKey(log, "product_id").lookup(lists, products.select("product_id"), "left_semi")
-    return (
-        SkewedKey(logins, ["email", "moment"])
-        .lookup(logins.distinct(), shown)
-        .select("attempt_id", "email", "rank", "product_id", "last_seen")
+    shown = by_product.lookup(lists, products.select("product_id"), "left_semi")
+    return by_moment.lookup(logins.distinct(), shown).select(
+        "attempt_id", "email", "rank", "product_id", "last_seen"
     )
 
 

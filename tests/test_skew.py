@@ -104,3 +104,10 @@ def test_copies_are_numbered_across_chunks(spark):
     counts = spark.range(-1, 12).toDF("times")
     copies = numbered_copies(counts, "times", "copy", chunk_size=5)
     assert sorted(tuples(copies)) == [(n, copy) for n in range(12) for copy in range(1, n + 1)]
+
+
+def test_keys_with_a_shared_sample_find_their_own_hot_values(facts):
+    rows = facts.withColumn("unique", F.monotonically_increasing_id())
+    by_key, by_unique = SkewedKey.several(rows, "key", "unique")
+    assert set(tuples(rows.where(by_key.is_hot), "key")) == {(7,), (None,)}
+    assert by_unique.is_hot is None
