@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpulse.operators.joins import SkewedKey, fits_broadcast
@@ -87,7 +87,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has ``source`` and ``target`` and is undirected. This is randomised contraction
     (Bögeholz, Brand and Todor, ICDE 2020): each node merges into whichever of itself and its
     neighbours has the lowest hash. Every pass removes a constant share of the nodes, so even a long
-    chain takes a logarithmic number of passes.
+    chain takes a logarithmic number of passes. The first pass goes by the ids themselves, which
+    settles at once every component that is a star around its lowest id.
     """
     return materialize_result(lambda: _contracted(edges))
 
@@ -97,8 +98,7 @@ def _contracted(edges: DataFrame) -> DataFrame:
     merges = []
     for seed in count():
         ends = edges.select(F.explode(F.array("source", "target")).alias("node"), "*")
-        hashed = (F.struct(F.xxhash64(e, F.lit(seed)), F.col(e).alias("id")) for e in edges.columns)
-        lower_end = F.least(*hashed)
+        lower_end = F.least(*(_ranked(F.col(end), seed) for end in edges.columns))
         merge = materialize(ends.groupBy("node").agg(F.min(lower_end)["id"].alias("label")))
         merges.append(merge)
         moved = previous = edges
@@ -125,6 +125,11 @@ def _contracted(edges: DataFrame) -> DataFrame:
     return _relabelled(merges[0], later)
 
 
+def _ranked(node: Column, seed: int) -> Column:
+    rank = F.xxhash64(node, F.lit(seed)) if seed else node
+    return F.struct(rank.alias("rank"), node.alias("id"))
+
+
 def _relabelled(labels: DataFrame, merges: Sequence[DataFrame]) -> DataFrame:
     """Follow each node's label through further merges, as far as it takes part in them."""
     key = SkewedKey(labels, "label")
