@@ -13,6 +13,7 @@ equal results and an empty table stays empty. Columns with the names of added on
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,49 +28,63 @@ from cartpulse.llm.columns import whole_text
 # The two largest primes below 2 ** 31, each with an arbitrary base above all code points.
 MODULI = ((2_147_483_647, 1_583_458_089), (2_147_483_629, 911_382_323))
 
+# So many products of a code point and a power can be summed in 63 bits without being reduced.
+_ROW = 2048
+
 # The sums take 16 bytes for each code point.
 _BLOCK_BYTES = 1 << 20
 _MATCH = "struct<fingerprint:string, common_prefix:bigint, common_suffix:bigint, likeness:double>"
 
 
 class _Powers:
-    """The powers of a number modulo a prime, in a table that grows on demand."""
+    """The powers of a number modulo a prime, from one small table per digit of the exponent."""
 
     def __init__(self, base: int, prime: int) -> None:
-        self._base, self._prime, self._table = base, prime, np.ones(1, np.int64)
+        def table(factor: int) -> np.ndarray:
+            products = accumulate([factor] * (_ROW - 1), lambda a, b: a * b % prime, initial=1)
+            return np.fromiter(products, np.int64)
+
+        self._prime = prime
+        self._low, self._middle, self._high = (table(pow(base, _ROW**n, prime)) for n in range(3))
 
-    def below(self, exponent: int) -> np.ndarray:
-        """The powers from 0 up to the exponent, without it."""
-        while len(self._table) < exponent:
-            factor = pow(self._base, len(self._table), self._prime)
-            self._table = np.append(self._table, self._table * factor % self._prime)
-        return self._table[:exponent]
+    def __getitem__(self, exponents: np.ndarray) -> np.ndarray:
+        rows, low = np.divmod(exponents, _ROW)
+        upper = self._middle[rows % _ROW] * self._high[rows // _ROW] % self._prime
+        return self._low[low] * upper % self._prime
 
 
 _FIELDS = [(p, _Powers(base, p), _Powers(pow(base, -1, p), p)) for p, base in MODULI]
 
 
 class PrefixHashes:
-    """The prefix arrays of a block of texts. Positions count through all texts, end to end."""
+    """The prefix arrays of a block of texts. Positions count through all texts, end to end.
+
+    A prefix sum is kept in two parts: that of the full rows before it, and that within its row.
+    """
 
     def __init__(self, texts: pa.Array) -> None:
         self.lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
         self.starts = offsets_of(self.lengths)[:-1]
         self.ends = self.starts + self.lengths
-        joined = flat_bytes(texts)[0].tobytes().decode()
-        digits = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.int64) + 1
+        points = np.frombuffer(flat_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+        # A leading zero makes the sum up to a position exclude the code point there.
+        digits = np.zeros((len(points) // _ROW + 1, _ROW), np.uint32)
+        digits.ravel()[1 : len(points) + 1] = points + 1
         self._sums = []
         for prime, powers, _ in _FIELDS:
-            terms = digits * powers.below(len(digits))
-            # Dividing by a constant is several times as fast as taking the remainder.
-            self._sums.append(offsets_of(terms - terms // prime * prime))
+            within = digits * powers[np.arange(_ROW)]
+            np.cumsum(within, axis=1, out=within)
+            factors = powers[np.arange(0, digits.size, _ROW)]
+            before = offsets_of(within[:, -1] % prime * factors % prime)
+            self._sums.append((before, factors, within.ravel()))
 
     def span_hashes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """A hash of each span that depends on its contents alone."""
-        hashes = np.zeros(len(starts), np.int64)
-        for sums, (prime, _, inverses) in zip(self._sums, _FIELDS):
-            in_place = (sums[starts + lengths] - sums[starts]) % prime
-            hashes = hashes << 31 | in_place * inverses.below(len(sums))[starts] % prime
+        hashes, bounds = np.zeros(len(starts), np.int64), np.stack([starts, starts + lengths])
+        rows = bounds // _ROW
+        for (before, factors, within), (prime, _, inverses) in zip(self._sums, _FIELDS):
+            to_start, to_end = before[rows] + within[bounds] % prime * factors[rows]
+            hashes = hashes << 31 | (to_end - to_start) % prime * inverses[starts + 1] % prime
         return hashes
 
     def fingerprints(self) -> pa.Array:
