@@ -20,20 +20,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartpulse.llm.blocks import map_blocks, map_groups
-from cartpulse.llm.similarity import TEXT_BLOCK_BYTES, Similarity
+from cartpulse.llm.similarity import TEXT_BLOCK_BYTES, Similarity, as_stars
 from cartpulse.operators.graph import connected_components
 from cartpulse.operators.joins import SkewedKey, lookup
-from cartpulse.sources.workspace import materialize, materialize_measured, materialize_result
+from cartpulse.sources.workspace import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    materialize_result,
+)
 
 # These only decide how the work is spread, never which texts are linked.
 _TILE_SIDE = 256
 _MANY_OPEN = 2048
+_LINKS_PER_TASK = 200_000
 
 # Sums of shares may fall short of the truth by this much through rounding.
 _ROUNDING = 1e-9
 
 # ``shared`` is a bound on the part of a text's weight that it has in common with another class.
 _MEMBER = ["bucket", "band", "node", "label", "shared"]
+_LINK = "source bigint, target bigint"
 
 
 class BucketSearch:
@@ -123,10 +130,13 @@ class BucketSearch:
         links = map_groups(
             self._with_candidate(close, "text").select(*close.columns, "text"),
             self._similarity.verify,
-            "source bigint, target bigint",
+            _LINK,
             TEXT_BLOCK_BYTES,
         )
-        self._merges.append(connected_components(links))
+        # What tasks can connect on their own saves passes over the whole graph.
+        links, count = materialize_counted(links)
+        shares = links.repartition(count // _LINKS_PER_TASK + 1)
+        self._merges.append(connected_components(map_blocks(shares, as_stars, _LINK)))
         return self._merges[-1]
 
     def _with_candidate(self, rows: DataFrame, column: str) -> DataFrame:

@@ -86,19 +86,40 @@ class Similarity:
         """Links between labels for the pairs that are similar and not yet connected."""
         sets, label = shingle_counts(texts, self.shingle_words), labels.to_pylist()
         row_of = {node: row for row, node in enumerate(nodes.to_pylist())}
-        parent = {name: name for name in label}
-
-        def root(name: int) -> int:
-            while parent[name] != name:
-                parent[name] = parent[parent[name]]
-                name = parent[name]
-            return name
-
-        links = []
+        classes = _Classes()
         for a, others in enumerate(partners.to_pylist()):
             for b in map(row_of.get, others):
-                ends = sorted((root(label[a]), root(label[b])))
-                if ends[0] != ends[1] and sets.similarity(a, b) >= self.threshold:
-                    parent[ends[1]] = ends[0]
-                    links.append(ends)
-        return np.array(links, np.int64).reshape(-1, 2).T
+                is_new = classes.lowest(label[a]) != classes.lowest(label[b])
+                if is_new and sets.similarity(a, b) >= self.threshold:
+                    classes.join(label[a], label[b])
+        return classes.stars()
+
+
+def as_stars(sources: pa.Array, targets: pa.Array) -> np.ndarray:
+    """Links that connect the same labels as the given ones, each from the lowest of its class."""
+    classes = _Classes()
+    for link in zip(sources.to_pylist(), targets.to_pylist()):
+        classes.join(*link)
+    return classes.stars()
+
+
+class _Classes:
+    """Union-find over the labels of one block."""
+
+    def __init__(self) -> None:
+        self._parent: dict[int, int] = {}
+
+    def lowest(self, label: int) -> int:
+        while (parent := self._parent.get(label)) is not None:
+            self._parent[label] = self._parent.get(parent, parent)
+            label = parent
+        return label
+
+    def join(self, one: int, other: int) -> None:
+        low, high = sorted((self.lowest(one), self.lowest(other)))
+        if low != high:
+            self._parent[high] = low
+
+    def stars(self) -> np.ndarray:
+        labels = list(self._parent)
+        return np.array([[self.lowest(label) for label in labels], labels], np.int64)
