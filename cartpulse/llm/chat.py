@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartpulse.llm.columns import whole_text
+from cartpulse.llm.columns import let, whole_text
 from cartpulse.session import shuffle_partitions
 
 TURN_START = "<|im_start|>"
@@ -33,10 +33,6 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def _formatted(turn: Column) -> Column:
-    return F.concat(F.lit(TURN_START), turn["role"], F.lit("\n"), turn["text"], F.lit(TURN_END))
-
-
 def parse_turns(formatted: Column) -> Column:
     """The ``role`` and ``text`` of each turn of an example, as they were before formatting."""
 
@@ -56,52 +52,67 @@ def trainable_text() -> Column:
 def expand_conversations(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame:
     """One example for each assistant turn: all turns up to it, with only that reply trainable.
 
-    An example has ``conv_id``, its ``n_turns``, the formatted ``text``, and its loss mask as
-    ``loss_start`` and ``loss_length`` in code points. With ``keep_unanswered``, a conversation that
-    does not end in a reply also gives an example of all its turns with an empty mask.
+    An example has ``conv_id``, its ``n_turns``, whether it ``is_longest`` of its conversation, the
+    formatted ``text``, and its loss mask as ``loss_start`` and ``loss_length`` in code points. With
+    ``keep_unanswered``, a conversation that does not end in a reply also gives an example of all
+    its turns with an empty mask.
 
     Turns follow ``turn``, nulls last, then role and text. A repeated row is a further turn. A null
     role or text is empty, and rows without a ``conv_id`` form one conversation. Nothing is cut, so
     a conversation must fit in a row, as its last example does. Other input columns are ignored, and
     an empty table stays empty.
     """
-    parts = (whole_text(name).alias(name) for name in ("role", "text"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *parts)))
-
-    def escaped(turn: Column) -> Column:
-        role = F.url_encode(turn["role"]).alias("role")
-        return F.struct(role, escape(turn["text"]).alias("text"))
-
-    def example_size(turn: Column, index: Column) -> Column:
-        is_last = index + 1 == F.size("turns")
-        return F.when((turn["role"] == ASSISTANT) | (is_last & keep_unanswered), index + 1)
-
-    conversations = turns.groupBy("conv_id").agg(F.transform(ordered, escaped).alias("turns"))
-    planned = conversations.withColumn("sizes", F.array_compact(F.transform("turns", example_size)))
-
-    reply = F.element_at("turns", F.col("n_turns"))
-    trainable = F.when(reply["role"] == ASSISTANT, F.length(reply["text"])).otherwise(0)
-    text = F.array_join(F.transform(F.slice("turns", 1, F.col("n_turns")), _formatted), "")
-    return (
-        _spread(planned)
-        .select("conv_id", "turns", F.explode("sizes").alias("n_turns"))
-        .select("conv_id", "n_turns", text.alias("text"), trainable.alias("loss_length"))
-        .withColumn("loss_start", F.length("text") - len(TURN_END) - F.col("loss_length"))
+    conversations = _spread(_transcripts(turns, keep_unanswered))
+    text = F.substring("transcript", 1, F.col("end_byte")).cast("string")
+    return conversations.select("conv_id", "transcript", "most_turns", F.inline("cuts")).select(
+        "conv_id",
+        "n_turns",
+        (F.col("n_turns") == F.col("most_turns")).alias("is_longest"),
+        text.alias("text"),
+        (F.col("end") - len(TURN_END) - F.col("loss_length")).alias("loss_start"),
+        "loss_length",
+    )
+
+
+def _transcripts(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
+    """Each conversation formatted once, with the ``cuts`` at which its examples end."""
+    role, body = F.url_encode(whole_text("role")), F.col("body")
+    formatted = F.concat(F.lit(TURN_START), F.col("role"), F.lit("\n"), body, F.lit(TURN_END))
+    rows = turns.select("conv_id", "turn", role.alias("role"), escape(whole_text()).alias("body"))
+
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", body)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_reply, is_last = F.col("role") == ASSISTANT, F.lead("role").over(in_order).isNull()
+    cut = F.struct(
+        F.row_number().over(in_order).alias("n_turns"),
+        F.sum(F.length(formatted)).over(so_far).cast("int").alias("end"),
+        F.sum(F.octet_length(formatted)).over(so_far).cast("int").alias("end_byte"),
+        F.when(is_reply, F.length(body)).otherwise(0).alias("loss_length"),
+    )
+    measured = rows.withColumns({"cut": cut, "is_end": is_reply | (is_last & keep_unanswered)})
+
+    lines = F.sort_array(F.collect_list(F.struct("cut.n_turns", formatted.alias("text"))))
+    cuts = F.collect_list(F.when(F.col("is_end"), F.col("cut")))
+    return measured.groupBy("conv_id").agg(
+        F.array_join(lines["text"], "").cast("binary").alias("transcript"),
+        F.sort_array(cuts).alias("cuts"),
+        F.array_max(cuts["n_turns"]).alias("most_turns"),
     )
 
 
-def _spread(planned: DataFrame) -> DataFrame:
+def _spread(conversations: DataFrame) -> DataFrame:
     """Deal out the examples of long conversations, whose output grows with their length squared."""
-    is_long = F.size("sizes") > _EXAMPLES_PER_TASK
-    firsts = F.explode(F.sequence(F.lit(1), F.size("sizes"), F.lit(_EXAMPLES_PER_TASK)))
+    is_long = F.size("cuts") > _EXAMPLES_PER_TASK
+    firsts = F.explode(F.sequence(F.lit(1), F.size("cuts"), F.lit(_EXAMPLES_PER_TASK)))
     shares = (
-        planned.where(is_long)
+        conversations.where(is_long)
         .withColumn("first", firsts)
-        .withColumn("sizes", F.slice("sizes", F.col("first"), _EXAMPLES_PER_TASK))
+        .withColumn("cuts", F.slice("cuts", F.col("first"), _EXAMPLES_PER_TASK))
+        .withColumn("transcript", F.substring("transcript", 1, F.array_max("cuts.end_byte")))
         # A fixed number keeps Spark from merging partitions that are small until expanded.
-        .repartition(shuffle_partitions(planned.sparkSession), "conv_id", "first")
+        .repartition(shuffle_partitions(conversations.sparkSession), "conv_id", "first")
     )
-    return planned.where(~is_long).union(shares.drop("first"))
+    return conversations.where(~is_long).union(shares.drop("first"))
 
 
 def audit_examples(examples: DataFrame) -> DataFrame:
@@ -109,27 +120,26 @@ def audit_examples(examples: DataFrame) -> DataFrame:
 
     The turns are those of its longest example. The loss is the text under all its masks, in order.
     """
-    turns, end = F.col("turns"), F.lit("\n")
-    lines = F.transform(turns, lambda turn: F.concat(turn["role"], end, turn["text"], end))
-    read = examples.withColumn("turns", parse_turns(F.col("text"))).select(
-        "conv_id",
-        F.length("text").alias("chars"),
-        F.struct(
-            F.size(turns).cast("long").alias("n_turns"),
-            F.sha2(F.array_join(lines, ""), 256).alias("digest"),
-            trainable_text().alias("loss"),
-        ).alias("example"),
-    )
-    conversations = read.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list("example")).alias("examples"),
-        F.sum("chars").alias("formatted_chars"),
+
+    def summary(turns: Column) -> Column:
+        end = F.lit("\n")
+        lines = F.transform(turns, lambda turn: F.concat(turn["role"], end, turn["text"], end))
+        digest = F.sha2(F.array_join(lines, ""), 256)
+        return F.struct(F.size(turns).cast("long").alias("count"), digest.alias("digest"))
+
+    turns = F.when(F.col("is_longest"), let(parse_turns(F.col("text")), summary))
+    read = F.struct("loss_start", trainable_text().alias("loss"), turns.alias("turns"))
+    conversations = (
+        examples.select("conv_id", read.alias("read"), F.length("text").alias("chars"))
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list("read")).alias("read"), F.sum("chars").alias("chars"))
     )
-    longest, loss = F.element_at("examples", -1), F.array_join("examples.loss", "")
+    longest, loss = F.element_at("read", -1)["turns"], F.array_join("read.loss", "")
     return conversations.select(
         "conv_id",
-        longest["n_turns"].alias("n_turns"),
+        longest["count"].alias("n_turns"),
         longest["digest"].alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.col("chars").alias("formatted_chars"),
     )
