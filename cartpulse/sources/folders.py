@@ -31,6 +31,9 @@ from cartpulse.sources.targets import Batch
 # Text formats would otherwise cut times to milliseconds and use the session's time zone.
 _FORMAT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# A part without rows holds just a file footer, which is smaller than this.
+_EMPTY_BYTES = 4096
+
 # More keys than this touch most pages of a table anyway.
 _MAX_PUSHED_KEYS = 500
 
@@ -151,11 +154,9 @@ class FolderTable(PublishedFolder):
         base = self.manifest()
         if base.includes(batch):
             return
-        parts, latest = dict(base.parts), None
-        if not rows.isEmpty():
-            parts = self._merged_parts(base)
-            latest = self._write(self._arranged(rows, is_merge=False), self.schema)
-            parts[str(base.version + 1)] = latest
+        parts, latest = base.parts, self._write_if_any(self._arranged(rows, is_merge=False))
+        if latest:
+            parts = {**self._merged_parts(base), str(base.version + 1): latest}
         if latest or batch:
             self._publish(base, parts, batch, {"latest": latest})
 
@@ -182,6 +183,16 @@ class FolderTable(PublishedFolder):
         """The rows as they are to be laid out in files."""
         return rows
 
+    def _write_if_any(self, rows: DataFrame) -> str | None:
+        """A new part, unless there are no rows. Asking beforehand would compute them twice."""
+        part = self._write(rows, self.schema)
+        folder = self.path / part
+        if folder.size() > _EMPTY_BYTES or not self._read([part], self.schema).isEmpty():
+            return part
+        folder.remove()
+        self._own_folders.discard(part)
+        return None
+
     def _merged_parts(self, base: Manifest) -> dict[str, str]:
         """Only parts that are named by a bare version number are ever merged."""
         parts = dict(base.parts)

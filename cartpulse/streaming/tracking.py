@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartpulse import schemas
 from cartpulse.operators.events import EVENT_COLUMNS, accounts_for_batch, without_account
-from cartpulse.operators.joins import lookup
+from cartpulse.operators.joins import fits_broadcast, lookup
 from cartpulse.operators.popularity import count_by_product, ranked_counts
 from cartpulse.plans.counts import counts_table
 from cartpulse.registry import job
@@ -29,7 +29,7 @@ from cartpulse.sources.shop_database import (
     ShopDatabase,
 )
 from cartpulse.sources.targets import Batch, Target
-from cartpulse.sources.workspace import cached, output_folder
+from cartpulse.sources.workspace import output_folder
 from cartpulse.streaming.runs import ARCHIVE, Output, StreamRun, StreamSource
 
 Tap = Callable[[DataFrame, Batch], None]
@@ -69,10 +69,11 @@ def append_by_account(
     The log gets what the stored rejects leave over. A batch that is delivered again after a crash
     is thus split as before, even if the accounts have changed since.
     """
-    with cached(without_account(rows, accounts_for_batch(tables.shop_users, rows))) as orphans:
-        rejects.append(orphans, batch)
+    rejects.append(without_account(rows, accounts_for_batch(tables.shop_users, rows)), batch)
     unknown = rejects.read_latest().select("email")
-    log.append(lookup(rows, unknown.distinct(), "email", "left_anti"), batch)
+    # Repeats do no harm in a broadcast, which saves their shuffle.
+    unknown = unknown if fits_broadcast(unknown) else unknown.distinct()
+    log.append(lookup(rows, unknown, "email", "left_anti"), batch)
 
 
 def with_destinations(log: Target, rejects: Target) -> DataFrame:
