@@ -66,8 +66,11 @@ class ShopData:
         return self._continued(self.published_log.history(), lambda rows: rows)
 
     def history_to_rewrite(self) -> History:
-        """:meth:`history`, marked as standing for the Parquet log in its present size."""
-        return self.history()._replace(parquet_bytes=self._parquet_log_bytes())
+        """:meth:`history`, marked as having taken in the Parquet log if it isn't yet."""
+        history = self.history()
+        if history.parquet_bytes is not None:
+            return history
+        return history._replace(parquet_bytes=self._parquet_log_bytes())
 
     def check_taken_in(self, published: History) -> None:
         """Fail if the Parquet log has gained events that a log made from it would leave out."""
