@@ -29,6 +29,7 @@ from cartpulse.llm.arrays import as_lists, as_records, flat_bytes, lengths_of, o
 from cartpulse.llm.blocks import map_blocks, map_groups
 from cartpulse.llm.columns import let, unused_name, with_fields
 from cartpulse.llm.corpus import read_table
+from cartpulse.llm.repeat_chains import join_chains
 from cartpulse.llm.scratch import lean_storage
 from cartpulse.llm.suffix_arrays import cut_segments, maximal_repeats, split_by_window
 from cartpulse.operators.joins import SkewedKey, lookup
@@ -50,16 +51,21 @@ _REPEATS = "repeats array<struct<repeat_id:bigint, first_doc_id:bigint, offset:i
 def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Every occurrence of each maximal repeat of ``min_bytes`` or more that spans documents.
 
-    A row has ``repeat_id`` (the ``xxhash64`` of the repeat's bytes), its ``length``, the lowest id
-    that has it as ``first_doc_id``, and the occurrence's ``doc_id`` and byte offset ``start``.
-    Repeats are maximal within segments, so a long one comes as a chain of overlapping groups. Odd
-    rows are treated as in :func:`with_repeated_spans`; a repeated row repeats its occurrences.
+    A row has ``repeat_id``, the repeat's ``length``, the lowest id that has it as ``first_doc_id``,
+    and the occurrence's ``doc_id`` and byte offset ``start``. A repeat of any length is one group,
+    unless a part of it has further occurrences: that part is a group of its own, and the longer
+    repeat may be interrupted there. Odd rows are treated as in :func:`with_repeated_spans`; a
+    repeated row repeats its occurrences.
     """
+
+    def pieces() -> DataFrame:
+        placed = _placed_repeats(docs, min_bytes)
+        found = placed.select("doc_id", "variant", "start", F.inline("repeats"))
+        return found.withColumn("start", F.col("start") + F.col("offset")).drop("offset")
+
     with lean_storage(docs.sparkSession):
-        placed = materialize_result(lambda: _placed_repeats(docs, min_bytes))
-    start = (F.col("start") + F.col("offset")).alias("start")
-    occurrences = placed.select("doc_id", "start", F.inline("repeats"))
-    return occurrences.select("repeat_id", "length", "first_doc_id", "doc_id", start)
+        groups = materialize_result(lambda: join_chains(materialize_result(pieces)))
+    return groups.select("repeat_id", "length", "first_doc_id", "doc_id", "start")
 
 
 def with_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:

@@ -82,6 +82,31 @@ def test_groups_list_all_occurrences(spark):
     assert min(sizes) == 2 and max(sizes) == 15
 
 
+def test_a_long_repeat_is_one_group(spark):
+    one, other = prose("one", 400), prose("other", 30)
+    texts = {1: f"A{one}B{other}C", 2: f"D{one}E{other}F", 3: f"GG{one}H{one}", 4: prose(4)}
+    groups = defaultdict(list)
+    for row in sorted(repeat_groups(documents(spark, list(texts.items()))).collect()):
+        repeat = texts[row.doc_id].encode()[row.start : row.start + row.length].decode()
+        groups[row.repeat_id].append((row.doc_id, repeat))
+    expected = [[(1, one), (2, one), (3, one), (3, one)], [(1, other), (2, other)]]
+    assert sorted(groups.values()) == sorted(expected)
+
+
+def test_groups_of_odd_rows_are_true_and_cover_all_that_repeats(spark, without_broadcast):
+    # Groups name a text by its id alone, so ids with two different texts are left out.
+    rows = [row for row in ROWS if row[0] not in (9007, 9008)]
+    texts, contents = {doc_id: (text or "").encode() for doc_id, text in rows}, {}
+    marks = {doc_id: np.zeros(len(data), bool) for doc_id, data in texts.items()}
+    for row in repeat_groups(documents(spark, rows)).collect():
+        place = slice(row.start, row.start + row.length)
+        repeat = texts[row.doc_id][place]
+        assert contents.setdefault(row.repeat_id, repeat) == repeat and len(repeat) == row.length
+        marks[row.doc_id][place] |= row.first_doc_id < row.doc_id
+    for (doc_id, _), expected in removed_by_hand(rows, 50).items():
+        assert doc_id is None or (marks[doc_id] == expected).all()
+
+
 def test_removal_keeps_characters_whole(spark):
     rows = [(1, f"é{DIGITS}é"), (2, f"ok ũ{DIGITS}è end"), (3, None), (4, f"é{DIGITS}é")]
     left = remove_repeated_passages(documents(spark, rows)).collect()
@@ -91,6 +116,7 @@ def test_removal_keeps_characters_whole(spark):
 
 def test_an_empty_table(no_documents):
     assert with_repeated_spans(no_documents).collect() == []
+    assert repeat_groups(no_documents).collect() == []
     with pytest.raises(ValueError):
         with_repeated_spans(no_documents, 0)
 
