@@ -133,10 +133,7 @@ class BucketSearch:
             _LINK,
             TEXT_BLOCK_BYTES,
         )
-        # What tasks can connect on their own saves passes over the whole graph.
-        links, count = materialize_counted(links)
-        shares = links.repartition(count // _LINKS_PER_TASK + 1)
-        self._merges.append(connected_components(map_blocks(shares, as_stars, _LINK)))
+        self._merges.append(_connected(links))
         return self._merges[-1]
 
     def _with_candidate(self, rows: DataFrame, column: str) -> DataFrame:
@@ -144,6 +141,17 @@ class BucketSearch:
         return rows.join(self._candidates.select("node", column).hint("merge"), "node")
 
 
+def _connected(links: DataFrame) -> DataFrame:
+    """The label that each linked label merges into; one that stays itself need not be listed.
+
+    Each task connects a bounded share of the links, and graph passes then connect the shares.
+    """
+    links, count = materialize_counted(links)
+    shares = count // _LINKS_PER_TASK + 1
+    stars = links.repartition(shares).mapInArrow(as_stars, _LINK).select("target", "source")
+    return connected_components(stars) if shares > 1 else materialize(stars)
+
+
 def _seated(members: DataFrame) -> DataFrame:
     """Cut each bucket's grid of ``open`` times ``size`` into tiles, and seat its members there."""
     rows, columns = (F.ceil(F.col(name) / _TILE_SIDE) for name in ("open", "size"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -95,16 +96,17 @@ class Similarity:
         return classes.stars()
 
 
-def as_stars(sources: pa.Array, targets: pa.Array) -> np.ndarray:
-    """Links that connect the same labels as the given ones, each from the lowest of its class."""
+def as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the same labels as all of a task's, each from the lowest of its class."""
     classes = _Classes()
-    for link in zip(sources.to_pylist(), targets.to_pylist()):
-        classes.join(*link)
-    return classes.stars()
+    for batch in batches:
+        for link in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
+            classes.join(*link)
+    yield pa.record_batch(list(classes.stars()), names=["source", "target"])
 
 
 class _Classes:
-    """Union-find over the labels of one block."""
+    """Union-find over a bounded number of labels."""
 
     def __init__(self) -> None:
         self._parent: dict[int, int] = {}

@@ -12,6 +12,7 @@ from cartpulse.llm import bucket_search
 from cartpulse.llm.arrays import mix
 from cartpulse.llm.dart_minhash import WeightedSets, signatures
 from cartpulse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from cartpulse.session import session_settings
 from tests.llm.brute_force import classes_by_hand
 from tests.llm.samples import ODD_ROWS, assert_extras_kept, documents, prose, with_words_changed
 
@@ -48,6 +49,18 @@ def test_a_common_passage_is_not_paired_up_and_hides_no_link(spark, monkeypatch)
     assert len(most_open) > 2 and max(most_open) < len(template) / 10
 
 
+@pytest.mark.parametrize("links_per_task", [30, 1000])
+def test_chains_are_connected_across_batches_and_tasks(spark, monkeypatch, links_per_task):
+    links = [(label, label + 3) for label in range(60)]
+    random.Random(0).shuffle(links)
+    monkeypatch.setattr(bucket_search, "_LINKS_PER_TASK", links_per_task)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        table = spark.createDataFrame(links, "source bigint, target bigint")
+        merged = dict(bucket_search._connected(table).collect())
+    classes = [{merged.get(label, label) for label in range(chain, 63, 3)} for chain in range(3)]
+    assert [len(labels) for labels in classes] == [1, 1, 1] and len(set.union(*classes)) == 3
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [*ODD_ROWS, (9500, prose("no id")), (5, with_words_changed(prose("one id"), {0}))]
     kept = drop_near_duplicates(documents(spark, rows)).collect()
