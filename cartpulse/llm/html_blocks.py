@@ -67,10 +67,16 @@ _DESCRIBING_NAMES = frozenset("category has no tag with without".split())
 
 
 class Setting(NamedTuple):
-    """What the enclosing elements say about a text."""
+    """What the enclosing elements say about a text.
+
+    An article under a name such as "content-sidebar-wrap" may be a teaser or the page's own.
+    ``doubtful_article`` is the number of such an element, and 0 for any other text.
+    """
 
     mark: int = UNMARKED
+    doubtful_article: int = 0
     in_furniture: bool = False
+    in_named_furniture: bool = False
     in_form: bool = False
     is_heading: bool = False
     is_link: bool = False
@@ -78,7 +84,7 @@ class Setting(NamedTuple):
     @property
     def is_furniture(self) -> bool:
         """Whether the text belongs to a menu, an advert, a form or the like."""
-        return self.in_furniture or self.in_form
+        return self.in_furniture or self.in_named_furniture or self.in_form
 
 
 class Series(NamedTuple):
@@ -114,7 +120,7 @@ def split_blocks(page: str) -> list[Block]:
     return reader.blocks
 
 
-def _setting_inside(tag: str, attributes: dict[str, str], outer: Setting) -> Setting:
+def _setting_inside(tag: str, attributes: dict[str, str], number: int, outer: Setting) -> Setting:
     names = set()
     if attributes and tag not in ("html", "body", "main"):
         for label in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
@@ -128,10 +134,12 @@ def _setting_inside(tag: str, attributes: dict[str, str], outer: Setting) -> Set
     is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
     # A heading's id is usually made from its words, whatever they are.
     is_named = tag not in _HEADING_TAGS and names & _FURNITURE_NAMES
-    is_furniture = bool(tag in _FURNITURE_TAGS or is_named or is_hidden)
+    in_named = bool(is_named) or (outer.in_named_furniture and not is_main)
     return Setting(
         max(mark, outer.mark),
-        is_furniture or (outer.in_furniture and not is_main),
+        number if in_named and tag == "article" else 0 if is_main else outer.doubtful_article,
+        bool(tag in _FURNITURE_TAGS or is_hidden) or (outer.in_furniture and not is_main),
+        in_named and tag != "article",
         # Some sites wrap the whole page in a form.
         tag == "form" or (outer.in_form and mark < IN_MAIN),
         outer.is_heading or tag in _HEADING_TAGS,
@@ -180,11 +188,11 @@ class _Reader:
             return
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
         _, outer, number, series = self._open[-1]
-        setting = _setting_inside(tag, attributes, outer)
-        if setting.is_furniture != outer.is_furniture:
-            self.end_block()
         if is_block:
             number, series = next(self._numbers), Series(number, tag, attributes.get("class", ""))
+        setting = _setting_inside(tag, attributes, number, outer)
+        if setting.is_furniture != outer.is_furniture:
+            self.end_block()
         self._open.append(_Element(tag, setting, number, series))
         self._open_tags[tag] += 1
 

@@ -73,7 +73,7 @@ class BlockRules:
 
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The content blocks of a page, in order and joined by single spaces."""
-    blocks = _before_comments([b for b in split_blocks(page) if not b.setting.is_furniture], rules)
+    blocks = _before_comments(_without_furniture(split_blocks(page)), rules)
     mark = _article_mark(blocks)
     blocks, in_article = [b for b in blocks if b.setting.mark >= mark], mark == IN_ARTICLE
     labels = [rules.label(block, in_article) for block in blocks]
@@ -83,6 +83,17 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     return " ".join(block.text for block, is_kept in zip(blocks, kept) if is_kept)
 
 
+def _without_furniture(blocks: list[Block]) -> list[Block]:
+    """The first doubtful article with a title stays if no plain article or title does."""
+    titles = [block.setting for block in blocks if block.series.tag == "h1"]
+    own = next((title.doubtful_article for title in titles if title.doubtful_article), 0)
+    blocks = [block for block in blocks if not block.setting.is_furniture]
+    plain = [block for block in blocks if not block.setting.doubtful_article]
+    if any(block.setting.mark == IN_ARTICLE or block.series.tag == "h1" for block in plain):
+        return plain
+    return [block for block in blocks if block.setting.doubtful_article in (0, own)]
+
+
 def _before_comments(blocks: list[Block], rules: BlockRules) -> list[Block]:
     """The blocks up to a heading that announces comments, if some text precedes it."""
     prose = 0

@@ -28,6 +28,14 @@ LAYOUTS = {
     "opaque": f"""<div class="a1"><p>{prose(4, 20)}</p></div><div class="a2">{ARTICLE}</div>
         <div class="a3"><p>{prose(5, 25)}</div><div><h3>3 Comments</h3><p>{prose(6, 300)}</div>""",
     "in a form": f"<form><p>{prose(4)}</p><article>{ARTICLE}<form>{prose(5)}</form></article>",
+    "wrapped": f"""<div class="content-sidebar-wrap"><h1>Site</h1><article>{ARTICLE}
+        <p class="ad">{prose(4)}</p><article class="comment">{prose(5)}</article></article>
+        <article>{prose(6)}</article><p>{prose(7)}</p></div>""",
+    "oddly named": f"{MENU}<article class='post comments-open'>{ARTICLE}</article>",
+    "titled teaser": f"""<div class="related"><article><h1>Next</h1>{prose(4)}</article></div>
+        <article>{ARTICLE}</article>""",
+    "teaser after the title": f"""<div>{ARTICLE}</div>
+        <div class="related"><article><h1>Next</h1>{prose(4, 300)}</article></div>""",
     "table": f"<TABLE><TR><TD>{MENU}<TD>{ARTICLE}<TR><TD><A HREF=/>{prose(4)}</A></TABLE>",
     "teaser": f"<article><a href='/next'>Next story</a> soon</article><div>{ARTICLE}</div>",
 }
@@ -65,6 +73,11 @@ def test_short_and_unusual_paragraphs_stay_with_their_series(paragraphs):
     assert main_text(page) == " ".join(paragraphs)
 
 
+def test_comments_do_not_stand_in_for_an_empty_article():
+    page = f"<article></article><div id='comments'><article><h4>Me</h4>{prose(1)}</article></div>"
+    assert main_text(page) == ""
+
+
 def test_stop_words_decide_between_long_blocks():
     page = f"<div>{ARTICLE}</div><div><p>{prose(4)}</div><div><p>{KEYWORDS}</div>"
     assert main_text(page) == " ".join([*PARAGRAPHS, prose(4)])
