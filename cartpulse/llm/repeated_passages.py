@@ -9,8 +9,8 @@ One suffix array over a corpus fits no task, so the suffixes are divided by anch
 3. Each task builds enhanced suffix arrays over its segments and scans them for maximal repeats.
 
 Hashes only decide which bytes meet; matches are found on the bytes themselves and are exact. No
-task gets an unbounded group: a segment with very many copies is scanned through two stand-ins, and
-an anchor with very many different segments is broken up by window.
+task gets an unbounded group: a repeated row is read once, a segment with very many copies is
+scanned through two stand-ins, and an anchor with very many different segments is split by window.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from cartpulse.llm.scratch import lean_storage
 from cartpulse.llm.suffix_arrays import cut_segments, maximal_repeats, split_by_window
 from cartpulse.operators.joins import SkewedKey, lookup
 from cartpulse.session import shuffle_partitions
-from cartpulse.sources.workspace import materialize, materialize_result
+from cartpulse.sources.workspace import materialize, materialize_counted, materialize_result
 
 MIN_BYTES = 50
 
@@ -44,7 +44,7 @@ _MANY_COPIES = 1_000
 _MANY_SEGMENTS = 10_000
 _SAMPLE_FRACTION = 0.01
 
-_PLACES = "places array<struct<doc_id:bigint, variant:int, start:int>>"
+_PLACES = "places array<struct<doc_id:bigint, variant:bigint, start:int>>"
 _REPEATS = "repeats array<struct<repeat_id:bigint, first_doc_id:bigint, offset:int, length:int>>"
 
 
@@ -54,12 +54,13 @@ def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     A row has ``repeat_id``, the repeat's ``length``, the lowest id that has it as ``first_doc_id``,
     and the occurrence's ``doc_id`` and byte offset ``start``. A repeat of any length is one group,
     unless a part of it has further occurrences: that part is a group of its own, and the longer
-    repeat may be interrupted there. Odd rows are treated as in :func:`with_repeated_spans`; a
-    repeated row repeats its occurrences.
+    repeat may be interrupted there. Odd rows are treated as in :func:`with_repeated_spans`; the
+    occurrences in a repeated row are listed once.
     """
 
     def pieces() -> DataFrame:
-        placed = _placed_repeats(docs, min_bytes)
+        texts, _ = _distinct_texts(docs)
+        placed = _placed_repeats(texts, min_bytes)
         found = placed.select("doc_id", "variant", "start", F.inline("repeats"))
         return found.withColumn("start", F.col("start") + F.col("offset")).drop("offset")
 
@@ -122,17 +123,27 @@ def _text_bytes() -> Column:
     return F.coalesce(F.col("text"), F.lit("")).cast("binary")
 
 
-def _variant() -> Column:
-    """Tells apart the texts of rows that share an id."""
-    return F.hash("text")
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """Each text of each id once, and the ``variant`` that tells apart the texts of one id.
 
+    Only ids are shuffled to find those that several rows have, and only those rows are compared.
+    """
+    shared_ids = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    shared_ids, count = materialize_counted(shared_ids)
+    variant = F.xxhash64("text") if count else F.lit(0).cast("long")
+    texts = docs.select("doc_id", variant.alias("variant"), _text_bytes().alias("data"))
+    texts = texts.where(F.isnotnull("doc_id"))
+    if not count:
+        return texts, variant
+    by_id = SkewedKey(texts, "doc_id")
+    sharing = materialize(by_id.lookup(texts, shared_ids, "left_semi").distinct())
+    return by_id.lookup(texts, shared_ids, "left_anti").union(sharing), variant
 
-def _placed_repeats(docs: DataFrame, window: int) -> DataFrame:
+
+def _placed_repeats(texts: DataFrame, window: int) -> DataFrame:
     """The place of each segment that holds repeats, with those ``repeats``."""
     if window < 1:
         raise ValueError("a repeat has at least one byte")
-    texts = docs.select("doc_id", _variant().alias("variant"), _text_bytes().alias("data"))
-    texts = texts.where(F.isnotnull("doc_id"))
     segments = materialize_result(lambda: _shared_segments(texts, window))
     segments = segments.withColumn("hash", F.xxhash64("segment"))
 
@@ -141,7 +152,7 @@ def _placed_repeats(docs: DataFrame, window: int) -> DataFrame:
     copies = lookup(segments, frequent, "hash", "left_semi")
     others = lookup(segments, frequent, "hash", "left_anti").drop("hash")
     ids = F.col("places.doc_id")
-    nowhere = [F.expr(f"int(null) AS {n}") for n in ("variant", "start")]
+    nowhere = [F.expr("bigint(null) AS variant"), F.expr("int(null) AS start")]
     extremes = (F.min(F.array_min(ids)), F.max(F.array_max(ids)))
     places = F.array(*(F.struct(doc_id.alias("doc_id"), *nowhere) for doc_id in extremes))
     stand_ins = copies.groupBy("anchor", "segment").agg(places.alias("places"))
@@ -163,23 +174,24 @@ def _scanned(segments: DataFrame, window: int) -> DataFrame:
 
 
 def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
-    """The segments whose anchor occurs in more than one document."""
+    """The segments whose anchor occurs in more than one text."""
+    texts = texts.withColumn("text_id", F.col("doc_id").bitwiseXOR(F.col("variant")))
     size = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     buckets = max(4 * shuffle_partitions(texts.sparkSession), size // _TEXT_BYTES_PER_BUCKET)
     dealt = map_blocks(
-        texts.drop("variant"),
+        texts.select("text_id", "data"),
         partial(_deal_anchors, window, buckets),
-        "bucket bigint, anchors array<bigint>, doc_ids array<bigint>",
+        "bucket bigint, anchors array<bigint>, text_ids array<bigint>",
     )
-    shared = map_groups(dealt, _shared_anchors, "doc_id bigint, anchor bigint")
+    shared = map_groups(dealt, _shared_anchors, "text_id bigint, anchor bigint")
     wanted = (
         _with_crowded_anchors(shared, texts, window)
-        .repartition("doc_id")
-        .groupBy("doc_id")
+        .repartition("text_id")
+        .groupBy("text_id")
         .agg(F.collect_list("anchor").alias("anchors"), F.collect_list("crowded").alias("crowded"))
     )
     return map_blocks(
-        texts.join(materialize(wanted), "doc_id"),
+        texts.join(materialize(wanted), "text_id").drop("text_id"),
         partial(_extract_segments, window),
         f"anchor bigint, segment binary, {_PLACES}",
     )
@@ -302,10 +314,10 @@ def _repeats_across_documents(
     return as_lists(records.take(members), per_string)
 
 
-def _spans(docs: DataFrame, window: int) -> DataFrame:
+def _spans(texts: DataFrame, window: int) -> DataFrame:
     """The maximal runs of repeated bytes in each text that has any."""
     earlier = F.filter("repeats", lambda repeat: repeat["first_doc_id"] < F.col("doc_id"))
-    placed = _placed_repeats(docs, window)
+    placed = _placed_repeats(texts, window)
     placed = placed.where(F.array_min("repeats.first_doc_id") < F.col("doc_id"))
     # Two repeats in a segment always overlap, so together they cover a single stretch.
     ends = F.transform("repeats", lambda repeat: repeat["offset"] + repeat["length"])
@@ -320,8 +332,8 @@ def _spans(docs: DataFrame, window: int) -> DataFrame:
         F.filter("start", lambda at, n: (n == 0) | (at > F.get("end", n - 1))),
         F.filter("end", lambda at, n: F.coalesce(at < F.get("start", n + 1), F.lit(True))),
     ).cast("array<struct<start:int, end:int>>")
-    texts = covers.repartition("doc_id", "variant").groupBy("doc_id", "variant").agg(*edges)
-    return texts.select("doc_id", "variant", merged.alias("spans"))
+    by_text = covers.repartition("doc_id", "variant").groupBy("doc_id", "variant").agg(*edges)
+    return by_text.select("doc_id", "variant", merged.alias("spans"))
 
 
 def _with_span_fields(
@@ -329,10 +341,11 @@ def _with_span_fields(
 ) -> DataFrame:
     """Add the fields of the struct that ``fields`` makes from a row's bytes and spans."""
     with lean_storage(docs.sparkSession):
-        spans = materialize_result(lambda: _spans(docs, window))
+        texts, variant = _distinct_texts(docs)
+        spans = materialize_result(lambda: _spans(texts, window))
     name = unused_name(docs, "found")
     found = F.col(name)
-    is_same = (F.col("doc_id") == found["doc_id"]) & (_variant() == found["variant"])
+    is_same = (F.col("doc_id") == found["doc_id"]) & (variant == found["variant"])
     joined = docs.join(spans.select(F.struct("*").alias(name)), is_same, "left")
     record = let(_text_bytes(), lambda data: fields(data, F.coalesce(found["spans"], F.array())))
     return with_fields(joined, record).drop(name)

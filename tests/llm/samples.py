@@ -55,6 +55,13 @@ def documents(spark, rows, names=("doc_id", "text")):
     return spark.createDataFrame(table).coalesce(3).select("*", *extras)
 
 
+def with_hot_row(docs, doc_id, text, copies):
+    """The table with so many more copies of one row, over eight further partitions."""
+    row = documents(docs.sparkSession, [(doc_id, text)])
+    values = [F.lit(value).cast(field.dataType) for value, field in zip(row.first(), row.schema)]
+    return docs.union(docs.sparkSession.range(0, copies, numPartitions=8).select(values))
+
+
 def assert_extras_kept(rows, *replaced):
     """Every extra column but the replaced ones came through, and no name occurs twice."""
     for row in rows[:3]:

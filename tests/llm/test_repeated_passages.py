@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartpulse.llm import repeated_passages
-from cartpulse.llm.arrays import flat_bytes, owners
+from cartpulse.llm.arrays import flat_bytes, lengths_of, owners
 from cartpulse.llm.repeated_passages import (
     remove_repeated_passages,
     repeat_groups,
@@ -21,7 +21,14 @@ from cartpulse.llm.repeated_passages import (
 )
 from cartpulse.llm.suffix_arrays import cut_segments, maximal_repeats
 from tests.llm.brute_force import removed_by_hand
-from tests.llm.samples import ODD_ROWS, assert_extras_kept, documents, prose, with_words_changed
+from tests.llm.samples import (
+    ODD_ROWS,
+    assert_extras_kept,
+    documents,
+    prose,
+    with_hot_row,
+    with_words_changed,
+)
 
 PASSAGE, DIGITS = prose("passage", 80), "".join(map(str, range(100, 140)))
 ROWS = [
@@ -68,6 +75,23 @@ def test_hot_segments_and_anchors_give_the_same_spans(spark, without_broadcast,
     assert_spans_are_exact(with_repeated_spans(documents(spark, rows), 14).collect(), rows, 14)
 
 
+def test_a_hot_id_is_not_given_the_anchors_of_all_its_rows(spark, without_broadcast, monkeypatch):
+    extract = repeated_passages._extract_segments
+
+    def bounded(window, doc_ids, variants, texts, anchors, crowded):
+        if (lengths_of(anchors) > lengths_of(texts)).any():
+            raise ValueError("a text has more anchors than bytes")
+        return extract(window, doc_ids, variants, texts, anchors, crowded)
+
+    monkeypatch.setattr(repeated_passages, "_extract_segments", bounded)
+    rows = [(1, PASSAGE), *((2, f"{n}{PASSAGE[n:]}") for n in range(200))]
+    docs = with_hot_row(documents(spark, rows), 2, PASSAGE, 5000).select("doc_id", "text")
+    marked = with_repeated_spans(docs)
+    found = marked.groupBy(marked.columns).count().collect()
+    assert_spans_are_exact(found, [*rows, (2, PASSAGE)], 50)
+    assert sum(row["count"] for row in found) == len(rows) + 5000
+
+
 def test_groups_list_all_occurrences(spark):
     texts = {doc_id: text.encode() for doc_id, text in ROWS if doc_id and 0 < doc_id < 63}
     found = repeat_groups(documents(spark, [(n, data.decode()) for n, data in texts.items()]))
@@ -86,7 +110,8 @@ def test_a_long_repeat_is_one_group(spark):
     one, other = prose("one", 400), prose("other", 30)
     texts = {1: f"A{one}B{other}C", 2: f"D{one}E{other}F", 3: f"GG{one}H{one}", 4: prose(4)}
     groups = defaultdict(list)
-    for row in sorted(repeat_groups(documents(spark, list(texts.items()))).collect()):
+    docs = documents(spark, [*texts.items(), (2, texts[2])])
+    for row in sorted(repeat_groups(docs).collect()):
         repeat = texts[row.doc_id].encode()[row.start : row.start + row.length].decode()
         groups[row.repeat_id].append((row.doc_id, repeat))
     expected = [[(1, one), (2, one), (3, one), (3, one)], [(1, other), (2, other)]]
