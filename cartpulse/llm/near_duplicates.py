@@ -7,16 +7,17 @@ others are found by :mod:`cartpulse.llm.bucket_search`. No pairs are listed with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartpulse.llm.blocks import with_block_columns
 from cartpulse.llm.bucket_search import BucketSearch
-from cartpulse.llm.columns import unused_name, whole_text
+from cartpulse.llm.columns import whole_text
 from cartpulse.llm.corpus import read_table
 from cartpulse.llm.scratch import lean_storage
 from cartpulse.llm.similarity import TEXT_BLOCK_BYTES, Similarity
-from cartpulse.operators.joins import lookup
+from cartpulse.operators.joins import SkewedKey, lookup
+from cartpulse.operators.ranking import top_per_group
 from cartpulse.sources.workspace import materialize, materialize_result
 
 
@@ -43,11 +44,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     It is the row with the lowest id, nulls last, and among those the lowest digest of the text. Of
     rows that are equal in both, any one stays.
     """
-    key, copy = unused_name(docs, "row_key"), unused_name(docs, "copy")
-    kept = _classified(docs, similarity).where("is_kept").select(F.col("row_key").alias(key))
-    chosen = docs.withColumn(key, _row_key(_digest())).join(kept, key, "left_semi")
-    number = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    return chosen.withColumn(copy, number).where(F.col(copy) == 1).drop(key, copy)
+    classified = _classified(docs, similarity)
+    by_row = SkewedKey(classified, "row_key")
+    kept = _hot_rows_once(classified.where("is_kept").select("row_key"), by_row)
+    keyed = docs.select(_row_key(_digest()).alias("row_key"), F.struct("*").alias("row"))
+    chosen = _hot_rows_once(keyed, by_row).join(kept, "row_key", "left_semi")
+    return _each_row_once(chosen).select("row.*")
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +66,17 @@ def _row_key(digest: Column) -> Column:
     return F.concat(digest, F.concat_ws("", F.col("doc_id").cast("string")).cast("binary"))
 
 
+def _each_row_once(rows: DataFrame) -> DataFrame:
+    return top_per_group(rows, ["row_key"], ["row_key"], 1).drop("rank")
+
+
+def _hot_rows_once(rows: DataFrame, by_row: SkewedKey) -> DataFrame:
+    """Collapse the rows that repeat so often that a join on their key would swamp one task."""
+    if (is_hot := by_row.is_hot) is None:
+        return rows
+    return rows.where(~is_hot).union(_each_row_once(rows.where(is_hot)))
+
+
 def _earliest(*columns: str) -> Column:
     return F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key", *columns))
 
@@ -77,7 +90,8 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         ordered = distinct.select("digest", "first.*").orderBy("lacks_id", "doc_id", "row_key")
         nodes = materialize(ordered.withColumn("node", F.monotonically_increasing_id()))
 
-        search = BucketSearch(nodes, texts.select("row_key", "text"), similarity)
+        texts = _hot_rows_once(texts.select("row_key", "text"), SkewedKey(rows, "row_key"))
+        search = BucketSearch(nodes, texts, similarity)
         labelled = search.with_labels(nodes.select("digest", "doc_id", "row_key", "node"))
         firsts = labelled.groupBy("label").agg(_earliest().alias("first"))
         classes = lookup(labelled.select("digest", "label"), firsts, "label")

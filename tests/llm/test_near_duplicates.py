@@ -8,13 +8,20 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cartpulse.llm import bucket_search
+from cartpulse.llm import bucket_search, near_duplicates
 from cartpulse.llm.arrays import mix
 from cartpulse.llm.dart_minhash import WeightedSets, signatures
 from cartpulse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from cartpulse.session import session_settings
 from tests.llm.brute_force import classes_by_hand
-from tests.llm.samples import ODD_ROWS, assert_extras_kept, documents, prose, with_words_changed
+from tests.llm.samples import (
+    ODD_ROWS,
+    assert_extras_kept,
+    documents,
+    prose,
+    with_hot_row,
+    with_words_changed,
+)
 
 
 def planted_rows():
@@ -69,6 +76,21 @@ def test_one_row_of_each_class_stays(spark):
     assert_extras_kept(kept)
 
 
+def test_a_hot_row_is_collapsed_before_it_is_joined(spark, without_broadcast, monkeypatch):
+    searched = []
+
+    def watched(nodes, texts, similarity):
+        searched.append(texts.count())
+        return bucket_search.BucketSearch(nodes, texts, similarity)
+
+    monkeypatch.setattr(near_duplicates, "BucketSearch", watched)
+    rows = [(1, prose(1)), (3, with_words_changed(prose(2), {0}))]
+    kept = drop_near_duplicates(with_hot_row(documents(spark, rows), 2, prose(2), 5000)).collect()
+    assert sorted((row.doc_id, row.text) for row in kept) == [(1, prose(1)), (2, prose(2))]
+    assert searched == [3]
+    assert_extras_kept(kept)
+
+
 def test_an_empty_table(no_documents):
     assert near_duplicate_classes(no_documents).collect() == []
 
