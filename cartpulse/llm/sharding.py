@@ -86,11 +86,13 @@ def with_row_numbers(docs: DataFrame) -> DataFrame:
     """Store the rows with a gapless ``row_number`` from 0, by ``doc_id`` with nulls last.
 
     Rows with the same id follow a hash of their text, and rows that are equal in both get
-    neighbouring numbers. No task sorts more than its own range of ids.
+    neighbouring numbers. No task sorts more than its own range, and a row that repeats very often
+    is spread over as many ranges as it had partitions.
     """
     keyed = docs.select("doc_id", F.xxhash64("text").alias("tie"), F.struct("*").alias("row"))
+    keyed = keyed.withColumn("origin", F.spark_partition_id())
     with lean_storage(docs.sparkSession):
-        numbered = with_position(keyed, [F.asc_nulls_last("doc_id"), "tie"])
+        numbered = with_position(keyed, [F.asc_nulls_last("doc_id"), "tie", "origin"])
     row = F.col("row").withField("row_number", F.col("position") - 1)
     return numbered.select(row.alias("row")).select("row.*")
 

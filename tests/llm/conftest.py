@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cartpulse.llm.tokenizer import DEFAULT_FILE, BpeTokenizer
+from cartpulse.session import session_settings
 from tests.llm.samples import documents
 
 
@@ -21,6 +22,13 @@ def library_tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
 
 
+@pytest.fixture
+def without_coalescing(spark):
+    """Keep small shuffle partitions apart, so that the rows of each task can be counted."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def no_documents(spark):
     return documents(spark, [])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartpulse.llm.sharding import FeistelPermutation, assign_shards, with_shards, write_shards
-from tests.llm.samples import ODD_ROWS, assert_extras_kept, documents
+from tests.llm.samples import ODD_ROWS, assert_extras_kept, documents, with_hot_row
 
 ROWS = [*ODD_ROWS, *((n, "one text") for n in range(191))]
 
@@ -43,6 +43,13 @@ def test_shards_are_even_gapless_and_reproducible(spark, tmp_path):
     assert places(spark.read.parquet(str(tmp_path / "shards"))) == places(sharded)
 
 
+def test_a_hot_row_is_numbered_by_several_tasks(spark, without_coalescing):
+    sharded = with_shards(with_hot_row(documents(spark, ROWS), None, "again", 4000))
+    rows = sharded.select("shard", "slot", F.input_file_name().alias("file")).collect()
+    assert sorted(8 * row.slot + row.shard for row in rows) == list(range(len(ROWS) + 4000))
+    assert max(Counter(row.file for row in rows).values()) < 2000
+
+
 def test_an_empty_table(no_documents):
     assert with_shards(no_documents).collect() == []
     with pytest.raises(ValueError):
