@@ -102,12 +102,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     length that is null or outside 1 to ``capacity`` is an error.
     """
     length = F.col("length").cast("long")
-    stored = materialize(pieces.select(length.alias("length"), F.struct("*").alias("row")))
+    # Without a last key, all pieces of a row that repeats very often would be sorted by one task.
+    tie = F.monotonically_increasing_id().alias("tie")
+    stored = materialize(pieces.select(length.alias("length"), tie, F.struct("*").alias("row")))
     fitting = F.when(length.between(1, capacity), length)
     histogram = dict(stored.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces are not 1 to {capacity} tokens long")
-    numbered = with_position(stored, ["length", "row.doc_id", "row.piece"])
+    numbered = with_position(stored, ["length", "row.doc_id", "row.piece", "tie"])
     release(stored)
 
     shorter = accumulate((histogram.get(size, 0) for size in range(capacity)), initial=0)

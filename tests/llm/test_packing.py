@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cartpulse.llm.packing import assemble_sequences, pack_pieces, plan_packing, token_pieces
 from tests.llm.samples import ODD_ROWS, assert_extras_kept, documents, prose
@@ -61,6 +62,15 @@ def test_sequences_hold_every_token_once(spark, tokenizer, library_tokenizer):
     assert len(sizes) <= sum(sizes) / CAPACITY + 2
 
 
+def test_a_hot_piece_is_ranked_by_several_tasks(spark, without_coalescing):
+    pieces = spark.range(4000).selectExpr("1L AS doc_id", "0 AS piece", "16L AS length")
+    packed = pack_pieces(pieces, CAPACITY)
+    rows = packed.select("sequence_id", "offset", F.input_file_name().alias("file")).collect()
+    places = sorted(CAPACITY * row.sequence_id + row.offset for row in rows)
+    assert places == list(range(0, 16 * 4000, 16))
+    assert max(Counter(row.file for row in rows).values()) < 2000
+
+
 def test_empty_tables_and_pieces_that_cannot_fit(spark, tokenizer, no_documents):
     assert pack_pieces(token_pieces(no_documents, tokenizer)).collect() == []
     with pytest.raises(ValueError):
