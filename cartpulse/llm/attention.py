@@ -21,12 +21,14 @@ from cartpulse.llm.arrays import lengths_of, offsets_of, owners, ranges
 
 # A batch of so many tokens fits the processor's cache.
 _BATCH_TOKENS = 2048
-# Exponents up to this keep 32-bit sums finite.
+# Exponents up to this far from zero keep 32-bit sums finite and above zero.
 _MAX_LOGIT = 60.0
 # Powers of two are cheaper than powers of e, so logits are computed times this.
 _LOG2_E = math.log2(math.e)
 # Embeddings take plain gradient steps, which need a higher rate than Adam's steps.
 _EMBEDDING_RATE = 60.0
+# Gradients grow with the embeddings, so without a limit one large step could set off larger ones.
+_MAX_EMBEDDING_GRADIENT = 1.0
 
 
 @dataclass(frozen=True)
@@ -113,10 +115,11 @@ def _matrix_gradient(inputs: np.ndarray, d_outputs: np.ndarray) -> np.ndarray:
     return (inputs.swapaxes(1, 2) @ d_outputs).sum(axis=0)
 
 
-def _exp2(logits: np.ndarray) -> np.ndarray:
-    """The numerators of a softmax over the last axis, in place."""
-    if logits.max() > _MAX_LOGIT:
-        np.minimum(logits, _MAX_LOGIT, out=logits)
+def _exp2(logits: np.ndarray, is_visible: np.ndarray | int = 1) -> np.ndarray:
+    """The numerators of a softmax over the visible part of the last axis, in place."""
+    if max(logits.max(), -logits.min()) > _MAX_LOGIT:
+        np.copyto(logits, -np.inf, where=is_visible == 0)
+        logits -= logits.max(axis=-1, keepdims=True)
     return np.exp2(logits, out=logits)
 
 
@@ -132,11 +135,11 @@ class AttentionNetwork:
         width, window, classes = shape.width, shape.window, shape.classes
         shares = (counts + 0.01) / (counts + 0.01).sum()
         order = np.lexsort((-shares, kind))
-        self._class = np.empty(len(counts), int)
-        self._class[order] = (np.cumsum(shares[order]) - shares[order] / 2) * classes
-        self._class = np.minimum(self._class, classes - 1)
-        class_shares = np.bincount(self._class, shares, classes)
-        self._log_share_in_class = np.log10(shares / class_shares[self._class])
+        self.class_of = np.empty(len(counts), int)
+        self.class_of[order] = (np.cumsum(shares[order]) - shares[order] / 2) * classes
+        self.class_of = np.minimum(self.class_of, classes - 1)
+        class_shares = np.bincount(self.class_of, shares, classes)
+        self._log_share_in_class = np.log10(shares / class_shares[self.class_of])
 
         square = (width, width)
         self._layout = [square, square, (window, window), (width, classes), (classes,)]
@@ -166,9 +169,13 @@ class AttentionNetwork:
             np.add.at(scores, batch.text, _row_sums(self.log_probabilities(batch) * batch.counted))
         return scores
 
-    def log_probabilities(self, batch: Batch) -> np.ndarray:
-        """The log10 probability of each target, given the inputs before it."""
-        odds = self._forward(batch, self.weights).odds
+    def class_odds(self, batch: Batch) -> np.ndarray:
+        """For each target, numbers in proportion to the probabilities of the classes."""
+        return self._forward(batch, self.weights).odds
+
+    def log_probabilities(self, batch: Batch, odds: np.ndarray | None = None) -> np.ndarray:
+        """The log10 probability of each target, given the inputs before it or their ``odds``."""
+        odds = self.class_odds(batch) if odds is None else odds
         chosen = odds.take(self._target_places(batch)) / _row_sums(odds)
         of_class = np.log10(chosen + 1e-37).reshape(batch.targets.shape)
         return of_class + self._log_share_in_class.take(batch.targets)
@@ -209,7 +216,7 @@ class AttentionNetwork:
         embedded = self.embeddings.take(batch.inputs, axis=0)
         own, keys = embedded[:, -asked:], embedded.swapaxes(1, 2).copy()
         queries = own @ (_LOG2_E * weights.query)
-        attention = _exp2(queries @ keys)
+        attention = _exp2(queries @ keys, self._is_visible[-asked:])
         attention *= (np.exp(weights.position) * self._is_visible)[-asked:]
         context = attention @ embedded
         scale = _spread(1 / (_row_sums(attention) + 1e-30), context)
@@ -221,7 +228,7 @@ class AttentionNetwork:
         return _Pass(embedded, keys, queries, attention, scale, context, hidden, _exp2(logits))
 
     def _target_places(self, batch: Batch) -> np.ndarray:
-        classes = self._class.take(batch.targets.ravel())
+        classes = self.class_of.take(batch.targets.ravel())
         return np.arange(len(classes)) * self.shape.classes + classes
 
 
@@ -248,6 +255,7 @@ class Trainer:
             # An id moves by the mean of its gradients, so frequent ids don't overshoot.
             inputs = batch.inputs.ravel()
             rates = (_EMBEDDING_RATE * self._rate / np.bincount(inputs)[inputs]).astype(np.float32)
+            d_embedded.clip(-_MAX_EMBEDDING_GRADIENT, _MAX_EMBEDDING_GRADIENT, out=d_embedded)
             d_embedded *= _spread(rates, d_embedded)
             places = self._places.take(inputs, axis=0)
             np.subtract.at(network.embeddings.ravel(), places.ravel(), d_embedded.ravel())

@@ -3,7 +3,8 @@
 Texts are encoded once, and their subword ids are stored. Training reads every token once: the
 corpus is dealt into a few phases, in each of which every task trains a copy of the network on its
 partition, and Spark averages the changes. Only the network and a bounded list of frequent words are
-ever collected. A word unigram model gives a base score to compare with.
+ever collected. Texts are scored as subwords and as words, and a word unigram model gives a base
+score to compare the latter with.
 """
 
 from __future__ import annotations
@@ -17,13 +18,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartpulse.llm.arrays import as_binary, as_lists, flat_bytes, lengths_of, slices
+from cartpulse.llm.arrays import (
+    Words,
+    as_binary,
+    as_lists,
+    flat_bytes,
+    lengths_of,
+    offsets_of,
+    slices,
+    totals,
+)
 from cartpulse.llm.attention import AttentionNetwork, Shape, Trainer
 from cartpulse.llm.blocks import BLOCK_BYTES, with_block_columns
 from cartpulse.llm.columns import whole_text
 from cartpulse.llm.corpus import read_table
 from cartpulse.llm.scratch import small_batches
 from cartpulse.llm.tokenizer import BpeTokenizer
+from cartpulse.llm.word_predictions import WordPredictor
 from cartpulse.llm.word_unigrams import (
     FREQUENT_PART,
     WORD_BLOCK_BYTES,
@@ -39,7 +50,7 @@ from cartpulse.sources.workspace import materialize, release
 _PHASES = ((1, 0.02), (3, 0.015), (8, 0.008), (20, 0.003))
 
 _PARAMETERS_PER_ROW = 16
-_SCORES = ("n_tokens", "n_known", "base_score", "score", "n_subwords")
+_SCORES = ("n_tokens", "n_known", "base_score", "word_score", "score", "n_subwords")
 
 _Tally = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 
@@ -49,9 +60,14 @@ class LanguageModel:
     """A trained network, and the word counts of its corpus."""
 
     tokenizer: BpeTokenizer
-    network: AttentionNetwork
+    predictor: WordPredictor
     words: WordUnigrams
 
+    @property
+    def network(self) -> AttentionNetwork:
+        """The network behind both the subword and the word scores."""
+        return self.predictor.network
+
 
 def train_language_model(
     docs: DataFrame, tokenizer: BpeTokenizer, shape: Shape = Shape()
@@ -64,7 +80,7 @@ def train_language_model(
     """
     words = count_words(docs)
     encoded = _encoded(docs.select("text"), F.lit(True), tokenizer, words)
-    model = LanguageModel(tokenizer, _trained(encoded, tokenizer, shape), words)
+    model = _trained(encoded, tokenizer, words, shape)
     release(encoded)
     return model
 
@@ -72,11 +88,12 @@ def train_language_model(
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Replace ``text`` by its scores, which are log10 probabilities of the whole text and its end.
 
-    ``score`` is the network's, over ``n_subwords`` ids. ``base_score`` is that of the add-one word
-    unigram model, over ``n_tokens`` words, of which ``n_known`` occur in training. The end counts
-    in all three numbers, and is all that a null or empty text has. Every row is scored alone,
-    whatever its id or length, so repeated rows score alike and an empty table stays empty. Other
-    columns stay, unless they have one of the new names.
+    ``score`` is the network's, over ``n_subwords`` ids, which spell out every word. ``word_score``
+    is the network's and ``base_score`` that of the add-one unigram model, both over ``n_tokens``
+    words, of which ``n_known`` occur in training; only these two can be compared. The end counts
+    in all numbers, and is all that a null or empty text has. Every row is scored alone, whatever
+    its id or length, so repeated rows score alike and an empty table stays empty. Other columns
+    stay, unless they have one of the new names.
     """
     return _scored(_encoded(docs, F.lit(False), model.tokenizer, model.words), model)
 
@@ -87,20 +104,24 @@ def train_and_score(
     """:func:`train_language_model` on some rows and :func:`score_texts` on all, encoding once."""
     words = count_words(docs.where(is_training))
     encoded = _encoded(docs, is_training, tokenizer, words)
-    model = LanguageModel(tokenizer, _trained(encoded, tokenizer, shape), words)
+    model = _trained(encoded, tokenizer, words, shape)
     return model, _scored(encoded, model)
 
 
 def score_documents(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
-    """Score every document by a language model that is trained on six sevenths of them."""
+    """Score every document by a language model that is trained on six sevenths of them.
+
+    ``score`` is over the same words as ``base_score``, and ``subword_score`` spells them out.
+    """
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
     docs = read_table(spark, data_dir, "documents")
     docs = docs.select("doc_id", "text", fold.eqNullSafe(2).alias("held_out"))
     model, scored = train_and_score(docs, ~F.col("held_out"), BpeTokenizer(tokenizer_path))
     counts = ("n_tokens", "n_known", F.lit(model.words.tokens).cast("long").alias("train_tokens"))
-    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "n_subwords")
+    scores = (F.col("word_score").alias("score"), F.col("score").alias("subword_score"))
+    return scored.select("doc_id", "held_out", *counts, "base_score", *scores, "n_subwords")
 
 
 def _packed(ids: pa.ListArray, vocabulary_size: int) -> pa.Array:
@@ -114,10 +135,19 @@ def _unpacked(subwords: pa.Array, vocabulary_size: int) -> pa.ListArray:
     return as_lists(data.view(kind), np.diff(offsets) // kind.itemsize)
 
 
-def _id_blocks(batches: Iterable[pa.RecordBatch], vocabulary_size: int) -> Iterator[pa.ListArray]:
-    for column in (batch["subwords"] for batch in batches):
-        for part in slices(lengths_of(column), BLOCK_BYTES):
-            yield _unpacked(column[part], vocabulary_size)
+def _text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(lengths_of(batch["subwords"]), BLOCK_BYTES):
+            yield batch[part]
+
+
+def _subwords(words: Words, tokenizer: BpeTokenizer) -> tuple[pa.Array, pa.Array]:
+    """Each text's packed ids, and a byte for each id that says whether it starts a word."""
+    by_word = tokenizer.encode_words(words.distinct).take(words.places)
+    ids, lengths = by_word.flatten(), lengths_of(by_word)
+    sizes, starts = totals(lengths, words.counts), np.zeros(len(ids) + 1, np.uint8)
+    starts[offsets_of(lengths)] = 1
+    return _packed(as_lists(ids, sizes), tokenizer.vocabulary_size), as_binary(starts[:-1], sizes)
 
 
 def _encoded(
@@ -131,42 +161,50 @@ def _encoded(
 
     def encode(texts: pa.Array) -> tuple:
         split = lower_words(texts)
-        ids = _packed(tokenizer.encode_split(split), tokenizer.vocabulary_size)
-        return ids, *frequent_part(split, frequent)
+        return *_subwords(split, tokenizer), *frequent_part(split, frequent)
 
     others = F.struct("*").withField("score", F.lit(0.0)).dropFields("text").alias("others")
     rows = docs.select("text", others, is_training.alias("is_training"))
-    schema = f"subwords binary, {FREQUENT_PART}"
+    schema = f"subwords binary, word_starts binary, {FREQUENT_PART}"
     rows = with_block_columns(rows, [whole_text()], encode, schema, WORD_BLOCK_BYTES)
     with small_batches(docs.sparkSession):
         return materialize(rows.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
 
 def _scored(encoded: DataFrame, model: LanguageModel) -> DataFrame:
-    network = model.network
+    predictor = model.predictor
 
-    def score(subwords: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = _unpacked(subwords, network.end_id)
-        return network.score(ids), lengths_of(ids) + 1
+    def score(subwords: pa.Array, word_starts: pa.Array) -> tuple[np.ndarray, ...]:
+        ids = _unpacked(subwords, predictor.network.end_id)
+        return *predictor.score(ids, flat_bytes(word_starts)[0]), lengths_of(ids) + 1
 
-    schema = "score double, n_subwords bigint"
-    scored = with_block_columns(encoded.drop("rare_words"), [F.col("subwords")], score, schema)
+    inputs = [F.col("subwords"), F.col("word_starts")]
+    schema = "score double, lift double, n_subwords bigint"
+    scored = with_block_columns(encoded.drop("rare_words"), inputs, score, schema)
     result = F.col("others")
     for name in _SCORES:
         result = result.withField(name, F.col(name))
-    scored = model.words.with_base_scores(scored.drop("subwords"), encoded)
+    scored = model.words.with_base_scores(scored.drop("subwords", "word_starts"), encoded)
+    by_counts = F.col("log_known_counts") - F.col("n_tokens") * F.log10(F.lit(predictor.total))
+    scored = scored.withColumn("word_score", by_counts + F.col("lift"))
     return scored.select(result.alias("result")).select("result.*")
 
 
-def _trained(encoded: DataFrame, tokenizer: BpeTokenizer, shape: Shape) -> AttentionNetwork:
-    texts = encoded.where("is_training").select("subwords")
-    network = AttentionNetwork(*_subword_statistics(texts, tokenizer.is_final), shape)
+def _trained(
+    encoded: DataFrame, tokenizer: BpeTokenizer, words: WordUnigrams, shape: Shape
+) -> LanguageModel:
+    texts = encoded.where("is_training").select("subwords", "word_starts")
+    inside, starting, word_starts = _subword_statistics(texts, tokenizer.is_final)
+    # An id's kind is whether it starts and ends pieces.
+    kind = 2 * (starting > inside) + np.append(tokenizer.is_final, True)
+    network = AttentionNetwork(inside + starting, kind, shape)
     lot, first = F.pmod(F.xxhash64("subwords"), sum(share for share, _ in _PHASES)), 0
     for share, rate in _PHASES:
-        phase = texts.where(lot.between(first, first + share - 1))
+        phase = texts.where(lot.between(first, first + share - 1)).select("subwords")
         network.parameters += _mean_change(phase, network, rate)
         first += share
-    return network
+    predictor = WordPredictor(network, starting, word_starts, words.tokens)
+    return LanguageModel(tokenizer, predictor, words)
 
 
 def _summed(rows: DataFrame, tally: _Tally, shape: tuple[int, int]) -> np.ndarray:
@@ -186,21 +224,22 @@ def _summed(rows: DataFrame, tally: _Tally, shape: tuple[int, int]) -> np.ndarra
     return sums
 
 
-def _subword_statistics(texts: DataFrame, is_final: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The count of each id and of the end, and its kind: whether it starts and ends pieces."""
+def _subword_statistics(texts: DataFrame, is_final: np.ndarray) -> np.ndarray:
+    """How often each id and the end continue a piece, start a piece and start a word."""
     size = len(is_final)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros((size + 1, 2))
-        for block in _id_blocks(batches, size):
-            ids = block.flatten().to_numpy().astype(int)
+        counts = np.zeros((size + 1, 3))
+        for block in _text_blocks(batches):
+            ids = _unpacked(block["subwords"], size).flatten().to_numpy().astype(int)
             starts_piece = np.roll(is_final.take(ids), 1)
-            counts[:size] += np.bincount(2 * ids + starts_piece, minlength=2 * size).reshape(-1, 2)
-            counts[size, 1] += len(block)
+            by_place = np.bincount(2 * ids + starts_piece, minlength=2 * size)
+            counts[:size, :2] += by_place.reshape(-1, 2)
+            counts[:size, 2] += np.bincount(ids, flat_bytes(block["word_starts"])[0], size)
+            counts[size, 1:] += len(block)
         return counts
 
-    inside, starting = _summed(texts, tally, (size + 1, 2)).T
-    return inside + starting, 2 * (starting > inside) + np.append(is_final, True)
+    return _summed(texts, tally, (size + 1, 3)).T
 
 
 def _mean_change(texts: DataFrame, network: AttentionNetwork, rate: float) -> np.ndarray:
@@ -212,7 +251,8 @@ def _mean_change(texts: DataFrame, network: AttentionNetwork, rate: float) -> np
     def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         own, tokens = copy.deepcopy(network), 0
         trainer = Trainer(own, rate)
-        for ids in _id_blocks(batches, network.end_id):
+        for block in _text_blocks(batches):
+            ids = _unpacked(block["subwords"], network.end_id)
             trainer.learn(ids)
             tokens += len(ids.flatten()) + len(ids)
         change = np.zeros(shape)

@@ -26,7 +26,10 @@ from cartpulse.sources.workspace import materialize
 END = ""
 
 WORD_BLOCK_BYTES = 8 << 20
-FREQUENT_PART = "n_tokens bigint, n_known bigint, log_counts double, rare_words array<string>"
+FREQUENT_PART = (
+    "n_tokens bigint, n_known bigint, log_counts double, log_known_counts double, "
+    "rare_words array<string>"
+)
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,7 @@ class WordUnigrams:
     distinct_tokens: int
 
     def with_base_scores(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
-        """Complete ``n_known`` and add ``base_score``, from the stored :func:`frequent_part`.
+        """Complete the sums of the stored :func:`frequent_part`, and add ``base_score``.
 
         ``rows`` and ``parts`` have the same rows, which are told apart by the number ``row``.
         """
@@ -47,13 +50,18 @@ class WordUnigrams:
         found = (
             lookup(rare, self.counts, "word")
             .groupBy("row")
-            .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs"))
+            .agg(
+                F.count("*").alias("more"),
+                F.sum(F.log10(F.col("count") + 1)).alias("more_logs"),
+                F.sum(F.log10("count")).alias("more_known_logs"),
+            )
         )
         log_counts = F.col("log_counts") + F.zeroifnull("more_logs")
         log_total = F.log10(F.lit(self.tokens + self.distinct_tokens + 1))
         return rows.join(found, "row", "left").withColumns(
             {
                 "n_known": F.col("n_known") + F.zeroifnull("more"),
+                "log_known_counts": F.col("log_known_counts") + F.zeroifnull("more_known_logs"),
                 "base_score": log_counts - F.col("n_tokens") * log_total,
             }
         )
@@ -82,13 +90,17 @@ def lower_words(texts: pa.Array) -> Words:
 
 
 def frequent_part(words: Words, frequent: pa.RecordBatch) -> tuple:
-    """Per text: its tokens, its frequent tokens, their summed log counts, and the other tokens."""
+    """Per text: its tokens, its frequent tokens, their summed log counts, and the other tokens.
+
+    The logs are summed twice: of the counts plus one, and of the counts as they are.
+    """
     distinct, places, sizes = _with_ends(words)
     counts = frequent["count"].take(pc.index_in(distinct, frequent["word"])).fill_null(0).to_numpy()
     is_frequent = (counts > 0)[places]
     known = totals(is_frequent, sizes)
     rare = as_lists(distinct.take(places[~is_frequent]), sizes - known)
-    return sizes, known, totals(np.log10(counts + 1)[places], sizes), rare
+    logs = (np.log10(counts + 1), np.log10(np.maximum(counts, 1)))
+    return sizes, known, *(totals(values[places], sizes) for values in logs), rare
 
 
 def _with_ends(words: Words) -> Words:

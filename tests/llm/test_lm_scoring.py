@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from cartpulse.llm import word_unigrams
 from cartpulse.llm.attention import AttentionNetwork, Shape, Trainer, windows
-from cartpulse.llm.lm_scoring import score_texts, train_and_score, train_language_model
+from cartpulse.llm.lm_scoring import (
+    score_documents,
+    score_texts,
+    train_and_score,
+    train_language_model,
+)
+from cartpulse.llm.word_predictions import WordPredictor
 from tests.llm.samples import ODD_ROWS, assert_extras_kept, documents, prose
 
 SHAPE = Shape(width=8, window=8, overlap=3, classes=4)
@@ -72,6 +78,21 @@ def test_attention_learns_what_the_last_token_cannot_tell():
     assert network.score(id_lists(*test)).mean() / 16 > 0.7 * math.log10(1 / 9)
 
 
+def test_steep_gradients_move_embeddings_only_a_little(network):
+    network.weights.output[:] *= 1000
+    before = network.embeddings.copy()
+    Trainer(network, 0.02).learn(id_lists([3, 1, 4, 1, 5]))
+    assert 0 < np.abs(network.embeddings - before).max() < 2
+
+
+@pytest.mark.parametrize("shift", [-200, 200])
+def test_scores_ignore_a_shift_of_all_logits(network, shift):
+    ids = id_lists([3, 1, 4, 1, 5])
+    before = network.score(ids)
+    network.weights.bias[:] += shift
+    assert network.score(ids) == pytest.approx(before, rel=1e-4)
+
+
 def test_base_scores_equal_brute_force(spark, tokenizer, without_broadcast, monkeypatch):
     monkeypatch.setattr(word_unigrams, "REMEMBERED_WORDS", 50)
     train = [*ODD_ROWS, *((n, prose(n, 300).title()) for n in range(300))]
@@ -113,6 +134,35 @@ def test_held_out_rows_teach_the_model_nothing(spark, tokenizer):
     assert all((row.n_known == row.n_tokens) == (row.doc_id < 10) for row in scored.collect())
 
 
+def test_held_out_documents_score_better_than_by_the_base(spark, tmp_path):
+    # Made-up prose, and words that are only a no-break space and so have no subwords.
+    texts = (prose(n, 100).replace(" ", " or ") + " \xa0" for n in range(300))
+    rows = list(enumerate([*texts, None, "\xa0"]))
+    docs = documents(spark, rows).select("doc_id", "text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    scored = score_documents(spark, str(tmp_path)).collect()
+    assert len(scored) == len(rows) and all(-math.inf < row.score < 0 for row in scored)
+    held_out = [row for row in scored if row.held_out]
+    assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
+
+
+def test_word_probabilities_sum_to_one_and_depend_on_the_context(network):
+    counts = np.arange(10.0, 0, -1)
+    predictor = WordPredictor(network, counts + np.arange(10), counts, int(counts.sum()))
+    examples = [np.flatnonzero(network.class_of == c)[0] for c in range(SHAPE.classes)]
+    with_unknown = np.bincount(network.class_of, counts) + 1
+
+    def next_classes(*context):
+        (batch,) = windows(id_lists(*([*context, n] for n in examples)), END, 8, 3)
+        places = 8 * np.arange(len(examples)) + len(context)
+        lifts = predictor.lifts(batch, network.class_odds(batch), places)
+        return lifts * with_unknown / predictor.total
+
+    # What is missing is the unknown word that has no subwords.
+    assert next_classes(3, 1).sum() == pytest.approx(1 - 1 / predictor.total, abs=1e-5)
+    assert np.abs(next_classes(3, 1) - next_classes(7, 1)).max() > 1e-4
+
+
 def test_empty_tables(spark, tokenizer, no_documents):
     model = train_language_model(no_documents, tokenizer)
     assert score_texts(no_documents, model).collect() == []
