@@ -3,55 +3,123 @@
 Every product starts at a random point. Each basket then takes the weighted mean of its products,
 and each product the sum of its baskets, put back onto the unit sphere (iterated random projection;
 Chen and others, CIKM 2019). A step is two joins and two sums, linear in the baskets' contents.
+
+Vectors are wide, so they travel as little as possible. Baskets are dealt into blocks once, and
+their means never leave the block. A product exchanges one vector with each of its blocks, as 16-bit
+multiples of a common unit. All sums are taken in double precision.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartpulse.operators.joins import SkewedKey
+from cartpulse.operators.joins import lookup
 from cartpulse.plans.baskets import Baskets
 from cartpulse.registry import job
+from cartpulse.session import tasks_for
 from cartpulse.sources.folders import FolderTable
 from cartpulse.sources.shop import ShopData
-from cartpulse.sources.workspace import materialize, output_folder, release
+from cartpulse.sources.workspace import cached, materialize, output_folder, release
 
 EMBEDDINGS = "product_id bigint, basket_count bigint, embedding array<double>"
 
+# A basket with more products is spread over the blocks.
+_MAX_WHOLE_BASKET = 256
+# A product in more baskets would draw too many of them into its block.
+_MAX_ANCHORED_BASKETS = 1024
+
+_PRODUCT = ["product_id", "basket_count"]
+
 
 def embed_products(log: DataFrame, dimensions: int = 32, steps: int = 3) -> DataFrame:
     """A unit ``embedding`` for every product that shares two daily baskets with another."""
     baskets = Baskets.per_day(log)
-    by_product, by_basket = (SkewedKey(baskets.rows, key) for key in ("product_id", baskets.key))
+    blocks = tasks_for(log.sparkSession, baskets.rows.count())
     axes = [f"axis_{number}" for number in range(dimensions)]
     start = {axis: F.xxhash64("product_id", F.lit(axis)) / 2.0**63 for axis in axes}
-    length = F.sqrt(F.aggregate(F.array(*axes), F.lit(0.0), lambda total, x: total + x * x))
+    length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
     # Bestsellers weigh less, or they would pull everything together.
-    weight = 1 / (F.col("length") * F.sqrt("basket_count"))
-
-    vectors = materialize(baskets.product_counts().withColumns(start).withColumn("length", length))
-    for _ in range(steps):
-        weighted = vectors.select("product_id", *((weight * F.col(a)).alias(a) for a in axes))
-        means = (
-            by_product.lookup(baskets.rows, weighted)
-            .groupBy(*baskets.key)
-            .agg(*(F.when(F.count("*") > 1, F.avg(a)).otherwise(0.0).alias(a) for a in axes))
-        )
-        means = materialize(means)
-        sums = (
-            by_basket.lookup(baskets.rows, means)
-            .groupBy("product_id")
-            .agg(F.count("*").alias("basket_count"), *(F.sum(axis).alias(axis) for axis in axes))
-            .withColumn("length", length)
-        )
-        previous, vectors = vectors, materialize(sums.where("length > 0"))
-        release(previous, means)
+    weight = 1 / (length * F.sqrt("basket_count"))
+
+    vectors = stored = baskets.product_counts().withColumns(start)
+    with cached(_in_blocks(baskets, blocks)) as members:
+        # Spark knows how cached rows are partitioned only once they have been computed.
+        members.count()
+        placed = members.select("block", *_PRODUCT).distinct().withColumns(start)
+        for _ in range(steps):
+            weighted = placed.withColumn("weight", weight).drop("basket_count")
+            parts = _block_sums(members, weighted, axes, baskets.largest > _MAX_WHOLE_BASKET)
+            sums = (
+                _unpacked(_packed(parts, axes).repartition(blocks, "product_id"), axes)
+                .groupBy(*_PRODUCT)
+                .agg(F.collect_set("block").alias("block"), *(F.sum(a).alias(a) for a in axes))
+            )
+            previous, stored = stored, materialize(_packed(sums.where(length > 0), axes))
+            release(previous)
+            copies = stored.withColumn("block", F.explode("block"))
+            placed = _unpacked(copies.repartitionById(blocks, "block"), axes)
+            vectors = stored.drop("block")
 
     related = baskets.pairs(leaders=1).select(F.explode(F.array("product_a", "product_b")))
-    embedding = F.array(*(F.col(axis) / F.col("length") for axis in axes)).alias("embedding")
     chosen = vectors.join(related.toDF("product_id").distinct(), "product_id", "left_semi")
-    return chosen.select("product_id", "basket_count", embedding)
+    chosen = (_unpacked(chosen, axes) if steps > 0 else chosen).withColumn("length", length)
+    embedding = F.array(*(F.col(axis) / F.col("length") for axis in axes)).alias("embedding")
+    return chosen.select(*_PRODUCT, embedding)
+
+
+def _in_blocks(baskets: Baskets, blocks: int) -> DataFrame:
+    """The rows of the baskets with several products, with their ``size``, by ``block``.
+
+    A basket follows its anchor, the most popular product short of the bestsellers. Baskets with
+    the same anchor tend to share other products too, and so need fewer vectors.
+    """
+    rows = lookup(baskets.rows, baskets.product_counts(), "product_id")
+    size, count = F.col("size"), F.col("basket_count")
+    if baskets.largest > _MAX_WHOLE_BASKET:
+        sizes = baskets.rows.groupBy("basket").agg(F.count("*").alias("size"))
+        rows = lookup(rows, materialize(sizes.where(size > _MAX_WHOLE_BASKET)), "basket", "left")
+    else:
+        rows = rows.withColumn("size", F.lit(None).cast("long"))
+    together = Window.partitionBy("basket", F.when(size.isNotNull(), F.col("product_id")))
+    anchor = F.max(F.when(count <= _MAX_ANCHORED_BASKETS, F.struct(count, "product_id")))
+    rows = rows.withColumns(
+        {"anchor": anchor.over(together), "size": F.coalesce(size, F.count("*").over(together))}
+    )
+    block = F.pmod(F.xxhash64(F.coalesce("anchor.product_id", "basket")), blocks).cast("int")
+    members = rows.where(size > 1).select(block.alias("block"), "basket", "size", *_PRODUCT)
+    return members.repartitionById(blocks, "block")
+
+
+def _block_sums(
+    members: DataFrame, vectors: DataFrame, axes: list[str], has_spread: bool
+) -> DataFrame:
+    """Per block and product, the sum of its baskets' means. Only spread baskets need a shuffle."""
+    contents = members.join(vectors.hint("shuffle_hash"), ["block", "product_id"])
+    mean = [F.expr(f"sum({axis} * (weight / size)) AS {axis}") for axis in axes]
+    is_spread = F.col("size") > _MAX_WHOLE_BASKET
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("block", *_PRODUCT).agg(*(F.sum(axis).alias(axis) for axis in axes))
+
+    means = contents.where(~is_spread).groupBy("block", "basket").agg(*mean)
+    sums = summed(members.join(means.hint("shuffle_hash"), ["block", "basket"]))
+    if not has_spread:
+        return sums
+    means = materialize(contents.where(is_spread).groupBy("basket").agg(*mean))
+    return sums.union(summed(lookup(members.where(is_spread), means, "basket")))
+
+
+def _packed(vectors: DataFrame, axes: list[str]) -> DataFrame:
+    """Replace the axes by a ``unit`` and their 16-bit ``multiples`` of it."""
+    unit = F.expr(f"greatest(1e-300D, {', '.join(f'abs({axis})' for axis in axes)}) / 32767")
+    multiples = F.expr(f"array({', '.join(f'smallint(rint({axis} / unit))' for axis in axes)})")
+    return vectors.withColumn("unit", unit).withColumn("multiples", multiples).drop(*axes)
+
+
+def _unpacked(vectors: DataFrame, axes: list[str]) -> DataFrame:
+    values = (f"multiples[{number}] * unit AS {axis}" for number, axis in enumerate(axes))
+    return vectors.selectExpr("*", *values).drop("unit", "multiples")
 
 
 @job

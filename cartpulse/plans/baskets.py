@@ -9,6 +9,7 @@ from cartpulse.functions.times import utc_day
 from cartpulse.operators.cooccurrence import CoOccurrence, frequent_sets
 from cartpulse.operators.events import cart_additions
 from cartpulse.operators.joins import SkewedKey, lookup
+from cartpulse.operators.numbering import distinct_with_key_number
 from cartpulse.operators.ranking import top_per_group
 from cartpulse.operators.timelines import consecutive_products
 from cartpulse.plans.shoppers import VISIT_GAP_SECONDS
@@ -18,17 +19,19 @@ from cartpulse.sources.workspace import materialize
 
 
 class Baskets:
-    """Sets of products, stored once as distinct ``rows`` of the ``key`` columns and ``product_id``.
+    """Sets of products, stored once as distinct ``rows`` of a ``basket`` number and ``product_id``.
 
-    ``total`` is the number of baskets.
+    Rows that agree in the non-null ``key`` columns make a basket. ``total`` is the number of
+    baskets, and ``largest`` the most products in one.
     """
 
     def __init__(self, rows: DataFrame, key: list[str]) -> None:
-        self.key = key
-        self.rows = materialize(rows.select(*key, "product_id").distinct())
+        self.key = ["basket"]
+        numbered = distinct_with_key_number(rows.select(*key, "product_id"), key, "basket")
+        self.rows = materialize(numbered.select("basket", "product_id"))
         self._members = self.rows.withColumnRenamed("product_id", "item")
-        sizes = self.rows.groupBy(*key).count()
-        self.total, self._largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("count"))).first()
+        sizes = self.rows.groupBy("basket").count()
+        self.total, self.largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("count"))).first()
 
     @classmethod
     def per_day(cls, log: DataFrame) -> Baskets:
@@ -45,7 +48,7 @@ class Baskets:
 
         With ``leaders``, only the :meth:`CoOccurrence.leading_pairs` by number of baskets.
         """
-        search = CoOccurrence(self._members, self.key, min_baskets, size_bound=self._largest)
+        search = CoOccurrence(self._members, self.key, min_baskets, size_bound=self.largest)
         sizes = self.product_counts().toDF("item", "size")
         pairs = search.pairs() if leaders is None else search.leading_pairs(sizes, leaders)
         return pairs.toDF("product_a", "product_b", "pair_count")
@@ -61,7 +64,7 @@ class Baskets:
 
     def frequent_sets(self, min_baskets: int) -> DataFrame:
         """Sorted ``product_ids`` of two or more products, with their ``basket_count``."""
-        sets = frequent_sets(self._members, self.key, min_baskets, size_bound=self._largest)
+        sets = frequent_sets(self._members, self.key, min_baskets, size_bound=self.largest)
         return sets.toDF("product_ids", "basket_count")
 
 

@@ -19,6 +19,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# So many narrow rows can be sorted or grouped in some tens of megabytes.
+ROWS_PER_TASK = 250_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -35,6 +38,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """A number of tasks that keeps the cores busy and the share of each task bounded."""
+    least = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(least, -(-rows // ROWS_PER_TASK))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of a running session for the length of the block."""
