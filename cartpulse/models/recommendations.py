@@ -4,6 +4,8 @@ Tastes are found by label propagation for bipartite modularity (Barber, 2007). S
 take turns to adopt the taste that is most over-represented among their additions. A product's score
 is its share of its taste's additions, times the shopper's additions in that taste. Every addition
 counts and no products are paired up, so the work grows with the number of additions only.
+
+To keep the shuffles small, shoppers go by a number, and ranked products travel in pages.
 """
 
 from __future__ import annotations
@@ -18,9 +20,11 @@ from cartpulse.models.reports import publish_report
 from cartpulse.operators.events import cart_additions
 from cartpulse.operators.expansion import numbered_copies
 from cartpulse.operators.joins import SkewedKey, lookup
-from cartpulse.operators.popularity import count_by_product, most_first
+from cartpulse.operators.numbering import distinct_with_key_number
+from cartpulse.operators.popularity import most_first
 from cartpulse.operators.ranking import top_per_group, with_position, with_rank_in_group
 from cartpulse.registry import job
+from cartpulse.session import tasks_for
 from cartpulse.sources.shop import ShopData
 from cartpulse.sources.workspace import materialize, materialize_counted, release
 
@@ -29,22 +33,42 @@ _RESOLUTION = 4.0
 # Everyone is taken to have made this many additions in the taste of the shop as a whole.
 _PRIOR_ADDITIONS = 2
 
+_PAGE_SIZE = 32
+
 
 class Recommender:
-    """Learns from cart additions which ``k`` products to suggest to each of their shoppers."""
+    """Learns from cart additions which ``k`` products to suggest to each of their shoppers.
 
-    def __init__(self, additions: DataFrame, k: int = 10, sweeps: int = 3) -> None:
+    With a ``catalog``, the additions of other products are ignored.
+    """
+
+    def __init__(
+        self, additions: DataFrame, k: int = 10, sweeps: int = 3, catalog: DataFrame | None = None
+    ) -> None:
         self._k, self._sweeps = k, sweeps
-        added = cart_additions(additions).select("email", "product_id").distinct()
+        pairs = cart_additions(additions).select("email", "product_id")
+        numbered = materialize(distinct_with_key_number(pairs, ["email"], "shopper"))
+        self._emails = materialize(numbered.select("shopper", "email").distinct())
+        added = numbered.select("shopper", "product_id")
+        if catalog is not None:
+            added = lookup(added, catalog.select("product_id"), "product_id", "left_semi")
         self._added, self._total = materialize_counted(added)
-        self._keys = {side: SkewedKey(self._added, side) for side in added.columns}
-        self.bestsellers = materialize(self._unseen_bestsellers())
+        release(numbered)
+
+        tasks = tasks_for(added.sparkSession, self._total)
+        self._keys = {side: SkewedKey(self._added, side, tasks) for side in added.columns}
+        degree = F.count("*").alias("additions")
+        self._degrees = {s: materialize(self._added.groupBy(s).agg(degree)) for s in self._keys}
+        self._bestseller_pages = _pages(
+            with_position(self._degrees["product_id"], most_first("additions")), "position"
+        )
+        best = self._best_unseen(self._bestseller_offers(1))
+        self.bestsellers = materialize(best.selectExpr("email", "product_id", "score AS share"))
 
     def tastes(self) -> DataFrame:
         """Each ``product_id`` with its number of ``additions`` and its ``taste``."""
-        counts = count_by_product(self._added).toDF("product_id", "additions")
-        labels = materialize(counts.withColumn("taste", F.col("product_id")))
-        for side, other in [("email", "product_id"), ("product_id", "email")] * self._sweeps:
+        labels = self._degrees["product_id"].withColumn("taste", F.col("product_id"))
+        for side, other in [("shopper", "product_id"), ("product_id", "shopper")] * self._sweeps:
             previous, labels = labels, materialize(self._adopted(labels, side, other))
             release(previous)
         return labels
@@ -52,48 +76,78 @@ class Recommender:
     def _adopted(self, labels: DataFrame, side: str, other: str) -> DataFrame:
         """The tastes that one side takes on, given those of the other."""
         offers = _with_taste_totals(labels).select(other, "taste", "taste_additions")
-        votes = self._keys[other].lookup(self._added, offers)
-        votes = votes.groupBy(side, "taste", "taste_additions").count()
-        degrees = self._added.groupBy(side).agg(F.count("*").alias("additions"))
+        votes = self._keys[other].lookup(self._added, offers).drop(other)
         by_chance = F.col("additions") * (F.col("taste_additions") / max(self._total, 1))
         merit = F.struct(F.col("count") - _RESOLUTION * by_chance, F.xxhash64("taste"))
-        weighed = self._keys[side].lookup(votes, degrees)
-        return weighed.groupBy(side, "additions").agg(F.max_by("taste", merit).alias("taste"))
 
-    def recommend(self) -> DataFrame:
-        """Each shopper's best products among those not yet added.
+        def choose(votes: DataFrame, degrees: DataFrame) -> DataFrame:
+            weighed = votes.groupBy(side, "taste", "taste_additions").count().join(degrees, side)
+            return weighed.groupBy(side, "additions").agg(F.max_by("taste", merit).alias("taste"))
 
-        For someone with n additions in a taste, its best ``k`` lie within its first n + k places.
-        """
+        return self._keys[side].gathered(choose, votes, self._degrees[side])
+
+    def recommend(self) -> DataFrame:
+        """Each shopper's best products among those not yet added."""
         tastes = self.tastes()
         shelves = with_rank_in_group(
             _with_taste_totals(tastes), SkewedKey(tastes, "taste"), most_first("additions")
         )
-        own = self._keys["product_id"].lookup(self._added, tastes).groupBy("email", "taste").count()
-        own = materialize(own.withColumn("depth", F.col("count") + self._k))
-        places = numbered_copies(own, "depth", "rank").withColumn("rank", F.col("rank").cast("int"))
-        score = F.col("count") * F.col("additions") / F.col("taste_additions")
-        offers = lookup(places, materialize(shelves), ["taste", "rank"])
-
-        key = ["email", "product_id"]
-        general = self.bestsellers.select(*key, _PRIOR_ADDITIONS * F.col("share"))
-        scores = offers.select(*key, score.alias("score")).union(general).groupBy(*key)
-        unseen = scores.agg(F.max("score").alias("score")).join(self._added, key, "left_anti")
-        top = top_per_group(unseen, ["email"], most_first("score"), self._k)
-        return top.select("email", "rank", "product_id", "score")
-
-    def _unseen_bestsellers(self) -> DataFrame:
-        """For each shopper, the ``k`` products with the most shoppers that they haven't added.
-
-        For someone who added n products, these lie within the first n + k places.
+        pages = _pages(shelves, "rank", "taste", "taste_additions")
+        own = self._keys["product_id"].lookup(self._added, tastes)
+        own = materialize(own.groupBy("shopper", "taste").count())
+        offers = self._in_reach(own, pages, "taste").selectExpr(
+            "shopper", "count AS weight", "taste_additions AS total", "products", "counts"
+        )
+        return self._best_unseen(offers.union(self._bestseller_offers(_PRIOR_ADDITIONS)))
+
+    def _bestseller_offers(self, weight: int) -> DataFrame:
+        """Offers from the whole shop as one taste, in which everyone has ``weight`` additions."""
+        own = self._degrees["shopper"].withColumnRenamed("additions", "count")
+        shop = (F.lit(weight).alias("weight"), F.lit(max(self._total, 1)).alias("total"))
+        offers = self._in_reach(own, self._bestseller_pages)
+        return offers.select("shopper", *shop, "products", "counts")
+
+    def _in_reach(self, own: DataFrame, pages: DataFrame, *shelf: str) -> DataFrame:
+        """The start of each shelf on which a shopper has ``count`` additions, page by page.
+
+        For someone with n additions on a shelf, its best ``k`` lie within the first n + k places.
         """
-        places = with_position(count_by_product(self._added), most_first())
-        depths = self._added.groupBy("email").agg((F.count("*") + self._k).alias("depth"))
-        in_reach = lookup(numbered_copies(depths, "depth", "position"), places, "position")
-        unseen = in_reach.join(self._added, ["email", "product_id"], "left_anti")
-        top = top_per_group(unseen, ["email"], ["position"], self._k)
-        share = F.col("event_count") / max(self._total, 1)
-        return top.select("email", "product_id", share.alias("share"))
+        depth = F.col("count") + self._k
+        wanted = own.withColumn("pages", F.ceil(depth / _PAGE_SIZE))
+        found = lookup(numbered_copies(wanted, "pages", "page"), pages, [*shelf, "page"])
+        places = F.least(depth - (F.col("page") - 1) * _PAGE_SIZE, F.lit(_PAGE_SIZE)).cast("int")
+        return found.withColumns({c: F.slice(c, 1, places) for c in ("products", "counts")})
+
+    def _best_unseen(self, offers: DataFrame) -> DataFrame:
+        """For each shopper, the ``k`` best of the offered products that they haven't added."""
+        key = ["shopper", "product_id"]
+        score = (F.col("weight") * F.col("counts") / F.col("total")).alias("score")
+
+        def choose(offers: DataFrame, emails: DataFrame) -> DataFrame:
+            entries = F.inline(F.arrays_zip("products", "counts"))
+            scores = (
+                offers.select("shopper", "weight", "total", entries)
+                .select("shopper", F.col("products").alias("product_id"), score)
+                .groupBy(*key)
+                .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("added"))
+                .where("NOT added")
+            )
+            top = top_per_group(scores, ["shopper"], most_first("score"), self._k)
+            return top.join(emails, "shopper").select("email", "rank", "product_id", "score")
+
+        # What a shopper has added travels along, as offers without a weight and so without a score.
+        added = self._added.selectExpr("shopper", "array(product_id) products", "array(0L) counts")
+        both = offers.unionByName(added, allowMissingColumns=True)
+        return self._keys["shopper"].gathered(choose, both, self._emails)
+
+
+def _pages(shelves: DataFrame, place: str, *shelf: str) -> DataFrame:
+    """Store ranked products as one row per ``page``, with its ``products`` and their ``counts``."""
+    entries = F.sort_array(F.collect_list(F.struct(place, "product_id", "additions")))
+    page = F.ceil(F.col(place) / _PAGE_SIZE).alias("page")
+    pages = shelves.groupBy(*shelf, page).agg(entries.alias("entries"))
+    lists = ("entries.product_id AS products", "entries.additions AS counts")
+    return materialize(pages.selectExpr(*shelf, "page", *lists))
 
 
 def _with_taste_totals(labels: DataFrame) -> DataFrame:
@@ -107,15 +161,21 @@ def hit_report(recommended: DataFrame, baseline: DataFrame, held_out: DataFrame)
     of_model = F.col("of_model")
     lists = recommended.select(*key, F.lit(True).alias("of_model"))
     lists = lists.union(baseline.select(*key, F.lit(False)))
-    later = held_out.select(*key, F.lit(True).alias("added")).distinct()
-    shoppers = (
-        lists.join(later, key, "left")
-        .groupBy("email")
-        .agg(
-            F.bool_or(F.col("added") & of_model).alias("model_hit"),
-            F.bool_or(F.col("added") & ~of_model).alias("baseline_hit"),
+
+    def hits(rows: DataFrame) -> DataFrame:
+        products = rows.groupBy(*key).agg(
+            F.bool_or(of_model).alias("by_model"),
+            F.bool_or(~of_model).alias("by_baseline"),
+            F.bool_or(of_model.isNull()).alias("added"),
         )
-    )
+        listed = products.where(F.isnotnull("by_model"))
+        return listed.groupBy("email").agg(
+            F.bool_or(F.col("added") & F.col("by_model")).alias("model_hit"),
+            F.bool_or(F.col("added") & F.col("by_baseline")).alias("baseline_hit"),
+        )
+
+    later = held_out.select(*key, F.lit(None))
+    shoppers = SkewedKey(held_out, "email").gathered(hits, lists.union(later))
     return shoppers.agg(
         F.count("*").alias("shoppers"),
         F.count_if("model_hit").alias("model_hits"),
@@ -134,12 +194,10 @@ def recommend_products(
 ) -> DataFrame:
     """Recommend catalog products that each shopper hasn't added, judged by later additions."""
     shop = ShopData(spark, data_dir)
-    catalog = shop.products.select("product_id")
     additions = cart_additions(shop.tracking_log, "event_time")
-    additions = lookup(additions, catalog, "product_id", "left_semi")
     is_held_out = F.col("event_time") >= midnight(held_out_from)
 
-    model = Recommender(additions.where(~is_held_out), k, sweeps)
+    model = Recommender(additions.where(~is_held_out), k, sweeps, shop.products)
     recommended = materialize(model.recommend())
     report = hit_report(recommended, model.bestsellers, additions.where(is_held_out))
     publish_report(report, output_dir, "recommendation_hits")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache, cached_property, reduce
 from operator import or_
 
@@ -40,11 +40,13 @@ class SkewedKey:
 
     The hot values are found on first use, from a sample of ``rows``. They only decide how work is
     spread, never what the result is. So ``rows`` may be any cheap table that is skewed like the
-    one to be processed, and one instance can serve many joins.
+    one to be processed, and one instance can serve many joins. ``tasks`` is the number of
+    partitions that the key is dealt over, if not the session's.
     """
 
-    def __init__(self, rows: DataFrame, key: str | Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, key: str | Sequence[str], tasks: int | None = None) -> None:
         self.columns = [key] if isinstance(key, str) else list(key)
+        self._tasks = tasks
         self._sample = lambda: _sample_of(rows, self.columns)
 
     @classmethod
@@ -61,7 +63,7 @@ class SkewedKey:
     def _loads(self) -> dict[int, float]:
         """The hash of each hot value, with its rows measured in half partitions."""
         sample = self._sample()
-        halves = 2 * shuffle_partitions(sample.sparkSession)
+        halves = 2 * max(self._tasks or 0, shuffle_partitions(sample.sparkSession))
         counts = sample.select(F.xxhash64(*self.columns).alias("hash")).rollup("hash").count()
         # At most ``halves`` values can be hot. The rollup's total, with a null hash, sorts first.
         largest = counts.orderBy(F.desc("count"), F.asc_nulls_first("hash")).take(halves + 1)
@@ -95,6 +97,20 @@ class SkewedKey:
         salted = facts.withColumn("_salt", salt)
         return salted.join(copies, [*self.columns, "_salt"], how).drop("_salt")
 
+    def gathered(self, steps: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+        """Apply steps that treat each non-null value of the key on its own to some tables.
+
+        The rows of ordinary values are shuffled once, by the key, which then serves all groupings
+        that include it. Those of hot values stay spread, and are shuffled as each step needs.
+        """
+        tasks = self._tasks or shuffle_partitions(tables[0].sparkSession)
+        is_hot = self.is_hot
+        ordinary = tables if is_hot is None else (rows.where(~is_hot) for rows in tables)
+        result = steps(*(rows.repartition(tasks, *self.columns) for rows in ordinary))
+        if is_hot is None:
+            return result
+        return result.union(steps(*(rows.where(is_hot) for rows in tables)))
+
 
 def hot_in_any(*keys: SkewedKey) -> Column | None:
     """:attr:`SkewedKey.is_hot` for a key that several tables share."""

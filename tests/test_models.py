@@ -24,6 +24,7 @@ from cartpulse.sources.shop import ShopData
 from tests.brute_force import daily_baskets, sql_rows
 from tests.shops import ADD, BUY, START, VIEW, at, frame, product, tuples, write_shop
 from tests.sql_comparison import assert_matches_sql
+from tests.task_costs import random_additions, shuffled, task_metrics
 
 MODEL_JOBS = [job for job in all_jobs().values() if ".models." in job.__module__]
 
@@ -133,6 +134,16 @@ def test_recommendations_are_new_and_beat_bestsellers(spark, medium_shop, tmp_pa
     assert report_rows(tmp_path) == [expected]
 
 
+@pytest.mark.usefixtures("without_broadcast")
+def test_suggested_products_are_not_shuffled_one_by_one(spark, tmp_path):
+    log, lists = random_additions(spark, 2_000, shoppers=1_000, products=600), []
+
+    def recommend():
+        lists.extend(recommendations.Recommender(log, k=100, sweeps=1).recommend().collect())
+
+    assert shuffled(task_metrics(spark, tmp_path, recommend), "Records") < len(lists) == 100_000
+
+
 def test_a_shopper_who_added_nearly_everything_gets_what_is_left(spark):
     added = {"big": range(40), "all": range(42), "small": [41]}
     log = frame(spark, [(at(), p, email, ADD) for email, ps in added.items() for p in ps])
