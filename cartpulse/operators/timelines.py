@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartpulse.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, seconds_between, time_slice
 from cartpulse.operators.joins import lookup, with_true_size
+from cartpulse.session import tasks_for
 
 
 def _ordinary_rows(rows: DataFrame, is_hot: Column | None) -> DataFrame:
@@ -23,13 +24,19 @@ def _ordinary_rows(rows: DataFrame, is_hot: Column | None) -> DataFrame:
 
 
 def summarize_sessions(
-    events: DataFrame, gap_seconds: int, measures: Sequence[Column], is_hot: Column | None
+    events: DataFrame,
+    gap_seconds: int,
+    measures: Sequence[Column],
+    is_hot: Column | None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Aggregate ``measures`` per ``email`` and ``session_start``.
 
     A session ends when more than ``gap_seconds`` pass without an event. Events in one slice of
     that length cannot be further apart, so a hot email needs one row per slice to find its starts.
+    The other emails are dealt over ``tasks``, by default as many as the number of events calls for.
     """
+    tasks = tasks or tasks_for(events.sparkSession, events.count())
 
     def with_session_start(spans: DataFrame, first: str, last: str) -> DataFrame:
         timeline = Window.partitionBy("email").orderBy(first)
@@ -41,7 +48,9 @@ def summarize_sessions(
     def summarize(rows: DataFrame) -> DataFrame:
         return rows.groupBy("email", "session_start").agg(*measures)
 
-    ordinary = with_session_start(_ordinary_rows(events, is_hot), "event_time", "event_time")
+    # Spark would size these tasks by compressed bytes, which take far more room once sorted.
+    ordinary = _ordinary_rows(events, is_hot).repartition(tasks, "email")
+    ordinary = with_session_start(ordinary, "event_time", "event_time")
     if is_hot is None:
         return summarize(ordinary)
 

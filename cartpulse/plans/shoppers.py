@@ -12,6 +12,7 @@ from cartpulse.operators.joins import SkewedKey, lookup
 from cartpulse.operators.timelines import instants_with_nearest, summarize_sessions, trailing_counts
 from cartpulse.plans.history import cart_events
 from cartpulse.registry import job
+from cartpulse.session import tasks_for
 from cartpulse.sources.shop import ShopData
 
 # A visit ends after more than this much silence.
@@ -32,7 +33,9 @@ def visits(log: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
     """One row per visit of a signed-in shopper. A silence of exactly the gap continues a visit."""
     events = identified(log, "event_time")
     measures = [*visit_measures(), F.count_distinct("product_id").alias("product_count")]
-    sessions = summarize_sessions(events, gap_seconds, measures, SkewedKey(events, "email").is_hot)
+    tasks = tasks_for(log.sparkSession, events.count())
+    is_hot = SkewedKey(events, "email", tasks).is_hot
+    sessions = summarize_sessions(events, gap_seconds, measures, is_hot, tasks)
     return sessions.select(
         "email",
         "session_start",

@@ -12,9 +12,11 @@ from cartpulse.operators.events import identified
 from cartpulse.operators.expansion import numbered_copies
 from cartpulse.operators.joins import SkewedKey, fits_broadcast, lookup
 from cartpulse.operators.ranking import with_position, with_rank_in_group
+from cartpulse.plans.shoppers import visits
 from cartpulse.session import session_settings
 from cartpulse.sources.shop import ShopData
 from tests.shops import bag, tuples
+from tests.task_costs import random_additions
 
 ROWS = 30_000
 
@@ -111,3 +113,11 @@ def test_keys_with_a_shared_sample_find_their_own_hot_values(facts):
     by_key, by_unique = SkewedKey.several(rows, "key", "unique")
     assert set(tuples(rows.where(by_key.is_hot), "key")) == {(7,), (None,)}
     assert by_unique.is_hot is None
+
+
+def test_a_longer_log_gives_more_tasks_of_visits_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("cartpulse.session.ROWS_PER_TASK", 2_000)
+    for rows in (16_000, 64_000):
+        sessions = visits(random_additions(spark, rows, shoppers=rows // 4, products=50))
+        sizes = [n for _, n in tuples(sessions.groupBy(F.spark_partition_id()).sum("event_count"))]
+        assert sum(sizes) == rows and max(sizes) < 3_000
