@@ -7,13 +7,14 @@ Joins on a node go through a skew-aware lookup, since one node can have most of
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpulse.operators.joins import SkewedKey, fits_broadcast
+from cartpulse.session import tasks_for
 from cartpulse.sources.workspace import (
     materialize,
     materialize_counted,
@@ -34,7 +35,7 @@ def pagerank(
     """The PageRank ``score`` of each ``node``, each within a relative ``tolerance`` of the truth.
 
     ``edges`` has ``source``, ``target`` and ``share``, which sums to 1 per source. A node without
-    edges passes its score to all nodes evenly.
+    edges passes its score to all nodes evenly. The edges are shuffled once and stay in place.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
@@ -53,7 +54,20 @@ def pagerank(
     # A loop without a share keeps each node in every step, and carries along its previous score.
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), "dangling")
     flows = edges.unionByName(loops, allowMissingColumns=True)
-    by_source = SkewedKey(edges, "source")
+    by_source = SkewedKey(edges, "source", tasks_for(edges.sparkSession, flows.count()))
+    with by_source.lookups(flows) as send:
+        return _converged(scores, totals, send, damping, tolerance)
+
+
+def _converged(
+    scores: DataFrame,
+    totals: dict[str, float],
+    send: Callable[[DataFrame], DataFrame],
+    damping: float,
+    tolerance: float,
+) -> DataFrame:
+    """Step on from scores of 1 until they settle. ``send`` joins each source to its flows."""
+    node_count = totals["mass"]
     score, is_loop = F.col("score"), F.col("share").isNull()
 
     # If a step moves every node by at most e * (base + score / horizon), then every score is within
@@ -66,7 +80,7 @@ def pagerank(
         if 3 * totals.get("movement", math.inf) <= tolerance:
             return scores
         for _ in range(_STEPS_PER_PASS):
-            sent = by_source.lookup(flows, scores.select(F.col("node").alias("source"), score))
+            sent = send(scores.select(F.col("node").alias("source"), score))
             scores = sent.groupBy(F.col("target").alias("node")).agg(
                 F.sum(F.coalesce(damping * score * F.col("share"), F.lit(base))).alias("score"),
                 F.max(F.when(is_loop, score)).alias("previous"),

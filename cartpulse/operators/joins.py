@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache, cached_property, reduce
 from operator import or_
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartpulse.session import shuffle_partitions
-from cartpulse.sources.workspace import materialize
+from cartpulse.sources.workspace import cached, materialize
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
@@ -88,15 +89,39 @@ class SkewedKey:
             raise ValueError(f"a lookup cannot be a {how} join")
         if fits_broadcast(dimension):
             return facts.join(F.broadcast(dimension), self.columns, how)
-        if (is_hot := self.is_hot) is None:
+        if self.is_hot is None:
             return facts.join(dimension, self.columns, how)
-        salts = F.when(is_hot, 2 * math.ceil(max(self._loads.values()))).otherwise(1)
-        # The partition id spreads identical rows and, unlike a random salt, is the same on retry.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
-        copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        salted = facts.withColumn("_salt", salt)
+        salted, copies = self._salted(facts), self._copies(dimension)
         return salted.join(copies, [*self.columns, "_salt"], how).drop("_salt")
 
+    @contextmanager
+    def lookups(self, facts: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """:meth:`lookup` in one dimension after another, for facts that are shuffled only once."""
+        key, tasks = [*self.columns, "_salt"], self._tasks or shuffle_partitions(facts.sparkSession)
+        with cached(self._salted(facts).repartition(tasks, *key)) as placed:
+            # Spark knows how cached rows are partitioned only once they have been computed.
+            placed.count()
+
+            def look_up(dimension: DataFrame) -> DataFrame:
+                copies = self._copies(dimension).repartition(tasks, *key)
+                return placed.join(copies.hint("shuffle_hash"), key).drop("_salt")
+
+            yield look_up
+
+    @property
+    def _salts(self) -> Column:
+        if (is_hot := self.is_hot) is None:
+            return F.lit(1)
+        return F.when(is_hot, 2 * math.ceil(max(self._loads.values()))).otherwise(1)
+
+    def _salted(self, facts: DataFrame) -> DataFrame:
+        # The partition id spreads identical rows and, unlike a random salt, is the same on retry.
+        salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), self._salts)
+        return facts.withColumn("_salt", salt)
+
+    def _copies(self, dimension: DataFrame) -> DataFrame:
+        return dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
+
     def gathered(self, steps: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
         """Apply steps that treat each non-null value of the key on its own to some tables.
 

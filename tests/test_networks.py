@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartpulse.operators.graph import bipartite_core, connected_components, pagerank
 from cartpulse.plans.baskets import next_product_transitions
@@ -13,6 +14,7 @@ from cartpulse.plans.networks import product_families, product_pagerank, shopper
 from cartpulse.registry import equivalent_sql
 from tests.brute_force import components, core_links, daily_baskets, exact_pagerank, sql_rows
 from tests.shops import bag, frame, tuples
+from tests.task_costs import shuffled, task_metrics
 
 
 @pytest.fixture(params=["medium_shop", "awkward_shop"])
@@ -42,6 +44,15 @@ def test_pagerank_with_a_trap_a_dead_end_and_a_loner(spark):
     assert dict(tuples(scores)) == pytest.approx(exact_pagerank(nodes, edges), rel=1e-3)
 
 
+@pytest.mark.usefixtures("without_broadcast")
+def test_pagerank_shuffles_its_edges_once(spark, tmp_path):
+    nodes, scores = spark.range(500).toDF("node"), []
+    edges = nodes.toDF("source").crossJoin(nodes.toDF("target")).withColumn("share", F.lit(1 / 500))
+    tasks = task_metrics(spark, tmp_path, lambda: scores.extend(tuples(pagerank(nodes, edges))))
+    assert dict(scores) == pytest.approx(dict.fromkeys(range(500), 1 / 500))
+    assert shuffled(tasks, "Records") < 1.5 * 500**2
+
+
 def test_product_families(spark, data_dir):
     baskets = daily_baskets(data_dir)
     counts = Counter(item for basket in baskets for item in basket)
