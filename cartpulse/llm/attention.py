@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,13 @@ from cartpulse.llm.arrays import lengths_of, offsets_of, owners, ranges
 
 # A batch of so many tokens fits the processor's cache.
 _BATCH_TOKENS = 2048
+# Scoring prepares and sums up several batches at once, which spreads the cost of each numpy call.
+SCORED_TOKENS = 16 * _BATCH_TOKENS
+_CACHE_LINE_BYTES = 64
 # Exponents up to this far from zero keep 32-bit sums finite and above zero.
 _MAX_LOGIT = 60.0
+# Attention this far below the highest adds nothing to a 32-bit sum, and underflows are very slow.
+_LEAST_ATTENTION_LOGIT = -80.0
 # Powers of two are cheaper than powers of e, so logits are computed times this.
 _LOG2_E = math.log2(math.e)
 # Embeddings take plain gradient steps, which need a higher rate than Adam's steps.
@@ -67,20 +73,9 @@ class Batch(NamedTuple):
     counted: np.ndarray
 
 
-class _Pass(NamedTuple):
-    """What a forward pass computes. ``attention`` sums to one only when multiplied by ``scale``."""
-
-    embedded: np.ndarray
-    keys: np.ndarray
-    queries: np.ndarray
-    attention: np.ndarray
-    scale: np.ndarray
-    context: np.ndarray
-    hidden: np.ndarray
-    odds: np.ndarray
-
-
-def windows(ids: pa.ListArray, end_id: int, window: int, overlap: int) -> Iterator[Batch]:
+def windows(
+    ids: pa.ListArray, end_id: int, window: int, overlap: int, batch_tokens: int = _BATCH_TOKENS
+) -> Iterator[Batch]:
     """Cover each text with windows in which every token, and then its end, counts exactly once.
 
     The end id also opens a text. What follows a text in its last window is never attended to.
@@ -89,7 +84,7 @@ def windows(ids: pa.ListArray, end_id: int, window: int, overlap: int) -> Iterat
     stream = np.insert(ids.flatten().to_numpy(), offsets_of(sizes)[:-1], end_id)
     stream = np.pad(stream, (0, window + 1), constant_values=end_id)
     stream = sliding_window_view(stream, window + 1)
-    stride, step = window - overlap, max(1, _BATCH_TOKENS // window)
+    stride, step = window - overlap, max(1, batch_tokens // window)
     further = np.maximum(-(-(sizes + 1 - window) // stride), 0)
     first_windows = (np.arange(len(sizes)), 0, 0)
     later_windows = (owners(further), stride * ranges(1, further), overlap)
@@ -102,25 +97,53 @@ def windows(ids: pa.ListArray, end_id: int, window: int, overlap: int) -> Iterat
             yield Batch(text[rows], inputs, targets, counted[rows])
 
 
+@cache
+def _ones(size: int, dtype: np.dtype) -> np.ndarray:
+    return np.ones(size, dtype)
+
+
 def _row_sums(values: np.ndarray) -> np.ndarray:
-    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
+    return values.reshape(-1, values.shape[-1]) @ _ones(values.shape[-1], values.dtype)
 
 
 def _spread(numbers: np.ndarray, like: np.ndarray) -> np.ndarray:
     """One number per row, repeated along it. For short rows this is faster than broadcasting."""
-    return np.repeat(numbers, like.shape[-1]).reshape(like.shape)
+    return numbers.repeat(like.shape[-1]).reshape(like.shape)
+
+
+def _aligned(dtype: np.dtype, *shape: int) -> np.ndarray:
+    """An empty array that starts at a cache line, so that no vector load straddles two."""
+    size = math.prod(shape) * dtype.itemsize
+    memory = np.empty(size + _CACHE_LINE_BYTES, np.uint8)
+    return memory[-memory.ctypes.data % _CACHE_LINE_BYTES :][:size].view(dtype).reshape(shape)
+
 
+def _within(memory: np.ndarray, *shape: int) -> np.ndarray:
+    return memory.ravel()[: math.prod(shape)].reshape(shape)
 
-def _matrix_gradient(inputs: np.ndarray, d_outputs: np.ndarray) -> np.ndarray:
-    return (inputs.swapaxes(1, 2) @ d_outputs).sum(axis=0)
 
+def _transform(rows: np.ndarray, square: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """``rows @ square`` as one product rather than one per window. ``out`` must be contiguous."""
+    np.matmul(rows.reshape(-1, len(square)), square, out=out.reshape(-1, len(square)))
+    return out
 
-def _exp2(logits: np.ndarray, is_visible: np.ndarray | int = 1) -> np.ndarray:
-    """The numerators of a softmax over the visible part of the last axis, in place."""
+
+def _matrix_gradient(inputs: np.ndarray, d_outputs: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    return np.add.reduce(np.matmul(inputs.swapaxes(1, 2), d_outputs, out=parts))
+
+
+def _exp2(logits: np.ndarray, mask: np.ndarray | float = 0.0, least: float = -math.inf) -> None:
+    """Turn logits into the numerators of a softmax over the last axis.
+
+    ``mask`` is minus infinity where the caller ignores the result. Extreme logits are shifted to
+    end at zero, and raised to ``least``.
+    """
     if max(logits.max(), -logits.min()) > _MAX_LOGIT:
-        np.copyto(logits, -np.inf, where=is_visible == 0)
-        logits -= logits.max(axis=-1, keepdims=True)
-    return np.exp2(logits, out=logits)
+        logits += mask
+        # The maxima of many short rows are found faster column by column.
+        logits -= _spread(logits.reshape(-1, logits.shape[-1]).T.copy().max(axis=0), logits)
+        logits.clip(least, 0, out=logits)
+    np.exp2(logits, out=logits)
 
 
 class AttentionNetwork:
@@ -147,7 +170,6 @@ class AttentionNetwork:
         size = self._bounds[-1] + len(counts) * width
         self.parameters = np.random.default_rng(0).normal(0, 0.15, size).astype(np.float32)
         distance = np.subtract.outer(np.arange(window), np.arange(window))
-        self._is_visible = (distance >= 0).astype(np.float32)
         self.weights.position[:] = -0.5 * np.abs(distance - 1)
         self.weights.bias[:] = np.log(class_shares + 1e-9)
 
@@ -164,72 +186,147 @@ class AttentionNetwork:
 
     def score(self, ids: pa.ListArray) -> np.ndarray:
         """The log10 probability of each list of ids, followed by its end."""
-        scores = np.zeros(len(ids))
-        for batch in windows(ids, self.end_id, self.shape.window, self.shape.overlap):
+        scores, shape = np.zeros(len(ids)), self.shape
+        for batch in windows(ids, self.end_id, shape.window, shape.overlap, SCORED_TOKENS):
             np.add.at(scores, batch.text, _row_sums(self.log_probabilities(batch) * batch.counted))
         return scores
 
     def class_odds(self, batch: Batch) -> np.ndarray:
         """For each target, numbers in proportion to the probabilities of the classes."""
-        return self._forward(batch, self.weights).odds
+        return ClassPredictor(self).class_odds(batch)
 
     def log_probabilities(self, batch: Batch, odds: np.ndarray | None = None) -> np.ndarray:
         """The log10 probability of each target, given the inputs before it or their ``odds``."""
         odds = self.class_odds(batch) if odds is None else odds
-        chosen = odds.take(self._target_places(batch)) / _row_sums(odds)
+        chosen = odds.take(self.target_places(batch)) / _row_sums(odds)
         of_class = np.log10(chosen + 1e-37).reshape(batch.targets.shape)
         return of_class + self._log_share_in_class.take(batch.targets)
 
     def gradients(self, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
         """The gradients of the summed loss in nats: of the weights, and of each embedded input."""
-        weights = self.weights
-        forward = self._forward(batch, weights)
-        embedded, keys, queries, attention, scale, context, hidden, d_logits = forward
-        asking = np.s_[:, -batch.targets.shape[1] :]
-        d_logits *= _spread(batch.counted.ravel() / _row_sums(d_logits), d_logits)
-        d_logits.ravel()[self._target_places(batch)] -= batch.counted.ravel()
-        d_hidden = d_logits @ weights.output.T.copy()
-        d_hidden *= 1 - hidden * hidden
-        d_mixture = d_hidden @ weights.value.T.copy()
+        return _Pass(self, batch.targets.shape).gradients(batch)
+
+    def target_places(self, batch: Batch) -> np.ndarray:
+        """Where the class of each target lies in the flattened :meth:`class_odds`."""
+        classes, size = self.class_of.take(batch.targets.ravel()), self.shape.classes
+        return np.arange(0, len(classes) * size, size) + classes
+
+
+class _Pass:
+    """Runs a network over batches whose targets have one ``size``, always in the same memory.
+
+    That memory stays in the processor's cache. A result is overwritten by the next batch.
+    """
+
+    def __init__(self, network: AttentionNetwork, size: tuple[int, int]) -> None:
+        self.size, self._network = size, network
+        self._weights, self._embeddings = network.weights, network.embeddings
+        (rows, asked), empty = size, partial(_aligned, network.parameters.dtype)
+        width, window, classes = network.shape.width, network.shape.window, network.shape.classes
+        self._is_visible = np.tri(window, dtype=np.float32)[-asked:]
+        self._mask = np.where(self._is_visible, 0, -np.inf).astype(np.float32)
+        self._query, self._value, self._square = empty(3, width, width)
+        self._position, self._bias = empty(asked, window), empty(asked, classes)
+        self._output, self._output_back = empty(width, classes), empty(classes, width)
+
+        self._embedded, self._d_embedded, self._d_keys = empty(3, rows, window, width)
+        self._own, self._keys = self._embedded[:, -asked:], empty(rows, width, window)
+        self._queries, self._d_hidden = empty(2, *size, width)
+        self._attention, wide = empty(*size, window), empty(*size, max(window, classes))
+        # Arrays that are never needed at the same time share their memory.
+        self._context = _within(self._d_embedded, *size, width)
+        self._hidden = _within(self._d_keys, *size, width)
+        self._d_logits, self._d_scores = _within(wide, *size, classes), _within(wide, *size, window)
+        by_window = empty(rows, width, max(width, classes))
+        self._d_outputs = _within(by_window, rows, width, classes)
+        self._d_squares = _within(by_window, rows, width, width)
+        self._read_weights()
+
+    def _read_weights(self) -> None:
+        weights = self._weights
+        self._value[:], self._bias[:] = weights.value, _LOG2_E * weights.bias
+        np.multiply(_LOG2_E, weights.query, out=self._query)
+        np.multiply(_LOG2_E, weights.output, out=self._output)
+        np.multiply(np.exp(weights.position[-self.size[1] :]), self._is_visible, out=self._position)
+        # Hidden values lie between -1 and 1, so moderate weights cannot give extreme logits.
+        self._is_moderate = (abs(self._output).sum(axis=0) + abs(self._bias[0])).max() < _MAX_LOGIT
+
+    def forward(self, inputs: np.ndarray, odds: np.ndarray) -> np.ndarray:
+        """Fill in the classes' ``odds``. Returns the scale that makes attention sum to one."""
+        embedded, attention, hidden = self._embedded, self._attention, self._hidden
+        # In its default mode, take would fill a new array first.
+        self._embeddings.take(inputs, axis=0, out=embedded, mode="clip")
+        self._keys[:] = embedded.swapaxes(1, 2)
+        np.matmul(self._own, self._query, out=self._queries)
+        np.matmul(self._queries, self._keys, out=attention)
+        _exp2(attention, self._mask, _LEAST_ATTENTION_LOGIT)
+        attention *= self._position
+        context = np.matmul(attention, embedded, out=self._context)
+        scale = _spread(1 / (_row_sums(attention) + 1e-30), context)
+        context *= scale
+        _transform(context, self._value, hidden)
+        np.tanh(np.add(hidden, self._own, out=hidden), out=hidden)
+        np.matmul(hidden, self._output, out=odds)
+        odds += self._bias
+        if self._is_moderate:
+            np.exp2(odds, out=odds)
+        else:
+            _exp2(odds)
+        return scale
+
+    def gradients(self, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`AttentionNetwork.gradients`, for the weights that the network has now."""
+        weights, embedded, attention = self._weights, self._embedded, self._attention
+        context, hidden, d_logits = self._context, self._hidden, self._d_logits
+        self._read_weights()
+        scale = self.forward(batch.inputs, d_logits)
+        counted = batch.counted.ravel().astype(d_logits.dtype)
+        d_logits *= _spread(counted / _row_sums(d_logits), d_logits)
+        d_logits.ravel()[self._network.target_places(batch)] -= counted
+        d_output = _matrix_gradient(hidden, d_logits, self._d_outputs)
+        d_bias = np.add.reduce(np.add.reduce(d_logits))
+        self._output_back[:] = weights.output.T
+        d_hidden = np.matmul(d_logits, self._output_back, out=self._d_hidden)
+        d_hidden *= np.subtract(1, np.multiply(hidden, hidden, out=hidden), out=hidden)
+        d_value = _matrix_gradient(context, d_hidden, self._d_squares)
+
+        self._square[:] = weights.value.T
+        d_mixture = _transform(d_hidden, self._square, hidden)
         d_mixture *= scale
-        d_scores = d_mixture @ keys
-        d_scores -= _spread(_row_sums(d_mixture * context), d_scores)
+        context *= d_mixture
+        d_scores = np.matmul(d_mixture, self._keys, out=self._d_scores)
+        d_scores -= _spread(_row_sums(context), d_scores)
         d_scores *= attention
-        d_queries = d_scores @ embedded
-        d_position = np.zeros_like(weights.position)
-        d_position[asking[1]] = d_scores.sum(axis=0)
-        d_weights = Weights(
-            query=_matrix_gradient(embedded[asking], d_queries),
-            value=_matrix_gradient(context, d_hidden),
-            position=d_position,
-            output=_matrix_gradient(hidden, d_logits),
-            bias=d_logits.sum(axis=0).sum(axis=0),
-        )
-        d_embedded = attention.swapaxes(1, 2) @ d_mixture
-        d_embedded += d_scores.swapaxes(1, 2) @ (queries * (1 / _LOG2_E))
-        d_hidden += d_queries @ weights.query.T.copy()
-        d_embedded[asking] += d_hidden
+        d_position = np.zeros(weights.position.shape, d_scores.dtype)
+        np.add.reduce(d_scores, out=d_position[-self.size[1] :])
+
+        d_embedded = np.matmul(attention.swapaxes(1, 2), d_mixture, out=self._d_embedded)
+        self._queries *= 1 / _LOG2_E
+        d_embedded += np.matmul(d_scores.swapaxes(1, 2), self._queries, out=self._d_keys)
+        d_queries = np.matmul(d_scores, embedded, out=self._queries)
+        d_query = _matrix_gradient(self._own, d_queries, self._d_squares)
+        self._square[:] = weights.query.T
+        d_hidden += _transform(d_queries, self._square, hidden)
+        d_embedded[:, -self.size[1] :] += d_hidden
+        d_weights = Weights(d_query, d_value, d_position, d_output, d_bias)
         return np.concatenate([part.ravel() for part in d_weights]), d_embedded
 
-    def _forward(self, batch: Batch, weights: Weights) -> _Pass:
-        asked = batch.targets.shape[1]
-        embedded = self.embeddings.take(batch.inputs, axis=0)
-        own, keys = embedded[:, -asked:], embedded.swapaxes(1, 2).copy()
-        queries = own @ (_LOG2_E * weights.query)
-        attention = _exp2(queries @ keys, self._is_visible[-asked:])
-        attention *= (np.exp(weights.position) * self._is_visible)[-asked:]
-        context = attention @ embedded
-        scale = _spread(1 / (_row_sums(attention) + 1e-30), context)
-        context *= scale
-        hidden = context @ weights.value
-        np.tanh(np.add(hidden, own, out=hidden), out=hidden)
-        logits = hidden @ (_LOG2_E * weights.output)
-        logits += (_LOG2_E * weights.bias)[None].repeat(asked, axis=0)
-        return _Pass(embedded, keys, queries, attention, scale, context, hidden, _exp2(logits))
 
-    def _target_places(self, batch: Batch) -> np.ndarray:
-        classes = self.class_of.take(batch.targets.ravel())
-        return np.arange(len(classes)) * self.shape.classes + classes
+class ClassPredictor:
+    """Predicts for batch after batch, by a network that does not change meanwhile."""
+
+    def __init__(self, network: AttentionNetwork) -> None:
+        self._network, self._pass_for = network, lru_cache(1)(partial(_Pass, network))
+
+    def class_odds(self, batch: Batch) -> np.ndarray:
+        """:meth:`AttentionNetwork.class_odds`, computed in parts that fit the cache."""
+        shape = self._network.shape
+        odds = _aligned(self._network.parameters.dtype, *batch.targets.shape, shape.classes)
+        step = max(1, _BATCH_TOKENS // shape.window)
+        for row in range(0, len(odds), step):
+            part = odds[row : row + step]
+            self._pass_for(part.shape[:2]).forward(batch.inputs[row : row + step], part)
+        return odds
 
 
 class Trainer:
@@ -238,24 +335,32 @@ class Trainer:
     def __init__(self, network: AttentionNetwork, rate: float) -> None:
         self._network, self._rate = network, rate
         self._steps, self._mean, self._square = 0, 0.0, 0.0
-        self._places = np.arange(network.embeddings.size).reshape(network.embeddings.shape)
+        self._pass_for = lru_cache(1)(partial(_Pass, network))
+        self._uses = np.zeros(len(network.embeddings), np.int32)
+        # Read as one complex number, two coordinates are moved by a single scattered step.
+        kind, is_odd = network.parameters.dtype, network.shape.width % 2
+        units = network.embeddings.view(kind if is_odd else np.result_type(kind, np.complex64))
+        self._units, self._places = units.ravel(), np.arange(units.size).reshape(units.shape)
 
     def learn(self, ids: pa.ListArray) -> None:
         """Learn once from every token of the texts."""
         network = self._network
         for batch in windows(ids, network.end_id, network.shape.window, overlap=0):
-            d_weights, d_embedded = network.gradients(batch)
+            d_weights, d_embedded = self._pass_for(batch.targets.shape).gradients(batch)
             self._steps += 1
             self._mean = 0.9 * self._mean + 0.1 * d_weights
             self._square = 0.99 * self._square + 0.01 * d_weights**2
             rate = self._rate * math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
             step = rate * self._mean / (np.sqrt(self._square) + 1e-3)
             network.parameters[: len(step)] -= step
-
-            # An id moves by the mean of its gradients, so frequent ids don't overshoot.
-            inputs = batch.inputs.ravel()
-            rates = (_EMBEDDING_RATE * self._rate / np.bincount(inputs)[inputs]).astype(np.float32)
-            d_embedded.clip(-_MAX_EMBEDDING_GRADIENT, _MAX_EMBEDDING_GRADIENT, out=d_embedded)
-            d_embedded *= _spread(rates, d_embedded)
-            places = self._places.take(inputs, axis=0)
-            np.subtract.at(network.embeddings.ravel(), places.ravel(), d_embedded.ravel())
+            self._move_embeddings(batch.inputs.ravel(), d_embedded)
+
+    def _move_embeddings(self, inputs: np.ndarray, d_embedded: np.ndarray) -> None:
+        """An id moves by the mean of its gradients, so frequent ids don't overshoot."""
+        self._uses[inputs] = 0
+        np.add.at(self._uses, inputs, np.int32(1))
+        rates = (_EMBEDDING_RATE * self._rate / self._uses.take(inputs)).astype(np.float32)
+        d_embedded.clip(-_MAX_EMBEDDING_GRADIENT, _MAX_EMBEDDING_GRADIENT, out=d_embedded)
+        d_embedded *= _spread(rates, d_embedded)
+        places = self._places.take(inputs, axis=0)
+        np.subtract.at(self._units, places.ravel(), d_embedded.ravel().view(self._units.dtype))

@@ -26,7 +26,6 @@ from cartpulse.llm.arrays import (
     lengths_of,
     offsets_of,
     slices,
-    totals,
 )
 from cartpulse.llm.attention import AttentionNetwork, Shape, Trainer
 from cartpulse.llm.blocks import BLOCK_BYTES, with_block_columns
@@ -41,6 +40,7 @@ from cartpulse.llm.word_unigrams import (
     WordUnigrams,
     count_words,
     frequent_part,
+    frequent_places,
     lower_words,
 )
 from cartpulse.sources.workspace import materialize, release
@@ -141,13 +141,31 @@ def _text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[part]
 
 
-def _subwords(words: Words, tokenizer: BpeTokenizer) -> tuple[pa.Array, pa.Array]:
-    """Each text's packed ids, and a byte for each id that says whether it starts a word."""
-    by_word = tokenizer.encode_words(words.distinct).take(words.places)
-    ids, lengths = by_word.flatten(), lengths_of(by_word)
-    sizes, starts = totals(lengths, words.counts), np.zeros(len(ids) + 1, np.uint8)
-    starts[offsets_of(lengths)] = 1
-    return _packed(as_lists(ids, sizes), tokenizer.vocabulary_size), as_binary(starts[:-1], sizes)
+def _spelled(words: pa.Array, tokenizer: BpeTokenizer) -> pa.Array:
+    """Each word's packed ids. Copies of the tokenizer do the work, so that it remembers nothing."""
+    parts = [pa.array([], pa.large_binary())]
+    for part in slices(lengths_of(words), 1 << 20):
+        ids = copy.copy(tokenizer).encode_words(words[part])
+        parts.append(_packed(ids, tokenizer.vocabulary_size))
+    return pa.concat_arrays(parts)
+
+
+def _subwords(
+    words: Words, rows: np.ndarray, known: pa.Array, tokenizer: BpeTokenizer
+) -> tuple[pa.Array, pa.Array]:
+    """Each text's packed ids, and a byte for each id that says whether it starts a word.
+
+    ``rows`` has the place of each distinct word among the ``known`` spellings, or else -1.
+    """
+    rows, new = rows.copy(), np.flatnonzero(rows < 0)
+    rows[new] = len(known) + np.arange(len(new))
+    spelled = pa.concat_arrays([known, _spelled(words.distinct.take(new), tokenizer)]).take(rows)
+    data, offsets = flat_bytes(spelled.take(words.places))
+    sizes = np.diff(offsets[offsets_of(words.counts)])
+    id_bytes = np.min_scalar_type(tokenizer.vocabulary_size).itemsize
+    starts = np.zeros(len(data) // id_bytes + 1, np.uint8)
+    starts[offsets // id_bytes] = 1
+    return as_binary(data, sizes), as_binary(starts[:-1], sizes // id_bytes)
 
 
 def _encoded(
@@ -155,13 +173,14 @@ def _encoded(
 ) -> DataFrame:
     """Store each row's ``subwords``, the frequent part of its base score and its other columns."""
     # Every task starts out knowing the ids of the frequent words.
-    tokenizer, frequent = copy.copy(tokenizer), words.frequent
-    for part in slices(lengths_of(frequent["word"]), 1 << 20):
-        tokenizer.encode_words(frequent["word"][part])
+    frequent = words.frequent
+    known = _spelled(frequent["word"], tokenizer)
 
     def encode(texts: pa.Array) -> tuple:
         split = lower_words(texts)
-        return *_subwords(split, tokenizer), *frequent_part(split, frequent)
+        places = frequent_places(split, frequent)
+        subwords = _subwords(split, places[:-1], known, tokenizer)
+        return *subwords, *frequent_part(split, places, frequent)
 
     others = F.struct("*").withField("score", F.lit(0.0)).dropFields("text").alias("others")
     rows = docs.select("text", others, is_training.alias("is_training"))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from cartpulse.llm.arrays import as_lists, lengths_of
-from cartpulse.llm.attention import AttentionNetwork, Batch, windows
+from cartpulse.llm.attention import SCORED_TOKENS, AttentionNetwork, Batch, ClassPredictor, windows
 
 # The rest goes to the classes' overall shares, so that a surprised network rules out no word.
 _NETWORK_WEIGHT = 0.9
@@ -50,10 +50,11 @@ class WordPredictor:
         doubled = 2 * ids.flatten().to_numpy().astype(np.int32)
         flagged = as_lists(doubled + starts_word, lengths_of(ids))
         spelled, lifts = np.zeros((2, len(ids)))
-        for batch in windows(flagged, 2 * network.end_id + 1, shape.window, shape.overlap):
-            starts = np.flatnonzero(batch.targets & batch.counted)
+        predictor, end = ClassPredictor(network), 2 * network.end_id + 1
+        for batch in windows(flagged, end, shape.window, shape.overlap, SCORED_TOKENS):
+            starts = np.flatnonzero((batch.targets & 1).astype(bool) & batch.counted)
             batch = batch._replace(inputs=batch.inputs >> 1, targets=batch.targets >> 1)
-            odds = network.class_odds(batch)
+            odds = predictor.class_odds(batch)
             logs = network.log_probabilities(batch, odds) * batch.counted
             np.add.at(spelled, batch.text, logs.sum(axis=1))
             texts = batch.text.take(starts // batch.targets.shape[1])

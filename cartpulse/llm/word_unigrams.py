@@ -6,6 +6,7 @@ counts of a bounded number of frequent words; all other words are looked up by a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartpulse.llm.arrays import Words, as_lists, split_words, totals
-from cartpulse.llm.blocks import map_blocks
+from cartpulse.llm.arrays import Words, as_lists, lengths_of, slices, split_words, totals
 from cartpulse.llm.columns import whole_text
 from cartpulse.llm.scratch import lean_storage, small_batches
 from cartpulse.llm.tokenizer import REMEMBERED_BYTES, REMEMBERED_WORDS
@@ -26,6 +26,8 @@ from cartpulse.sources.workspace import materialize
 END = ""
 
 WORD_BLOCK_BYTES = 8 << 20
+# A task sums the counts of its blocks, and sends them on, whenever they take up this much.
+_HELD_COUNTS_BYTES = 16 << 20
 FREQUENT_PART = (
     "n_tokens bigint, n_known bigint, log_counts double, log_known_counts double, "
     "rare_words array<string>"
@@ -69,15 +71,10 @@ class WordUnigrams:
 
 def count_words(docs: DataFrame) -> WordUnigrams:
     """Count every word and every end of the texts."""
-
-    def count_block(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        words = _with_ends(lower_words(texts))
-        return words.distinct, np.bincount(words.places)
-
     texts = docs.select(whole_text().alias("text"))
-    by_block = map_blocks(texts, count_block, "word string, count bigint", WORD_BLOCK_BYTES)
-    # Each block has summed its own words, so summing again before the shuffle would gain little.
-    summed = by_block.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
+    by_task = texts.mapInArrow(_partial_counts, "word string, count bigint")
+    # Each task has summed its own words, so summing again before the shuffle would gain little.
+    summed = by_task.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
     with lean_storage(docs.sparkSession), small_batches(docs.sparkSession):
         counts = materialize(summed)
     tokens, distinct = counts.agg(F.sum("count"), F.count("*")).first()
@@ -89,24 +86,61 @@ def lower_words(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts))
 
 
-def frequent_part(words: Words, frequent: pa.RecordBatch) -> tuple:
+def frequent_places(words: Words, frequent: pa.RecordBatch) -> np.ndarray:
+    """The row in ``frequent`` of each distinct word, and lastly of the end; -1 if it has none."""
+    # A hash table of a block's words is smaller, and so faster, than one of the frequent words.
+    tokens = _and_end(words.distinct)
+    found = pc.index_in(frequent["word"], tokens).fill_null(-1).to_numpy()
+    places, rows = np.full(len(tokens), -1), np.flatnonzero(found >= 0)
+    places[found[rows]] = rows
+    return places
+
+
+def frequent_part(words: Words, rows: np.ndarray, frequent: pa.RecordBatch) -> tuple:
     """Per text: its tokens, its frequent tokens, their summed log counts, and the other tokens.
 
-    The logs are summed twice: of the counts plus one, and of the counts as they are.
+    ``rows`` are the :func:`frequent_places`. The logs are summed twice: of the counts plus one, and
+    of the counts as they are.
     """
     distinct, places, sizes = _with_ends(words)
-    counts = frequent["count"].take(pc.index_in(distinct, frequent["word"])).fill_null(0).to_numpy()
-    is_frequent = (counts > 0)[places]
+    counts = np.append(frequent["count"].to_numpy(), 0)[rows]
+    is_frequent = (counts > 0).take(places)
     known = totals(is_frequent, sizes)
     rare = as_lists(distinct.take(places[~is_frequent]), sizes - known)
     logs = (np.log10(counts + 1), np.log10(np.maximum(counts, 1)))
-    return sizes, known, *(totals(values[places], sizes) for values in logs), rare
+    return sizes, known, *(totals(values.take(places), sizes) for values in logs), rare
+
+
+def _and_end(distinct: pa.Array) -> pa.Array:
+    return pa.concat_arrays([distinct, pa.array([END], distinct.type)])
 
 
 def _with_ends(words: Words) -> Words:
-    distinct = pa.concat_arrays([words.distinct, pa.array([END], words.distinct.type)])
     places = np.insert(words.places, np.cumsum(words.counts), len(words.distinct))
-    return Words(distinct, places, words.counts + 1)
+    return Words(_and_end(words.distinct), places, words.counts + 1)
+
+
+def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of a task's tokens, each summed over as many blocks as its memory allows."""
+    held = []
+    for batch in batches:
+        for part in slices(lengths_of(batch["text"]), WORD_BLOCK_BYTES):
+            distinct, places, _ = _with_ends(lower_words(batch["text"][part]))
+            held.append(pa.record_batch({"word": distinct, "count": np.bincount(places)}))
+            if sum(counts.nbytes for counts in held) >= _HELD_COUNTS_BYTES:
+                yield _summed_counts(pa.concat_batches(held))
+                held = []
+    if held:
+        yield _summed_counts(pa.concat_batches(held))
+    # A Python worker outlives its task, and Arrow would keep the task's peak memory for it.
+    pa.default_memory_pool().release_unused()
+
+
+def _summed_counts(counts: pa.RecordBatch) -> pa.RecordBatch:
+    words = counts["word"].dictionary_encode()
+    sums = np.zeros(len(words.dictionary), np.int64)
+    np.add.at(sums, words.indices.to_numpy(), counts["count"].to_numpy())
+    return pa.record_batch({"word": words.dictionary, "count": sums})
 
 
 def _frequent_words(counts: DataFrame) -> pa.RecordBatch:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -20,7 +21,9 @@ from cartpulse.llm.lm_scoring import (
     train_language_model,
 )
 from cartpulse.llm.word_predictions import WordPredictor
+from cartpulse.session import session_settings
 from tests.llm.samples import ODD_ROWS, assert_extras_kept, documents, prose
+from tests.task_costs import shuffled, task_metrics
 
 SHAPE = Shape(width=8, window=8, overlap=3, classes=4)
 END = 9
@@ -93,6 +96,84 @@ def test_scores_ignore_a_shift_of_all_logits(network, shift):
     assert network.score(ids) == pytest.approx(before, rel=1e-4)
 
 
+def test_sharp_attention_is_exact_without_slow_underflows(network):
+    network.weights.query[:] *= 30_000
+    ids = [3, 1, 4, 1, 5, 8, 2]
+    (batch,) = windows(id_lists(ids), END, SHAPE.window, SHAPE.overlap)
+    with np.errstate(under="raise"):
+        (odds,) = network.class_odds(batch)
+
+    def softmax(logits):
+        return np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
+
+    query, value, position, output, bias = network.weights
+    embedded = network.embeddings[[END, *ids]].astype(float)
+    attention = softmax(np.where(np.tri(8), embedded @ query @ embedded.T + position, -np.inf))
+    expected = softmax(np.tanh(attention @ embedded @ value + embedded) @ output + bias)
+    assert odds / odds.sum(axis=1, keepdims=True) == pytest.approx(expected, rel=1e-4)
+
+
+def test_texts_score_the_same_together_and_alone(network):
+    draw = random.Random(0)
+    lists = [draw.choices(range(9), k=size) for size in (0, 30_000, 7, 8, 2000, 1)]
+    alone = [network.score(id_lists(ids))[0] for ids in lists]
+    assert network.score(id_lists(*lists)) == pytest.approx(alone, rel=1e-6)
+
+
+def test_training_steps_reuse_their_memory():
+    trainer = Trainer(AttentionNetwork(np.ones(10), np.zeros(10)), 0.02)
+    ids = id_lists(*[[3, 1, 4] * 10] * 128)
+    trainer.learn(ids)
+    tracemalloc.start()
+    try:
+        trainer.learn(ids)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1 << 20
+
+
+@pytest.mark.parametrize("width", [7, 8])
+def test_an_embedding_moves_by_the_mean_of_its_gradients(width):
+    network = AttentionNetwork(np.arange(1.0, 11), np.zeros(10), Shape(width, 8, 3, 4))
+    ids, expected = id_lists([3, 1, 4, 1, 5], [1, 1]), network.embeddings.copy()
+    (batch,) = windows(ids, END, 8, 0)
+    _, gradients = network.gradients(batch)
+    for number in np.unique(batch.inputs):
+        expected[number] -= 0.6 * gradients[batch.inputs == number].clip(-1, 1).mean(axis=0)
+    Trainer(network, 0.01).learn(ids)
+    assert network.embeddings == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_task_sends_the_count_of_a_word_once(spark, tmp_path):
+    docs = documents(spark, [(n, " ".join(map(str, range(n, n + 500)))) for n in range(20)])
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        tasks = task_metrics(spark, tmp_path, lambda: word_unigrams.count_words(docs.coalesce(1)))
+    assert 520 <= shuffled(tasks, "Records") < 600
+
+
+def test_counts_that_outgrow_a_task_are_sent_in_parts(monkeypatch):
+    monkeypatch.setattr(word_unigrams, "_HELD_COUNTS_BYTES", 100)
+    batches = [pa.record_batch({"text": [f"A a {n}", ""]}) for n in range(10)]
+    parts = [part.to_pydict() for part in word_unigrams._partial_counts(iter(batches))]
+    counts = sum((Counter(dict(zip(part["word"], part["count"]))) for part in parts), Counter())
+    assert 1 < len(parts) < len(batches)
+    assert counts == {"a": 20, word_unigrams.END: 20, **dict.fromkeys("0123456789", 1)}
+
+
+def test_frequent_and_rare_words_get_the_ids_of_the_library(
+    spark, tokenizer, library_tokenizer, monkeypatch
+):
+    monkeypatch.setattr(word_unigrams, "REMEMBERED_WORDS", 20)
+    texts = ["", "\xa0", "ünï \xa0 " + "long" * 40, *(prose(n).lower() for n in range(10))]
+    model, scored = train_and_score(documents(spark, [*enumerate(texts)]), F.lit(True), tokenizer)
+    ids = [library_tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    rows = sorted(scored.collect(), key=lambda row: row.doc_id)
+    assert 0 < len(model.words.frequent) < model.words.distinct_tokens
+    assert [row.n_subwords for row in rows] == [len(of_text) + 1 for of_text in ids]
+    assert [row.score for row in rows] == pytest.approx(model.network.score(id_lists(*ids)))
+
+
 def test_base_scores_equal_brute_force(spark, tokenizer, without_broadcast, monkeypatch):
     monkeypatch.setattr(word_unigrams, "REMEMBERED_WORDS", 50)
     train = [*ODD_ROWS, *((n, prose(n, 300).title()) for n in range(300))]
